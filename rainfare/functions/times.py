@@ -5,6 +5,7 @@ cast between the two goes through the session's zone, so nothing in the library
 """
 
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
 _SECONDS_FROM_YEAR_ONE_TO_EPOCH = 62_135_596_800
+_EPOCH_DAYS_AFTER_SUNDAY = 4
 _LAST_SECOND_OF_YEAR_9999 = 253_402_300_799
 _ISO_DATE_TIME = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
 _ISO_OFFSET = r"(?:Z|[+-]\d{2}:\d{2})"
@@ -31,6 +33,7 @@ def load_time_column(load_time: datetime | None) -> Column:
     return F.lit(load_time if load_time.tzinfo else load_time.replace(tzinfo=UTC))
 
 
+@cache
 def _epoch() -> Column:
     return wall_clock_literal(datetime(1970, 1, 1))
 
@@ -66,6 +69,16 @@ def floor_to(number: Column, step: int) -> Column:
     return F.floor(number / step) * step
 
 
+def hour_of_day(seconds: Column) -> Column:
+    """The hour, 0 to 23, of a time in seconds since 1970. Plain arithmetic halves the cost of a scan."""
+    return F.pmod(F.floor(seconds / SECONDS_PER_HOUR), 24).cast("int")
+
+
+def day_of_week(seconds: Column, sunday: int = 1) -> Column:
+    """The weekday of a time in seconds since 1970, counting up from `sunday`."""
+    return F.pmod(F.floor(seconds / SECONDS_PER_DAY) + _EPOCH_DAYS_AFTER_SUNDAY, 7).cast("int") + sunday
+
+
 def hour_start(wall_clock: Column) -> Column:
     """The start of the clock hour that holds a wall-clock time."""
     return wall_clock_at(floor_to(epoch_seconds(wall_clock), SECONDS_PER_HOUR))

@@ -17,10 +17,16 @@ PAYMENT_LABELS = {1: "Credit card", 2: "Cash", 3: "No charge", 4: "Dispute", 5:
 DISTANCE_BUCKETS = {"0-2km": 2.0, "2-5km": 5.0, ">5km": float("inf")}
 
 
+@cache
+def pickup_second() -> Column:
+    """The pickup in `epoch_seconds`, for raw or cleaned trips."""
+    return epoch_seconds(F.col(PICKUP))
+
+
 @cache
 def duration_seconds() -> Column:
     """Drop-off minus pickup on the wall clock, each cut to whole seconds, for raw or cleaned trips."""
-    return epoch_seconds(F.col(DROPOFF)) - epoch_seconds(F.col(PICKUP))
+    return epoch_seconds(F.col(DROPOFF)) - pickup_second()
 
 
 def distance_bucket(distance: Column) -> Column:

@@ -19,7 +19,7 @@ from rainfare.sources.warehouse import Warehouse
 
 
 def overlong_trips(warehouse: Warehouse) -> Table:
-    return warehouse.table("raw.overlong_trips", partition_by="source_month")
+    return warehouse.table("raw.overlong_trips")
 
 
 def overlong_weather(warehouse: Warehouse) -> Table:

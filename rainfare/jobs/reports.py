@@ -26,7 +26,7 @@ def _answers(warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
 
     def mart(table: Table) -> DataFrame:
         version = table.version()
-        if not built_from(trips_version, weather_version).items() <= version.marks.items():
+        if version.sources != built_from(trips_version, weather_version):
             raise StaleMarts(f"{table.location} is behind the base tables; build the marts first")
         return table.read(version=version)
 

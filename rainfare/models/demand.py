@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.times import hour_start, wall_clock_literal
 from rainfare.functions.trips import PICKUP
 from rainfare.operators.stats import fill_counts
+from rainfare.operators.trip_audits import source_months
 from rainfare.operators.weather_effects import observed_hours
 from rainfare.sources.scratch import broadcast_if_small, materialize
 
@@ -23,7 +25,7 @@ _PRIOR_TRIPS_PER_HOUR_OF_WEEK = 50.0
 _MIN_EXPECTED_TRIPS = 0.05
 
 
-def _hour_of_week(wall_clock: str):
+def _hour_of_week(wall_clock: str) -> Column:
     return F.expr(f"weekday({wall_clock}) * 24 + hour({wall_clock})").alias("hour_of_week")
 
 
@@ -49,7 +51,7 @@ def weekly_profile(trips: DataFrame, first_day: date, last_day: date) -> DataFra
     hour_of_day = Window.partitionBy("pu_location_id", F.col("hour_of_week") % 24)
     seen, fitted = F.col("seen"), F.col("fitted")
 
-    def corrected(actual, predicted, prior: float):
+    def corrected(actual: Column, predicted: Column, prior: float) -> Column:
         return fitted * (actual + prior) / (predicted + prior)
 
     daily_totals = (F.sum(seen).over(hour_of_day), F.sum(fitted).over(hour_of_day))
@@ -92,6 +94,11 @@ def forecast_week(trips: DataFrame, first_day: date, last_day: date, recent_week
     )
 
 
+def _days_covered(months: list[str]) -> tuple[date, date]:
+    first, last = (date.fromisoformat(f"{month}-01") for month in (months[0], months[-1]))
+    return first, last.replace(day=monthrange(last.year, last.month)[1])
+
+
 @dataclass(frozen=True)
 class DemandBaseline:
     """What to expect in a zone and hour: its `weekly_profile` rate times a factor for that hour's weather."""
@@ -100,8 +107,9 @@ class DemandBaseline:
     weather: DataFrame
 
     @classmethod
-    def learn(cls, trips: DataFrame, observations: DataFrame, first_day: date, last_day: date) -> DemandBaseline:
-        """Learn from the trips of the given days. The observations may reach beyond them."""
+    def learn(cls, trips: DataFrame, observations: DataFrame) -> DemandBaseline:
+        """Learn from the days of the trips' source months. The observations may reach beyond them."""
+        first_day, last_day = _days_covered(source_months(trips) or ["1970-01"])
         hours = observed_hours(_picked_up_on(trips, first_day, last_day), observations)
         known = F.when(F.col("local_hour").cast("date").between(first_day, last_day), F.col("nb_trips"))
         usual = F.when(known.isNotNull(), F.avg(known).over(Window.partitionBy(_hour_of_week("local_hour"))))

@@ -1,24 +1,23 @@
 """Models that predict something about a single trip: how long it takes, and whether it tips well.
 
-Both are linear in a few numbers and in one effect per zone, hour and weather. That is a few hundred
-coefficients however many trips there are, which MLlib fits from per-partition sums.
+A trip's score is a sum of effects, one for its level of each factor, such as its pickup zone. Factors are
+fitted in turn, each by one aggregation over what the earlier ones left unexplained. A saved model is one
+small table of effects per factor, which can be queried like any other, and scoring joins those tables.
 """
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.times import hour_start
 from rainfare.functions.trips import PICKUP
 from rainfare.operators.questions import USUAL_DISTANCE, USUAL_DURATION, USUAL_TIP
 from rainfare.operators.weather_effects import hourly_categories
-from rainfare.sources.scratch import broadcast_if_small
-
-_HOUR_OF_WORKDAY_OR_WEEKEND = "pickup_hour + if(pickup_day_of_week IN (1, 7), 24, 0)"
+from rainfare.schemas import DOUBLE, record
+from rainfare.sources.scratch import broadcast_if_small, materialize, read_join_side
+from rainfare.sources.storage import Location
 
 
 def with_hourly_weather(trips: DataFrame, observations: DataFrame) -> DataFrame:
@@ -27,81 +26,81 @@ def with_hourly_weather(trips: DataFrame, observations: DataFrame) -> DataFrame:
     return trips.withColumn("local_hour", hour_start(F.col(PICKUP))).join(hours, "local_hour", "left")
 
 
+@dataclass(frozen=True)
 class TripModel:
-    """Fitting and scoring, for subclasses that state their inputs as SQL over `with_hourly_weather`."""
+    """The definition of a model, in SQL expressions over the rows of `with_hourly_weather`."""
 
     applies_to: str
     label: str
-    numbers: tuple[str, ...]
-    categories: tuple[str, ...]
-    # The prediction where there was nothing to learn from.
-    uninformed: str
-
-    def estimator(self) -> Estimator:
-        raise NotImplementedError
-
-    def prediction(self) -> Column:
-        raise NotImplementedError
-
-    def fit(self, trips: DataFrame) -> PipelineModel | None:
-        """Learn from the trips to which the model applies; None if there are none."""
-        examples = self._with_inputs(trips).withColumn("label", F.expr(self.label).cast("double"))
-        if examples.isEmpty():
-            return None
-        categories, indexes, vectors = (self._names(kind, self.categories) for kind in ("category", "index", "hot"))
-        stages = [
-            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=vectors),
-            VectorAssembler(inputCols=self._names("number", self.numbers) + vectors, outputCol="features"),
-            self.estimator(),
-        ]
-        return Pipeline(stages=stages).fit(examples)
-
-    def score(self, trips: DataFrame, fitted: PipelineModel | None, name: str) -> DataFrame:
-        """The trips to which the model applies, with its prediction in column `name`."""
-        if fitted is None:
-            return trips.where(self.applies_to).withColumn(name, F.expr(self.uninformed))
-        return fitted.transform(self._with_inputs(trips)).select(*trips.columns, self.prediction().alias(name))
-
-    def _with_inputs(self, trips: DataFrame) -> DataFrame:
-        numbers = [f"CAST({value} AS DOUBLE)" for value in self.numbers]
-        categories = [f"coalesce(CAST({value} AS STRING), 'missing')" for value in self.categories]
-        names = self._names("number", numbers) + self._names("category", categories)
-        inputs = (f"{value} AS {name}" for value, name in zip(numbers + categories, names, strict=True))
-        return trips.where(self.applies_to).selectExpr("*", *inputs)
-
-    @staticmethod
-    def _names(kind: str, inputs) -> list[str]:
-        return [f"{kind}_{position}" for position in range(len(inputs))]
-
-
-class DurationModel(TripModel):
-    """Minutes from what is known at the pickup. It fits the logarithm, so effects multiply."""
-
-    applies_to = f"{USUAL_DURATION} AND {USUAL_DISTANCE}"
-    label = "ln(trip_duration_minutes)"
-    numbers = ("ln(trip_distance)", "pow(ln(trip_distance), 2)", "trip_distance")
-    categories = (_HOUR_OF_WORKDAY_OR_WEEKEND, "pu_location_id", "do_location_id", "weather_category")
-    uninformed = "least(5 * trip_distance, 60)"
-
-    def estimator(self) -> Estimator:
-        return LinearRegression(regParam=1e-3)
-
-    def prediction(self) -> Column:
-        return F.expr("least(greatest(exp(prediction), 1), 60)")
-
-
-class GenerousTipModel(TripModel):
-    """The chance that a trip tips above 15 percent. Only card payments record their tips reliably."""
-
-    applies_to = f"payment_type = 1 AND {USUAL_TIP}"
-    label = "tip_percentage > 15"
-    numbers = ("log1p(trip_distance)", "log1p(fare_amount)", "log1p(trip_duration_minutes)")
-    categories = (_HOUR_OF_WORKDAY_OR_WEEKEND, "pu_location_id", "weather_category")
-    uninformed = "0.5D"
-
-    def estimator(self) -> Estimator:
-        return LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, family="binomial")
-
-    def prediction(self) -> Column:
-        return 1 - vector_to_array(F.col("probability"))[0]
+    # The score before any effect, and so also the score where there was nothing to learn from.
+    base_score: str
+    # Each factor's non-null level, in the order of fitting.
+    factors: Mapping[str, str]
+    # The aggregate over `label` and `score` that gives a level's effect, drawn toward 0 if it has few trips.
+    effect: str
+    prediction: str
+
+    def fit(self, trips: DataFrame, saved: Location) -> None:
+        """Learn from the trips to which the model applies, and save the effects in a new folder."""
+        levels = self._with_levels(trips)
+        examples = materialize(levels.selectExpr(*self.factors, "score", f"{self.label} AS label"))
+        for factor in self.factors:
+            examples.groupBy(factor).agg(F.expr(self.effect).alias("effect")).write.parquet((saved / factor).uri)
+            examples = _add_effect(examples, factor, saved)
+
+    def predict(self, trips: DataFrame, saved: Location, name: str) -> DataFrame:
+        """The trips to which the model applies, with the saved model's prediction in column `name`."""
+        scored = self._with_levels(trips)
+        for factor in self.factors:
+            scored = _add_effect(scored, factor, saved)
+        return scored.selectExpr(*trips.columns, f"{self.prediction} AS {name}")
+
+    def _with_levels(self, trips: DataFrame) -> DataFrame:
+        levels = (f"{level} AS {factor}" for factor, level in self.factors.items())
+        return trips.where(self.applies_to).selectExpr("*", f"{self.base_score} AS score", *levels)
+
+
+def _add_effect(rows: DataFrame, factor: str, saved: Location) -> DataFrame:
+    """A level that training never saw has no effect."""
+    effects = read_join_side(saved / factor, record(**{factor: rows.schema[factor].dataType}, effect=DOUBLE))
+    joined = rows.join(effects, factor, "left")
+    return joined.withColumn("score", F.expr("score + coalesce(effect, 0)")).drop("effect")
+
+
+_DISTANCE_BAND = "floor(2 * log2(least(trip_distance, 30) + 0.5))"
+_WORKDAY_OR_WEEKEND_HOUR = "pickup_hour + if(pickup_day_of_week IN (1, 7), 24, 0)"
+_PICKUP_ZONE = "coalesce(pu_location_id, -1)"
+_WEATHER = "coalesce(weather_category, 'Unobserved')"
+
+# Minutes, from what is known at the pickup. The score is their logarithm, so effects multiply.
+DURATION_MODEL = TripModel(
+    applies_to=f"{USUAL_DURATION} AND {USUAL_DISTANCE}",
+    label="ln(trip_duration_minutes)",
+    base_score="ln(2 + 4 * trip_distance)",
+    factors={
+        "distance_band": _DISTANCE_BAND,
+        "hour": _WORKDAY_OR_WEEKEND_HOUR,
+        "pickup_zone": _PICKUP_ZONE,
+        "dropoff_zone": "coalesce(do_location_id, -1)",
+        "weather": _WEATHER,
+    },
+    effect="sum(label - score) / (count(*) + 5)",
+    prediction="least(greatest(exp(score), 1), 60)",
+)
+
+# The chance of a tip above 15 percent, for card payments, which record their tips. The score is its log
+# odds, and an effect is the log of the observed odds over the odds that the score so far expects.
+GENEROUS_TIP_MODEL = TripModel(
+    applies_to=f"payment_type = 1 AND {USUAL_TIP}",
+    label="tip_percentage > 15",
+    base_score="0D",
+    factors={
+        "distance_band": _DISTANCE_BAND,
+        "pickup_zone": _PICKUP_ZONE,
+        "hour": _WORKDAY_OR_WEEKEND_HOUR,
+        "weather": _WEATHER,
+    },
+    effect="""ln((count_if(label) + 2) / (sum(1 / (1 + exp(-score))) + 2))
+            - ln((count_if(NOT label) + 2) / (sum(1 / (1 + exp(score))) + 2))""",
+    prediction="1 / (1 + exp(-score))",
+)

@@ -1,13 +1,14 @@
 """Kinds of pickup zone, by the daily rhythm of their demand."""
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.sources.scratch import materialize
 
+_MAX_STARTS = 10
+
 
 def zone_profiles(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     """Per pickup zone with enough trips: `nb_trips`, `peak_hour` and `profile`, its 24 hourly shares."""
@@ -26,14 +27,27 @@ def zone_profiles(trips: DataFrame, min_trips: int = 30) -> DataFrame:
 
 
 def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 30, seed: int = 42) -> DataFrame:
-    """`zone_profiles` grouped by k-means, each with its `cluster_id` and distance to that cluster's centre."""
+    """`zone_profiles` grouped by k-means, each with its `cluster_id` and distance to that cluster's centre.
+
+    Every cluster is used, unless there are fewer distinct profiles than clusters.
+    """
     profiles = materialize(zone_profiles(trips, min_trips))
     described = ["pu_location_id", "nb_trips", "peak_hour"]
-    if profiles.isEmpty():
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.selectExpr(*described, "0 AS cluster_id", "0D AS centre_distance")
     points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=300, predictionCol="cluster_id").fit(points)
-    centres = F.array(*(F.lit(np.asarray(centre)) for centre in model.clusterCenters()))
+    model = _fit_without_empty_clusters(points, clusters, seed)
+    centres = F.array(*map(F.lit, model.clusterCenters()))
     squares = F.zip_with("profile", F.get(centres, "cluster_id"), lambda a, b: (a - b) * (a - b))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return model.transform(points).select(*described, "cluster_id", distance.alias("centre_distance"))
+
+
+def _fit_without_empty_clusters(points: DataFrame, clusters: int, first_seed: int) -> KMeansModel:
+    k_means = KMeans(k=clusters, tol=1e-9, maxIter=300, solver="row", predictionCol="cluster_id")
+    for attempt in range(_MAX_STARTS):
+        model = k_means.setSeed(first_seed + attempt).setInitSteps(2 + attempt).fit(points)
+        if len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes):
+            return model
+    raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")

@@ -7,13 +7,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.times import load_time_column
+from rainfare.functions.times import day_of_week, hour_of_day, load_time_column
 from rainfare.functions.trips import (
     DROPOFF,
     PICKUP,
     distance_bucket,
     duration_seconds,
     payment_label,
+    pickup_second,
     tip_percentage,
 )
 from rainfare.operators.conform import conform
@@ -63,8 +64,8 @@ def _fact_columns() -> tuple[Column, ...]:
         "distance_bucket": distance_bucket(F.col("trip_distance")),
         "payment_label": payment_label(F.col("payment_type")),
         "tip_percentage": tip_percentage(F.col("tip_amount"), F.col("fare_amount")),
-        "pickup_hour": F.hour(PICKUP),
-        "pickup_day_of_week": F.dayofweek(PICKUP),
+        "pickup_hour": hour_of_day(pickup_second()),
+        "pickup_day_of_week": day_of_week(pickup_second()),
     }
     names = [name for name in FACT_TRIPS.names if name != "ingested_at"]
     return tuple(derived[name].alias(name) if name in derived else F.col(name) for name in names)

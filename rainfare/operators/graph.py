@@ -7,7 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.sources.scratch import MAX_BROADCAST_ROWS, materialize
+from rainfare.sources.scratch import materialize
+
+# An edge takes 16 bytes.
+MAX_BROADCAST_EDGES = 1_000_000
 
 # A node id that no 32-bit node can have.
 _POOL = 1 << 40
@@ -68,7 +71,7 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
             return state.select("node", "successor", "component")
 
 
-def shortest_paths(edges: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def shortest_paths(edges: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
     """The least `cost` from each node to each other node it can reach, and the fewest `hops` at that cost.
 
     Edges have a positive integer `cost`. Up to `max_broadcast_edges` of them are sent to every task, and

@@ -7,9 +7,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.times import load_time_column, local_clock, parse_epoch, parse_stamp, utc_clock
+from rainfare.functions.times import (
+    day_of_week,
+    epoch_seconds,
+    hour_of_day,
+    load_time_column,
+    local_clock,
+    parse_epoch,
+    parse_stamp,
+)
 from rainfare.functions.weather import poll_hour, primary_condition, weather_category
-from rainfare.schemas import OBSERVATION_ORIGIN, OBSERVATIONS, SNAPSHOTS
+from rainfare.operators.conform import computed_once
+from rainfare.schemas import SNAPSHOTS
 
 
 @dataclass(frozen=True)
@@ -57,19 +66,19 @@ def snapshot_category(rules: WeatherRules) -> Column:
     return weather_category(condition, rules.exact_case_conditions, rules.fallback_category)
 
 
-def slot_columns(wall_clock: Column, sunday: int = 1) -> dict[str, Column]:
-    """The hour and weekday under which an observation meets trips."""
-    return {"pickup_hour": F.hour(wall_clock), "day_of_week": F.dayofweek(wall_clock) + (sunday - 1)}
+def slot_columns(seconds: Column, sunday: int = 1) -> dict[str, Column]:
+    """The hour and weekday under which an observation meets trips, from its time in seconds since 1970."""
+    return {"pickup_hour": hour_of_day(seconds), "day_of_week": day_of_week(seconds, sunday)}
 
 
 @cache
-def _observation_columns(rules: WeatherRules) -> tuple[Column, ...]:
+def _flat_columns(rules: WeatherRules) -> tuple[Column, ...]:
     def measure(path: str) -> Column:
         return F.col(path).cast("float" if rules.float32_measures else "double").cast("double")
 
     condition = primary_condition(F.col("weather"))
     columns = {
-        "recorded_at": F.col("recorded_at"),
+        "recorded_at": snapshot_time(rules),
         "temperature": measure("main.temp"),
         "feels_like": measure("main.feels_like"),
         "humidity": F.col("main.humidity").try_cast("int"),
@@ -78,13 +87,15 @@ def _observation_columns(rules: WeatherRules) -> tuple[Column, ...]:
         "weather_main": condition["main"],
         "weather_description": condition["description"],
         "weather_category": snapshot_category(rules),
-        **slot_columns(utc_clock("recorded_at"), rules.sunday),
-        "ingested_at": F.col("recorded_at"),
-        "object_path": F.col("object_path"),
         "city": F.col("_city"),
         "utc_offset_seconds": F.col("timezone"),
     }
-    return tuple(columns[name].alias(name) for name in OBSERVATIONS.names + OBSERVATION_ORIGIN.names)
+    return tuple(column.alias(name) for name, column in columns.items())
+
+
+@cache
+def _utc_slot(rules: WeatherRules) -> dict[str, Column]:
+    return slot_columns(F.unix_seconds("recorded_at"), rules.sunday)
 
 
 def to_observations(
@@ -99,11 +110,9 @@ def to_observations(
         snapshots = snapshots.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
     if rules.require_temperature:
         snapshots = snapshots.where("main.temp IS NOT NULL")
-    timed = snapshots.withColumn("recorded_at", snapshot_time(rules))
-    observations = timed.select(*_observation_columns(rules), "arrived_at")
-    if rules.stamp_load_time:
-        return observations.withColumn("ingested_at", load_time_column(load_time))
-    return observations
+    flat = computed_once(snapshots.select(*_flat_columns(rules), "object_path", "arrived_at"), "recorded_at")
+    ingested_at = load_time_column(load_time) if rules.stamp_load_time else F.col("recorded_at")
+    return flat.withColumns({**_utc_slot(rules), "ingested_at": ingested_at})
 
 
 def on_local_clock(observations: DataFrame) -> DataFrame:
@@ -112,7 +121,8 @@ def on_local_clock(observations: DataFrame) -> DataFrame:
     Those without a time or an offset are left out.
     """
     local = observations.withColumn("local_time", local_clock("recorded_at", "utc_offset_seconds"))
-    return local.where("local_time IS NOT NULL").withColumns(slot_columns(F.col("local_time")))
+    timed = computed_once(local, "local_time").where("local_time IS NOT NULL")
+    return timed.withColumns(slot_columns(epoch_seconds(F.col("local_time"))))
 
 
 def polled_between(snapshots: DataFrame, first: date | None, last: date | None) -> DataFrame:

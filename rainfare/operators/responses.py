@@ -82,7 +82,7 @@ def answers_to_observations(answers: DataFrame) -> DataFrame:
             "recorded_at": F.col("collected_at"),
             "ingested_at": F.col("collected_at"),
             "weather_category": weather_category(F.col("weather_main")),
-            **slot_columns(utc_clock("collected_at")),
+            **slot_columns(F.unix_seconds("collected_at")),
         }
     )
 

@@ -60,8 +60,8 @@ def heavy_routes(trips: DataFrame, share: float = 0.002) -> DataFrame:
         on_known_routes(trips)
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.count("*").alias("trips"), F.expr(f"approx_top_k_accumulate({route}, {counters}) AS sketch"))
-        .selectExpr("sum(trips) AS all_trips", f"approx_top_k_combine(sketch, {counters}) AS sketch")
-        .where("all_trips > 0")
+        .groupBy(F.lit("all"))
+        .agg(F.sum("trips").alias("all_trips"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
     )
     return (
         sketch.selectExpr("all_trips", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")

@@ -56,18 +56,25 @@ def month_quality(raw: DataFrame) -> DataFrame:
 def copy_sets(raw: DataFrame) -> DataFrame:
     """Each distinct trip once, with its `copies` and the months that delivered them.
 
-    Rows are copies if they agree in everything but `source_month`. Nulls are equal.
+    Rows are copies if they agree in everything but `source_month`. Nulls are equal. A set's months are
+    gathered as bits, because a distinct count would shuffle all these wide rows a second time.
     """
+    months = source_months(raw)
+    labels = F.lit(months).cast("array<string>")
     identity = [PICKUP, *(name for name in raw.columns if name not in (PICKUP, "source_month"))]
-    sets = raw.groupBy(identity).agg(
-        F.count("*").alias("copies"), F.collect_set("source_month").alias("months")
+    bit_counts = (
+        f"bit_count(bit_or(if(month DIV 64 = {word}, shiftleft(1L, month % 64), 0L)))"
+        for word in range(len(months) // 64 + 1)
     )
-    return sets.select(
-        *identity,
-        "copies",
-        F.size("months").cast("bigint").alias("nb_months"),
-        F.array_min("months").alias("first_month"),
-        F.array_max("months").alias("last_month"),
+    return (
+        raw.withColumn("month", F.array_position(labels, F.col("source_month")).cast("int"))
+        .groupBy(identity)
+        .agg(
+            F.count("*").alias("copies"),
+            F.expr(" + ".join(bit_counts)).cast("bigint").alias("nb_months"),
+            F.element_at(labels, F.min("month")).alias("first_month"),
+            F.element_at(labels, F.max("month")).alias("last_month"),
+        )
     )
 
 

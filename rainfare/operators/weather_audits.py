@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.functions.times import SECONDS_PER_HOUR, floor_to, utc_clock
+from rainfare.functions.times import SECONDS_PER_HOUR, floor_to
 from rainfare.functions.weather import weather_category
 from rainfare.operators.observations import (
     DAILY_RULES,
@@ -39,7 +39,8 @@ def compacted(stored: DataFrame) -> DataFrame:
 
 
 def _standard_labels() -> dict[str, Column]:
-    return {"weather_category": weather_category(F.col("weather_main")), **slot_columns(utc_clock("recorded_at"))}
+    slot = slot_columns(F.unix_seconds("recorded_at"))
+    return {"weather_category": weather_category(F.col("weather_main")), **slot}
 
 
 def repaired(stored: DataFrame) -> DataFrame:

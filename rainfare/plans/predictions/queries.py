@@ -2,14 +2,13 @@
 
 from datetime import date, datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.functions.times import wall_clock_literal
 from rainfare.functions.trips import DROPOFF, PICKUP
 from rainfare.models import anomalies, demand, tariff, zone_clusters
-from rainfare.models.trip_models import DurationModel, GenerousTipModel, TripModel, with_hourly_weather
+from rainfare.models.trip_models import DURATION_MODEL, GENEROUS_TIP_MODEL, TripModel, with_hourly_weather
 from rainfare.plans.common import RAW_ZONE_NAMES, observations, valid_trips
 from rainfare.sources.scratch import scratch_folder
 
@@ -20,12 +19,9 @@ def _score_later_trips(spark: SparkSession, tables_dir: str, model: TripModel, n
     """Fit the model to the trips before `TRAINING_ENDS`, save it, and score the rest with the saved model."""
     trips = with_hourly_weather(valid_trips(spark, tables_dir), observations(spark, tables_dir))
     is_earlier = F.col(PICKUP) < wall_clock_literal(TRAINING_ENDS)
-    fitted = model.fit(trips.where(is_earlier))
-    if fitted:
-        saved = (scratch_folder(spark, "model") / name).uri
-        fitted.save(saved)
-        fitted = PipelineModel.load(saved)
-    return model.score(trips.where(~is_earlier), fitted, name).withColumnsRenamed(RAW_ZONE_NAMES)
+    saved = scratch_folder(spark, "model")
+    model.fit(trips.where(is_earlier), saved)
+    return model.predict(trips.where(~is_earlier), saved, name).withColumnsRenamed(RAW_ZONE_NAMES)
 
 
 def fare_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +31,7 @@ def fare_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted beside actual minutes for later trips, from a model of the earlier ones."""
-    return _score_later_trips(spark, tables_dir, DurationModel(), "predicted_minutes").selectExpr(
+    return _score_later_trips(spark, tables_dir, DURATION_MODEL, "predicted_minutes").selectExpr(
         PICKUP,
         "pulocationid",
         "dolocationid",
@@ -47,7 +43,7 @@ def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def generous_tip_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance of a tip above 15 percent for later card-paid trips, from a model of the earlier ones."""
-    model = GenerousTipModel()
+    model = GENEROUS_TIP_MODEL
     return _score_later_trips(spark, tables_dir, model, "probability").selectExpr(
         PICKUP, "pulocationid", "trip_distance", "fare_amount", f"{model.label} AS generous", "probability"
     )

@@ -1,19 +1,14 @@
 """Queries that run a stream until it has taken in the input tables, and return the table that it keeps."""
 
-from calendar import monthrange
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.models.demand import DemandBaseline
-from rainfare.operators.trip_audits import source_months
 from rainfare.plans.common import (
     LOAD_TIME,
     SUMMARY_HEADLINES,
     new_warehouse,
     observations,
-    raw_trips,
     slots,
     snapshots,
     valid_trips,
@@ -45,7 +40,7 @@ def stream_weather_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive, arrival = snapshots(spark, tables_dir), F.col("arrived_at")
     midpoint = F.timestamp_seconds(F.lit(archive.agg(F.avg(F.unix_seconds(arrival))).first()[0]))
     for delivery in (archive.where(arrival <= midpoint), archive.where(arrival > midpoint)):
-        landing.append_archived(delivery)
+        landing.replay(delivery)
         weather.load_snapshot_stream(landing.stream(), table, run).awaitTermination()
     return table.read().select("object_path", *OBSERVATIONS.names)
 
@@ -82,7 +77,7 @@ def stream_current_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_wet_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep each city's spells of rain or storm current."""
-    table = new_warehouse(spark).table("mart.wet_spells", partition_by="month")
+    table = new_warehouse(spark).table("mart.wet_spells")
     weather.maintain_wet_spells(_snapshot_stream(spark, tables_dir), table, _new_run(spark)).awaitTermination()
     return table.read().drop("month")
 
@@ -96,7 +91,7 @@ def stream_trip_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_zone_demand_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep each zone's pickups and fares in one-hour windows that start every half hour."""
-    table = new_warehouse(spark).table("mart.zone_demand_windows", partition_by="month")
+    table = new_warehouse(spark).table("mart.zone_demand_windows")
     trips.maintain_zone_windows(_trip_stream(spark, tables_dir), table, _new_run(spark)).awaitTermination()
     return table.read().drop("month")
 
@@ -121,15 +116,10 @@ def stream_trip_weather_hours(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_demand_surge_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn what each zone's hour, weekday and weather predict, then stream the trips and list the surges."""
-    months = source_months(raw_trips(spark, tables_dir)) or [f"{LOAD_TIME:%Y-%m}"]
-    first_day, last_month = (date.fromisoformat(f"{month}-01") for month in (months[0], months[-1]))
-    last_day = last_month.replace(day=monthrange(last_month.year, last_month.month)[1])
-    history = valid_trips(spark, tables_dir), observations(spark, tables_dir)
-    baseline = DemandBaseline.learn(*history, first_day, last_day)
-
+    baseline = DemandBaseline.learn(valid_trips(spark, tables_dir), observations(spark, tables_dir))
     warehouse = new_warehouse(spark)
-    counts = warehouse.table("mart.zone_hourly_demand", partition_by="month")
-    alerts = warehouse.table("mart.surge_alerts", partition_by="month")
+    counts = warehouse.table("mart.zone_hourly_demand")
+    alerts = warehouse.table("mart.surge_alerts")
     stream = _trip_stream(spark, tables_dir)
     surges.watch_for_surges(stream, baseline, counts, alerts, _new_run(spark)).awaitTermination()
     return alerts.read().drop("month")

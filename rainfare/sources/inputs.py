@@ -36,7 +36,12 @@ def stream_input(
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = f"{tables_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
+    return reader.options(**stream_options(max_files_per_batch)).parquet(pattern)
+
+
+def stream_options(max_files_per_batch: int) -> dict[str, object]:
+    """Options for a file stream. By default, Spark would ignore a file dated a week before the newest."""
+    return {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

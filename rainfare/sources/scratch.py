@@ -4,11 +4,12 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rainfare.sources.storage import Location
 
-# Narrow rows, such as a zone or a route with a few figures: some tens of megabytes at this count.
-MAX_BROADCAST_ROWS = 500_000
+# Measured as compressed Parquet.
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,17 +33,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them as a stored table, with no lineage behind it."""
-    spark = rows.sparkSession
-    target = (scratch_folder(spark, "result") / "rows").uri
-    rows.write.parquet(target)
-    return spark.read.schema(rows.schema).parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(_store(rows).uri)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize a join side, and mark it for broadcast if it has at most `max_rows` rows.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize a join side, so that its real size can decide whether it is broadcast.
 
-    Spark cannot tell beforehand that an aggregate of a huge table is small, and would shuffle the
-    other side. A larger side stays unmarked: it is shuffled, and adaptive execution splits hot keys.
+    Spark cannot tell beforehand that an aggregate of a huge table is small, and would shuffle both sides.
     """
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return read_join_side(_store(rows), rows.schema, max_bytes)
+
+
+def read_join_side(folder: Location, schema: StructType, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """A Parquet folder, marked for broadcast if it has at most `max_bytes`.
+
+    A larger one stays unmarked: the join then shuffles, and adaptive execution splits its hot keys.
+    """
+    rows = folder.spark.read.schema(schema).parquet(folder.uri)
+    return F.broadcast(rows) if folder.size_bytes() <= max_bytes else rows
+
+
+def _store(rows: DataFrame) -> Location:
+    folder = scratch_folder(rows.sparkSession, "result") / "rows"
+    rows.write.parquet(folder.uri)
+    return folder

@@ -21,7 +21,12 @@ class Location:
         return self.uri
 
     def __truediv__(self, child: str) -> Location:
-        return Location(self.spark, f"{self.uri}/{child}")
+        return self._on_same_file_system(f"{self.uri}/{child}")
+
+    def _on_same_file_system(self, uri: str) -> Location:
+        relative = Location(self.spark, uri)
+        relative._file_system = self._file_system
+        return relative
 
     @cached_property
     def _path(self):
@@ -37,7 +42,7 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, self.uri.rpartition("/")[0])
+        return self._on_same_file_system(self.uri.rpartition("/")[0])
 
     def qualified(self) -> str:
         """The absolute URI, with its scheme."""
@@ -53,6 +58,10 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
+    def size_bytes(self) -> int:
+        """The size of a file, or of all files below a folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the children that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -11,6 +11,7 @@ A table takes one writer at a time. A write fails if another one was committed w
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -33,6 +34,8 @@ class Version:
     schema: StructType | None = None
     folders: Sequence[str] = ()
     marks: Marks = field(default_factory=dict)
+    # The versions of the tables that this one was built from. Unlike marks, later versions don't inherit them.
+    sources: Mapping[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -86,9 +89,11 @@ class Table:
         """Add rows, creating the table if it is absent."""
         self.commit(self.draft(rows), marks=marks)
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, marks: Marks | None = None, sources: Mapping[str, int] | None = None
+    ) -> None:
         """Swap all rows for new ones, which may be computed from the old."""
-        self.commit(self.draft(rows), drop_all=True, marks=marks)
+        self.commit(self.draft(rows), drop_all=True, marks=marks, sources=sources)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], marks: Marks | None = None
@@ -114,6 +119,7 @@ class Table:
         drop_partitions: Collection[str] = (),
         drop_all: bool = False,
         marks: Marks | None = None,
+        sources: Mapping[str, int] | None = None,
     ) -> None:
         """In one step: drop old rows as asked, add the draft's rows and update the marks."""
         base = draft.base
@@ -123,12 +129,22 @@ class Table:
             "schema": draft.schema.jsonValue(),
             "folders": [*kept, *draft.folders],
             "marks": {**base.marks, **(marks or {})},
+            "sources": sources or {},
         }
         try:
             (self._versions / f"{saved['number']:010d}.json").create_text(json.dumps(saved))
         except FileExistsError as error:
             raise RuntimeError(f"another job changed {self.location} during this write") from error
 
+    def merge_loads(self) -> None:
+        """Rewrite, into few large files, each partition that is spread over several loads."""
+        folders = self.version().folders
+        if self.partition_by is None:
+            if len(folders) > 1:
+                self.replace(self.read().hint("rebalance"))
+        elif split := [part for part, loads in Counter(map(_partition_of, folders)).items() if loads > 1]:
+            self.replace_partitions(self.read(split).hint("rebalance", self.partition_by), split)
+
     def unused_folders(self) -> list[str]:
         """Folders outside the latest version, which can be expired while no job is using the table."""
         used = set(self.version().folders)
@@ -150,8 +166,9 @@ class Table:
         return f'SELECT {", ".join(columns)} FROM parquet.`{pattern}` WITH (basePath = "{root}")'
 
     def _folders_of(self, load: str) -> list[str]:
-        partitions = [f"{load}/{name}" for name in (self.location / load).names("*=*")]
-        return partitions if partitions or self.partition_by else [load]
+        if self.partition_by is None:
+            return [load]
+        return [f"{load}/{name}" for name in (self.location / load).names(f"{self.partition_by}=*")]
 
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [(self.location / folder).uri for folder in folders]

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainfare.concurrency import attempt_all
-from rainfare.schemas import TEXT, record
-from rainfare.sources.inputs import small_frame
+from rainfare.schemas import RAW_TRIPS, TEXT, record
+from rainfare.sources.inputs import small_frame, stream_options
 from rainfare.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
+PUBLISHED_NAME = "tripdata_{month}.parquet"
+
 _COMPLETE = "_LANDED"
 _EARLIER_ISSUE = "_replaced-"
 
@@ -42,7 +44,7 @@ class Publisher(Protocol):
 class FilePublisher:
     """One Parquet file or folder per month below a location. Each month is copied by its own Spark job."""
 
-    def __init__(self, location: Location, name_pattern: str = "tripdata_{month}.parquet"):
+    def __init__(self, location: Location, name_pattern: str = PUBLISHED_NAME):
         self.location = location
         self.name_pattern = name_pattern
 
@@ -105,6 +107,12 @@ class TripLanding:
             raise FileNotFoundError(f"{month} has not been landed at {self.location / object_path(month)}")
         return self.spark.read.parquet(issue.uri).withColumn("source_month", F.lit(month))
 
+    def stream(self, max_files_per_batch: int = 10_000) -> DataFrame:
+        """The files of today's generation as a stream. To a stream, a reissued month's files are new rows."""
+        reader = self.spark.readStream.schema(RAW_TRIPS).options(**stream_options(max_files_per_batch))
+        files = reader.parquet((self.location / object_path("????-??")).uri)
+        return files.withColumn("source_month", self.month_of(F.col("_metadata.file_path")))
+
     def read_columns(self, months: Sequence[str], columns: StructType) -> DataFrame:
         """Some columns of all landed `months` in one scan, with each row's `file`."""
         issues = [issue.uri for issue in map(self._current_issue, months) if issue]

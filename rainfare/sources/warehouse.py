@@ -11,37 +11,54 @@ from rainfare.sources.table import Table
 
 NAMESPACES = ("raw", "mart")
 
+# The base tables' columns. Any other table takes the columns of what is written to it.
+_DECLARED_COLUMNS = {
+    "raw.fact_taxi_trips": record(schemas.FACT_TRIPS, source_month=TEXT),
+    "raw.trip_quarantine": record(schemas.RAW_TRIPS, reason=TEXT),
+    "raw.dim_weather": record(schemas.DIM_WEATHER, schemas.OBSERVATION_ORIGIN, source_month=TEXT),
+}
+
+# `source_month` is the month of the file that a row came from, and `month` that of the row's own time.
+# Loaded tables use the former, because rows with stray dates would let one file replace another's rows.
+_PARTITION_COLUMNS = {
+    "raw.fact_taxi_trips": "source_month",
+    "raw.trip_quarantine": "source_month",
+    "raw.overlong_trips": "source_month",
+    "raw.distinct_trips": "source_month",
+    "raw.dim_weather": "source_month",
+    "raw.collected_weather": "month",
+    "raw.failed_answers": "month",
+    "mart.trip_totals_per_slot": "source_month",
+    "mart.route_slot_sketches": "source_month",
+    "mart.zone_demand_windows": "month",
+    "mart.zone_hourly_demand": "month",
+    "mart.surge_alerts": "month",
+    "mart.wet_spells": "month",
+}
+
 _TABLE_NAME = re.compile(r"\w+(\.\w+)?")
 
 
 class Warehouse:
-    """The tables below one location, each in the folder `<namespace>/<name>`.
-
-    Base tables are partitioned by `source_month`, the month of the file that a row came from. Rows
-    carry stray dates, so a partition by their own time would let one file overwrite another's rows.
-    """
+    """The tables below one location, each in the folder `<namespace>/<name>`."""
 
     def __init__(self, location: Location):
         self.spark = location.spark
         self.location = location
-        self.trips = self._by_month("fact_taxi_trips", record(schemas.FACT_TRIPS, source_month=TEXT))
-        self.trip_quarantine = self._by_month("trip_quarantine", record(schemas.RAW_TRIPS, reason=TEXT))
-        self.weather = self._by_month(
-            "dim_weather", record(schemas.DIM_WEATHER, schemas.OBSERVATION_ORIGIN, source_month=TEXT)
-        )
+        self.trips = self.table("raw.fact_taxi_trips")
+        self.trip_quarantine = self.table("raw.trip_quarantine")
+        self.weather = self.table("raw.dim_weather")
         self.enriched = self.table("mart.trip_enriched")
         self.summary = self.table("mart.trip_summary_per_hour")
         self.high_value = self.table("mart.high_value_customers")
 
-    def _by_month(self, name, schema) -> Table:
-        return Table(self.location / "raw" / name, schema, partition_by="source_month")
-
-    def table(self, name: str, partition_by: str | None = None) -> Table:
+    def table(self, name: str) -> Table:
         """The table `<namespace>.<name>`, which need not exist yet."""
         namespace, _, short_name = name.partition(".")
         if namespace not in NAMESPACES or not short_name or not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"expected raw.<name> or mart.<name>, not {name!r}")
-        return Table(self.location / namespace / short_name, partition_by=partition_by)
+        folder = self.location / namespace / short_name
+        return Table(folder, _DECLARED_COLUMNS.get(name), _PARTITION_COLUMNS.get(name))
 
     def table_names(self) -> list[str]:
         """The qualified names of the tables that have been written."""

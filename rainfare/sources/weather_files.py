@@ -15,14 +15,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rainfare.functions.payloads import decimal_number
 from rainfare.functions.times import parse_stamp, utc_clock
 from rainfare.schemas import INSTANT, SNAPSHOT_FILE, SNAPSHOTS, TEXT, record
-from rainfare.sources.inputs import small_frame
+from rainfare.sources.inputs import small_frame, stream_options
 from rainfare.sources.storage import Location
 
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 _OBJECT_PATH = r"[^/.][^/]*/\d{4}/\d{2}/\d{2}/[^/]+\.json"
 
+# The service sometimes quotes these measures or gives a whole one a fraction, so they are read as text.
+_LOOSE_MEASURES = {"main": ("temp", "feels_like", "humidity"), "wind": ("speed", "deg")}
+
+
+def _with_measures_as_text(schema: StructType) -> StructType:
+    columns = {field.name: field.dataType for field in schema}
+    for parent, names in _LOOSE_MEASURES.items():
+        columns[parent] = record(**{f.name: TEXT if f.name in names else f.dataType for f in columns[parent]})
+    return record(**columns)
+
+
+def _with_measures_as_numbers(rows: DataFrame) -> DataFrame:
+    parents = {parent: F.col(parent) for parent in _LOOSE_MEASURES}
+    for parent, names in _LOOSE_MEASURES.items():
+        for name in names:
+            number = decimal_number(F.col(parent)[name]).try_cast(SNAPSHOT_FILE[parent].dataType[name].dataType)
+            parents[parent] = parents[parent].withField(name, number)
+    return rows.withColumns(parents)
+
+
+_FILE_AS_READ = _with_measures_as_text(SNAPSHOT_FILE)
+_LINE_AS_READ = _with_measures_as_text(SNAPSHOTS)
+
 
 def day_range(first: date, last: date) -> list[date]:
     """The dates from `first` through `last`."""
@@ -52,11 +76,8 @@ class SnapshotFiles:
 
     def stream(self, max_files_per_batch: int = 100_000) -> DataFrame:
         """All files as a stream, including those that turn up late in old folders or with old file times."""
-        reader = self.spark.readStream.schema(SNAPSHOT_FILE).options(
-            multiLine=True,
-            pathGlobFilter="weather_*.json",
-            maxFilesPerTrigger=max_files_per_batch,
-            maxFileAge="36500d",
+        reader = self.spark.readStream.schema(_FILE_AS_READ).options(
+            multiLine=True, pathGlobFilter="weather_*.json", **stream_options(max_files_per_batch)
         )
         return self._with_origin(reader.json((self.location / "*" / _DAY_FOLDERS).uri))
 
@@ -88,7 +109,7 @@ class SnapshotFiles:
         # Naming folders and filtering by name lists each folder once, instead of each file.
         folders = f"*/{_any_of(days)}"
         if days and self.location.last_name(folders):
-            reader = self.spark.read.schema(SNAPSHOT_FILE).options(multiLine=True, pathGlobFilter=file_names)
+            reader = self.spark.read.schema(_FILE_AS_READ).options(multiLine=True, pathGlobFilter=file_names)
             snapshots = self._with_origin(reader.json((self.location / folders).uri))
         else:
             snapshots = small_frame(self.spark, [], SNAPSHOTS)
@@ -99,7 +120,7 @@ class SnapshotFiles:
     @staticmethod
     def _with_origin(files: DataFrame) -> DataFrame:
         encoded = F.substring_index("_metadata.file_path", "/", -5)
-        return files.select(
+        return _with_measures_as_numbers(files).select(
             F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("object_path"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
             *SNAPSHOT_FILE.names,
@@ -125,11 +146,10 @@ class SnapshotBundles:
         for name in written.names("day=*"):
             (written / name).move_to(self.location / name.removeprefix("day=").replace("-", "/") / bundle)
 
-    def append_archived(self, snapshots: DataFrame) -> None:
-        """Deliver archived snapshots again, repeats included, each to the day folder of its path."""
-        day = F.to_date(F.regexp_extract("object_path", r"(\d{4}/\d{2}/\d{2})/[^/]*$", 1), "yyyy/MM/dd")
-        exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-        self.append(snapshots.select(F.to_json(F.struct("*"), exact_times).alias("json"), day.alias("day")))
+    def replay(self, snapshots: DataFrame) -> None:
+        """Deliver archived snapshots to `stream` again, repeats included. Each line keeps its own path."""
+        exact_times = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+        snapshots.write.json(self.location.unique_child("replay-").uri, timestampFormat=exact_times)
 
     def read_lines(self, schema: StructType, days: Sequence[date] | None = None) -> DataFrame:
         """The lines of all or some days under a schema, each with its `day_folder`."""
@@ -141,15 +161,15 @@ class SnapshotBundles:
 
     def read_days(self, days: Sequence[date]) -> DataFrame:
         """The snapshots in some day folders. Finding none is an error."""
-        snapshots = self._with_origin(self.read_lines(SNAPSHOTS, days))
+        snapshots = self._with_origin(self.read_lines(_LINE_AS_READ, days))
         if snapshots.isEmpty():
             raise FileNotFoundError(f"no snapshots match {self.location / _any_of(days)}")
         return snapshots
 
     def stream(self, max_files_per_batch: int = 10_000) -> DataFrame:
         """All snapshots as a stream, including those that turn up late in old day folders."""
-        reader = self.spark.readStream.schema(SNAPSHOTS).options(
-            recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d"
+        reader = self.spark.readStream.schema(_LINE_AS_READ).options(
+            recursiveFileLookup=True, **stream_options(max_files_per_batch)
         )
         return self._with_origin(self._with_folder(reader.json(self.location.uri)))
 
@@ -167,7 +187,7 @@ class SnapshotBundles:
             "object_path": F.coalesce("object_path", _collector_path()),
             "arrived_at": F.coalesce("arrived_at", "landed_at"),
         }
-        return lines.withColumns(origin).select(SNAPSHOTS.names)
+        return _with_measures_as_numbers(lines).withColumns(origin).select(SNAPSHOTS.names)
 
 
 def _collector_path() -> Column:

@@ -18,15 +18,17 @@ from rainfare.streaming.sinks import StreamRun, write_once
 
 log = logging.getLogger(__name__)
 
+DEFAULT_INTERVAL_SECONDS = 3_600
+
 
 def collected_weather(warehouse: Warehouse) -> Table:
     """Observations by city, in the units that were asked for."""
-    return warehouse.table("raw.collected_weather", partition_by="month")
+    return warehouse.table("raw.collected_weather")
 
 
 def failed_answers(warehouse: Warehouse) -> Table:
     """The answers that gave no observation, whole and with their `outcome`."""
-    return warehouse.table("raw.failed_answers", partition_by="month")
+    return warehouse.table("raw.failed_answers")
 
 
 def load_answer_stream(responses: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
@@ -48,7 +50,7 @@ def collect_continuously(
     responses: DataFrame,
     warehouse: Warehouse,
     checkpoint: Location | str,
-    interval_seconds: float = 3_600,
+    interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
     cycles: int | None = None,
 ) -> None:
     """Load what has arrived, wait, and repeat: for `cycles` cycles, or else for ever.
