@@ -7,8 +7,8 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare import schemas
-from rainfare.jobs import checked_loads, mart_builds, reports, trip_landing, trip_loads, weather_loads
-from rainfare.jobs.weather_landing import land_responses
+from rainfare.functions.times import day_range
+from rainfare.jobs import checked_loads, mart_builds, reports, trip_landing, trip_loads, weather_landing, weather_loads
 from rainfare.models.demand import DemandBaseline
 from rainfare.operators import weather_audits
 from rainfare.operators.cleaning import clean_trips
@@ -20,7 +20,7 @@ from rainfare.sources.inputs import read_input, read_input_as_written, stream_op
 from rainfare.sources.storage import Location
 from rainfare.sources.trip_files import PUBLISHED_NAME, FilePublisher, TripLanding, month_range
 from rainfare.sources.warehouse import Warehouse
-from rainfare.sources.weather_files import SnapshotBundles, SnapshotFiles, day_range
+from rainfare.sources.weather_files import SnapshotBundles, SnapshotFiles
 from rainfare.streaming import collection, surges, trips, weather
 from rainfare.streaming.sinks import StreamRun
 
@@ -46,6 +46,10 @@ def _deliver(result: DataFrame, output: Location | None = None) -> None:
         result.show(100, truncate=40)
 
 
+def _collector_log(responses: Location) -> DataFrame:
+    return responses.spark.read.schema(schemas.WEATHER_RESPONSES).parquet(responses.uri)
+
+
 def list_queries(spark: SparkSession) -> None:
     """List the ready-made queries."""
     for name, query in sorted(all_queries().items()):
@@ -108,7 +112,15 @@ def monthly_run(
 
 def land_weather(spark: SparkSession, *, responses: Location, landing: Location) -> None:
     """Land the collector's good answers as stamped JSON, in the `bundles` layout."""
-    land_responses(spark.read.schema(schemas.WEATHER_RESPONSES).parquet(responses.uri), SnapshotBundles(landing))
+    weather_landing.land_responses(_collector_log(responses), SnapshotBundles(landing))
+
+
+def weather_run(
+    spark: SparkSession, *, responses: Location, landing: Location, warehouse: Location, rules: str = "standard"
+) -> None:
+    """Land the collector's metric answers and then load their days. Safe to retry."""
+    table = Warehouse(warehouse).weather
+    weather_landing.scheduled_run(_collector_log(responses), SnapshotBundles(landing), table, RULE_SETS[rules])
 
 
 def scan_weather(
@@ -333,6 +345,7 @@ COMMANDS = (
     load_trips,
     monthly_run,
     land_weather,
+    weather_run,
     scan_weather,
     load_weather,
     import_weather,

@@ -4,7 +4,7 @@ Trips carry wall-clock times (`timestamp_ntz`) and weather carries instants (`ti
 cast between the two goes through the session's zone, so nothing in the library uses one.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import cache
 
 from pyspark.sql import Column
@@ -21,6 +21,11 @@ _ISO_DATE_TIME = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
 _ISO_OFFSET = r"(?:Z|[+-]\d{2}:\d{2})"
 
 
+def day_range(first: date, last: date) -> list[date]:
+    """The dates from `first` through `last`; none if the range is reversed."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def wall_clock_literal(moment: datetime) -> Column:
     """A constant wall-clock time."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat()}'")
@@ -43,9 +48,9 @@ def epoch_seconds(wall_clock: Column) -> Column:
 
     `unix_timestamp` cuts toward 1970, which is upward for a meter whose clock was reset to before it.
     """
-    since_year_one = F.timestamp_diff("SECOND", wall_clock_literal(datetime.min), wall_clock)
+    shifted = F.unix_timestamp(wall_clock + F.expr(f"INTERVAL '{_SECONDS_FROM_YEAR_ONE_TO_EPOCH}' SECOND"))
     return F.when(wall_clock >= _epoch(), F.unix_timestamp(wall_clock)).otherwise(
-        since_year_one - _SECONDS_FROM_YEAR_ONE_TO_EPOCH
+        shifted - _SECONDS_FROM_YEAR_ONE_TO_EPOCH
     )
 
 

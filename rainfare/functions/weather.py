@@ -32,6 +32,12 @@ def poll_hour(object_path: Column | str) -> Column:
     return F.substring(object_path, -len("YYYYMMDD_HHMMSS.json"), len("YYYYMMDD_HH"))
 
 
+def poll_second(object_path: Column | str) -> Column:
+    """The time in such a path, in seconds since 1970."""
+    stamp = F.substring(object_path, -len("YYYYMMDD_HHMMSS.json"), len("YYYYMMDD_HHMMSS"))
+    return F.unix_timestamp(F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd_HHmmss")))
+
+
 def celsius(temperature: Column, units: Column) -> Column:
     """A temperature in one of the service's unit systems as °C; null for an unknown system."""
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rainfare.concurrency import run_all
 from rainfare.functions.times import load_time_column
 from rainfare.jobs.trip_loads import replace_months
-from rainfare.jobs.weather_loads import append_observations, not_yet_loaded
+from rainfare.jobs.weather_loads import append_observations, not_yet_loaded, source_month
 from rainfare.operators.conform import conform, exceeds_limits, length_report
 from rainfare.schemas import OBSERVATION_ORIGIN, OBSERVATIONS, TRIP_TEXT_LIMITS, WEATHER_TEXT_LIMITS, record
 from rainfare.sources.table import Table
@@ -48,9 +48,7 @@ def load_within_limits(
 
 
 def _set_aside(observations: DataFrame, table: Table) -> None:
-    if table.version().number:
-        observations = observations.join(table.read(), "object_path", "left_anti").select(observations.columns)
-    table.append(observations)
+    table.append(not_yet_loaded(observations, table).withColumn("source_month", source_month()))
 
 
 def limits_report(warehouse: Warehouse) -> DataFrame:

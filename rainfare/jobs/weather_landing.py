@@ -1,11 +1,16 @@
 """Landing the weather service's answers as JSON."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.times import parse_stamp, utc_clock
-from rainfare.operators.responses import CYCLE, PAYLOAD, payload_readings, stamped_snapshots
+from rainfare.functions.times import parse_stamp
+from rainfare.jobs.weather_loads import load_snapshots
+from rainfare.operators.observations import STANDARD_RULES, WeatherRules
+from rainfare.operators.responses import CYCLE, PAYLOAD, collection_date, payload_readings, stamped_snapshots
 from rainfare.schemas import TEXT, record
+from rainfare.sources.table import Table
 from rainfare.sources.weather_files import SnapshotBundles
 
 _STAMPS = record(_city=TEXT, _ingested_at=TEXT)
@@ -13,11 +18,22 @@ _STAMPS = record(_city=TEXT, _ingested_at=TEXT)
 
 def land_responses(responses: DataFrame, landing: SnapshotBundles) -> None:
     """Land one stamped snapshot for each cycle that has a good answer and is not landed yet."""
-    day = utc_clock("collected_at").cast("date")
     if not landing.is_empty():
-        days = [row[0] for row in responses.select(day).distinct().collect()]
-        responses = responses.join(_with_cycle(landing.read_lines(_STAMPS, days)), CYCLE, "left_anti")
-    landing.append(stamped_snapshots(responses).withColumn("day", day))
+        landed = _with_cycle(landing.read_lines(_STAMPS, _days_of(responses)))
+        responses = responses.join(landed, CYCLE, "left_anti")
+    landing.append(stamped_snapshots(responses).withColumn("day", collection_date()))
+
+
+def scheduled_run(
+    responses: DataFrame, landing: SnapshotBundles, table: Table, rules: WeatherRules = STANDARD_RULES
+) -> None:
+    """Land a collector's log and then load its days into the observation table. Safe to retry.
+
+    Only metric answers take part, because a payload doesn't say which units it is in.
+    """
+    metric = responses.where("units = 'metric'")
+    land_responses(metric, landing)
+    load_snapshots(landing.read_days(_days_of(metric), required=False), table, rules)
 
 
 def landed_readings(landing: SnapshotBundles) -> DataFrame:
@@ -27,5 +43,9 @@ def landed_readings(landing: SnapshotBundles) -> DataFrame:
     return _with_cycle(lines).withColumns(readings).select(*CYCLE, "day_folder", "dt", *readings)
 
 
+def _days_of(responses: DataFrame) -> list[date]:
+    return [row[0] for row in responses.select(collection_date()).distinct().collect()]
+
+
 def _with_cycle(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"city": F.col("_city"), "collected_at": parse_stamp(F.col("_ingested_at"))})

@@ -23,7 +23,7 @@ from rainfare.operators.observations import (
 )
 from rainfare.operators.ranking import with_serial_ids, with_unique_ids
 from rainfare.schemas import DIM_WEATHER, OBSERVATION_ORIGIN, OBSERVATIONS, record
-from rainfare.sources.scratch import materialize
+from rainfare.sources.scratch import broadcast_if_small, materialize
 from rainfare.sources.table import Marks, Table
 
 LAST_ID = "last_weather_id"
@@ -36,7 +36,7 @@ def last_id(table: Table) -> int:
     return table.version().marks.get(LAST_ID, 0)
 
 
-def _source_month() -> Column:
+def source_month() -> Column:
     """The month of a row's file or, for an imported row, of its time."""
     polled = poll_hour("object_path")
     of_file = F.concat(F.substring(polled, 1, 4), F.lit("-"), F.substring(polled, 5, 2))
@@ -52,7 +52,7 @@ def _store(
     marks: Marks | None = None,
 ) -> None:
     """Commit rows that have their ids, together with the last id used, so that no load scans for it."""
-    draft = table.draft(rows.withColumn("source_month", _source_month()))
+    draft = table.draft(rows.withColumn("source_month", source_month()))
     greatest = table.read_draft(draft).agg(F.max("weather_id")).first()[0] if draft.folders else None
     last = max((known for known in (greatest, ids_used_up_to) if known is not None), default=0)
     table.commit(draft, drop_partitions, drop_all, {**(marks or {}), LAST_ID: last})
@@ -94,8 +94,8 @@ def not_yet_loaded(rows: DataFrame, table: Table) -> DataFrame:
     if first is None:
         return rows
     months = [month for month in stored_months if first[:6] <= month.replace("-", "") <= last[:6]]
-    loaded = table.read(months).where(polled.between(first, last)).select("object_path")
-    return rows.join(loaded, "object_path", "left_anti")
+    loaded = table.read(months).where(polled.between(first, last)).select("object_path").distinct()
+    return rows.join(broadcast_if_small(loaded), "object_path", "left_anti").select(rows.columns)
 
 
 def load_snapshots(

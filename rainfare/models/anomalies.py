@@ -44,8 +44,9 @@ _MEASURES = {
 def score_trips(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Every cleaned trip with its `expected_fare` and a signed `<signal>_score` for each of `SIGNALS`.
 
-    `anomaly_score` is the largest of these in size, `main_signal` names it, and `is_anomaly` says whether
-    it reaches the threshold. A signal that a trip has no values for scores 0.
+    `anomaly_score` is the largest of these in size, and `is_anomaly` says whether it reaches the threshold.
+    `main_signal` names the largest, or `pace` whenever that is anomalous, since a broken clock or odometer
+    throws the fare off too. A signal that a trip has no values for scores 0.
     """
     deviations = _with_deviations(trips).withColumn("tariff", F.expr("coalesce(rate_code_id, -1)"))
     ordinary = deviations.where(f"abs(pace_z) < {threshold} AND abs(price_z) < {threshold}")
@@ -66,9 +67,10 @@ def score_trips(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataF
         *(f"coalesce({scores[signal]}, 0) AS {signal}_score" for signal in SIGNALS),
     )
     sizes = {signal: F.abs(f"{signal}_score") for signal in SIGNALS}
+    largest = [F.when(size == F.col("anomaly_score"), signal) for signal, size in sizes.items()]
     return scored.withColumn("anomaly_score", F.greatest(*sizes.values())).withColumns(
         {
-            "main_signal": F.coalesce(*(F.when(size == F.col("anomaly_score"), s) for s, size in sizes.items())),
+            "main_signal": F.coalesce(F.when(sizes["pace"] >= threshold, "pace"), *largest),
             "is_anomaly": F.col("anomaly_score") >= threshold,
         }
     )

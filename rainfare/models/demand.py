@@ -1,4 +1,7 @@
-"""Expected pickups per zone and hour: the weekly profile, a forecast from it, and a baseline for alerts."""
+"""Expected pickups per zone and hour: the weekly profile, a forecast from it, and a baseline for alerts.
+
+Trips are reduced to `hourly_pickups` first, so everything else is bounded by zones and the calendar.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +12,11 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.functions.times import hour_start, wall_clock_literal
+from rainfare.functions.times import day_range, hour_start, wall_clock_literal
 from rainfare.functions.trips import PICKUP
 from rainfare.operators.stats import fill_counts
 from rainfare.operators.trip_audits import source_months
-from rainfare.operators.weather_effects import observed_hours
+from rainfare.operators.weather_effects import hourly_categories
 from rainfare.sources.scratch import broadcast_if_small, materialize
 
 HOURS_PER_WEEK = 168
@@ -21,32 +24,35 @@ HOURS_PER_WEEK = 168
 # How many trips' worth of evidence a zone needs before its own rhythm outweighs the region's.
 _PRIOR_TRIPS_PER_HOUR_OF_DAY = 5.0
 _PRIOR_TRIPS_PER_HOUR_OF_WEEK = 50.0
+# In learning, an hour counts for at most this, given the mean of the same hour in the other weeks.
+_ONE_OFF_CEILING = "10 + 5 * other_weeks"
 # The rate assumed for a zone or hour without any history.
 _MIN_EXPECTED_TRIPS = 0.05
 
 
-def _hour_of_week(wall_clock: str) -> Column:
-    return F.expr(f"weekday({wall_clock}) * 24 + hour({wall_clock})").alias("hour_of_week")
+def hourly_pickups(trips: DataFrame) -> DataFrame:
+    """`nb_trips` per known zone and `hour_start`, with the `hour_of_week` counted from Monday."""
+    hours = trips.where("pu_location_id IS NOT NULL").withColumn("hour_start", hour_start(F.col(PICKUP)))
+    counts = hours.groupBy("pu_location_id", "hour_start").agg(F.count("*").alias("nb_trips"))
+    return materialize(_with_hour_of_week(counts))
 
 
-def _picked_up_on(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    start, end = (datetime.combine(day, time()) for day in (first_day, last_day + timedelta(days=1)))
-    return trips.where((F.col(PICKUP) >= wall_clock_literal(start)) & (F.col(PICKUP) < wall_clock_literal(end)))
+def ordinary_history(pickups: DataFrame, days: list[date]) -> DataFrame:
+    """The `hourly_pickups` of consecutive days, with one-off rushes toned down so that none is expected again."""
+    same_slot = Window.partitionBy("pu_location_id", "hour_of_week")
+    other_weeks = F.try_divide(F.sum("nb_trips").over(same_slot) - F.col("nb_trips"), _occurrences(days) - 1)
+    history = pickups.where(_on(days)).withColumn("other_weeks", other_weeks)
+    return materialize(history.withColumn("nb_trips", F.expr(f"least(nb_trips, {_ONE_OFF_CEILING})")))
 
 
-def weekly_profile(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The `rate` of pickups for each zone in each of the 168 hours of the week, counted from Monday.
+def weekly_profile(history: DataFrame, days: list[date]) -> DataFrame:
+    """Each zone's `rate` of pickups in each of the 168 hours of the week, from the history of some days.
 
     A zone starts from its share of the region's weekly rhythm. It is then corrected by its own trips, first
     per hour of the day and then per hour of the week, each time only as far as their number supports.
     """
-    days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
-    occurrences = F.lit([sum(day.weekday() == weekday for day in days) for weekday in range(7)])
-    history = _picked_up_on(trips, first_day, last_day).where("pu_location_id IS NOT NULL")
-    counts = history.groupBy("pu_location_id", _hour_of_week(PICKUP)).agg(F.count("*").alias("seen"))
-    grid = materialize(fill_counts(counts, ["pu_location_id"], "hour_of_week", range(HOURS_PER_WEEK)))
-    rhythm = grid.groupBy("hour_of_week").agg(F.expr("sum(seen) / sum(sum(seen)) OVER () AS share"))
-
+    counts = history.groupBy("pu_location_id", "hour_of_week").agg(F.sum("nb_trips").alias("seen"))
+    rhythm = history.groupBy("hour_of_week").agg(F.expr("sum(nb_trips) / sum(sum(nb_trips)) OVER () AS share"))
     zone = Window.partitionBy("pu_location_id")
     hour_of_day = Window.partitionBy("pu_location_id", F.col("hour_of_week") % 24)
     seen, fitted = F.col("seen"), F.col("fitted")
@@ -55,13 +61,14 @@ def weekly_profile(trips: DataFrame, first_day: date, last_day: date) -> DataFra
         return fitted * (actual + prior) / (predicted + prior)
 
     daily_totals = (F.sum(seen).over(hour_of_day), F.sum(fitted).over(hour_of_day))
-    rate = F.try_divide(fitted, F.get(occurrences, F.expr("CAST(hour_of_week DIV 24 AS INT)")))
+    rate = F.coalesce(F.try_divide(fitted, _occurrences(days)), F.lit(0.0))
     return (
-        grid.join(F.broadcast(rhythm), "hour_of_week")
-        .withColumn("fitted", F.sum(seen).over(zone) * F.col("share"))
+        fill_counts(counts, ["pu_location_id"], "hour_of_week", range(HOURS_PER_WEEK))
+        .join(F.broadcast(rhythm), "hour_of_week", "left")
+        .withColumn("fitted", F.sum(seen).over(zone) * F.coalesce("share", F.lit(0.0)))
         .withColumn("fitted", corrected(*daily_totals, _PRIOR_TRIPS_PER_HOUR_OF_DAY))
         .withColumn("fitted", corrected(seen, fitted, _PRIOR_TRIPS_PER_HOUR_OF_WEEK))
-        .select("pu_location_id", "hour_of_week", F.coalesce(rate, F.lit(0.0)).alias("rate"))
+        .select("pu_location_id", "hour_of_week", rate.alias("rate"))
     )
 
 
@@ -71,34 +78,24 @@ def forecast_week(trips: DataFrame, first_day: date, last_day: date, recent_week
     The forecast is the `weekly_profile` of the given days, scaled to the region's level in the most recent
     weeks. Later trips only fill `actual_trips`.
     """
-    zoned = trips.where("pu_location_id IS NOT NULL")
-    profile = materialize(weekly_profile(zoned, first_day, last_day))
-    recent_start = max(first_day, last_day - timedelta(weeks=recent_weeks, days=-1))
-    recent_trips = _picked_up_on(zoned, recent_start, last_day).agg(F.count("*")).scalar()
-    usual_trips = profile.agg(F.sum("rate")).scalar() * (((last_day - recent_start).days + 1) / 7)
-    level = (recent_trips + _PRIOR_TRIPS_PER_HOUR_OF_WEEK) / (usual_trips + _PRIOR_TRIPS_PER_HOUR_OF_WEEK)
-
-    start = last_day + timedelta(days=1)
-    hours_ahead = F.pmod(F.col("hour_of_week") - start.weekday() * 24, F.lit(HOURS_PER_WEEK))
-    hour = wall_clock_literal(datetime.combine(start, time())) + F.expr("INTERVAL '1' HOUR") * hours_ahead
-    actual = (
-        _picked_up_on(zoned, start, last_day + timedelta(weeks=1))
-        .groupBy("pu_location_id", hour_start(F.col(PICKUP)).alias("hour_start"))
-        .agg(F.count("*").alias("actual_trips"))
-    )
+    days, week = day_range(first_day, last_day), day_range(last_day, last_day + timedelta(weeks=1))[1:]
+    pickups = hourly_pickups(trips)
+    history = ordinary_history(pickups, days)
+    level = _level(history, days, days[-7 * recent_weeks :])
+    hours_ahead = F.pmod(F.col("hour_of_week") - week[0].weekday() * 24, HOURS_PER_WEEK)
+    hour = wall_clock_literal(datetime.combine(week[0], time())) + F.expr("INTERVAL '1' HOUR") * hours_ahead
     return (
-        profile.withColumn("hour_start", hour)
-        .join(actual, ["pu_location_id", "hour_start"], "left")
-        .fillna({"actual_trips": 0})
-        .select("pu_location_id", "hour_start", "actual_trips", (F.col("rate") * level).alias("forecast_trips"))
+        weekly_profile(history, days)
+        .join(pickups.where(_on(week)), ["pu_location_id", "hour_of_week"], "left")
+        .select(
+            "pu_location_id",
+            hour.alias("hour_start"),
+            F.coalesce("nb_trips", F.lit(0)).alias("actual_trips"),
+            (F.col("rate") * level).alias("forecast_trips"),
+        )
     )
 
 
-def _days_covered(months: list[str]) -> tuple[date, date]:
-    first, last = (date.fromisoformat(f"{month}-01") for month in (months[0], months[-1]))
-    return first, last.replace(day=monthrange(last.year, last.month)[1])
-
-
 @dataclass(frozen=True)
 class DemandBaseline:
     """What to expect in a zone and hour: its `weekly_profile` rate times a factor for that hour's weather."""
@@ -108,23 +105,56 @@ class DemandBaseline:
 
     @classmethod
     def learn(cls, trips: DataFrame, observations: DataFrame) -> DemandBaseline:
-        """Learn from the days of the trips' source months. The observations may reach beyond them."""
-        first_day, last_day = _days_covered(source_months(trips) or ["1970-01"])
-        hours = observed_hours(_picked_up_on(trips, first_day, last_day), observations)
-        known = F.when(F.col("local_hour").cast("date").between(first_day, last_day), F.col("nb_trips"))
-        usual = F.when(known.isNotNull(), F.avg(known).over(Window.partitionBy(_hour_of_week("local_hour"))))
+        """Learn from the days of the trips' source months. The observations may reach beyond them.
+
+        A category's factor is the region's demand in its hours over the usual demand of those hours.
+        """
+        days = _days_covered(source_months(trips) or ["1970-01"])
+        history = ordinary_history(hourly_pickups(trips), days)
+        region = history.groupBy("hour_start").agg(F.sum("nb_trips").alias("nb_trips"))
+        observed = hourly_categories(observations).withColumnRenamed("local_hour", "hour_start")
+        demand = F.when(_on(days), F.coalesce("nb_trips", F.lit(0)))
+        usual = F.when(_on(days), F.avg(demand).over(Window.partitionBy("hour_of_week")))
         category = Window.partitionBy("weather_category")
-        factor = F.try_divide(F.sum(known).over(category), F.sum("usual").over(category))
-        weather = hours.withColumn("usual", usual).select(
-            F.col("local_hour").alias("hour_start"), "weather_category", factor.alias("factor")
+        weather = (
+            _with_hour_of_week(observed.join(region, "hour_start", "left"))
+            .withColumn("usual", usual)
+            .withColumn("factor", F.try_divide(F.sum(demand).over(category), F.sum("usual").over(category)))
+            .select("hour_start", "weather_category", "factor")
         )
-        return cls(broadcast_if_small(weekly_profile(trips, first_day, last_day)), broadcast_if_small(weather))
+        return cls(broadcast_if_small(weekly_profile(history, days)), broadcast_if_small(weather))
 
     def with_expected_trips(self, zone_hours: DataFrame) -> DataFrame:
         """Add `weather_category` and `expected_trips` to rows with `pu_location_id` and `hour_start`."""
         return (
-            zone_hours.select("*", _hour_of_week("hour_start"))
+            _with_hour_of_week(zone_hours)
             .join(self.profile, ["pu_location_id", "hour_of_week"], "left")
             .join(self.weather, "hour_start", "left")
             .withColumn("expected_trips", F.expr(f"greatest(rate * coalesce(factor, 1), {_MIN_EXPECTED_TRIPS})"))
         )
+
+
+def _with_hour_of_week(hours: DataFrame) -> DataFrame:
+    return hours.withColumn("hour_of_week", F.expr("weekday(hour_start) * 24 + hour(hour_start)"))
+
+
+def _on(days: list[date]) -> Column:
+    return F.col("hour_start").cast("date").between(days[0], days[-1])
+
+
+def _occurrences(days: list[date]) -> Column:
+    """How often a row's hour of the week occurs in the days."""
+    per_weekday = [sum(day.weekday() == weekday for day in days) for weekday in range(7)]
+    return F.get(F.lit(per_weekday), F.expr("CAST(hour_of_week DIV 24 AS INT)"))
+
+
+def _level(history: DataFrame, days: list[date], recent_days: list[date]) -> float:
+    """The region's recent daily demand relative to that of all days."""
+    total, recent = history.agg(F.sum("nb_trips"), F.sum(F.when(_on(recent_days), F.col("nb_trips")))).first()
+    usual = (total or 0) * len(recent_days) / len(days)
+    return ((recent or 0) + _PRIOR_TRIPS_PER_HOUR_OF_WEEK) / (usual + _PRIOR_TRIPS_PER_HOUR_OF_WEEK)
+
+
+def _days_covered(months: list[str]) -> list[date]:
+    first, last = (date.fromisoformat(f"{month}-01") for month in (months[0], months[-1]))
+    return day_range(first, last.replace(day=monthrange(last.year, last.month)[1]))

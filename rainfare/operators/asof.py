@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.times import SECONDS_PER_DAY, epoch_seconds
+from rainfare.session import shuffle_partitions
+from rainfare.sources.scratch import broadcast_if_small, materialize
 
 _BUCKET_SECONDS = 600
+# Lanes reach tasks by their hash, which is even only if each task gets several.
+_LANES_PER_SHARE = 4
 
 
 def asof_join(
@@ -20,46 +24,64 @@ def asof_join(
 
     Both times are wall-clock times. Among readings with one time, the greatest `tie_breaker` wins.
 
-    Rows and readings are never paired up. Their distinct times are merged on one timeline, which is cut
-    into short buckets that are filled forward independently. The rows then join their time's answer by
-    equality, so a time that holds very many rows is split by adaptive execution like any hot key.
+    Rows and readings are never paired up. They are merged on one timeline, which is cut into short buckets
+    that are filled forward independently, so the rows are shuffled once. A bucket with more than a task's
+    share of the rows is dealt into several lanes, each with its own copy of the bucket's readings.
     """
-    one_per_time = (
+    placed = rows.withColumn("_time", F.col(row_time)).withColumn("_bucket", _bucket())
+    lanes = broadcast_if_small(_lanes_of_crowded_buckets(placed))
+    one_per_time = materialize(
         readings.where(F.isnotnull(reading_time))
-        .groupBy(F.col(reading_time).alias("time"))
-        .agg(F.max(F.struct(F.col(tie_breaker).alias("_order"), *readings.columns)).alias("reading"))
-        .withColumn("bucket", _bucket())
+        .groupBy(F.col(reading_time).alias("_time"))
+        .agg(F.max(F.struct(F.col(tie_breaker).alias("_order"), *readings.columns)).alias("_reading"))
+        .withColumn("_bucket", _bucket())
     )
-    wanted = rows.select(F.col(row_time).alias("time")).dropna().distinct().withColumn("bucket", _bucket())
-    timeline = one_per_time.unionByName(_carried_over(one_per_time, tolerance_seconds)).unionByName(
-        wanted.withColumn("is_wanted", F.lit(True)), allowMissingColumns=True
+    # The input partition tells copies of one row apart, and is the same when a lost task runs again.
+    lane = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), F.coalesce("_lanes", F.lit(1)))
+    rows_in_lanes = placed.join(lanes, "_bucket", "left").withColumn("_lane", lane)
+    readings_in_lanes = (
+        one_per_time.unionByName(_carried_over(one_per_time, tolerance_seconds))
+        .join(lanes, "_bucket", "left")
+        .withColumn("_lane", F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))"))
     )
     so_far = (
-        Window.partitionBy("bucket")
-        .orderBy("time", F.asc_nulls_first("is_wanted"))
+        Window.partitionBy("_bucket", "_lane")
+        .orderBy("_time", F.isnull("_reading"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = (
-        timeline.withColumn("reading", F.last("reading", ignorenulls=True).over(so_far))
-        .where(f"is_wanted AND time <= reading.`{reading_time}` + INTERVAL '{tolerance_seconds}' SECOND")
-        .select(F.col("time").alias(row_time), "reading.*")
+    is_recent = F.expr(f"_time <= _latest.`{reading_time}` + INTERVAL '{tolerance_seconds}' SECOND")
+    return (
+        rows_in_lanes.unionByName(readings_in_lanes, allowMissingColumns=True)
+        .withColumn("_latest", F.last("_reading", ignorenulls=True).over(so_far))
+        .where("_reading IS NULL")
+        .withColumns({row_time: F.col("_time"), "_latest": F.when(is_recent, F.col("_latest"))})
+        .select(*rows.columns, *(F.col("_latest")[name].alias(name) for name in readings.columns))
     )
-    return rows.join(answers, row_time, "left").select(*rows.columns, *readings.columns)
 
 
 def _bucket(seconds_later: int = 0) -> Column:
-    return F.floor((epoch_seconds(F.col("time")) + seconds_later) / _BUCKET_SECONDS)
+    """Rows without a time go to bucket 0, where they sort before any reading."""
+    seconds = F.coalesce(epoch_seconds(F.col("_time")), F.lit(0))
+    return F.floor((seconds + seconds_later) / _BUCKET_SECONDS)
+
+
+def _lanes_of_crowded_buckets(placed: DataFrame) -> DataFrame:
+    """`_lanes` for the buckets that need more than one. There are fewer of those than shuffle partitions."""
+    tasks = shuffle_partitions(placed.sparkSession)
+    counts = placed.groupBy("_bucket").count()
+    shares = counts.withColumn("shares", F.col("count") * tasks / counts.agg(F.sum("count")).scalar())
+    return shares.where("shares > 1").select("_bucket", F.ceil(F.col("shares") * _LANES_PER_SHARE).alias("_lanes"))
 
 
 def _carried_over(readings: DataFrame, tolerance_seconds: int) -> DataFrame:
     """Each bucket's last reading, copied into the later buckets that may begin with it."""
-    last = readings.groupBy("bucket").agg(
-        F.max("time").alias("time"), F.max_by("reading", "time").alias("reading")
+    last = readings.groupBy("_bucket").agg(
+        F.max("_time").alias("_time"), F.max_by("_reading", "_time").alias("_reading")
     )
-    same_day = Window.partitionBy(F.floor(F.col("bucket") * _BUCKET_SECONDS / SECONDS_PER_DAY))
-    reach = F.least(F.lead("bucket").over(same_day.orderBy("bucket")), _bucket(tolerance_seconds))
+    same_day = Window.partitionBy(F.floor(F.col("_bucket") * _BUCKET_SECONDS / SECONDS_PER_DAY))
+    reach = F.least(F.lead("_bucket").over(same_day.orderBy("_bucket")), _bucket(tolerance_seconds))
     return (
         last.withColumn("reach", reach)
-        .where("reach > bucket")
-        .selectExpr("time", "reading", "explode(sequence(bucket + 1, reach)) AS bucket")
+        .where("reach > _bucket")
+        .selectExpr("_time", "_reading", "explode(sequence(_bucket + 1, reach)) AS _bucket")
     )

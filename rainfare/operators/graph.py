@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.sources.scratch import materialize
+from rainfare.sources.scratch import broadcast_if_small, materialize
 
 # An edge takes 16 bytes.
 MAX_BROADCAST_EDGES = 1_000_000
@@ -38,7 +38,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     pooled = nodes.select("node", F.lit(_POOL), F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0))
     exits = followed.union(pooled)
     pool_exits = exits.groupBy(F.lit(_POOL), "target").agg(F.sum("share") / node_count)
-    transitions = materialize(exits.union(pool_exits))
+    transitions = broadcast_if_small(exits.union(pool_exits))
 
     held = edges.sparkSession.range(1).select(F.lit(_POOL).alias("node"), F.lit(1.0).alias("mass"))
     for iteration in range(1, iterations + 1):

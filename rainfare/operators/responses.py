@@ -51,8 +51,9 @@ def good_answers(responses: DataFrame) -> DataFrame:
     return with_outcome(responses).where("outcome = 'good'")
 
 
-def _utc_date(name: str) -> Column:
-    return utc_clock("collected_at").cast("date").alias(name)
+def collection_date() -> Column:
+    """The UTC date of a row's cycle."""
+    return utc_clock("collected_at").cast("date")
 
 
 def payload_readings(payload: Column) -> dict[str, Column]:
@@ -105,7 +106,7 @@ def collection_health(responses: DataFrame) -> DataFrame:
         F.expr("count_if(outcome = 'http_error') AS http_errors"),
         F.expr("count_if(outcome = 'bad_payload') AS bad_payloads"),
     )
-    return cycles.groupBy("city", _utc_date("collection_date")).agg(
+    return cycles.groupBy("city", collection_date().alias("collection_date")).agg(
         F.count("*").alias("cycles"),
         F.expr("count_if(at_once) AS first_try"),
         F.expr("count_if(at_all AND NOT at_once) AS recovered"),
@@ -123,7 +124,7 @@ def city_daily_weather(responses: DataFrame) -> DataFrame:
     )
     return (
         metric.distinct()
-        .groupBy(F.lower(F.trim("city")).alias("city"), _utc_date("weather_date"))
+        .groupBy(F.lower(F.trim("city")).alias("city"), collection_date().alias("weather_date"))
         .agg(
             F.count("*").alias("nb_readings"),
             F.min("temp_c").alias("min_temp_c"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.times import SECONDS_PER_HOUR, epoch_seconds, floor_to, wall_clock_at
+from rainfare.session import shuffle_partitions
 from rainfare.sources.scratch import broadcast_if_small, materialize
 
 _COPIES_PER_CHUNK = 100_000
@@ -17,8 +18,8 @@ _CERTAINTY = math.log(1e18)
 def earliest_rows(rows: DataFrame, time: str, limit: int) -> DataFrame:
     """The first `limit` rows by a non-null wall-clock time, and then by the other columns.
 
-    A plain top-k would gather `limit` rows from every task. Counting per hour first gives a cut-off that
-    the scan can push down, so that most tasks have nothing to send.
+    A plain top-k would gather `limit` rows from every task. Counting per hour first gives a cut-off, after
+    which most tasks have nothing to send.
     """
     hours = rows.groupBy(floor_to(epoch_seconds(F.col(time)), SECONDS_PER_HOUR).alias("hour")).count()
     enough = hours.withColumn("through", F.sum("count").over(Window.orderBy("hour")))
@@ -62,7 +63,7 @@ def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
     many = counted.where(F.col("_copies") > _COPIES_PER_CHUNK).selectExpr(
         "*", f"explode(sequence(1, _copies, {_COPIES_PER_CHUNK})) AS _first"
     )
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     numbered = few.union(many.repartition(tasks, "_first", *rows.columns)).selectExpr(
         "*", f"explode(sequence(_first, least(_first + {_COPIES_PER_CHUNK - 1}, _copies))) AS _copy"
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.functions.times import SECONDS_PER_HOUR, floor_to
-from rainfare.functions.weather import weather_category
+from rainfare.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, floor_to, wall_clock_at
+from rainfare.functions.weather import poll_second, weather_category
 from rainfare.operators.observations import (
     DAILY_RULES,
     HOURLY_RULES,
@@ -14,6 +14,9 @@ from rainfare.operators.observations import (
 )
 from rainfare.operators.ranking import ranked
 
+# Inclusive bounds on what a working sensor reports, in °C, percent, m/s and degrees.
+PLAUSIBLE_RANGES = {"temperature": (-90, 60), "humidity": (0, 100), "wind_speed": (0, 115), "wind_deg": (0, 360)}
+
 _OLD_NAMES = {"weather_category": "old_category", "pickup_hour": "old_hour", "day_of_week": "old_day_of_week"}
 
 
@@ -71,6 +74,40 @@ def rule_disagreement(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def late_arrivals(snapshots: DataFrame) -> DataFrame:
+    """Per UTC poll date: its files, those that came after their hour or day had ended, and the longest delay.
+
+    A job that reads only the current hour's or day's files never sees such a file.
+    """
+    files = snapshots.select("object_path", "arrived_at").distinct()
+    timed = files.select(poll_second("object_path").alias("polled"), F.unix_seconds("arrived_at").alias("arrived"))
+    polled, arrived = F.col("polled"), F.col("arrived")
+    return timed.groupBy(wall_clock_at(polled).cast("date").alias("poll_date")).agg(
+        F.count("*").alias("nb_files"),
+        F.count_if(floor_to(arrived, SECONDS_PER_HOUR) > polled).alias("after_their_hour"),
+        F.count_if(floor_to(arrived, SECONDS_PER_DAY) > polled).alias("after_their_day"),
+        F.max(arrived - polled).alias("max_delay_seconds"),
+    )
+
+
+def range_check(observations: DataFrame) -> DataFrame:
+    """Per city and measure: the readings that are missing or outside `PLAUSIBLE_RANGES`, and their effect."""
+    plausible = F.coalesce(
+        *(F.when(F.col("measure") == name, F.col("value").between(*ends)) for name, ends in PLAUSIBLE_RANGES.items())
+    )
+    return (
+        observations.unpivot("city", list(PLAUSIBLE_RANGES), "measure", "value")
+        .groupBy("city", "measure")
+        .agg(
+            F.count("*").alias("nb_observations"),
+            F.count_if(F.isnull("value")).alias("missing"),
+            F.count_if(~plausible).alias("implausible"),
+            F.avg("value").alias("mean_as_loaded"),
+            F.avg(F.when(plausible, F.col("value"))).alias("mean_of_plausible"),
+        )
+    )
+
+
 def coverage_gaps(observations: DataFrame) -> DataFrame:
     """Each city's stretches of UTC hours without an observation, between two hours that have one.
 

@@ -4,11 +4,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.functions.times import SECONDS_PER_HOUR, hour_start, utc_clock
+from rainfare.functions.times import SECONDS_PER_HOUR, epoch_seconds, hour_start, utc_clock
 from rainfare.functions.trips import PICKUP
 from rainfare.operators.asof import asof_join
 from rainfare.operators.marts import SLOT, slot_totals
-from rainfare.operators.observations import on_local_clock
+from rainfare.operators.observations import on_local_clock, slot_columns
 from rainfare.operators.questions import HAS_WEATHER, USUAL_TIP
 from rainfare.schemas import BIGINT, DOUBLE, TEXT, record
 from rainfare.sources.inputs import small_frame
@@ -100,6 +100,19 @@ def demand_rate_by_weather(hours: DataFrame) -> DataFrame:
     )
 
 
+def slot_weather_accuracy(hours: DataFrame, slots: DataFrame) -> DataFrame:
+    """The trips of `observed_hours`, by the category that their slot gives them and the one their hour had."""
+    in_slots = hours.withColumns(slot_columns(epoch_seconds(F.col("local_hour"))))
+    typical = slots.selectExpr(*SLOT, "weather_category AS slot_category")
+    return (
+        in_slots.where("nb_trips > 0")
+        .join(F.broadcast(typical), SLOT, "left")
+        .groupBy("slot_category", F.col("weather_category").alias("observed_category"))
+        .agg(F.sum("nb_trips").alias("nb_trips"))
+        .selectExpr("*", "nb_trips / sum(nb_trips) OVER (PARTITION BY slot_category) AS slot_category_share")
+    )
+
+
 def demand_effects(hours: DataFrame, iterations: int = 30) -> DataFrame:
     """Multipliers for hour, weekday and weather whose product fits the demand of `observed_hours`.
 

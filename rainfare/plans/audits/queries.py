@@ -65,6 +65,16 @@ def weather_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_audits.coverage_gaps(observations(spark, tables_dir))
 
 
+def weather_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: the snapshot files that arrived too late for their hour's or their day's scheduled load."""
+    return weather_audits.late_arrivals(snapshots(spark, tables_dir))
+
+
+def weather_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and measure: missing and physically impossible readings, and how far they move the mean."""
+    return weather_audits.range_check(observations(spark, tables_dir))
+
+
 def weather_collection_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and day: the cycles that succeeded at once, after retries or never, and why attempts failed."""
     return responses.collection_health(read_input(spark, tables_dir, "weather_responses"))

@@ -21,6 +21,11 @@ def weekday_shift_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_effects.weekday_shift_impact(valid_trips(spark, tables_dir), slots(spark, tables_dir))
 
 
+def slot_weather_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the category that the marts give a trip is the weather that its hour really had."""
+    return weather_effects.slot_weather_accuracy(_observed_hours(spark, tables_dir), slots(spark, tables_dir))
+
+
 def trip_weather_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid trip with the last observation in the three hours before its pickup."""
     trips = valid_trips(spark, tables_dir).selectExpr(PICKUP, "pu_location_id AS pulocationid", "total_amount")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rainfare.functions.weather import primary_condition
 from rainfare.jobs import weather_loads
-from rainfare.jobs.weather_landing import land_responses, landed_readings
+from rainfare.jobs.weather_landing import land_responses, landed_readings, scheduled_run
 from rainfare.operators import weather_audits
 from rainfare.operators.observations import polled_between
 from rainfare.plans.common import LOAD_TIME, new_warehouse, observations, snapshots
@@ -33,6 +33,14 @@ def weather_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weather_scheduled_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled weather run from end to end: land the metric answers, load their days, return the table."""
+    landing, table = SnapshotBundles(scratch_folder(spark, "landing")), new_warehouse(spark).weather
+    scheduled_run(read_input(spark, tables_dir, "weather_responses"), landing, table)
+    readings = ["temperature", "humidity", "wind_speed", "weather_main", "pickup_hour", "day_of_week"]
+    return table.read().select("city", "recorded_at", *readings)
+
+
 def weather_day_hour_scan(
     spark: SparkSession, tables_dir: str, day: date = date(2025, 5, 6), hour: int = 10
 ) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Spark sessions for the jobs. The library itself works with any session and changes no setting."""
+"""Spark sessions for the jobs. The library itself works with any session, in any time zone."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -53,3 +54,21 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_SETTINGS, **store_settings, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A context in which the session has other settings."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -48,6 +48,10 @@ class Location:
         """The absolute URI, with its scheme."""
         return self._file_system.makeQualified(self._path).toString()
 
+    def sql_literal(self) -> str:
+        """The absolute URI as a quoted Spark SQL string."""
+        return "'" + self.qualified().replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def unique_child(self, prefix: str) -> Location:
         """A location below this one that nothing has used before."""
         return self / f"{prefix}{uuid.uuid4().hex}"

@@ -160,10 +160,9 @@ class Table:
         if not version.folders:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in version.schema)
             return f"SELECT {', '.join(nulls)} WHERE false"
-        root = self.location.qualified()
         columns = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in version.schema)
-        pattern = f"{root}/{{{','.join(version.folders)}}}"
-        return f'SELECT {", ".join(columns)} FROM parquet.`{pattern}` WITH (basePath = "{root}")'
+        pattern = f"{self.location.qualified()}/{{{','.join(version.folders)}}}"
+        return f"SELECT {', '.join(columns)} FROM parquet.`{pattern}` WITH (basePath = {self.location.sql_literal()})"
 
     def _folders_of(self, load: str) -> list[str]:
         if self.partition_by is None:

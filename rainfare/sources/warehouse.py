@@ -68,8 +68,8 @@ class Warehouse:
     def register(self) -> None:
         """Create the namespaces in Spark's catalog, with a view of each table as it is now."""
         for namespace in NAMESPACES:
-            folder = (self.location / namespace).qualified()
-            self.spark.sql(f'CREATE DATABASE IF NOT EXISTS {namespace} LOCATION "{folder}"')
+            folder = (self.location / namespace).sql_literal()
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {folder}")
         for name in self.table_names():
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self.table(name).select_statement()}")
 

@@ -7,13 +7,13 @@ writes: JSON Lines in day folders, which keeps the number of files down however
 import json
 import re
 from collections.abc import Iterator, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from rainfare.functions.payloads import decimal_number
 from rainfare.functions.times import parse_stamp, utc_clock
@@ -24,33 +24,32 @@ from rainfare.sources.storage import Location
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 _OBJECT_PATH = r"[^/.][^/]*/\d{4}/\d{2}/\d{2}/[^/]+\.json"
 
-# The service sometimes quotes these measures or gives a whole one a fraction, so they are read as text.
+# The service sometimes quotes these measures, or gives a whole one a fraction.
 _LOOSE_MEASURES = {"main": ("temp", "feels_like", "humidity"), "wind": ("speed", "deg")}
 
 
-def _with_measures_as_text(schema: StructType) -> StructType:
-    columns = {field.name: field.dataType for field in schema}
+def _lenient(schema: StructType) -> StructType:
+    """The schema with loose measures and single conditions as text, so that an odd one spoils nothing else."""
+    columns = {field.name: field.dataType for field in schema} | {"weather": ArrayType(TEXT)}
     for parent, names in _LOOSE_MEASURES.items():
         columns[parent] = record(**{f.name: TEXT if f.name in names else f.dataType for f in columns[parent]})
     return record(**columns)
 
 
-def _with_measures_as_numbers(rows: DataFrame) -> DataFrame:
-    parents = {parent: F.col(parent) for parent in _LOOSE_MEASURES}
+def _typed(rows: DataFrame) -> DataFrame:
+    """Rows that were read under a `_lenient` schema, with their declared types."""
+    condition = SNAPSHOT_FILE["weather"].dataType.elementType
+    columns = {"weather": F.transform("weather", lambda text: F.from_json(text, condition))}
     for parent, names in _LOOSE_MEASURES.items():
+        columns[parent] = F.col(parent)
         for name in names:
             number = decimal_number(F.col(parent)[name]).try_cast(SNAPSHOT_FILE[parent].dataType[name].dataType)
-            parents[parent] = parents[parent].withField(name, number)
-    return rows.withColumns(parents)
+            columns[parent] = columns[parent].withField(name, number)
+    return rows.withColumns(columns)
 
 
-_FILE_AS_READ = _with_measures_as_text(SNAPSHOT_FILE)
-_LINE_AS_READ = _with_measures_as_text(SNAPSHOTS)
-
-
-def day_range(first: date, last: date) -> list[date]:
-    """The dates from `first` through `last`."""
-    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+_FILE_AS_READ = _lenient(SNAPSHOT_FILE)
+_LINE_AS_READ = _lenient(SNAPSHOTS)
 
 
 def _any_of(days: Sequence[date]) -> str:
@@ -120,7 +119,7 @@ class SnapshotFiles:
     @staticmethod
     def _with_origin(files: DataFrame) -> DataFrame:
         encoded = F.substring_index("_metadata.file_path", "/", -5)
-        return _with_measures_as_numbers(files).select(
+        return _typed(files).select(
             F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("object_path"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
             *SNAPSHOT_FILE.names,
@@ -159,10 +158,10 @@ class SnapshotBundles:
         lines = self.spark.read.json((self.location / folders).uri, schema, recursiveFileLookup=True)
         return self._with_folder(lines)
 
-    def read_days(self, days: Sequence[date]) -> DataFrame:
-        """The snapshots in some day folders. Finding none is an error."""
+    def read_days(self, days: Sequence[date], required: bool = True) -> DataFrame:
+        """The snapshots in some day folders. If `required`, finding none is an error."""
         snapshots = self._with_origin(self.read_lines(_LINE_AS_READ, days))
-        if snapshots.isEmpty():
+        if required and snapshots.isEmpty():
             raise FileNotFoundError(f"no snapshots match {self.location / _any_of(days)}")
         return snapshots
 
@@ -187,7 +186,7 @@ class SnapshotBundles:
             "object_path": F.coalesce("object_path", _collector_path()),
             "arrived_at": F.coalesce("arrived_at", "landed_at"),
         }
-        return _with_measures_as_numbers(lines).withColumns(origin).select(SNAPSHOTS.names)
+        return _typed(lines).withColumns(origin).select(SNAPSHOTS.names)
 
 
 def _collector_path() -> Column:

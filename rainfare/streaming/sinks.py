@@ -4,20 +4,25 @@ After a stop, Spark hands the last batch over again. Each commit therefore saves
 together with its rows, and a table that already has that number skips the batch.
 
 No stream here uses a watermark. Files come weeks late, and one pickup dated years ahead would move a
-watermark past every real trip. State that is bounded, by slots or cities, lives in Spark's state store.
-State that grows with time lives in the table itself, where a batch touches only the months it changes.
+watermark past every real trip. State of one row per slot, city or hour lives in Spark's state store.
+State that grows with the data lives in the table itself, where a batch touches only the months it changes.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rainfare.session import temporary_settings
 from rainfare.sources.storage import Location
 from rainfare.sources.table import Marks, Table
 
+_SMALL_STATE_STORES = 4
+_STARTING = Lock()
+
 # Applies one batch to a table, and commits the given marks with it.
 BatchWriter = Callable[[DataFrame, Marks], None]
 
@@ -34,9 +39,17 @@ class StreamRun:
 
 
 def write_once(
-    stream: DataFrame, run: StreamRun, writers: Mapping[Table, BatchWriter], output_mode: str = "append"
+    stream: DataFrame,
+    run: StreamRun,
+    writers: Mapping[Table, BatchWriter],
+    output_mode: str = "append",
+    small_state: bool = False,
 ) -> StreamingQuery:
-    """Start a stream that gives each batch to every table's writer once, in the order of `writers`."""
+    """Start a stream that gives each batch to every table's writer once, in the order of `writers`.
+
+    Spark keeps one state store per shuffle partition and commits each in every batch. With `small_state`,
+    the stream uses only a few, however many partitions the session has for its large shuffles.
+    """
 
     def write_batch(batch: DataFrame, number: int) -> None:
         # The id belongs to the checkpoint, so a stream that starts afresh is not mistaken for a replay.
@@ -53,7 +66,10 @@ def write_once(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{run.interval_seconds} seconds")
-    return writer.foreachBatch(write_batch).start()
+    own_settings = {"spark.sql.shuffle.partitions": str(_SMALL_STATE_STORES)} if small_state else {}
+    # A stream copies the session's settings when it starts, so streams start one at a time.
+    with _STARTING, temporary_settings(stream.sparkSession, own_settings):
+        return writer.foreachBatch(write_batch).start()
 
 
 def upsert_into(table: Table, keys: Sequence[str]) -> BatchWriter:

@@ -89,7 +89,7 @@ def maintain_summary(raw: DataFrame, slots: Table, summary: Table, run: StreamRu
     def write(totals: DataFrame, marks: Marks) -> None:
         summary.replace(marts.hourly_summary(totals, slots.read()), marks)
 
-    return write_once(marts.slot_totals(clean_trips(raw)), run, {summary: write}, "complete")
+    return write_once(marts.slot_totals(clean_trips(raw)), run, {summary: write}, "complete", small_state=True)
 
 
 def maintain_trip_weather_hours(
@@ -113,4 +113,4 @@ def maintain_trip_weather_hours(
             F.max("wind_speed").alias("max_wind_speed"),
         )
     )
-    return write_once(hours, run, {table: upsert_into(table, ["local_hour"])}, "update")
+    return write_once(hours, run, {table: upsert_into(table, ["local_hour"])}, "update", small_state=True)

@@ -47,7 +47,7 @@ def maintain_weather_slots(snapshots: DataFrame, table: Table, run: StreamRun) -
             F.max("weather_category").alias("weather_category"),
         )
     )
-    return write_once(slots, run, {table: upsert_into(table, SLOT)}, "update")
+    return write_once(slots, run, {table: upsert_into(table, SLOT)}, "update", small_state=True)
 
 
 def maintain_current_weather(snapshots: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:

@@ -1,7 +1,6 @@
-"""Putting jobs in difficult situations: stopped at a chosen step, or run under other settings."""
+"""Stopping a job at a chosen step."""
 
 from collections.abc import Callable
-from contextlib import contextmanager
 from unittest.mock import patch
 
 
@@ -22,16 +21,3 @@ def stopped_at(owner: type, method: str, only_if: Callable[[object], bool] = lam
 def named(name: str) -> Callable[[object], bool]:
     """The `only_if` that picks one table."""
     return lambda table: table.location.name == name
-
-
-@contextmanager
-def patched_settings(spark, settings: dict[str, str]):
-    """A context in which the session has other settings."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -109,6 +109,7 @@ def test_the_forecast_repeats_a_steady_week_and_ignores_the_week_itself(spark):
     mondays = [trip(clock("2025-01-06 08:15") + timedelta(weeks=week)) for week in range(4)] * 3
     rush = [trip("2025-02-04 09:00")] * 50 + [trip("2025-02-04 09:00", route=(7, 7))]
     week = demand.forecast_week(cleaned_trips(spark, mondays + rush), date(2025, 1, 5), date(2025, 2, 1))
+    assert week.where("forecast_trips >= 0").count() == week.count() == 168
     assert sorted(values(week.where("actual_trips + forecast_trips > 0"))) == [
         (1, clock("2025-02-03 08:00"), 0, pytest.approx(3)),
         (1, clock("2025-02-04 09:00"), 50, 0),
@@ -143,6 +144,8 @@ def test_planted_faults_are_flagged_for_the_right_reason(spark):
     faults = [
         ("fare", {"fare_amount": 32.0, "total_amount": 32.0}),
         ("pace", {"seconds": 17_000, "fare_amount": 154.7, "total_amount": 154.7}),
+        ("pace", {"seconds": 17_000}),
+        ("pace", {"trip_distance": 5_000.0}),
         ("tip", {"tip_amount": 100.0, "total_amount": 119.0}),
         ("tip", {"tip_amount": -2.0, "total_amount": 17.0}),
         ("total", {"total_amount": 27.0}),

@@ -6,8 +6,8 @@ import pytest
 
 from rainfare.plans import common
 from rainfare.plans.catalog import all_queries
+from rainfare.session import temporary_settings
 from rainfare.sources.scratch import broadcast_if_small
-from tests.failing import patched_settings
 
 QUERIES = all_queries()
 
@@ -16,7 +16,7 @@ QUERIES = all_queries()
 def no_table_counts_as_small(spark):
     """Plan as for large inputs, where only a hint leads to a broadcast."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
-    with patched_settings(spark, settings):
+    with temporary_settings(spark, settings):
         yield
 
 

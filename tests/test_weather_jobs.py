@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from rainfare.jobs import weather_loads
-from rainfare.jobs.weather_landing import land_responses, landed_readings
+from rainfare.jobs.weather_landing import land_responses, landed_readings, scheduled_run
 from rainfare.schemas import DIM_WEATHER
+from rainfare.session import temporary_settings
 from rainfare.sources.storage import Location
 from rainfare.sources.table import Table
 from rainfare.sources.weather_files import SnapshotBundles, SnapshotFiles
@@ -26,7 +27,7 @@ from tests.building import (
     values,
 )
 from tests.comparing import assert_same_rows
-from tests.failing import patched_settings, stopped_at
+from tests.failing import stopped_at
 
 MONDAY = date(2025, 1, 6)
 
@@ -59,6 +60,16 @@ def test_a_stopped_landing_is_completed_without_doubles(spark, folder):
         assert sorted(values(landed_readings(landing), "day_folder")) == ["2025/01/06", "2025/01/07"]
 
 
+def test_a_retried_scheduled_run_loads_each_metric_cycle_once(spark, folder, warehouse):
+    landing = SnapshotBundles(folder / "landing")
+    log = responses(spark, [response(), response(), response(city="Birch", units="imperial")])
+    with stopped_at(Table, "commit"), pytest.raises(InterruptedError):
+        scheduled_run(log, landing, warehouse.weather)
+    for _ in range(2):
+        scheduled_run(log, landing, warehouse.weather)
+        assert values(warehouse.weather.read(), "object_path") == ["Alder/2025/01/06/weather_20250106_080000.json"]
+
+
 def test_landed_answers_feed_the_daily_load(spark, folder, warehouse):
     landing = SnapshotBundles(folder / "landing")
     quoted = body(main={"temp": "7.5", "humidity": 42.75})
@@ -111,7 +122,7 @@ def test_serial_ids_follow_arrival_across_partitions_and_retries(spark, table):
     polls = [snapshot(clock("2025-02-01") + timedelta(hours=hour)) for hour in range(200)]
     deliveries = [*polls[:50], *[polls[50]] * 100, *polls[51:]]
     shuffled, stored_files = snapshots(spark, deliveries).repartition(5), set(table.read().inputFiles())
-    with patched_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         with stopped_at(Table, "commit"), pytest.raises(InterruptedError):
             weather_loads.load_snapshots(shuffled, table, consecutive_ids=True)
         for _ in range(2):
