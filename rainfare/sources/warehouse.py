@@ -26,6 +26,7 @@ _PARTITION_COLUMNS = {
     "raw.overlong_trips": "source_month",
     "raw.distinct_trips": "source_month",
     "raw.dim_weather": "source_month",
+    "raw.overlong_weather": "source_month",
     "raw.collected_weather": "month",
     "raw.failed_answers": "month",
     "mart.trip_totals_per_slot": "source_month",
