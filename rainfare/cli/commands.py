@@ -4,7 +4,7 @@ import inspect
 import os
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rainfare import schemas
 from rainfare.functions.times import day_range
@@ -50,22 +50,21 @@ def _collector_log(responses: Location) -> DataFrame:
     return responses.spark.read.schema(schemas.WEATHER_RESPONSES).parquet(responses.uri)
 
 
-def list_queries(spark: SparkSession) -> None:
+def list_queries() -> None:
     """List the ready-made queries."""
     for name, query in sorted(all_queries().items()):
         print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
 
 
-def run(spark: SparkSession, *, query: str, tables: Location, output: Location | None = None) -> None:
+def run(*, query: str, tables: Location, output: Location | None = None) -> None:
     """Run a ready-made query on a folder of input tables."""
     queries = all_queries()
     if query not in queries:
         raise ValueError(f"there is no query named {query}; see list-queries")
-    _deliver(queries[query](spark, tables.uri), output)
+    _deliver(queries[query](tables.spark, tables.uri), output)
 
 
 def land_trips(
-    spark: SparkSession,
     *,
     published: Location,
     landing: Location,
@@ -82,13 +81,7 @@ def land_trips(
 
 
 def load_trips(
-    spark: SparkSession,
-    *,
-    landing: Location,
-    warehouse: Location,
-    first_month: str,
-    last_month: str,
-    load_time: datetime | None = None,
+    *, landing: Location, warehouse: Location, first_month: str, last_month: str, load_time: datetime | None = None
 ) -> None:
     """Load landed months into the fact table and the quarantine, replacing earlier loads of them."""
     months = month_range(first_month, last_month)
@@ -96,7 +89,6 @@ def load_trips(
 
 
 def monthly_run(
-    spark: SparkSession,
     *,
     published: Location,
     landing: Location,
@@ -110,29 +102,24 @@ def monthly_run(
     trip_loads.monthly_run(publisher, TripLanding(landing), Warehouse(warehouse), year, month)
 
 
-def land_weather(spark: SparkSession, *, responses: Location, landing: Location) -> None:
+def land_weather(*, responses: Location, landing: Location) -> None:
     """Land the collector's good answers as stamped JSON, in the `bundles` layout."""
     weather_landing.land_responses(_collector_log(responses), SnapshotBundles(landing))
 
 
-def weather_run(
-    spark: SparkSession, *, responses: Location, landing: Location, warehouse: Location, rules: str = "standard"
-) -> None:
+def weather_run(*, responses: Location, landing: Location, warehouse: Location, rules: str = "standard") -> None:
     """Land the collector's metric answers and then load their days. Safe to retry."""
     table = Warehouse(warehouse).weather
     weather_landing.scheduled_run(_collector_log(responses), SnapshotBundles(landing), table, RULE_SETS[rules])
 
 
-def scan_weather(
-    spark: SparkSession, *, landing: Location, day: date, hour: int | None = None, output: Location | None = None
-) -> None:
+def scan_weather(*, landing: Location, day: date, hour: int | None = None, output: Location | None = None) -> None:
     """Read one day's or one hour's snapshot files. Finding none is an error."""
     files = SnapshotFiles(landing)
     _deliver(files.read_days([day]) if hour is None else files.read_hour(day, hour), output)
 
 
 def load_weather(
-    spark: SparkSession,
     *,
     landing: Location,
     warehouse: Location,
@@ -160,51 +147,46 @@ def load_weather(
         store(to_observations(snapshots, RULE_SETS[rules], load_time), table)
 
 
-def import_weather(spark: SparkSession, *, stored: Location, warehouse: Location) -> None:
+def import_weather(*, stored: Location, warehouse: Location) -> None:
     """Start the observation table from another warehouse's rows, keeping their ids."""
-    weather_loads.restore_observations(spark.read.parquet(stored.uri), Warehouse(warehouse).weather)
+    weather_loads.restore_observations(stored.spark.read.parquet(stored.uri), Warehouse(warehouse).weather)
 
 
-def compact_weather(spark: SparkSession, *, warehouse: Location) -> None:
+def compact_weather(*, warehouse: Location) -> None:
     """Remove copies from the observation table."""
     table = Warehouse(warehouse).weather
     kept = weather_loads.compact_observations(table.read(), table)
     _deliver(kept.selectExpr("count(*) AS kept", "coalesce(sum(copies - 1), 0) AS removed"))
 
 
-def repair_weather(spark: SparkSession, *, warehouse: Location, output: Location | None = None) -> None:
+def repair_weather(*, warehouse: Location, output: Location | None = None) -> None:
     """Bring the observation table under the standard category and weekday rules, and list the changes."""
     table = Warehouse(warehouse).weather
     _deliver(weather_loads.repair_observations(table.read(), table), output)
 
 
-def latest_weather(spark: SparkSession, *, warehouse: Location) -> None:
+def latest_weather(*, warehouse: Location) -> None:
     """Show the ten observations that were loaded last."""
     _deliver(weather_audits.latest_observations(Warehouse(warehouse).weather.read()))
 
 
-def load_checked(
-    spark: SparkSession, *, tables: Location, warehouse: Location, load_time: datetime | None = None
-) -> None:
+def load_checked(*, tables: Location, warehouse: Location, load_time: datetime | None = None) -> None:
     """Load both base tables from input tables, setting aside rows whose text is too long for a database."""
-    cleaned = clean_trips(read_input_as_written(spark, tables.uri, "taxi_trips"), load_time)
-    observations = to_observations(read_input(spark, tables.uri, "weather_snapshots"))
+    cleaned = clean_trips(read_input_as_written(tables.spark, tables.uri, "taxi_trips"), load_time)
+    observations = to_observations(read_input(tables.spark, tables.uri, "weather_snapshots"))
     checked_loads.load_within_limits(cleaned, observations, Warehouse(warehouse), load_time)
     _deliver(checked_loads.limits_report(Warehouse(warehouse)))
 
 
-def rebuild(
-    spark: SparkSession, *, tables: Location, warehouse: Location, load_time: datetime | None = None
-) -> None:
+def rebuild(*, tables: Location, warehouse: Location, load_time: datetime | None = None) -> None:
     """Replace both base tables and the marts from input tables, and show control totals."""
-    raw = read_input_as_written(spark, tables.uri, "taxi_trips")
-    snapshots = read_input(spark, tables.uri, "weather_snapshots")
+    raw = read_input_as_written(tables.spark, tables.uri, "taxi_trips")
+    snapshots = read_input(tables.spark, tables.uri, "weather_snapshots")
     mart_builds.rebuild_warehouse(raw, snapshots, Warehouse(warehouse), load_time)
     _deliver(mart_builds.control_totals(Warehouse(warehouse)))
 
 
 def build_marts(
-    spark: SparkSession,
     *,
     warehouse: Location,
     min_trips: int = DEFAULT_THRESHOLDS.trips,
@@ -216,9 +198,7 @@ def build_marts(
     _deliver(mart_builds.control_totals(Warehouse(warehouse)))
 
 
-def refresh_summary(
-    spark: SparkSession, *, landing: Location, warehouse: Location, first_month: str, last_month: str
-) -> None:
+def refresh_summary(*, landing: Location, warehouse: Location, first_month: str, last_month: str) -> None:
     """Update the hourly summary from some landed months only. Name every month the first time."""
     months, summary = month_range(first_month, last_month), mart_builds.IncrementalSummary(Warehouse(warehouse))
     if months:
@@ -227,18 +207,17 @@ def refresh_summary(
     summary.publish()
 
 
-def report(spark: SparkSession, *, warehouse: Location, output: Location) -> None:
+def report(*, warehouse: Location, output: Location) -> None:
     """Save the answers to the standing questions, and show their control totals."""
     _deliver(reports.report_totals(reports.save_reports(Warehouse(warehouse), output)))
 
 
-def sql(spark: SparkSession, *, warehouse: Location, statement: str, output: Location | None = None) -> None:
+def sql(*, warehouse: Location, statement: str, output: Location | None = None) -> None:
     """Read a warehouse table by name, or run SQL over the tables."""
     _deliver(Warehouse(warehouse).query(statement), output)
 
 
 def export(
-    spark: SparkSession,
     *,
     warehouse: Location,
     url: str,
@@ -249,20 +228,14 @@ def export(
 ) -> None:
     """Copy a warehouse table to a relational database: all rows exactly once, or none."""
     login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(spark, url, {name: value for name, value in login.items() if value})
+    database = Database(warehouse.spark, url, {name: value for name, value in login.items() if value})
     rows = Warehouse(warehouse).table(table).read()
     store = database.replace if replace else database.append
     store(rows.select(_EXPORTED_COLUMNS.get(table, rows.columns)), target or table)
 
 
 def stream_trips(
-    spark: SparkSession,
-    *,
-    trip_table: str,
-    landing: Location,
-    warehouse: Location,
-    checkpoint: Location,
-    interval: int | None = None,
+    *, trip_table: str, landing: Location, warehouse: Location, checkpoint: Location, interval: int | None = None
 ) -> None:
     """Keep a table current from landing trip files. Without an interval, take what has arrived and stop."""
     raw, tables, progress = TripLanding(landing).stream(), Warehouse(warehouse), StreamRun(checkpoint, interval)
@@ -282,7 +255,6 @@ def stream_trips(
 
 
 def stream_weather(
-    spark: SparkSession,
     *,
     weather_table: str,
     landing: Location,
@@ -298,7 +270,6 @@ def stream_weather(
 
 
 def stream_hours(
-    spark: SparkSession,
     *,
     landing: Location,
     weather_landing: Location,
@@ -314,7 +285,6 @@ def stream_hours(
 
 
 def collect(
-    spark: SparkSession,
     *,
     responses: Location,
     warehouse: Location,
@@ -323,16 +293,16 @@ def collect(
     cycles: int | None = None,
 ) -> None:
     """Turn the collector's log into observations cycle after cycle, carrying on after failed cycles."""
-    answers = spark.readStream.schema(schemas.WEATHER_RESPONSES).options(**stream_options(10_000))
+    answers = responses.spark.readStream.schema(schemas.WEATHER_RESPONSES).options(**stream_options(10_000))
     collection.collect_continuously(answers.parquet(responses.uri), Warehouse(warehouse), checkpoint, interval, cycles)
 
 
-def merge_files(spark: SparkSession, *, warehouse: Location, table: str) -> None:
+def merge_files(*, warehouse: Location, table: str) -> None:
     """Rewrite the parts of a table that many small loads have split up."""
     Warehouse(warehouse).table(table).merge_loads()
 
 
-def unused_folders(spark: SparkSession, *, warehouse: Location) -> None:
+def unused_folders(*, warehouse: Location) -> None:
     """List the folders that no table's latest version uses, for your retention job to expire."""
     tables = Warehouse(warehouse)
     for name in tables.table_names():

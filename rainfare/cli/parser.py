@@ -1,4 +1,4 @@
-"""Options and dispatch. A command takes the options that its function has keyword parameters for."""
+"""Options and dispatch. A command takes the options that its function has parameters for."""
 
 import argparse
 import inspect
@@ -79,9 +79,8 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=described.splitlines()[0], description=described)
         options.set_defaults(command=command)
         for parameter in inspect.signature(command).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-                options.add_argument(f"--{parameter.name.replace('_', '-')}", **OPTIONS[parameter.name], **need)
+            need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+            options.add_argument(f"--{parameter.name.replace('_', '-')}", **OPTIONS[parameter.name], **need)
     return parser
 
 
@@ -90,11 +89,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     command, endpoint = options.pop("command"), options.pop("s3_endpoint")
-    store = ObjectStore(endpoint) if endpoint else None
-    spark = build_session(f"rainfare {command.__name__}", options.pop("master"), store)
-    located = {name: Location(spark, options[name]) for name in LOCATIONS if options.get(name)}
+    master, store = options.pop("master"), ObjectStore(endpoint) if endpoint else None
+    uris = {name: options[name] for name in LOCATIONS if options.get(name)}
+    spark = build_session(f"rainfare {command.__name__}", master, store) if uris else None
     try:
-        command(spark, **{**options, **located})
+        command(**options | {name: Location(spark, uri) for name, uri in uris.items()})
     except (LandingFailed, StaleMarts, FileNotFoundError, ValueError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rainfare.functions.numbers import cents
 from rainfare.schemas import BIGINT, DOUBLE, TEXT, record
 from rainfare.sources.inputs import small_frame
+from rainfare.sources.storage import TemporaryFolder
 from rainfare.sources.trip_files import Publisher, TripLanding, month_range, object_path
 
 STATUSES = ("success", "skipped", "failed")
@@ -56,8 +57,9 @@ def land_months(
     months = month_range(first_month, last_month)
     listed = [] if inventory is None else listed_months(inventory, months)
     pending = [month for month in months if force or not (month in listed or landing.is_landed(month))]
-    downloaded = publisher.download(pending, landing.location.temporary_child("_incoming-")) if pending else {}
-    landed = landing.accept_all(downloaded)
+    staging = TemporaryFolder(landing.location, "_incoming-")
+    landed = landing.accept_all(publisher.download(pending, staging)) if pending else set()
+    staging.remove()
     outcome = {month: "success" if month in landed else "failed" for month in pending}
     return LandingReport({month: outcome.get(month, "skipped") for month in months})
 

@@ -137,7 +137,9 @@ def upsert_observations(observations: DataFrame, table: Table) -> None:
         .groupBy("recorded_at")
         .agg(F.max_by(F.struct(*_CONTENT), "object_path").alias("winner"))
     )
-    stored_times = table.read().select("recorded_at", "source_month").dropna().distinct()
+    span = winners.selectExpr("min(unix_micros(recorded_at))", "max(unix_micros(recorded_at))").first()
+    in_span = F.col("recorded_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+    stored_times = table.read().where(in_span).select("recorded_at", "source_month").distinct()
     matched = materialize(stored_times.join(winners, "recorded_at", "left_semi"))
     touched = [row.source_month for row in matched.select("source_month").distinct().collect()]
 

@@ -1,16 +1,21 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rainfare.sources.storage import Location
+from rainfare.sources.storage import Location, TemporaryFolder
 
 # Measured as compressed Parquet.
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, as named by `spark.checkpoint.dir`.
@@ -27,8 +32,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new, empty folder that lasts until the application ends."""
-    return Location(spark, checkpoint_root(spark)).temporary_child(f"{purpose}-")
+    """A new, empty folder that lasts until the enclosing `scratch_scope` ends, or else the application."""
+    folder = TemporaryFolder(Location(spark, checkpoint_root(spark)), f"{purpose}-")
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove on exit the scratch folders that this thread made inside, as a long-running job must."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -97,9 +97,19 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def temporary_child(self, prefix: str) -> Location:
-        """Make a new folder below this one, to be removed when the application ends."""
-        child = self.unique_child(prefix)
-        self._file_system.mkdirs(child._path)
-        self._file_system.deleteOnExit(child._path)
-        return child
+
+class TemporaryFolder(Location):
+    """A new folder that is removed when the application ends, or earlier on request.
+
+    These are the only locations that the library ever removes.
+    """
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, parent.unique_child(prefix))
+        self._file_system = parent._file_system
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

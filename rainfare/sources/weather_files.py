@@ -19,7 +19,7 @@ from rainfare.functions.payloads import decimal_number
 from rainfare.functions.times import parse_stamp, utc_clock
 from rainfare.schemas import INSTANT, SNAPSHOT_FILE, SNAPSHOTS, TEXT, record
 from rainfare.sources.inputs import small_frame, stream_options
-from rainfare.sources.storage import Location
+from rainfare.sources.storage import Location, TemporaryFolder
 
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 _OBJECT_PATH = r"[^/.][^/]*/\d{4}/\d{2}/\d{2}/[^/]+\.json"
@@ -138,12 +138,13 @@ class SnapshotBundles:
 
     def append(self, lines: DataFrame) -> None:
         """Add the text in column `json` to the folders of column `day`. Files appear only when whole."""
-        staging = self.location.temporary_child("_bundle-")
+        staging = TemporaryFolder(self.location, "_bundle-")
         bundle = staging.name.removeprefix("_")
         written = staging / "days"
         lines.select("json", "day").hint("rebalance", "day").write.partitionBy("day").text(written.uri)
         for name in written.names("day=*"):
             (written / name).move_to(self.location / name.removeprefix("day=").replace("-", "/") / bundle)
+        staging.remove()
 
     def replay(self, snapshots: DataFrame) -> None:
         """Deliver archived snapshots to `stream` again, repeats included. Each line keeps its own path."""

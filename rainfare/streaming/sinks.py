@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainfare.session import temporary_settings
+from rainfare.sources.scratch import scratch_scope
 from rainfare.sources.storage import Location
 from rainfare.sources.table import Marks, Table
 
@@ -56,7 +57,8 @@ def write_once(
         mark = "stream:" + batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         pending = [write for table, write in writers.items() if table.version().marks.get(mark, -1) < number]
         for write in pending:
-            write(batch, {mark: number})
+            with scratch_scope():
+                write(batch, {mark: number})
         if not pending:
             # The state store moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -10,11 +10,14 @@ from rainfare.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone has daylight saving and a half-hour offset, so that relying on it shows."""
+    """A session that retries a failed task once, as a cluster would.
+
+    Its zone has daylight saving and a half-hour offset, so that relying on the zone shows.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "rainfare-tests",
-        master="local[*]",
+        master="local[*,2]",
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

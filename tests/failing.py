@@ -1,8 +1,11 @@
-"""Stopping a job at a chosen step."""
+"""Stopping a job at a chosen step, and making its tasks fail."""
 
 from collections.abc import Callable
 from unittest.mock import patch
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 
 def stopped_at(owner: type, method: str, only_if: Callable[[object], bool] = lambda _: True, after: bool = False):
     """A context in which calls of a method raise `InterruptedError`, before or `after` doing their work."""
@@ -21,3 +24,14 @@ def stopped_at(owner: type, method: str, only_if: Callable[[object], bool] = lam
 def named(name: str) -> Callable[[object], bool]:
     """The `only_if` that picks one table."""
     return lambda table: table.location.name == name
+
+
+def lost_on_first_attempt(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after passing its rows on."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    return rows.mapInArrow(die_once, rows.schema)

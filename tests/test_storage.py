@@ -13,6 +13,7 @@ from rainfare.sources import scratch
 from rainfare.sources.inputs import small_frame
 from rainfare.sources.table import Table
 from tests.building import raw_trips, trip, values
+from tests.failing import lost_on_first_attempt
 
 COLUMNS = record(number=BIGINT, month=TEXT)
 
@@ -57,6 +58,11 @@ def test_a_failed_write_changes_nothing(table):
     assert numbers(table.read()) == [1, 2]
 
 
+def test_retried_tasks_write_their_rows_once(table):
+    table.append(lost_on_first_attempt(table.read()))
+    assert numbers(table.read()) == [1, 1, 2, 2]
+
+
 def test_a_write_that_was_overtaken_is_refused(spark, table):
     slow = table.draft(small_frame(spark, [(3, "2025-03")], COLUMNS))
     table.append(small_frame(spark, [(4, "2025-04")], COLUMNS))
@@ -87,6 +93,14 @@ def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert all(configured in file for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
+    before = scratch.scratch_folder(spark, "before")
+    with scratch.scratch_scope():
+        inside = scratch.scratch_folder(spark, "inside")
+    after = scratch.scratch_folder(spark, "after")
+    assert (before.exists(), inside.exists(), after.exists()) == (True, False, True)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

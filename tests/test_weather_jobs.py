@@ -27,7 +27,7 @@ from tests.building import (
     values,
 )
 from tests.comparing import assert_same_rows
-from tests.failing import stopped_at
+from tests.failing import lost_on_first_attempt, stopped_at
 
 MONDAY = date(2025, 1, 6)
 
@@ -121,7 +121,8 @@ def test_loading_an_hour_again_adds_nothing(spark, warehouse):
 def test_serial_ids_follow_arrival_across_partitions_and_retries(spark, table):
     polls = [snapshot(clock("2025-02-01") + timedelta(hours=hour)) for hour in range(200)]
     deliveries = [*polls[:50], *[polls[50]] * 100, *polls[51:]]
-    shuffled, stored_files = snapshots(spark, deliveries).repartition(5), set(table.read().inputFiles())
+    shuffled = lost_on_first_attempt(snapshots(spark, deliveries)).repartition(5)
+    stored_files = set(table.read().inputFiles())
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         with stopped_at(Table, "commit"), pytest.raises(InterruptedError):
             weather_loads.load_snapshots(shuffled, table, consecutive_ids=True)
