@@ -198,13 +198,9 @@ def build_marts(
     _deliver(mart_builds.control_totals(Warehouse(warehouse)))
 
 
-def refresh_summary(*, landing: Location, warehouse: Location, first_month: str, last_month: str) -> None:
-    """Update the hourly summary from some landed months only. Name every month the first time."""
-    months, summary = month_range(first_month, last_month), mart_builds.IncrementalSummary(Warehouse(warehouse))
-    if months:
-        summary.update_months(trip_loads.read_landed_months(TripLanding(landing), months), months)
-    summary.update_weather(Warehouse(warehouse).weather.read())
-    summary.publish()
+def refresh_summary(*, warehouse: Location) -> None:
+    """Bring the hourly summary up to date, reading only the trips of months loaded since the last refresh."""
+    mart_builds.IncrementalSummary(Warehouse(warehouse)).catch_up()
 
 
 def report(*, warehouse: Location, output: Location) -> None:

@@ -123,7 +123,7 @@ def summary_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFra
     mart.publish()
     mart.update_months(read_input(spark, tables_dir, "reissued_trips"))
     mart.publish()
-    return mart.summary.read().select(SUMMARY_HEADLINES)
+    return mart.warehouse.summary.read().select(SUMMARY_HEADLINES)
 
 
 def trip_summary_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:

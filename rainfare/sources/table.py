@@ -35,7 +35,11 @@ class Version:
     folders: Sequence[str] = ()
     marks: Marks = field(default_factory=dict)
     # The versions of the tables that this one was built from. Unlike marks, later versions don't inherit them.
-    sources: Mapping[str, int] = field(default_factory=dict)
+    sources: Marks = field(default_factory=dict)
+
+    def partitions_changed_since(self, earlier: Version) -> set[str]:
+        """The partitions that gained or lost a folder."""
+        return {_partition_of(folder) for folder in set(self.folders) ^ set(earlier.folders)}
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,10 @@ class Draft:
         return {_partition_of(folder) for folder in self.folders}
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -65,9 +73,9 @@ class Table:
         self.partition_by = partition_by
         self._versions = location / "_versions"
 
-    def version(self) -> Version:
-        """The latest committed state."""
-        name = self._versions.last_name("[0-9]*.json")
+    def version(self, number: int | None = None) -> Version:
+        """The latest committed state, or an earlier one by its number."""
+        name = self._versions.last_name("[0-9]*.json" if number is None else _version_file(number))
         if name is None:
             return Version(schema=self.schema)
         saved = json.loads((self._versions / name).read_text())
@@ -89,17 +97,15 @@ class Table:
         """Add rows, creating the table if it is absent."""
         self.commit(self.draft(rows), marks=marks)
 
-    def replace(
-        self, rows: DataFrame, marks: Marks | None = None, sources: Mapping[str, int] | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, marks: Marks | None = None, sources: Marks | None = None) -> None:
         """Swap all rows for new ones, which may be computed from the old."""
         self.commit(self.draft(rows), drop_all=True, marks=marks, sources=sources)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], marks: Marks | None = None
+        self, rows: DataFrame, partitions: Collection[str], marks: Marks | None = None, sources: Marks | None = None
     ) -> None:
         """Drop the named partitions and add rows. The other partitions' files are not touched."""
-        self.commit(self.draft(rows), drop_partitions=partitions, marks=marks)
+        self.commit(self.draft(rows), drop_partitions=partitions, marks=marks, sources=sources)
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows without publishing them, for a caller that must look at them before `commit`."""
@@ -119,7 +125,7 @@ class Table:
         drop_partitions: Collection[str] = (),
         drop_all: bool = False,
         marks: Marks | None = None,
-        sources: Mapping[str, int] | None = None,
+        sources: Marks | None = None,
     ) -> None:
         """In one step: drop old rows as asked, add the draft's rows and update the marks."""
         base = draft.base
@@ -132,7 +138,7 @@ class Table:
             "sources": sources or {},
         }
         try:
-            (self._versions / f"{saved['number']:010d}.json").create_text(json.dumps(saved))
+            (self._versions / _version_file(saved["number"])).create_text(json.dumps(saved))
         except FileExistsError as error:
             raise RuntimeError(f"another job changed {self.location} during this write") from error
 

@@ -22,7 +22,7 @@ from rainfare.sources.inputs import small_frame, stream_options
 from rainfare.sources.storage import Location, TemporaryFolder
 
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
-_OBJECT_PATH = r"[^/.][^/]*/\d{4}/\d{2}/\d{2}/[^/]+\.json"
+_OBJECT_PATH = r"(?!\.\.?/)[^/]+/\d{4}/\d{2}/\d{2}/[^/]+\.json"
 
 # The service sometimes quotes these measures, or gives a whole one a fraction.
 _LOOSE_MEASURES = {"main": ("temp", "feels_like", "humidity"), "wind": ("speed", "deg")}

@@ -89,6 +89,9 @@ def _trips() -> list[dict]:
         trip("2008-12-31 23:59:59.5", source_month="2025-01"),
         trip("2031-07-04 12:00", route=(999, 0), source_month="2025-03"),
         trip("2025-04-10 10:00", fare_amount=0.0),
+        *(trip(at, 4_000, source_month="2025-06") for at in ("1582-10-10", "1969-12-31 23:50", "9999-12-31 20:00")),
+        *(trip(source_month=month, total_amount=40.0) for month in ("1999-12", "2000-01") for _ in range(12)),
+        *(trip(fare_amount=fare, total_amount=fare, extra=-fare) for fare in (0.125, -0.125, 0.004, 10.375)),
         *[trip("2026-01-27 09:10", route=(2**31 - 1, -(2**31)), total_amount=None)] * 11,
     ]
 
@@ -115,6 +118,7 @@ def _snapshots() -> list[dict]:
         "2025-03-09T02:30:00",
         "2025-05-06T23:30:00.5-05:00",
         "2025-05-06T01:00:00+05:30",
+        "1969-12-31T23:59:59.5Z",
     ]
     damaged = [
         *({"_ingested_at": stamp} for stamp in stamps),
@@ -130,6 +134,7 @@ def _snapshots() -> list[dict]:
     ]
     start = clock("2025-05-06 09:40")
     rows += [snapshot(start + timedelta(minutes=n), city="a+b c%20") | odd for n, odd in enumerate(damaged)]
+    rows += [snapshot("2025-05-06 10:30", city=name) for name in ("_hidden", ".dot", "a[1]", "b{x,y}", "日本")]
     spell_edges = ["2025-01-31 21:00", "2025-01-31 22:59:59.999999", "2025-02-01 00:59", "2025-02-01 02:59"]
     return rows + [snapshot(at, "Rain", city="Birch") for at in spell_edges] + [rows[0]] * 100
 
@@ -171,6 +176,7 @@ def _responses() -> list[dict]:
         response("2025-12-01 00:00", body(50), city=" ALDER ", units="imperial"),
         response("2025-12-01 00:00", body(280), city='CÔTE "Ø"', units="standard"),
         response("2025-12-02 00:00", units="Metric"),
+        response("2025-12-03 00:00", '\r\n{"main"\t:\r{"temp": 1e-7, "humidity": -3.9}, "": {"": ""}}\n', city=""),
     ]
 
 

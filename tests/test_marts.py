@@ -98,6 +98,18 @@ def test_an_incremental_summary_equals_a_full_rebuild(spark, warehouse):
     assert_same_rows(warehouse.summary.read(), rebuilt)
 
 
+def test_catching_up_recomputes_only_the_months_that_changed(spark, warehouse):
+    incremental = mart_builds.IncrementalSummary(warehouse)
+    load_trips(raw_trips(spark, [trip(), trip("2025-02-03 09:00"), trip("2025-03-03 10:00")]), warehouse)
+    incremental.catch_up()
+    january_totals = incremental.totals.read(["2025-01"]).inputFiles()
+    load_trips(raw_trips(spark, [*[trip("2025-02-03 09:00")] * 2, trip("2025-03-03 10:00", 0)]), warehouse)
+    for _ in range(2):
+        incremental.catch_up()
+        assert sorted(values(warehouse.summary.read(), "pickup_hour", "total_trips")) == [(8, 1), (9, 2)]
+    assert incremental.totals.read(["2025-01"]).inputFiles() == january_totals
+
+
 def test_saved_reports_total_like_the_single_questions(spark, data_dir):
     queries, tables_dir = all_queries(), data_dir / "sf0.001"
     totals = values(queries["analysis_report_run"](spark, str(tables_dir)))
