@@ -31,7 +31,7 @@ LOCATIONS = {
     "stored": "Parquet file or folder with observations that have ids",
     "warehouse": "warehouse folder",
     "checkpoint": "folder in which the stream saves its progress",
-    "output": "folder to write the result to",
+    "output": "folder to write the result to; a new one, except for `report`",
 }
 
 OPTIONS = {

@@ -109,6 +109,11 @@ def month_label(day: Column) -> Column:
     return F.date_format(day.cast("date"), "yyyy-MM")
 
 
+def utc_month(instant: Column | str) -> Column:
+    """The `YYYY-MM` label of an instant in UTC."""
+    return month_label(utc_clock(instant))
+
+
 def parse_stamp(text: Column) -> Column:
     """The instant of an ISO-8601 date and time, UTC unless it names an offset; null for other text."""
     with_offset = F.when(text.rlike(rf"{_ISO_DATE_TIME}{_ISO_OFFSET}\z"), text).when(

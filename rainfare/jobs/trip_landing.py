@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainfare.frames import small_frame
 from rainfare.functions.numbers import cents
 from rainfare.schemas import BIGINT, DOUBLE, TEXT, record
-from rainfare.sources.inputs import small_frame
 from rainfare.sources.storage import TemporaryFolder
 from rainfare.sources.trip_files import Publisher, TripLanding, month_range, object_path
 

@@ -1,10 +1,9 @@
 """Landing the weather service's answers as JSON."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainfare.frames import distinct_periods
 from rainfare.functions.times import parse_stamp
 from rainfare.jobs.weather_loads import load_snapshots
 from rainfare.operators.observations import STANDARD_RULES, WeatherRules
@@ -19,7 +18,7 @@ _STAMPS = record(_city=TEXT, _ingested_at=TEXT)
 def land_responses(responses: DataFrame, landing: SnapshotBundles) -> None:
     """Land one stamped snapshot for each cycle that has a good answer and is not landed yet."""
     if not landing.is_empty():
-        landed = _with_cycle(landing.read_lines(_STAMPS, _days_of(responses)))
+        landed = _with_cycle(landing.read_lines(_STAMPS, distinct_periods(responses, collection_date())))
         responses = responses.join(landed, CYCLE, "left_anti")
     landing.append(stamped_snapshots(responses).withColumn("day", collection_date()))
 
@@ -33,7 +32,8 @@ def scheduled_run(
     """
     metric = responses.where("units = 'metric'")
     land_responses(metric, landing)
-    load_snapshots(landing.read_days(_days_of(metric), required=False), table, rules)
+    days = distinct_periods(metric, collection_date())
+    load_snapshots(landing.read_days(days, required=False), table, rules)
 
 
 def landed_readings(landing: SnapshotBundles) -> DataFrame:
@@ -43,9 +43,5 @@ def landed_readings(landing: SnapshotBundles) -> DataFrame:
     return _with_cycle(lines).withColumns(readings).select(*CYCLE, "day_folder", "dt", *readings)
 
 
-def _days_of(responses: DataFrame) -> list[date]:
-    return [row[0] for row in responses.select(collection_date()).distinct().collect()]
-
-
 def _with_cycle(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"city": F.col("_city"), "collected_at": parse_stamp(F.col("_ingested_at"))})

@@ -9,7 +9,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.times import month_label, utc_clock
+from rainfare.frames import source_months, time_span
+from rainfare.functions.times import utc_month
 from rainfare.functions.weather import poll_hour
 from rainfare.operators import weather_audits
 from rainfare.operators.conform import conform
@@ -40,7 +41,7 @@ def source_month() -> Column:
     """The month of a row's file or, for an imported row, of its time."""
     polled = poll_hour("object_path")
     of_file = F.concat(F.substring(polled, 1, 4), F.lit("-"), F.substring(polled, 5, 2))
-    return F.coalesce(of_file, month_label(utc_clock("recorded_at")), F.lit("undated"))
+    return F.coalesce(of_file, utc_month("recorded_at"), F.lit("undated"))
 
 
 def _store(
@@ -137,11 +138,10 @@ def upsert_observations(observations: DataFrame, table: Table) -> None:
         .groupBy("recorded_at")
         .agg(F.max_by(F.struct(*_CONTENT), "object_path").alias("winner"))
     )
-    span = winners.selectExpr("min(unix_micros(recorded_at))", "max(unix_micros(recorded_at))").first()
-    in_span = F.col("recorded_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-    stored_times = table.read().where(in_span).select("recorded_at", "source_month").distinct()
+    same_span = table.read().where(F.col("recorded_at").between(*time_span(winners, "recorded_at")))
+    stored_times = same_span.select("recorded_at", "source_month").distinct()
     matched = materialize(stored_times.join(winners, "recorded_at", "left_semi"))
-    touched = [row.source_month for row in matched.select("source_month").distinct().collect()]
+    touched = source_months(matched)
 
     corrected = table.read(touched).join(winners, "recorded_at", "left")
     corrected = corrected.select("weather_id", F.coalesce("winner", F.struct(*_CONTENT)).alias("winner"))

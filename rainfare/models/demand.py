@@ -12,10 +12,10 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainfare.frames import source_months
 from rainfare.functions.times import day_range, hour_start, wall_clock_literal
 from rainfare.functions.trips import PICKUP
 from rainfare.operators.stats import fill_counts
-from rainfare.operators.trip_audits import source_months
 from rainfare.operators.weather_effects import hourly_categories
 from rainfare.sources.scratch import broadcast_if_small, materialize
 

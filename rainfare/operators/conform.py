@@ -39,14 +39,6 @@ def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, object]
     return rows.select(*map(fitted, schema)).toDF(*schema.names)
 
 
-def computed_once(rows: DataFrame, column: str) -> DataFrame:
-    """The same rows, with a costly column that later filters use instead of repeating its expression.
-
-    Spark pushes a filter through a projection by copying the expression, but stops at a generator.
-    """
-    return rows.withColumn(column, F.explode(F.array(column)))
-
-
 def stored_length(column: str) -> Column:
     """The length that counts against a limit: code points, without trailing spaces."""
     return F.length(F.rtrim(column))

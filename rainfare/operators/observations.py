@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainfare.frames import computed_once
 from rainfare.functions.times import (
     day_of_week,
     epoch_seconds,
@@ -17,7 +18,6 @@ from rainfare.functions.times import (
     parse_stamp,
 )
 from rainfare.functions.weather import poll_hour, primary_condition, weather_category
-from rainfare.operators.conform import computed_once
 from rainfare.schemas import SNAPSHOTS
 
 

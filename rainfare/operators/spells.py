@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, month_label, utc_clock
+from rainfare.frames import distinct_periods, time_span
+from rainfare.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, utc_month
 from rainfare.functions.weather import WET_CATEGORIES
 
 _GAP_SECONDS = 2 * SECONDS_PER_HOUR
@@ -36,17 +37,15 @@ def join_spells(spells: DataFrame) -> DataFrame:
     ended_before = F.max(F.unix_micros("spell_end")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spells.withColumn("after_gap", F.unix_micros("spell_start") - ended_before >= _GAP_MICROS)
     numbered = marked.withColumn("spell", F.count_if("after_gap").over(in_order))
-    return _sum_up(numbered, F.col("spell")).withColumn("month", month_label(utc_clock("spell_start")))
+    return _sum_up(numbered, F.col("spell")).withColumn("month", utc_month("spell_start"))
 
 
 def months_within_reach(stored: DataFrame, new: DataFrame) -> list[str]:
     """The months of the stored spells that lie close enough in time to be joined with a new one."""
-    first, last = new.agg(F.min(F.unix_micros("spell_start")), F.max(F.unix_micros("spell_end"))).first()
-    if first is None:
-        return []
-    since, until = (F.timestamp_micros(F.lit(edge)) for edge in (first - _GAP_MICROS, last + _GAP_MICROS))
-    near = stored.where((F.col("spell_end") > since) & (F.col("spell_start") < until))
-    return [row.month for row in near.select("month").distinct().collect()]
+    first, last = time_span(new, "spell_start", "spell_end")
+    gap = F.expr(f"INTERVAL '{_GAP_SECONDS}' SECOND")
+    near = stored.where((F.col("spell_end") > first - gap) & (F.col("spell_start") < last + gap))
+    return distinct_periods(near, "month")
 
 
 def _sum_up(spells: DataFrame, group: Column) -> DataFrame:

@@ -6,6 +6,7 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainfare.frames import source_months
 from rainfare.functions.numbers import cents
 from rainfare.functions.times import month_number, parse_month
 from rainfare.functions.trips import DROPOFF, PICKUP, payment_label
@@ -25,11 +26,6 @@ CHARGES = (
 )
 
 
-def source_months(rows: DataFrame) -> list[str]:
-    """The sorted months whose files the rows came from."""
-    return sorted(row[0] for row in rows.select("source_month").distinct().collect())
-
-
 def month_quality(raw: DataFrame) -> DataFrame:
     """Per monthly file: the share that survives cleaning, and the oddities among the survivors."""
     months_late = month_number(PICKUP) - parse_month("source_month")

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from rainfare.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, floor_to, wall_clock_at
 from rainfare.functions.weather import poll_second, weather_category
-from rainfare.operators.observations import (
-    DAILY_RULES,
-    HOURLY_RULES,
-    slot_columns,
-    snapshot_category,
-    snapshot_time,
-)
+from rainfare.operators.observations import DAILY_RULES, HOURLY_RULES, slot_columns, snapshot_category, snapshot_time
 from rainfare.operators.ranking import ranked
 
 # Inclusive bounds on what a working sensor reports, in °C, percent, m/s and degrees.

@@ -4,6 +4,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainfare.frames import small_frame
 from rainfare.functions.times import SECONDS_PER_HOUR, epoch_seconds, hour_start, utc_clock
 from rainfare.functions.trips import PICKUP
 from rainfare.operators.asof import asof_join
@@ -11,7 +12,6 @@ from rainfare.operators.marts import SLOT, slot_totals
 from rainfare.operators.observations import on_local_clock, slot_columns
 from rainfare.operators.questions import HAS_WEATHER, USUAL_TIP
 from rainfare.schemas import BIGINT, DOUBLE, TEXT, record
-from rainfare.sources.inputs import small_frame
 
 TIP_FACTORS = ("weather_category", "distance_bucket", "pickup_hour", "payment_label", "pu_location_id")
 DEMAND_FACTORS = ("hour", "weekday", "weather")

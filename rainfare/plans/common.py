@@ -28,32 +28,40 @@ SUMMARY_HEADLINES = [
 
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every meter record of the monthly files."""
     return read_input(spark, tables_dir, "taxi_trips")
 
 
 def valid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips that pass cleaning, as the fact table would hold them."""
     return clean_trips(raw_trips(spark, tables_dir), LOAD_TIME)
 
 
 def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery of a weather snapshot."""
     return read_input(spark, tables_dir, "weather_snapshots")
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshots as observations under the standard rules."""
     return to_observations(snapshots(spark, tables_dir))
 
 
 def slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typical weather of each hour and weekday."""
     return marts.weather_slots(observations(spark, tables_dir))
 
 
 def enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid trips with their slot's weather."""
     return marts.enrich_trips(valid_trips(spark, tables_dir), slots(spark, tables_dir))
 
 
 def hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip counts and means per pickup hour and weather category."""
     return marts.hourly_summary(marts.slot_totals(valid_trips(spark, tables_dir)), slots(spark, tables_dir))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse that lasts until the application ends."""
     return Warehouse(scratch_folder(spark, "warehouse"))

@@ -49,7 +49,9 @@ def warehouse_length_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     trips, weather = valid_trips(spark, tables_dir), observations(spark, tables_dir)
     checked_loads.load_within_limits(trips, weather, warehouse, LOAD_TIME)
-    return checked_loads.limits_report(warehouse)
+    # The other limited columns hold the library's own labels, which always fit.
+    free_text = ["store_and_fwd_flag", "weather_main", "weather_description"]
+    return checked_loads.limits_report(warehouse).where(F.col("column_name").isin(free_text))
 
 
 def warehouse_sql_query(spark: SparkSession, tables_dir: str, statement: str = PAYMENT_MIX) -> DataFrame:

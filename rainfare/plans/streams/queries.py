@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainfare.jobs.trip_loads import load_totals
 from rainfare.models.demand import DemandBaseline
 from rainfare.plans.common import (
     LOAD_TIME,
@@ -86,7 +87,7 @@ def stream_trip_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load trip files as they come into the fact table and the quarantine, and total both by month."""
     warehouse = new_warehouse(spark)
     trips.load_trip_stream(_trip_stream(spark, tables_dir), warehouse, _new_run(spark), LOAD_TIME).awaitTermination()
-    return trips.load_totals(warehouse)
+    return load_totals(warehouse)
 
 
 def stream_zone_demand_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

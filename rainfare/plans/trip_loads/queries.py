@@ -5,13 +5,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainfare.frames import source_months
 from rainfare.functions.times import format_month, month_number
 from rainfare.functions.trips import DROPOFF, PICKUP, duration_seconds
 from rainfare.jobs.trip_landing import LandingFailed, land_months, landed_totals, listed_months, status_rows
 from rainfare.jobs.trip_loads import load_trips, monthly_run, quarantine_trips
 from rainfare.operators.cleaning import conform_raw_trips
 from rainfare.operators.totals import trip_totals
-from rainfare.operators.trip_audits import source_months
 from rainfare.plans.common import LOAD_TIME, new_warehouse, raw_trips
 from rainfare.schemas import FACT_TRIPS
 from rainfare.sources.inputs import read_input, read_input_as_written

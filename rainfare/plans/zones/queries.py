@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainfare.frames import source_months
 from rainfare.operators import demand, routes, zone_network
-from rainfare.operators.trip_audits import source_months
 from rainfare.plans.common import RAW_ZONE_NAMES, raw_trips, valid_trips
 
 

@@ -138,6 +138,6 @@ WEATHER_RESPONSES = record(
 
 LANDED_FILES = record(object_path=TEXT, size_bytes=BIGINT, landed_at=INSTANT)
 
-# Characters allowed in the free-text columns of the base tables.
-TRIP_TEXT_LIMITS = {"store_and_fwd_flag": 1}
-WEATHER_TEXT_LIMITS = {"weather_main": 50, "weather_description": 100}
+# Characters that a database copy of the base tables allows in each text column.
+TRIP_TEXT_LIMITS = {"store_and_fwd_flag": 1, "distance_bucket": 10, "payment_label": 50}
+WEATHER_TEXT_LIMITS = {"weather_main": 50, "weather_description": 100, "weather_category": 20}

@@ -1,11 +1,6 @@
 """The input tables: a folder with one Parquet file or folder per table, named `<table>.parquet`."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from rainfare import schemas
 
@@ -42,9 +37,3 @@ def stream_input(
 def stream_options(max_files_per_batch: int) -> dict[str, object]:
     """Options for a file stream. By default, Spark would ignore a file dated a week before the newest."""
     return {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A few rows from Python as a local relation, which Spark reads without starting Python workers."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -18,8 +18,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from rainfare.frames import small_frame
 from rainfare.schemas import TEXT, record
-from rainfare.sources.inputs import small_frame
 from rainfare.sources.storage import Location
 
 # Counters saved together with the rows, such as a stream's last batch or the last id given out.
@@ -50,10 +50,6 @@ class Draft:
     schema: StructType
     folders: Sequence[str]
 
-    @property
-    def partitions(self) -> set[str]:
-        return {_partition_of(folder) for folder in self.folders}
-
 
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"

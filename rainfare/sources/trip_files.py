@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainfare.concurrency import attempt_all
+from rainfare.frames import small_frame
 from rainfare.schemas import RAW_TRIPS, TEXT, record
-from rainfare.sources.inputs import small_frame, stream_options
+from rainfare.sources.inputs import stream_options
 from rainfare.sources.storage import Location
 
 log = logging.getLogger(__name__)

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from rainfare.frames import small_frame
 from rainfare.functions.payloads import decimal_number
 from rainfare.functions.times import parse_stamp, utc_clock
 from rainfare.schemas import INSTANT, SNAPSHOT_FILE, SNAPSHOTS, TEXT, record
-from rainfare.sources.inputs import small_frame, stream_options
+from rainfare.sources.inputs import stream_options
 from rainfare.sources.storage import Location, TemporaryFolder
 
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"

@@ -6,9 +6,11 @@ import time
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rainfare.functions.times import month_label, utc_clock
+from rainfare.frames import time_span
+from rainfare.functions.times import utc_month
 from rainfare.operators.responses import ATTEMPT, answers_to_observations, with_outcome
 from rainfare.schemas import OBSERVATIONS
 from rainfare.sources.storage import Location
@@ -42,7 +44,7 @@ def load_answer_stream(responses: DataFrame, warehouse: Warehouse, run: StreamRu
     def write_failures(batch: DataFrame, marks: Marks) -> None:
         _append_new_attempts(batch.where("outcome != 'good'"), failures, marks)
 
-    judged = with_outcome(responses).withColumn("month", month_label(utc_clock("collected_at")))
+    judged = with_outcome(responses).withColumn("month", utc_month("collected_at"))
     return write_once(judged, run, {observations: write_observations, failures: write_failures})
 
 
@@ -71,6 +73,7 @@ def collect_continuously(
 
 def _append_new_attempts(rows: DataFrame, table: Table, marks: Marks) -> None:
     if table.partitions():
-        months = [row.month for row in rows.select("month").distinct().collect()]
-        rows = rows.join(table.read(months), ATTEMPT, "left_anti").select(rows.columns)
+        span = time_span(rows, "collected_at")
+        in_span = F.col("month").between(*map(utc_month, span)) & F.col("collected_at").between(*span)
+        rows = rows.join(table.read().where(in_span), ATTEMPT, "left_anti").select(rows.columns)
     table.append(rows.dropDuplicates(ATTEMPT), marks)

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rainfare.frames import distinct_periods
 from rainfare.session import temporary_settings
-from rainfare.sources.scratch import scratch_scope
+from rainfare.sources.scratch import materialize, scratch_scope
 from rainfare.sources.storage import Location
 from rainfare.sources.table import Marks, Table
 
@@ -98,9 +99,9 @@ def merge_into(
 
     `combine` reduces stored and new rows together. By default, new rows affect the partitions they fall in.
     """
-    draft = table.draft(partials)
-    new_rows, stored = table.read_draft(draft), table.partitions()
-    affected = set(affected_by(new_rows)) if affected_by and stored else stored & draft.partitions
-    if affected:
-        draft = table.draft(combine(table.read(affected).unionByName(new_rows)))
-    table.commit(draft, affected, marks=marks)
+    if not table.partitions():
+        table.append(partials, marks)
+        return
+    new_rows = materialize(partials)
+    affected = affected_by(new_rows) if affected_by else distinct_periods(new_rows, table.partition_by)
+    table.replace_partitions(combine(table.read(affected).unionByName(new_rows)), affected, marks)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rainfare.frames import distinct_periods
 from rainfare.functions.times import month_label
 from rainfare.functions.trips import PICKUP
 from rainfare.models.demand import DemandBaseline
 from rainfare.operators.cleaning import clean_trips
+from rainfare.operators.demand import sum_zone_windows, zone_windows
 from rainfare.sources.table import Marks, Table
 from rainfare.streaming.sinks import StreamRun, merge_into, write_once
-from rainfare.streaming.trips import sum_zone_windows, zone_windows
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def watch_for_surges(
 
     def write_alerts(batch: DataFrame, marks: Marks) -> None:
         days = batch.select(F.col(PICKUP).cast("date").alias("day")).distinct()
-        months = {row[0] for row in days.select(month_label(F.col("day"))).collect()}
+        months = distinct_periods(days, month_label(F.col("day")))
         found = surges(counts.read(months).withColumnRenamed("window_start", "hour_start"), baseline, rule)
         alerts.replace_partitions(found.withColumn("month", month_label(F.col("hour_start"))), months, marks)
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rainfare.functions.times import epoch_seconds, floor_to, hour_start, month_label, wall_clock_at
+from rainfare.functions.times import hour_start
 from rainfare.functions.trips import PICKUP
 from rainfare.operators import marts
 from rainfare.operators.cleaning import clean_trips, rejected_trips
+from rainfare.operators.demand import sum_zone_windows, zone_windows
 from rainfare.operators.observations import on_local_clock, to_observations
 from rainfare.sources.table import Marks, Table
 from rainfare.sources.warehouse import Warehouse
@@ -28,47 +29,6 @@ def load_trip_stream(
     return write_once(raw, run, writers)
 
 
-def load_totals(warehouse: Warehouse) -> DataFrame:
-    """Per source month: the rows in the fact table and in the quarantine, and the loaded trips' span."""
-    loaded = warehouse.trips.read().select("source_month", PICKUP, "trip_duration_minutes")
-    rejected = warehouse.trip_quarantine.read().select("source_month", "reason")
-    return (
-        loaded.unionByName(rejected, allowMissingColumns=True)
-        .groupBy("source_month")
-        .agg(
-            F.count(PICKUP).alias("rows_loaded"),
-            F.count("reason").alias("rows_rejected"),
-            F.expr("coalesce(sum(CAST(rint(trip_duration_minutes * 60) AS BIGINT)), 0) AS total_seconds"),
-            F.min(PICKUP).alias("first_pickup"),
-            F.max(PICKUP).alias("last_pickup"),
-        )
-    )
-
-
-def zone_windows(trips: DataFrame, length_minutes: int, slide_minutes: int) -> DataFrame:
-    """Pickups and fares per zone in sliding wall-clock windows, with the `month` in which each starts.
-
-    Trips are counted once per slide. Only those counts are copied into the windows that overlap.
-    """
-    if length_minutes % slide_minutes:
-        raise ValueError("a window must last a whole number of slides")
-    slide, length = slide_minutes * 60, length_minutes * 60
-    slides = trips.groupBy(floor_to(epoch_seconds(F.col(PICKUP)), slide).alias("slide"), "pu_location_id").agg(
-        F.count("*").alias("nb_trips"), F.sum("fare_amount").alias("fare_sum")
-    )
-    starts = slides.selectExpr("*", f"explode(sequence(slide - {length - slide}, slide, {slide})) AS start")
-    return sum_zone_windows(starts.withColumn("window_start", wall_clock_at(F.col("start"))))
-
-
-def sum_zone_windows(partials: DataFrame) -> DataFrame:
-    """Add up rows of `zone_windows` that describe the same window and zone."""
-    return (
-        partials.groupBy("window_start", "pu_location_id")
-        .agg(F.sum("nb_trips").alias("nb_trips"), F.sum("fare_sum").alias("fare_sum"))
-        .withColumn("month", month_label(F.col("window_start")))
-    )
-
-
 def maintain_zone_windows(
     raw: DataFrame, table: Table, run: StreamRun, length_minutes: int = 60, slide_minutes: int = 30
 ) -> StreamingQuery:

@@ -10,10 +10,10 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
+from rainfare.frames import small_frame
 from rainfare.operators import graph, sampling, stats
 from rainfare.operators.asof import asof_join
 from rainfare.schemas import BIGINT, INT, TEXT, WALL_CLOCK, record
-from rainfare.sources.inputs import small_frame
 from tests.building import clock, values
 
 

@@ -6,11 +6,11 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from rainfare.frames import small_frame
 from rainfare.jobs.trip_loads import load_trips
 from rainfare.schemas import BIGINT, TEXT, record
 from rainfare.session import ObjectStore
 from rainfare.sources import scratch
-from rainfare.sources.inputs import small_frame
 from rainfare.sources.table import Table
 from tests.building import raw_trips, trip, values
 from tests.failing import lost_on_first_attempt

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from rainfare import schemas
 from rainfare.jobs.trip_landing import land_months
+from rainfare.jobs.trip_loads import load_totals
 from rainfare.plans import common
 from rainfare.plans.catalog import all_queries, sql_definition
 from rainfare.sources.inputs import stream_input
@@ -74,7 +75,7 @@ def test_batches_and_replays_do_not_change_the_table(query, spark, tables_dir, w
 
 def test_a_stop_between_fact_table_and_quarantine_loses_and_doubles_nothing(spark, tables_dir, warehouse, run):
     run_with_a_replay(lambda: trips.load_trip_stream(*file_by_file(spark, tables_dir, TRIPS), warehouse, run))
-    assert_as_defined(trips.load_totals(warehouse), "stream_trip_fact_load", tables_dir)
+    assert_as_defined(load_totals(warehouse), "stream_trip_fact_load", tables_dir)
 
 
 def test_the_streamed_summary_survives_a_replay(spark, tables_dir, warehouse, run):
