@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.errors import AnalysisException
 
 from rainfare.cli.commands import COMMANDS, PASSWORD_VARIABLE, SNAPSHOT_LAYOUTS, TRIP_STREAMS, WEATHER_STREAMS
-from rainfare.jobs.reports import StaleMarts
+from rainfare.jobs.reports import InconsistentMarts
 from rainfare.jobs.trip_landing import LandingFailed
 from rainfare.operators.observations import RULE_SETS
 from rainfare.session import ObjectStore, build_session
@@ -94,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"rainfare {command.__name__}", master, store) if uris else None
     try:
         command(**options | {name: Location(spark, uri) for name, uri in uris.items()})
-    except (LandingFailed, StaleMarts, FileNotFoundError, ValueError, AnalysisException) as error:
+    except (LandingFailed, InconsistentMarts, FileNotFoundError, ValueError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

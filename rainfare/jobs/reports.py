@@ -6,7 +6,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from rainfare.concurrency import run_all
-from rainfare.jobs.mart_builds import built_from
 from rainfare.operators import questions
 from rainfare.operators.totals import trip_totals
 from rainfare.sources.storage import Location
@@ -16,23 +15,20 @@ from rainfare.sources.warehouse import Warehouse
 _COUNT_COLUMNS = ("nb_trips", "total_trips", "nb_zones_hv")
 
 
-class StaleMarts(RuntimeError):
-    """A mart was not built from the base tables as they are now."""
+class InconsistentMarts(RuntimeError):
+    """The marts were not all built from one state of the base tables."""
 
 
 def _answers(warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
-    """How to compute each result. Every table is opened once, so later commits don't show."""
-    trips_version, weather_version = warehouse.trips.version(), warehouse.weather.version()
-
-    def mart(table: Table) -> DataFrame:
-        version = table.version()
-        if version.sources != built_from(trips_version, weather_version):
-            raise StaleMarts(f"{table.location} is behind the base tables; build the marts first")
-        return table.read(version=version)
-
-    trips = warehouse.trips.read(version=trips_version)
-    weather = warehouse.weather.read(version=weather_version)
-    enriched, summary, zones = mart(warehouse.enriched), mart(warehouse.summary), mart(warehouse.high_value)
+    """How to compute each result, from the marts and from the base tables as they were when those were built."""
+    versions = {mart: mart.version() for mart in (warehouse.enriched, warehouse.summary, warehouse.high_value)}
+    sources = versions[warehouse.enriched].sources
+    if not sources or any(version.sources != sources for version in versions.values()):
+        raise InconsistentMarts(f"the marts of {warehouse.location} don't share one state; build the marts first")
+    enriched, summary, zones = (mart.read(version=version) for mart, version in versions.items())
+    trips, weather = (
+        base.read(version=base.version(sources[base.name])) for base in (warehouse.trips, warehouse.weather)
+    )
     zone_hours = trip_totals(enriched, "pu_location_id", "pickup_hour")
     answers = [
         partial(questions.duration_histogram, trips),
@@ -56,7 +52,7 @@ def save_reports(warehouse: Warehouse, destination: Location) -> list[Table]:
     tables = [Table(destination / name) for name in answers]
 
     def save(table: Table) -> None:
-        table.replace(answers[table.location.name]())
+        table.replace(answers[table.name]())
 
     run_all(warehouse.spark, *(partial(save, table) for table in tables))
     return tables
@@ -69,7 +65,7 @@ def report_totals(saved: list[Table]) -> DataFrame:
         rows = table.read()
         counted = next(name for name in _COUNT_COLUMNS if name in rows.columns)
         return rows.coalesce(1).selectExpr(
-            f"'{table.location.name}' AS report",
+            f"'{table.name}' AS report",
             "count(*) AS row_count",
             f"coalesce(sum({counted}), 0) AS control_total",
         )

@@ -53,14 +53,17 @@ def slot_pair_counts(trips: DataFrame, observations: DataFrame) -> DataFrame:
 
 def weekday_shift_impact(trips: DataFrame, slots: DataFrame) -> DataFrame:
     """Trips by the category of their own slot, and by the one they get if weather numbers Sunday 0."""
-    aligned = slots.selectExpr(*SLOT, "weather_category AS aligned_category")
-    shifted = slots.selectExpr(
-        "pickup_hour", "day_of_week - 1 AS day_of_week", "weather_category AS shifted_category"
+    under_both_numbers = slots.selectExpr(
+        "pickup_hour",
+        """stack(2, day_of_week, weather_category, NULL, day_of_week - 1, NULL, weather_category)
+           AS (day_of_week, aligned, shifted)""",
+    )
+    categories = under_both_numbers.groupBy(SLOT).agg(
+        F.max("aligned").alias("aligned_category"), F.max("shifted").alias("shifted_category")
     )
     return (
         slot_totals(trips)
-        .join(F.broadcast(aligned), SLOT, "left")
-        .join(F.broadcast(shifted), SLOT, "left")
+        .join(F.broadcast(categories), SLOT, "left")
         .groupBy("aligned_category", "shifted_category")
         .agg(F.sum("nb_trips").alias("nb_trips"))
         .selectExpr("*", "nb_trips / sum(nb_trips) OVER () AS trip_share")

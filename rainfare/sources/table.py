@@ -34,7 +34,7 @@ class Version:
     schema: StructType | None = None
     folders: Sequence[str] = ()
     marks: Marks = field(default_factory=dict)
-    # The versions of the tables that this one was built from. Unlike marks, later versions don't inherit them.
+    # The version numbers of the tables that it was built from. Unlike marks, later versions don't inherit them.
     sources: Marks = field(default_factory=dict)
 
     def partitions_changed_since(self, earlier: Version) -> set[str]:
@@ -65,6 +65,7 @@ class Table:
     def __init__(self, location: Location, schema: StructType | None = None, partition_by: str | None = None):
         self.spark = location.spark
         self.location = location
+        self.name = location.name
         self.schema = schema
         self.partition_by = partition_by
         self._versions = location / "_versions"

@@ -23,7 +23,7 @@ def stopped_at(owner: type, method: str, only_if: Callable[[object], bool] = lam
 
 def named(name: str) -> Callable[[object], bool]:
     """The `only_if` that picks one table."""
-    return lambda table: table.location.name == name
+    return lambda table: table.name == name
 
 
 def lost_on_first_attempt(rows: DataFrame) -> DataFrame:

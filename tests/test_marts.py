@@ -70,7 +70,7 @@ def test_a_constant_has_no_correlation(spark):
     assert values(questions.distance_tip_correlation(trips)) == [(50, None)]
 
 
-def test_a_failed_step_keeps_its_table_and_skips_its_dependants(spark, warehouse, folder):
+def test_a_failed_step_keeps_its_table_and_skips_its_dependants(spark, warehouse):
     weather = snapshots(spark, [snapshot()])
     mart_builds.rebuild_warehouse(raw_trips(spark, [trip()]), weather, warehouse)
     with stopped_at(Table, "commit", named("trip_enriched")), pytest.raises(InterruptedError):
@@ -78,7 +78,18 @@ def test_a_failed_step_keeps_its_table_and_skips_its_dependants(spark, warehouse
     covered = dict(values(mart_builds.control_totals(warehouse), "table_name", "trips_covered"))
     assert [covered[name] for name in ("fact_taxi_trips", "trip_enriched", "trip_summary_per_hour")] == [3, 1, 1]
     assert warehouse.summary.version().number == 1
-    with pytest.raises(reports.StaleMarts):
+
+
+def test_the_report_never_mixes_two_states_of_the_warehouse(spark, warehouse, folder):
+    mart_builds.rebuild_warehouse(raw_trips(spark, [trip()]), snapshots(spark, [snapshot()]), warehouse)
+    load_trips(raw_trips(spark, [trip()] * 3), warehouse)
+    saved = reports.save_reports(warehouse, folder / "reports")
+    totals = dict(values(reports.report_totals(saved), "report", "control_total"))
+    assert totals["trips_by_hour"] == totals["tips_by_weather"] == totals["behaviour_by_weather"] == 1
+
+    with stopped_at(Table, "commit", named("trip_summary_per_hour")), pytest.raises(InterruptedError):
+        mart_builds.build_marts(warehouse)
+    with pytest.raises(reports.InconsistentMarts):
         reports.save_reports(warehouse, folder / "reports")
 
 

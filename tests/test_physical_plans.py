@@ -40,6 +40,8 @@ def test_nested_weather_fields_are_pruned_and_stamps_parsed_once(plan_of):
     plan = plan_of(QUERIES["peak_hours_temperature"])
     assert "main:struct<temp:double>" in plan and "coord" not in plan
     assert plan.count("timestamp_seconds(") == 1
+    plan = plan_of(QUERIES["weekday_shift_impact"])
+    assert "weather:array<struct<main:string>>" in plan and plan.count("weather_snapshots.parquet") == 1
 
 
 @pytest.mark.parametrize("rows", [common.valid_trips, common.observations])
