@@ -244,7 +244,7 @@ def stream_trips(
         slots.replace(weather_slots(tables.weather.read()))
         stream = trips.maintain_summary(raw, slots, tables.summary, progress)
     else:
-        baseline = DemandBaseline.learn(tables.trips.read(), tables.weather.read())
+        baseline = DemandBaseline.learn(tables.trips.read(), tables.weather.read(), tables.trips.partitions())
         counts, alerts = tables.table("mart.zone_hourly_demand"), tables.table("mart.surge_alerts")
         stream = surges.watch_for_surges(raw, baseline, counts, alerts, progress)
     stream.awaitTermination()

@@ -17,10 +17,11 @@ _STAMPS = record(_city=TEXT, _ingested_at=TEXT)
 
 def land_responses(responses: DataFrame, landing: SnapshotBundles) -> None:
     """Land one stamped snapshot for each cycle that has a good answer and is not landed yet."""
+    snapshots = stamped_snapshots(responses)
     if not landing.is_empty():
         landed = _with_cycle(landing.read_lines(_STAMPS, distinct_periods(responses, collection_date())))
-        responses = responses.join(landed, CYCLE, "left_anti")
-    landing.append(stamped_snapshots(responses).withColumn("day", collection_date()))
+        snapshots = snapshots.join(landed, CYCLE, "left_anti")
+    landing.append(snapshots.withColumn("day", collection_date()))
 
 
 def scheduled_run(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.models.tariff import fit_tariffs
+from rainfare.operators.stats import exact_quantiles
 from rainfare.operators.trip_audits import CHARGES
 from rainfare.schemas import FACT_TRIPS
 from rainfare.sources.scratch import broadcast_if_small
@@ -22,7 +23,8 @@ SIGNALS = ("pace", "fare", "tip", "total")
 ANOMALY_THRESHOLD = 6.0
 
 _MIN_TRIPS_PER_TARIFF = 30
-_SKETCH_ACCURACY = 200
+# Ordinary values of every measure lie far inside this distance from 0.
+_REACH = 100
 # From its first to its ninth decile, a normal distribution spans this many standard deviations.
 _DECILE_SPAN = 2.563
 # Meters charge in steps, so a fare this close to its tariff, as a ratio, says nothing.
@@ -80,11 +82,21 @@ def _with_deviations(trips: DataFrame) -> DataFrame:
     """Add `<measure>_z`: how far each of `_MEASURES` lies from the median of the trip's distance band."""
     measures = (f"{formula} AS {name}" for name, (formula, _) in _MEASURES.items())
     measured = trips.selectExpr("*", f"{_DISTANCE_BAND} AS band", *measures)
-    norms = measured.groupBy("band").agg(
-        *(F.percentile_approx(name, [0.1, 0.5, 0.9], _SKETCH_ACCURACY).alias(f"{name}_at") for name in _MEASURES)
-    )
     deviations = (
-        f"({name} - {name}_at[1]) / greatest(({name}_at[2] - {name}_at[0]) / {_DECILE_SPAN}, {least}) AS {name}_z"
-        for name, (_, least) in _MEASURES.items()
+        f"({name} - {name}_median) / greatest({name}_spread, {least_spread}) AS {name}_z"
+        for name, (_, least_spread) in _MEASURES.items()
+    )
+    return measured.join(broadcast_if_small(_norms(measured)), "band", "left").selectExpr(*trips.columns, *deviations)
+
+
+def _norms(measured: DataFrame) -> DataFrame:
+    """Each measure's median and spread per band, from counts of its values in hundredths."""
+    steps = measured.select("band", F.posexplode(F.array(*_MEASURES)).alias("measure", "value")).dropna()
+    steps = steps.withColumn("step", F.expr(f"CAST(rint(100 * least(greatest(value, -{_REACH}), {_REACH})) AS INT)"))
+    deciles = exact_quantiles(steps, ["band", "measure"], "step", {"first": 0.1, "fifth": 0.5, "ninth": 0.9})
+    named = deciles.withColumn("measure", F.get(F.lit(list(_MEASURES)), "measure"))
+    return (
+        named.groupBy("band")
+        .pivot("measure", list(_MEASURES))
+        .agg(F.expr("max(fifth) / 100 AS median"), F.expr(f"max(ninth - first) / 100 / {_DECILE_SPAN} AS spread"))
     )
-    return measured.join(broadcast_if_small(norms), "band", "left").selectExpr(*trips.columns, *deviations)

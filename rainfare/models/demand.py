@@ -6,13 +6,13 @@ Trips are reduced to `hourly_pickups` first, so everything else is bounded by zo
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.frames import source_months
 from rainfare.functions.times import day_range, hour_start, wall_clock_literal
 from rainfare.functions.trips import PICKUP
 from rainfare.operators.stats import fill_counts
@@ -104,12 +104,12 @@ class DemandBaseline:
     weather: DataFrame
 
     @classmethod
-    def learn(cls, trips: DataFrame, observations: DataFrame) -> DemandBaseline:
-        """Learn from the days of the trips' source months. The observations may reach beyond them.
+    def learn(cls, trips: DataFrame, observations: DataFrame, months: Collection[str]) -> DemandBaseline:
+        """Learn from the days that the trips' source `months` span. The observations may reach beyond them.
 
         A category's factor is the region's demand in its hours over the usual demand of those hours.
         """
-        days = _days_covered(source_months(trips) or ["1970-01"])
+        days = _days_covered(months or ["1970-01"])
         history = ordinary_history(hourly_pickups(trips), days)
         region = history.groupBy("hour_start").agg(F.sum("nb_trips").alias("nb_trips"))
         observed = hourly_categories(observations).withColumnRenamed("local_hour", "hour_start")
@@ -155,6 +155,6 @@ def _level(history: DataFrame, days: list[date], recent_days: list[date]) -> flo
     return ((recent or 0) + _PRIOR_TRIPS_PER_HOUR_OF_WEEK) / (usual + _PRIOR_TRIPS_PER_HOUR_OF_WEEK)
 
 
-def _days_covered(months: list[str]) -> list[date]:
-    first, last = (date.fromisoformat(f"{month}-01") for month in (months[0], months[-1]))
+def _days_covered(months: Collection[str]) -> list[date]:
+    first, last = (date.fromisoformat(f"{month}-01") for month in (min(months), max(months)))
     return day_range(first, last.replace(day=monthrange(last.year, last.month)[1]))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainfare.frames import source_months
 from rainfare.jobs.trip_loads import load_totals
 from rainfare.models.demand import DemandBaseline
 from rainfare.plans.common import (
@@ -10,6 +11,7 @@ from rainfare.plans.common import (
     SUMMARY_HEADLINES,
     new_warehouse,
     observations,
+    raw_trips,
     slots,
     snapshots,
     valid_trips,
@@ -117,7 +119,8 @@ def stream_trip_weather_hours(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_demand_surge_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn what each zone's hour, weekday and weather predict, then stream the trips and list the surges."""
-    baseline = DemandBaseline.learn(valid_trips(spark, tables_dir), observations(spark, tables_dir))
+    months = source_months(raw_trips(spark, tables_dir))
+    baseline = DemandBaseline.learn(valid_trips(spark, tables_dir), observations(spark, tables_dir), months)
     warehouse = new_warehouse(spark)
     counts = warehouse.table("mart.zone_hourly_demand")
     alerts = warehouse.table("mart.surge_alerts")

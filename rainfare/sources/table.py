@@ -37,10 +37,6 @@ class Version:
     # The version numbers of the tables that it was built from. Unlike marks, later versions don't inherit them.
     sources: Marks = field(default_factory=dict)
 
-    def partitions_changed_since(self, earlier: Version) -> set[str]:
-        """The partitions that gained or lost a folder."""
-        return {_partition_of(folder) for folder in set(self.folders) ^ set(earlier.folders)}
-
 
 @dataclass(frozen=True)
 class Draft:
@@ -82,6 +78,12 @@ class Table:
         """The values of the partition column that have rows."""
         return {_partition_of(folder) for folder in self.version().folders}
 
+    def changes_in(self, source: Table) -> tuple[set[str], Marks]:
+        """The partitions of `source` that changed since this table was derived from it, and the new `sources`."""
+        now, seen = source.version(), source.version(self.version().sources.get(source.name, 0))
+        changed = {_partition_of(folder) for folder in set(now.folders) ^ set(seen.folders)}
+        return changed if seen.number else changed | self.partitions(), {source.name: now.number}
+
     def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of the latest or the given version, optionally of some partitions only."""
         version = version or self.version()

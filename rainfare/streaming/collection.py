@@ -72,8 +72,9 @@ def collect_continuously(
 
 
 def _append_new_attempts(rows: DataFrame, table: Table, marks: Marks) -> None:
+    attempts = rows.dropDuplicates(ATTEMPT)
     if table.partitions():
         span = time_span(rows, "collected_at")
         in_span = F.col("month").between(*map(utc_month, span)) & F.col("collected_at").between(*span)
-        rows = rows.join(table.read().where(in_span), ATTEMPT, "left_anti").select(rows.columns)
-    table.append(rows.dropDuplicates(ATTEMPT), marks)
+        attempts = attempts.join(table.read().where(in_span), ATTEMPT, "left_anti").select(rows.columns)
+    table.append(attempts, marks)

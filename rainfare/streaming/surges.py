@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rainfare.frames import distinct_periods
 from rainfare.functions.times import month_label
 from rainfare.functions.trips import PICKUP
 from rainfare.models.demand import DemandBaseline
@@ -63,11 +62,10 @@ def watch_for_surges(
     def write_counts(batch: DataFrame, marks: Marks) -> None:
         merge_into(counts, zone_windows(batch, 60, 60), sum_zone_windows, marks)
 
-    def write_alerts(batch: DataFrame, marks: Marks) -> None:
-        days = batch.select(F.col(PICKUP).cast("date").alias("day")).distinct()
-        months = distinct_periods(days, month_label(F.col("day")))
+    def write_alerts(_: DataFrame, marks: Marks) -> None:
+        months, sources = alerts.changes_in(counts)
         found = surges(counts.read(months).withColumnRenamed("window_start", "hour_start"), baseline, rule)
-        alerts.replace_partitions(found.withColumn("month", month_label(F.col("hour_start"))), months, marks)
+        alerts.replace_partitions(found.withColumn("month", month_label(F.col("hour_start"))), months, marks, sources)
 
     pickups = clean_trips(raw).where("pu_location_id IS NOT NULL").select(PICKUP, "pu_location_id", "fare_amount")
     return write_once(pickups, run, {counts: write_counts, alerts: write_alerts})

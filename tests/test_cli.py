@@ -6,7 +6,8 @@ import pytest
 from rainfare import schemas
 from rainfare.cli import main
 from rainfare.sources.database import embedded_database
-from tests.building import add_file, arrow_table, response, trip, values
+from tests.awkward_tables import write_tables
+from tests.building import add_file, arrow_table, response, stored_observation, trip, values
 
 
 @pytest.fixture
@@ -58,6 +59,8 @@ def test_streams_from_the_landing_areas(rainfare, landed, warehouse):
             "stream-trips --trip-table facts --landing @trips",
             "stream-weather --weather-table observations --landing @weather --layout bundles",
             "stream-trips --trip-table summary --landing @trips",
+            "stream-trips --trip-table windows --landing @trips",
+            "stream-trips --trip-table surges --landing @trips",
             "stream-hours --landing @trips --weather-landing @weather --layout bundles",
             "collect --responses @log --cycles 1",
         ]
@@ -68,6 +71,28 @@ def test_streams_from_the_landing_areas(rainfare, landed, warehouse):
     assert warehouse.table("raw.collected_weather").read().count() == 2
 
 
+def test_maintenance_commands_keep_the_rows_they_should(rainfare, tmp_path, warehouse):
+    stored = [stored_observation(1, day_of_week=1), stored_observation(2, day_of_week=1)]
+    write_tables(tmp_path, {"taxi_trips": [trip()], "stored_weather": stored, "weather_responses": [response()]})
+    for line in [
+        "rebuild --tables @",
+        "load-checked --tables @",
+        "import-weather --stored @stored_weather.parquet",
+        "compact-weather",
+        "repair-weather",
+        "weather-run --responses @weather_responses.parquet --landing @weather",
+        "merge-files --table raw.dim_weather",
+        "refresh-summary",
+    ]:
+        assert rainfare(f"{line} --warehouse @warehouse")[0] == 0
+    assert sorted(values(warehouse.weather.read(), "weather_main", "day_of_week")) == [("Clear", 2), ("Rain", 2)]
+    assert values(warehouse.summary.read(), "weather_category", "total_trips") == [("Rainy", 1)]
+
+    unused = rainfare("unused-folders --warehouse @warehouse")[1].split()
+    in_use = [file for name in warehouse.table_names() for file in warehouse.table(name).read().inputFiles()]
+    assert unused and not any(folder in file for folder in unused for file in in_use)
+
+
 def test_queries_are_listed_and_run_by_name(rainfare, data_dir):
     assert "trips_by_hour" in rainfare("list-queries")[1]
     assert "is_peak" in rainfare("run --query trips_by_hour --tables", str(data_dir / "sf0.001"))[1]

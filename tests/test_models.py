@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rainfare import schemas
 from rainfare.functions.trips import PICKUP
@@ -13,10 +14,12 @@ from rainfare.models import anomalies, demand, tariff, zone_clusters
 from rainfare.plans import common
 from rainfare.plans.predictions import queries
 from rainfare.sources.inputs import stream_input
+from rainfare.sources.table import Table
 from rainfare.streaming.sinks import StreamRun
 from rainfare.streaming.surges import watch_for_surges
 from tests.awkward_tables import write_tables
 from tests.building import add_file, cleaned_trips, clock, observations, snapshot, trip, values
+from tests.failing import named, stopped_at
 
 
 @pytest.fixture(scope="module")
@@ -164,7 +167,8 @@ def test_a_surge_alerts_once_its_trips_are_in_unless_the_weather_explains_it(spa
     mornings = [clock("2025-01-01 08:00") + timedelta(days=day) for day in range(61)]
     weather = [snapshot(at, "Rain" if day % 5 == 0 else "Clear", timezone=0) for day, at in enumerate(mornings)]
     history = [trip(at) for day, at in enumerate(mornings[:59]) for _ in range(40 if day % 5 == 0 else 10)]
-    baseline = demand.DemandBaseline.learn(cleaned_trips(spark, history), observations(spark, weather))
+    months = ["2025-01", "2025-02"]
+    baseline = demand.DemandBaseline.learn(cleaned_trips(spark, history), observations(spark, weather), months)
     counts, alerts = warehouse.table("mart.zone_hourly_demand"), warehouse.table("mart.surge_alerts")
     dry, rainy = mornings[59:]
 
@@ -175,4 +179,6 @@ def test_a_surge_alerts_once_its_trips_are_in_unless_the_weather_explains_it(spa
         return values(alerts.read(), "hour_start", "weather_category", "nb_trips", "expected_trips")
 
     assert deliver(15) == []
-    assert deliver(25) == [(dry, "Clear", 40, pytest.approx(10, rel=0.25))]
+    with stopped_at(Table, "commit", named("surge_alerts")), pytest.raises(StreamingQueryException):
+        deliver(20)
+    assert deliver(5) == [(dry, "Clear", 40, pytest.approx(10, rel=0.25))]
