@@ -2,7 +2,7 @@
 
 import inspect
 import os
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -298,11 +298,11 @@ def merge_files(*, warehouse: Location, table: str) -> None:
     Warehouse(warehouse).table(table).merge_loads()
 
 
-def unused_folders(*, warehouse: Location) -> None:
-    """List the folders that no table's latest version uses, for your retention job to expire."""
+def unused_folders(*, warehouse: Location, idle_days: float = 7) -> None:
+    """List the folders that no table has used lately, for your retention job to expire."""
     tables = Warehouse(warehouse)
     for name in tables.table_names():
-        for folder in tables.table(name).unused_folders():
+        for folder in tables.table(name).unused_folders(timedelta(days=idle_days)):
             print(folder)
 
 

@@ -64,6 +64,7 @@ OPTIONS = {
     "trip_table": {"choices": TRIP_STREAMS, "help": "what to keep current"},
     "weather_table": {"choices": WEATHER_STREAMS, "help": "what to keep current"},
     "interval": {"type": int, "help": "seconds between looks for new files"},
+    "idle_days": {"type": float, "help": "how long a folder must have been unused; by default, 7"},
     "cycles": {"type": int, "help": "stop after this many cycles"},
 }
 

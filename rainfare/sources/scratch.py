@@ -56,8 +56,9 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     """Materialize a join side, so that its real size can decide whether it is broadcast.
 
     Spark cannot tell beforehand that an aggregate of a huge table is small, and would shuffle both sides.
+    The rows are rebalanced so that thousands of nearly empty files don't inflate the measure.
     """
-    return read_join_side(_store(rows), rows.schema, max_bytes)
+    return read_join_side(_store(rows.hint("rebalance")), rows.schema, max_bytes)
 
 
 def read_join_side(folder: Location, schema: StructType, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

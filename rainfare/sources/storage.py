@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
 from os import PathLike
 
 from pyspark.sql import SparkSession
 
 
+def name_stamp(ago: timedelta = timedelta(0)) -> str:
+    """The UTC time now, or some time ago, as text that suits a file name and sorts in time order."""
+    return f"{datetime.now(UTC) - ago:%Y%m%dT%H%M%S%f}"
+
+
 class Location:
     """A path or URI with the few file operations that jobs need around Spark's own reads and writes."""
 
@@ -53,8 +59,8 @@ class Location:
         return "'" + self.qualified().replace("\\", "\\\\").replace("'", "\\'") + "'"
 
     def unique_child(self, prefix: str) -> Location:
-        """A location below this one that nothing has used before."""
-        return self / f"{prefix}{uuid.uuid4().hex}"
+        """A location below this one that nothing has used before. Such names sort by their `name_stamp`."""
+        return self / f"{prefix}{name_stamp()}-{uuid.uuid4().hex[:12]}"
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)

@@ -14,13 +14,14 @@ import json
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rainfare.frames import small_frame
 from rainfare.schemas import TEXT, record
-from rainfare.sources.storage import Location
+from rainfare.sources.storage import Location, name_stamp
 
 # Counters saved together with the rows, such as a stream's last batch or the last id given out.
 Marks = Mapping[str, int]
@@ -31,6 +32,7 @@ class Version:
     """One committed state of a table. Number 0 stands for a table that was never written."""
 
     number: int = 0
+    committed_at: str = ""
     schema: StructType | None = None
     folders: Sequence[str] = ()
     marks: Marks = field(default_factory=dict)
@@ -131,6 +133,7 @@ class Table:
         kept = [] if drop_all else [f for f in base.folders if _partition_of(f) not in drop_partitions]
         saved = {
             "number": base.number + 1,
+            "committed_at": name_stamp(),
             "schema": draft.schema.jsonValue(),
             "folders": [*kept, *draft.folders],
             "marks": {**base.marks, **(marks or {})},
@@ -150,11 +153,18 @@ class Table:
         elif split := [part for part, loads in Counter(map(_partition_of, folders)).items() if loads > 1]:
             self.replace_partitions(self.read(split).hint("rebalance", self.partition_by), split)
 
-    def unused_folders(self) -> list[str]:
-        """Folders outside the latest version, which can be expired while no job is using the table."""
-        used = set(self.version().folders)
+    def unused_folders(self, idle: timedelta) -> list[str]:
+        """The folders that have not been part of the table for `idle`, and that can therefore be expired.
+
+        `idle` must exceed the longest job, and the time between two builds of the marts.
+        """
+        since, version = name_stamp(ago=idle), self.version()
+        used = set(version.folders)
+        while version.committed_at > since:
+            version = self.version(version.number - 1)
+            used.update(version.folders)
         unused = []
-        for load in self.location.names("load=*"):
+        for load in (name for name in self.location.names("load=*") if name < f"load={since}"):
             written = set(self._folders_of(load))
             unused += sorted(written - used) if written & used else [load]
         return [(self.location / folder).uri for folder in unused]

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -97,7 +97,7 @@ class TripLanding:
     def _accept(self, month: str, downloaded: Location) -> None:
         path = self.location / object_path(month)
         if path.exists():
-            path.move_to(path.parent / f"{_EARLIER_ISSUE}{datetime.now(UTC):%Y%m%dT%H%M%S%f}" / "trips.parquet")
+            path.move_to(path.parent.unique_child(_EARLIER_ISSUE) / "trips.parquet")
         downloaded.move_to(path)
         (path / _COMPLETE).create_text("")
 

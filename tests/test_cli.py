@@ -88,7 +88,7 @@ def test_maintenance_commands_keep_the_rows_they_should(rainfare, tmp_path, ware
     assert sorted(values(warehouse.weather.read(), "weather_main", "day_of_week")) == [("Clear", 2), ("Rain", 2)]
     assert values(warehouse.summary.read(), "weather_category", "total_trips") == [("Rainy", 1)]
 
-    unused = rainfare("unused-folders --warehouse @warehouse")[1].split()
+    unused = rainfare("unused-folders --idle-days 0 --warehouse @warehouse")[1].split()
     in_use = [file for name in warehouse.table_names() for file in warehouse.table(name).read().inputFiles()]
     assert unused and not any(folder in file for folder in unused for file in in_use)
 

@@ -1,5 +1,6 @@
 """Tables, scratch space, the catalog and session settings."""
 
+from datetime import UTC, datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -40,7 +41,15 @@ def test_replacing_a_partition_leaves_the_other_files_alone(spark, table):
     table.replace_partitions(small_frame(spark, [(3, "2025-02")], COLUMNS), ["2025-02"])
     assert numbers(table.read()) == [1, 3]
     assert table.read(["2025-01"]).inputFiles() == january
-    assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["month=2025-02"]
+
+
+def test_a_folder_is_unused_only_once_running_jobs_cannot_need_it(spark, table):
+    started = datetime.now(UTC)
+    table.replace_partitions(small_frame(spark, [(3, "2025-02")], COLUMNS), ["2025-02"])
+    unfinished = table.draft(table.read())
+    assert table.unused_folders(idle=datetime.now(UTC) - started) == []
+    expected = ["month=2025-02", unfinished.folders[0].partition("/")[0]]
+    assert [folder.rpartition("/")[2] for folder in table.unused_folders(idle=timedelta(0))] == expected
 
 
 def test_readers_see_the_old_rows_or_the_new(table):
