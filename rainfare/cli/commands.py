@@ -192,9 +192,11 @@ def build_marts(
     min_trips: int = DEFAULT_THRESHOLDS.trips,
     min_spent: float = DEFAULT_THRESHOLDS.spent,
     min_tip_percentage: float = DEFAULT_THRESHOLDS.tip_percentage,
+    local_time: bool = False,
 ) -> None:
     """Replace the marts from the stored base tables, and show control totals."""
-    mart_builds.build_marts(Warehouse(warehouse), HighValueThresholds(min_trips, min_spent, min_tip_percentage))
+    thresholds = HighValueThresholds(min_trips, min_spent, min_tip_percentage)
+    mart_builds.build_marts(Warehouse(warehouse), thresholds, local_time)
     _deliver(mart_builds.control_totals(Warehouse(warehouse)))
 
 

@@ -56,6 +56,7 @@ OPTIONS = {
     "min_trips": {"type": int, "help": "trips that a high-value zone must exceed"},
     "min_spent": {"type": float, "help": "spending that a high-value zone must exceed"},
     "min_tip_percentage": {"type": float, "help": "mean tip that a high-value zone must exceed"},
+    "local_time": {"action": "store_true", "help": "match weather to trips by local hour instead of UTC"},
     "table": {"help": "a warehouse table, such as raw.fact_taxi_trips"},
     "url": {"help": "JDBC address"},
     "target": {"help": "table in the database; by default, the same name"},

@@ -84,7 +84,8 @@ class SnapshotFiles:
     def write(self, snapshots: DataFrame) -> None:
         """Lay out archived snapshots as files again, one per distinct `object_path`.
 
-        Spark's writers cannot choose file names, so the tasks write through Arrow's file systems.
+        Spark's writers cannot choose file names, so the tasks write through Arrow's file systems. Those
+        take an object store's address and keys from the executors' environment, not from Hadoop's settings.
         """
         content = F.to_json(F.struct(*SNAPSHOT_FILE.names)).alias("content")
         files = snapshots.select("object_path", content).distinct()

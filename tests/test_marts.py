@@ -80,6 +80,14 @@ def test_a_failed_step_keeps_its_table_and_skips_its_dependants(spark, warehouse
     assert warehouse.summary.version().number == 1
 
 
+def test_marts_can_match_weather_on_the_local_clock(spark, warehouse):
+    weather = [snapshot("2025-01-06 08:00", "Clear"), snapshot("2025-01-06 13:00", "Snow")]
+    mart_builds.rebuild_warehouse(raw_trips(spark, [trip()]), snapshots(spark, weather), warehouse)
+    assert values(warehouse.summary.read(), "weather_category") == ["Clear"]
+    mart_builds.build_marts(warehouse, local_time=True)
+    assert values(warehouse.summary.read(), "weather_category") == ["Stormy"]
+
+
 def test_the_report_never_mixes_two_states_of_the_warehouse(spark, warehouse, folder):
     mart_builds.rebuild_warehouse(raw_trips(spark, [trip()]), snapshots(spark, [snapshot()]), warehouse)
     load_trips(raw_trips(spark, [trip()] * 3), warehouse)
