@@ -52,8 +52,8 @@ def _collector_log(responses: Location) -> DataFrame:
 
 def list_queries() -> None:
     """List the ready-made queries."""
-    for name, query in sorted(all_queries().items()):
-        print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in all_queries().items()}
+    print("\n".join(f"{name:30} {summary}" for name, summary in sorted(summaries.items())))
 
 
 def run(*, query: str, tables: Location, output: Location | None = None) -> None:

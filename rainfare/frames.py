@@ -31,6 +31,15 @@ def time_span(rows: DataFrame, start: str, end: str | None = None) -> tuple[Colu
     return F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
 
 
+def with_salt(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that tells even equal rows apart, so that a shuffle can spread them.
+
+    Each partition is sorted first. A task that runs again thus gives every row the same number, where a
+    random one would send some rows twice and others not at all.
+    """
+    return rows.sortWithinPartitions(rows.columns).withColumn(name, F.monotonically_increasing_id())
+
+
 def computed_once(rows: DataFrame, column: str) -> DataFrame:
     """The same rows, with a costly column that later filters use instead of repeating its expression.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainfare.frames import with_salt
 from rainfare.functions.times import SECONDS_PER_DAY, epoch_seconds
 from rainfare.session import shuffle_partitions
 from rainfare.sources.scratch import broadcast_if_small, materialize
@@ -36,9 +37,6 @@ def asof_join(
         .agg(F.max(F.struct(F.col(tie_breaker).alias("_order"), *readings.columns)).alias("_reading"))
         .withColumn("_bucket", _bucket())
     )
-    # The input partition tells copies of one row apart, and is the same when a lost task runs again.
-    lane = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), F.coalesce("_lanes", F.lit(1)))
-    rows_in_lanes = placed.join(lanes, "_bucket", "left").withColumn("_lane", lane)
     readings_in_lanes = (
         one_per_time.unionByName(_carried_over(one_per_time, tolerance_seconds))
         .join(lanes, "_bucket", "left")
@@ -51,7 +49,8 @@ def asof_join(
     )
     is_recent = F.expr(f"_time <= _latest.`{reading_time}` + INTERVAL '{tolerance_seconds}' SECOND")
     return (
-        rows_in_lanes.unionByName(readings_in_lanes, allowMissingColumns=True)
+        _dealt(placed, lanes)
+        .unionByName(readings_in_lanes, allowMissingColumns=True)
         .withColumn("_latest", F.last("_reading", ignorenulls=True).over(so_far))
         .where("_reading IS NULL")
         .withColumns({row_time: F.col("_time"), "_latest": F.when(is_recent, F.col("_latest"))})
@@ -73,6 +72,14 @@ def _lanes_of_crowded_buckets(placed: DataFrame) -> DataFrame:
     return shares.where("shares > 1").select("_bucket", F.ceil(F.col("shares") * _LANES_PER_SHARE).alias("_lanes"))
 
 
+def _dealt(placed: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Add `_lane`, giving the rows of a crowded bucket to its lanes in turn."""
+    if lanes.isEmpty():
+        return placed.withColumn("_lane", F.lit(0))
+    salted = with_salt(placed, "_salt").join(lanes, "_bucket", "left")
+    return salted.withColumn("_lane", F.expr("_salt % coalesce(_lanes, 1)"))
+
+
 def _carried_over(readings: DataFrame, tolerance_seconds: int) -> DataFrame:
     """Each bucket's last reading, copied into the later buckets that may begin with it."""
     last = readings.groupBy("_bucket").agg(

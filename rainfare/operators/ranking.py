@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainfare.frames import with_salt
 from rainfare.sources.scratch import materialize
 
 # `monotonically_increasing_id` holds the partition above these bits and the row's position below.
@@ -26,10 +27,10 @@ def with_serial_ids(rows: DataFrame, name: str, first_id: int, order: list[str])
     """Add consecutive ids from `first_id` in the given order.
 
     The rows are sorted into ranges and stored, which fixes their positions even if executors are
-    lost. Each range then starts at the number of rows before it. Sorting by the input partition
-    last spreads a huge run of equal keys over many ranges.
+    lost. Each range then starts at the number of rows before it. Sorting by a salt last
+    spreads a huge run of equal keys over many ranges.
     """
-    ordered = rows.withColumn("_input", F.spark_partition_id()).orderBy(*order, "_input")
+    ordered = with_salt(rows, "_salt").orderBy(*order, "_salt")
     placed = materialize(ordered.select(*rows.columns, F.monotonically_increasing_id().alias("_place")))
     placed = placed.withColumn("_range", F.shiftright("_place", _POSITION_BITS))
     # One row per shuffle partition.

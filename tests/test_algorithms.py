@@ -14,6 +14,7 @@ from rainfare.frames import small_frame
 from rainfare.operators import graph, sampling, stats
 from rainfare.operators.asof import asof_join
 from rainfare.schemas import BIGINT, INT, TEXT, WALL_CLOCK, record
+from rainfare.session import temporary_settings
 from tests.building import clock, values
 
 
@@ -36,6 +37,16 @@ def test_asof_join_takes_the_latest_reading_within_the_tolerance(spark):
     assert Counter(values(joined)) == Counter(map(brute_force, asked))
 
 
+def test_asof_join_spreads_copies_of_one_row_over_the_tasks(spark):
+    copies = spark.range(8_000, numPartitions=1).selectExpr("TIMESTAMP_NTZ '2025-01-01 10:00' AS at")
+    reading = small_frame(spark, [(clock("2025-01-01 09:00"), "r")], record(taken=WALL_CLOCK, name=TEXT))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = asof_join(copies, reading, "at", "taken", 3_600, tie_breaker="name")
+        per_task = Counter(values(joined, "spark_partition_id()", "name"))
+    assert per_task.total() == 8_000 and {name for _, name in per_task} == {"r"}
+    assert max(per_task.values()) < 8_000 / 3
+
+
 def test_exact_quantiles_interpolate_like_numpy(spark):
     chance = random.Random(2)
     groups = {key: [chance.randrange(12) for _ in range(size)] for key, size in {1: 1, 2: 2, 3: 7, None: 500}.items()}
