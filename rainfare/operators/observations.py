@@ -71,6 +71,12 @@ def slot_columns(seconds: Column, sunday: int = 1) -> dict[str, Column]:
     return {"pickup_hour": hour_of_day(seconds), "day_of_week": day_of_week(seconds, sunday)}
 
 
+@cache
+def wall_clock_slot(column: str) -> dict[str, Column]:
+    """The `slot_columns` of a wall-clock time."""
+    return slot_columns(epoch_seconds(F.col(column)))
+
+
 @cache
 def _flat_columns(rules: WeatherRules) -> tuple[Column, ...]:
     def measure(path: str) -> Column:
@@ -121,8 +127,7 @@ def on_local_clock(observations: DataFrame) -> DataFrame:
     Those without a time or an offset are left out.
     """
     local = observations.withColumn("local_time", local_clock("recorded_at", "utc_offset_seconds"))
-    timed = computed_once(local, "local_time").where("local_time IS NOT NULL")
-    return timed.withColumns(slot_columns(epoch_seconds(F.col("local_time"))))
+    return computed_once(local, "local_time").where("local_time IS NOT NULL").withColumns(wall_clock_slot("local_time"))
 
 
 def polled_between(snapshots: DataFrame, first: date | None, last: date | None) -> DataFrame:

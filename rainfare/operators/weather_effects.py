@@ -5,11 +5,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.frames import small_frame
-from rainfare.functions.times import SECONDS_PER_HOUR, epoch_seconds, hour_start, utc_clock
+from rainfare.functions.times import SECONDS_PER_HOUR, hour_start, utc_clock
 from rainfare.functions.trips import PICKUP
 from rainfare.operators.asof import asof_join
 from rainfare.operators.marts import SLOT, slot_totals
-from rainfare.operators.observations import on_local_clock, slot_columns
+from rainfare.operators.observations import on_local_clock, wall_clock_slot
 from rainfare.operators.questions import HAS_WEATHER, USUAL_TIP
 from rainfare.schemas import BIGINT, DOUBLE, TEXT, record
 
@@ -105,7 +105,7 @@ def demand_rate_by_weather(hours: DataFrame) -> DataFrame:
 
 def slot_weather_accuracy(hours: DataFrame, slots: DataFrame) -> DataFrame:
     """The trips of `observed_hours`, by the category that their slot gives them and the one their hour had."""
-    in_slots = hours.withColumns(slot_columns(epoch_seconds(F.col("local_hour"))))
+    in_slots = hours.withColumns(wall_clock_slot("local_hour"))
     typical = slots.selectExpr(*SLOT, "weather_category AS slot_category")
     return (
         in_slots.where("nb_trips > 0")

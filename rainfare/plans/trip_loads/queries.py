@@ -1,14 +1,12 @@
 """Queries that land and load trip files."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.frames import source_months
 from rainfare.functions.times import format_month, month_number
 from rainfare.functions.trips import DROPOFF, PICKUP, duration_seconds
-from rainfare.jobs.trip_landing import LandingFailed, land_months, landed_totals, listed_months, status_rows
+from rainfare.jobs.trip_landing import land_months, landed_totals, listed_months, status_rows
 from rainfare.jobs.trip_loads import load_trips, monthly_run, quarantine_trips
 from rainfare.operators.cleaning import conform_raw_trips
 from rainfare.operators.totals import trip_totals
@@ -67,10 +65,11 @@ def trip_monthly_run(spark: SparkSession, tables_dir: str, year: int = 2025, mon
     landing, warehouse = TripLanding(scratch_folder(spark, "landing")), new_warehouse(spark)
     publisher = ArchivePublisher(raw_trips(spark, tables_dir))
     inventory = read_input(spark, tables_dir, "landed_files")
+    period = f"{year:04d}-{month:02d}"
     # The landing area is new, so it is first given the file if its listing has it.
-    for listed in listed_months(inventory, [f"{year:04d}-{month:02d}"]):
-        land_months(publisher, landing, listed, listed)
-    with suppress(LandingFailed, FileNotFoundError):
+    if listed_months(inventory, [period]):
+        land_months(publisher, landing, period, period)
+    if publisher.serves(period):
         for _ in range(2):
             monthly_run(publisher, landing, warehouse, year, month, inventory, LOAD_TIME)
     return (

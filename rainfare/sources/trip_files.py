@@ -1,10 +1,12 @@
 """Monthly trip files: where they are published, and the landing area that keeps them unchanged."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,28 +52,45 @@ class FilePublisher:
         self.name_pattern = name_pattern
 
     def download(self, months: Sequence[str], staging: Location) -> dict[str, Location]:
-        def copy(month: str) -> None:
-            published = self.location / self.name_pattern.format(month=month)
-            self.location.spark.read.parquet(published.uri).write.parquet((staging / month).uri)
+        def read(month: str) -> DataFrame:
+            return self.location.spark.read.parquet((self.location / self.name_pattern.format(month=month)).uri)
 
-        errors = attempt_all(self.location.spark, copy, months)
-        for month, error in errors.items():
-            log.error("could not download %s: %s", month, error)
-        return {month: staging / month for month in months if month not in errors}
+        return _copy_each(months, read, staging)
 
 
 class ArchivePublisher:
-    """One table that holds every month, told apart by `source_month`. One scan copies all wanted months."""
+    """One table that holds every month, told apart by `source_month`.
+
+    One scan copies all wanted months. If that fails, they are copied one by one to save the sound ones.
+    """
 
     def __init__(self, archive: DataFrame):
         self.archive = archive
 
+    def serves(self, month: str) -> bool:
+        """Whether the archive has a row of the month."""
+        return not self._rows_of([month]).select("source_month").isEmpty()
+
     def download(self, months: Sequence[str], staging: Location) -> dict[str, Location]:
         target = staging / "months"
-        wanted = self.archive.where(F.col("source_month").isin(list(months)))
-        wanted.withColumn("period", F.col("source_month")).write.parquet(target.uri, partitionBy="period")
+        wanted = self._rows_of(months).withColumn("period", F.col("source_month"))
+        try:
+            wanted.write.parquet(target.uri, partitionBy="period")
+        except (PySparkException, Py4JJavaError) as error:
+            log.warning("copying the months one by one, after: %s", error)
+            return _copy_each(list(filter(self.serves, months)), lambda month: self._rows_of([month]), staging)
         return {name.removeprefix("period="): target / name for name in target.names("period=*")}
 
+    def _rows_of(self, months: Sequence[str]) -> DataFrame:
+        return self.archive.where(F.col("source_month").isin(list(months)))
+
+
+def _copy_each(months: Sequence[str], read: Callable[[str], DataFrame], staging: Location) -> dict[str, Location]:
+    errors = attempt_all(staging.spark, lambda month: read(month).write.parquet((staging / month).uri), months)
+    for month, error in errors.items():
+        log.error("could not download %s: %s", month, error)
+    return {month: staging / month for month in months if month not in errors}
+
 
 class TripLanding:
     """The landing area. A month is one file, as other tools land it, or a folder with a completion marker.

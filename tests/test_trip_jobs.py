@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rainfare.jobs.trip_landing import LandingFailed, land_months
 from rainfare.jobs.trip_loads import load_landed_months, load_trips, monthly_run, store_distinct_trips
@@ -12,7 +13,7 @@ from rainfare.sources.storage import Location
 from rainfare.sources.table import Table
 from rainfare.sources.trip_files import ArchivePublisher, FilePublisher, TripLanding, month_range, object_path
 from tests.awkward_tables import LEGACY_TRIPS
-from tests.building import arrow_table, raw_trips, trip, values
+from tests.building import add_file, arrow_table, raw_trips, trip, values
 from tests.comparing import assert_same_rows
 from tests.failing import stopped_at
 
@@ -52,6 +53,15 @@ def test_a_failed_month_does_not_stop_the_others(publisher, landing):
     assert land_months(publisher, landing, "2025-01", "2025-04").counts == {"success": 1, "skipped": 2, "failed": 1}
 
 
+def test_a_damaged_month_in_an_archive_does_not_stop_the_others(spark, tmp_path, landing):
+    add_file(tmp_path / "archive", [trip(), trip("2025-02-01 10:00")], RAW_TRIPS)
+    unreadable = F.expr("if(source_month = '2025-01', raise_error('damaged page'), fare_amount)")
+    archive = ArchivePublisher(spark.read.parquet(str(tmp_path / "archive")).withColumn("fare_amount", unreadable))
+    report = land_months(archive, landing, "2025-01", "2025-03")
+    assert list(report.statuses.values()) == ["failed", "success", "failed"]
+    assert landing.read_month("2025-02").count() == 1
+
+
 def test_months_are_landed_unchanged_under_their_path(spark, landing):
     january = raw_trips(spark, [trip(), trip(), trip("2008-12-31 10:00", fare_amount=None, source_month="2025-01")])
     archive = ArchivePublisher(january.union(raw_trips(spark, [trip("2025-03-01 10:00")])))
