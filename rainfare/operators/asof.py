@@ -30,13 +30,13 @@ def asof_join(
     share of the rows is dealt into several lanes, each with its own copy of the bucket's readings.
     """
     placed = rows.withColumn("_time", F.col(row_time)).withColumn("_bucket", _bucket())
-    lanes = broadcast_if_small(_lanes_of_crowded_buckets(placed))
     one_per_time = materialize(
         readings.where(F.isnotnull(reading_time))
         .groupBy(F.col(reading_time).alias("_time"))
         .agg(F.max(F.struct(F.col(tie_breaker).alias("_order"), *readings.columns)).alias("_reading"))
         .withColumn("_bucket", _bucket())
     )
+    lanes = broadcast_if_small(_lanes_of_crowded_buckets(placed, one_per_time))
     readings_in_lanes = (
         one_per_time.unionByName(_carried_over(one_per_time, tolerance_seconds))
         .join(lanes, "_bucket", "left")
@@ -64,12 +64,19 @@ def _bucket(seconds_later: int = 0) -> Column:
     return F.floor((seconds + seconds_later) / _BUCKET_SECONDS)
 
 
-def _lanes_of_crowded_buckets(placed: DataFrame) -> DataFrame:
-    """`_lanes` for the buckets that need more than one. There are fewer of those than shuffle partitions."""
-    tasks = shuffle_partitions(placed.sparkSession)
-    counts = placed.groupBy("_bucket").count()
-    shares = counts.withColumn("shares", F.col("count") * tasks / counts.agg(F.sum("count")).scalar())
-    return shares.where("shares > 1").select("_bucket", F.ceil(F.col("shares") * _LANES_PER_SHARE).alias("_lanes"))
+def _lanes_of_crowded_buckets(placed: DataFrame, readings: DataFrame) -> DataFrame:
+    """`_lanes` for the buckets that need several, but never so many that copied readings outnumber the rows."""
+    both = placed.selectExpr("_bucket", "true AS is_row").union(readings.selectExpr("_bucket", "false"))
+    counts = materialize(
+        both.groupBy("_bucket").agg(F.expr("count_if(is_row) AS rows"), F.expr("count_if(NOT is_row) AS readings"))
+    )
+    shares = F.try_divide(F.col("rows") * shuffle_partitions(placed.sparkSession), counts.agg(F.sum("rows")).scalar())
+    return (
+        counts.withColumn("shares", shares)
+        .where("shares > 1")
+        .selectExpr("_bucket", f"least(ceil(shares * {_LANES_PER_SHARE}), rows DIV (readings + 1)) AS _lanes")
+        .where("_lanes > 1")
+    )
 
 
 def _dealt(placed: DataFrame, lanes: DataFrame) -> DataFrame:
