@@ -1,4 +1,6 @@
-"""Numbering rows: ranks for short reports, and serial ids for tables of any size."""
+"""Numbering rows: ranks for short reports, and serial ids and running totals for tables of any size."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,3 +43,25 @@ def with_serial_ids(rows: DataFrame, name: str, first_id: int, order: list[str])
     )
     serial = F.col("_start") + F.col("_place") % (1 << _POSITION_BITS) + first_id
     return placed.join(F.broadcast(starts), "_range").select(*rows.columns, serial.alias(name))
+
+
+def with_total_before(
+    rows: DataFrame, name: str, amount: str, order: Sequence[str], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of `amount` over the earlier rows of each row's group. Group keys must not be null.
+
+    A group is cut into sorted ranges. Each range sums its own rows and starts at the total of the ranges
+    before it, so no task sees a whole group.
+    """
+    ordered = rows.orderBy(*groups, *order).withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize(ordered).withColumn("_range", F.shiftright("_place", _POSITION_BITS))
+    ranges = [*groups, "_range"]
+    totals = placed.groupBy(*ranges).agg(F.sum(amount).alias(amount))
+    starts = totals.select(*ranges, _sum_before(amount, groups, "_range").alias("_start"))
+    total = F.col("_start") + _sum_before(amount, ranges, "_place")
+    return placed.join(starts, ranges).select(*rows.columns, total.alias(name))
+
+
+def _sum_before(amount: str, groups: Sequence[str], order: str) -> Column:
+    earlier = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(earlier) - F.col(amount)

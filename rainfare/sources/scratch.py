@@ -56,9 +56,18 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     """Materialize a join side, so that its real size can decide whether it is broadcast.
 
     Spark cannot tell beforehand that an aggregate of a huge table is small, and would shuffle both sides.
+    """
+    stored, size = materialize_and_measure(rows)
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
+def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows as a stored table, and its bytes.
+
     The rows are rebalanced so that thousands of nearly empty files don't inflate the measure.
     """
-    return read_join_side(_store(rows.hint("rebalance")), rows.schema, max_bytes)
+    folder = _store(rows.hint("rebalance"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri), folder.size_bytes()
 
 
 def read_join_side(folder: Location, schema: StructType, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -3,13 +3,26 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
 from os import PathLike
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+# Hadoop's `fs.s3a.*` settings, and the arguments under which Arrow takes them.
+_S3_ARGUMENTS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
 
 def name_stamp(ago: timedelta = timedelta(0)) -> str:
     """The UTC time now, or some time ago, as text that suits a file name and sorts in time order."""
@@ -89,10 +102,13 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = self.parent.unique_child(".draft-")
         with closing(self._file_system.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
@@ -103,6 +119,45 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def for_tasks(self) -> TaskFolder:
+        """This folder as Python tasks reach it: a mounted path, HDFS, GCS, or the session's own S3 store."""
+        address = self._file_system.makeQualified(self._path).toUri()
+        scheme, authority, path = address.getScheme(), address.getAuthority() or "", address.getPath()
+        if scheme == "file":
+            return TaskFolder(pyarrow.fs.LocalFileSystem(), path)
+        if scheme == "s3a":
+            settings = dict(self._file_system.getConf().getPropsWithPrefix("fs.s3a."))
+            return TaskFolder(pyarrow.fs.S3FileSystem(**s3_arguments(settings)), authority + path)
+        return TaskFolder(*pyarrow.fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}"))
+
+
+def s3_arguments(settings: Mapping[str, str]) -> dict[str, str]:
+    """What points Arrow at the store of some `fs.s3a.*` settings, given without that prefix."""
+    scheme = "http" if settings.get("connection.ssl.enabled") == "false" else "https"
+    return {"scheme": scheme} | {name: settings[key] for key, name in _S3_ARGUMENTS.items() if settings.get(key)}
+
+
+@dataclass(frozen=True)
+class TaskFolder:
+    """A shared folder that can be sent to tasks, for files whose names or formats Spark's writers can't make."""
+
+    file_system: pyarrow.fs.FileSystem
+    root: str
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pyarrow.NativeFile]:
+        """Write a file under a hidden name of this attempt's own, and show it only once it is whole."""
+        folder = f"{self.root}/{name}".rpartition("/")[0]
+        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+        self.file_system.create_dir(folder)
+        with self.file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as output:
+            yield output
+        self.file_system.move(draft, f"{self.root}/{name}")
+
+    def open(self, name: str) -> pyarrow.NativeFile:
+        """A file, opened for range reads."""
+        return self.file_system.open_input_file(f"{self.root}/{name}")
+
 
 class TemporaryFolder(Location):
     """A new folder that is removed when the application ends, or earlier on request.

@@ -10,7 +10,6 @@ from collections.abc import Iterator, Sequence
 from datetime import date
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -21,6 +20,7 @@ from rainfare.functions.times import parse_stamp, utc_clock
 from rainfare.schemas import INSTANT, SNAPSHOT_FILE, SNAPSHOTS, TEXT, record
 from rainfare.sources.inputs import stream_options
 from rainfare.sources.storage import Location, TemporaryFolder
+from rainfare.tasks import map_batches
 
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 _OBJECT_PATH = r"(?!\.\.?/)[^/]+/\d{4}/\d{2}/\d{2}/[^/]+\.json"
@@ -84,27 +84,21 @@ class SnapshotFiles:
     def write(self, snapshots: DataFrame) -> None:
         """Lay out archived snapshots as files again, one per distinct `object_path`.
 
-        Spark's writers cannot choose file names, so the tasks write through Arrow's file systems. Those
-        take an object store's address and keys from the executors' environment, not from Hadoop's settings.
+        Spark's writers cannot choose file names, so the tasks write the files themselves.
         """
         content = F.to_json(F.struct(*SNAPSHOT_FILE.names)).alias("content")
         files = snapshots.select("object_path", content).distinct()
-        base = re.sub(r"^s3a:", "s3:", self.location.qualified()).removeprefix("file:")
-        valid_path = re.compile(_OBJECT_PATH)
+        folder = self.location.for_tasks()
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = pyarrow.fs.FileSystem.from_uri(base)
             for file in (row for batch in batches for row in batch.to_pylist()):
-                if not valid_path.fullmatch(file["object_path"]):
+                if not re.fullmatch(_OBJECT_PATH, file["object_path"]):
                     raise ValueError(f"not a snapshot path: {file['object_path']!r}")
-                folder, _, name = f"{root}/{file['object_path']}".rpartition("/")
-                file_system.create_dir(folder)
-                with file_system.open_output_stream(f"{folder}/.{name}") as output:
+                with folder.create(file["object_path"]) as output:
                     output.write(json.dumps(json.loads(file["content"]), indent=2).encode())
-                file_system.move(f"{folder}/.{name}", f"{folder}/{name}")
             return iter(())
 
-        files.mapInArrow(write_files, files.schema).write.format("noop").mode("append").save()
+        map_batches(files, write_files, files.schema).write.format("noop").mode("append").save()
 
     def _read(self, days: Sequence[date], file_names: str, required: bool) -> DataFrame:
         # Naming folders and filtering by name lists each folder once, instead of each file.
