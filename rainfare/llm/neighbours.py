@@ -101,7 +101,8 @@ class OneBitIndex:
     @classmethod
     def build(cls, embeddings: DataFrame, min_bits: int = MIN_CODE_BITS, seed: int = 0) -> OneBitIndex:
         """Index every usable row. The centre is the mean of them all."""
-        vectors, dimensions = _one_per_id(embeddings)
+        usable, dimensions = usable_vectors(embeddings)
+        vectors = _one_per_id(usable)
         components = vectors.select(F.posexplode("vector").alias("axis", "value"))
         centre = np.zeros(dimensions)
         for axis, mean in components.groupBy("axis").avg("value").collect():
@@ -118,7 +119,7 @@ class OneBitIndex:
         The result has `query_id`, `rank` from 1, `vec_id`, and as `score` the exact Euclidean distance.
         """
         quantizer, dimensions = self.quantizer, len(self.quantizer.centre)
-        asked = _one_per_id(queries)[0].where(F.size("vector") == dimensions)
+        asked = _one_per_id(usable_vectors(queries, dimensions)[0])
         n_rows, n_queries, tasks = self.rows.count(), asked.count(), shuffle_partitions(queries.sparkSession)
         row_blocks = _count_blocks(n_rows, rows_per_block or block_rows(n_rows, dimensions, tasks))
         query_blocks = _count_blocks(n_queries, rows_per_block or block_rows(n_queries, dimensions, 1))
@@ -137,9 +138,8 @@ class OneBitIndex:
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _one_per_id(embeddings: DataFrame) -> tuple[DataFrame, int]:
-    vectors, dimensions = usable_vectors(embeddings)
-    return materialize(vectors.dropna().groupBy("vec_id").agg(F.min("vector").alias("vector"))), dimensions
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return materialize(vectors.dropna().groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
 def _count_blocks(rows: int, rows_per_block: int) -> int:

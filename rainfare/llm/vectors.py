@@ -12,18 +12,19 @@ _MAX_BLOCK_COMPONENTS = 1 << 22
 _MIN_BLOCK_ROWS = 1024
 
 
-def usable_vectors(embeddings: DataFrame) -> tuple[DataFrame, int]:
+def usable_vectors(embeddings: DataFrame, dimensions: int | None = None) -> tuple[DataFrame, int]:
     """Each row's `vec_id` and its `embedding` as `vector`, and the number of dimensions.
 
-    That number is the commonest length of the sound vectors. `vector` is null where the embedding is null, zero,
-    has another length, or holds a null or non-finite component.
+    That number is by default the commonest length of the sound vectors. `vector` is null where the embedding is
+    null, zero, has another length, or holds a null or non-finite component.
     """
     embedding = F.col("embedding")
     finite = F.forall(embedding, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     sound = finite & F.exists(embedding, lambda value: value != 0)
-    lengths = embeddings.where(sound).select(F.size(embedding).alias("length")).groupBy("length").count()
-    commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-    dimensions = commonest.length if commonest else 1
+    if dimensions is None:
+        lengths = embeddings.where(sound).select(F.size(embedding).alias("length")).groupBy("length").count()
+        commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+        dimensions = commonest.length if commonest else 1
     vector = F.when(sound & (F.size(embedding) == dimensions), embedding)
     return embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector")), dimensions
 
