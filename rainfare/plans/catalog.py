@@ -30,4 +30,6 @@ def sql_definition(query: Query) -> str | None:
     statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     if not statement.exists():
         return None
+    if _PLANS not in statement.parents:
+        return statement.read_text()
     return f"{(_PLANS / 'common.sql').read_text()}\nSELECT * FROM (\n{statement.read_text()})"
