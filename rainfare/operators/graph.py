@@ -1,21 +1,13 @@
 """Algorithms on a directed graph given as a DataFrame of edges from `source` to `target`, both integers."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.sources.scratch import broadcast_if_small, materialize
 
-# An edge takes 16 bytes.
-MAX_BROADCAST_EDGES = 1_000_000
-
 # A node id that no 32-bit node can have.
 _POOL = 1 << 40
 _ITERATIONS_PER_CHECKPOINT = 10
-_PATHS = "source int, target int, cost bigint, hops int"
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -71,46 +63,12 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
             return state.select("node", "successor", "component")
 
 
-def shortest_paths(edges: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least `cost` from each node to each other node it can reach, and the fewest `hops` at that cost.
 
-    Edges have a positive integer `cost`. Up to `max_broadcast_edges` of them are sent to every task, and
-    the start nodes are divided among the tasks. A larger graph is solved by repeated joins.
+    Edges have a positive integer `cost`. Each step extends by one edge only the paths that the step before improved.
     """
-    edges = materialize(edges.select("source", "target", "cost"))
-    if edges.count() <= max_broadcast_edges:
-        return _paths_by_broadcast(edges)
-    return _paths_by_joins(edges)
-
-
-def _paths_by_broadcast(edges: DataFrame) -> DataFrame:
-    context = edges.sparkSession.sparkContext
-    shared = context.broadcast([column.to_numpy() for column in edges.toArrow().columns])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sources, targets, costs = shared.value
-        nodes = np.union1d(sources, targets)
-        tails, heads = np.searchsorted(nodes, sources), np.searchsorted(nodes, targets)
-        for start in (node for batch in batches for node in batch["source"].to_pylist()):
-            improved = nodes == start
-            best = np.where(improved, 0, np.iinfo(np.int64).max)
-            hops = np.zeros(len(nodes), np.int32)
-            # Pass k finds the best paths of k hops, so a node's last improvement gives its fewest hops.
-            while improved.any():
-                usable, before = improved[tails], best.copy()
-                np.minimum.at(best, heads[usable], before[tails[usable]] + costs[usable])
-                improved = best < before
-                hops[improved] = hops.max() + 1
-            reached = hops > 0
-            columns = [np.full(reached.sum(), start, np.int32), nodes[reached], best[reached], hops[reached]]
-            yield pa.record_batch(columns, names=["source", "target", "cost", "hops"])
-
-    starts = edges.select("source").repartition(context.defaultParallelism, "source").distinct()
-    return starts.mapInArrow(search, _PATHS)
-
-
-def _paths_by_joins(edges: DataFrame) -> DataFrame:
-    onward = edges.selectExpr("source AS target", "target AS beyond", "cost AS step")
+    onward = broadcast_if_small(edges.selectExpr("source AS target", "target AS beyond", "cost AS step"))
     paths = edges.selectExpr("source", "source AS target", "0L AS cost", "0 AS hops").distinct()
     frontier, hops = paths, 0
     while not frontier.isEmpty():

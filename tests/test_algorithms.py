@@ -13,6 +13,8 @@ import pytest
 from rainfare.frames import small_frame
 from rainfare.operators import graph, sampling, stats
 from rainfare.operators.asof import asof_join
+from rainfare.operators.lookup import look_up
+from rainfare.operators.ranking import with_total_before
 from rainfare.schemas import BIGINT, INT, TEXT, WALL_CLOCK, record
 from rainfare.session import temporary_settings
 from tests.building import clock, values
@@ -75,8 +77,7 @@ def test_pagerank_equals_the_matrix_iteration(spark):
     assert values(graph.pagerank(rows, 7, 0.85).orderBy("node"), "score") == pytest.approx(scores, rel=1e-12)
 
 
-@pytest.mark.parametrize("max_broadcast_edges", [graph.MAX_BROADCAST_EDGES, 0], ids=["broadcast", "joins"])
-def test_shortest_paths_equal_floyd_warshall(spark, max_broadcast_edges):
+def test_shortest_paths_equal_floyd_warshall(spark):
     edges = {edge: cost for edge, cost in random_edges(14, 45).items() if edge[0] != edge[1]}
     best = {edge: (cost, 1) for edge, cost in edges.items()}
     for via, source, target in itertools.product(range(-1, 14), repeat=3):
@@ -84,7 +85,7 @@ def test_shortest_paths_equal_floyd_warshall(spark, max_broadcast_edges):
             detour = tuple(map(sum, zip(best[source, via], best[via, target], strict=True)))
             best[source, target] = min(best.get((source, target), detour), detour)
     rows = small_frame(spark, [(*edge, n) for edge, n in edges.items()], record(source=INT, target=INT, cost=BIGINT))
-    paths = graph.shortest_paths(rows, max_broadcast_edges)
+    paths = graph.shortest_paths(rows)
     assert sorted(values(paths)) == sorted((*pair, *path) for pair, path in best.items())
 
 
@@ -125,3 +126,18 @@ def test_a_stratified_sample_is_exact_fair_and_repeatable(spark):
     with patch.object(sampling, "_COPIES_PER_CHUNK", 7_000):
         assert Counter(values(sampling.stratified_sample(rows.repartition(3), "stratum", 100, 42))) == Counter(drawn)
     assert Counter(values(sampling.stratified_sample(rows, "stratum", 100, seed=43))) != Counter(drawn)
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, -1], ids=["broadcast", "salted"])
+def test_a_lookup_keeps_every_row_of_a_hot_key(spark, max_broadcast_bytes):
+    rows = spark.range(90).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    table = spark.range(0, 90, 2).selectExpr("id AS key", "-id AS value")
+    with patch("rainfare.sources.scratch.MAX_BROADCAST_BYTES", max_broadcast_bytes):
+        assert Counter(values(look_up(rows, table, "key", "id"))) == Counter(values(rows.join(table, "key", "left")))
+
+
+def test_running_totals_carry_on_across_ranges_and_restart_in_each_group(spark):
+    rows = spark.range(300).selectExpr("if(id < 250, 'hot', 'cold') AS kind", "id").repartition(5)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = dict(values(with_total_before(rows, "before", "id", ["id"], groups=["kind"]), "id", "before"))
+    assert totals == {number: sum(range(0 if number < 250 else 250, number)) for number in range(300)}
