@@ -46,3 +46,13 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
     Spark pushes a filter through a projection by copying the expression, but stops at a generator.
     """
     return rows.withColumn(column, F.explode(F.array(column)))
+
+
+def with_bigint_counts(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with some decimal counts as `bigint`. A count that doesn't fit is an error, never a null."""
+
+    def narrowed(name: str) -> Column:
+        message = F.concat(F.lit(f"{name} is too large for bigint; the operator gives it as a decimal: "), name)
+        return F.when(F.col(name) > 2**63 - 1, F.raise_error(message)).otherwise(F.col(name).try_cast("bigint"))
+
+    return rows.withColumns({name: narrowed(name) for name in names})

@@ -59,7 +59,7 @@ def save_reports(warehouse: Warehouse, destination: Location) -> list[Table]:
 
 
 def report_totals(saved: list[Table]) -> DataFrame:
-    """Per saved result: its rows and the sum of its count column."""
+    """Per saved result: its rows, and the sum of its count column as a decimal."""
 
     def totals(table: Table) -> DataFrame:
         rows = table.read()
@@ -67,7 +67,7 @@ def report_totals(saved: list[Table]) -> DataFrame:
         return rows.coalesce(1).selectExpr(
             f"'{table.name}' AS report",
             "count(*) AS row_count",
-            f"coalesce(sum({counted}), 0) AS control_total",
+            f"coalesce(sum(CAST({counted} AS DECIMAL(38))), 0) AS control_total",
         )
 
     return reduce(DataFrame.union, map(totals, saved))

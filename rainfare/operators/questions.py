@@ -77,6 +77,7 @@ def pair_totals(trips: DataFrame, observations: DataFrame) -> DataFrame:
 
     That join grows with the product of both tables. Its counts and means follow from each side's totals:
     a trip counts `nb_observations` times, an observation `nb_trips` times, and `nb_pairs` is the product.
+    Pairs can outnumber 64 bits, so their counts are exact decimals of 38 digits.
     """
     weather = observations.groupBy(*SLOT, "weather_category").agg(
         F.count("*").alias("nb_observations"), *sums_and_counts(["temperature", "wind_speed"])
@@ -85,11 +86,6 @@ def pair_totals(trips: DataFrame, observations: DataFrame) -> DataFrame:
     return pairs.withColumn("nb_pairs", F.col("nb_trips").cast("decimal(18, 0)") * F.col("nb_observations"))
 
 
-def _pairs_as_count(report: DataFrame) -> DataFrame:
-    """Pairs can outnumber 64 bits. The count is then null, while ranks and means stay right."""
-    return report.withColumn("nb_trips", F.col("nb_trips").try_cast("bigint"))
-
-
 def peak_hours_temperature(trips: DataFrame, observations: DataFrame, hours: int = 10) -> DataFrame:
     """The mean temperature in the hours with most trip and observation pairs, which `nb_trips` counts."""
     per_hour = (
@@ -100,8 +96,7 @@ def peak_hours_temperature(trips: DataFrame, observations: DataFrame, hours: int
             round_half_away(mean_of("temperature", times="nb_trips"), 1).alias("avg_temp_c"),
         )
     )
-    busiest = ranked(per_hour, F.desc("nb_trips"), "pickup_hour").where(F.col("row_rank") <= hours)
-    return _pairs_as_count(busiest)
+    return ranked(per_hour, F.desc("nb_trips"), "pickup_hour").where(F.col("row_rank") <= hours)
 
 
 def weather_impact(trips: DataFrame, observations: DataFrame) -> DataFrame:
@@ -116,7 +111,7 @@ def weather_impact(trips: DataFrame, observations: DataFrame) -> DataFrame:
             round_half_away(mean_of("tip_percentage", times="nb_observations")).alias("avg_tip_pct"),
         )
     )
-    return _pairs_as_count(ranked(per_category, F.desc("nb_trips"), "weather_category"))
+    return ranked(per_category, F.desc("nb_trips"), "weather_category")
 
 
 def behaviour_by_weather(summary: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ _Z_95_PERCENT = 1.96
 
 
 def slot_pair_counts(trips: DataFrame, observations: DataFrame) -> DataFrame:
-    """For each of the 168 slots: its trips, its observations, their pairs, and the pairs on one date."""
+    """For each of the 168 slots: its trips, its observations, and as decimals their pairs and those on one date."""
 
     def side(rows: DataFrame, clock: Column, is_trip: bool) -> DataFrame:
         return rows.select("pickup_hour", clock.cast("date").alias("day"), F.lit(is_trip).alias("is_trip"))
@@ -45,8 +45,8 @@ def slot_pair_counts(trips: DataFrame, observations: DataFrame) -> DataFrame:
             *SLOT,
             "nb_trips",
             "nb_observations",
-            "try_multiply(nb_trips, nb_observations) AS nb_pairs",
-            "try_cast(same_date AS BIGINT) AS nb_same_date_pairs",
+            "CAST(nb_trips AS DECIMAL(18)) * nb_observations AS nb_pairs",
+            "same_date AS nb_same_date_pairs",
         )
     )
 

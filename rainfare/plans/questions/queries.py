@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainfare.frames import with_bigint_counts
 from rainfare.jobs import mart_builds, reports
 from rainfare.operators import marts, questions
 from rainfare.operators.totals import trip_totals
@@ -50,12 +51,14 @@ def distance_tip_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def peak_hours_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How warm is it in the ten busiest hours?"""
-    return questions.peak_hours_temperature(valid_trips(spark, tables_dir), observations(spark, tables_dir))
+    answer = questions.peak_hours_temperature(valid_trips(spark, tables_dir), observations(spark, tables_dir))
+    return with_bigint_counts(answer, "nb_trips")
 
 
 def weather_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How do volume, wind, duration and tips differ between kinds of weather?"""
-    return questions.weather_impact(valid_trips(spark, tables_dir), observations(spark, tables_dir))
+    answer = questions.weather_impact(valid_trips(spark, tables_dir), observations(spark, tables_dir))
+    return with_bigint_counts(answer, "nb_trips")
 
 
 def behaviour_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,4 +82,5 @@ def analysis_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build a warehouse, save the answer to every question from it, and give each answer's control total."""
     warehouse = new_warehouse(spark)
     mart_builds.rebuild_warehouse(raw_trips(spark, tables_dir), snapshots(spark, tables_dir), warehouse, LOAD_TIME)
-    return reports.report_totals(reports.save_reports(warehouse, scratch_folder(spark, "reports")))
+    totals = reports.report_totals(reports.save_reports(warehouse, scratch_folder(spark, "reports")))
+    return with_bigint_counts(totals, "control_total")

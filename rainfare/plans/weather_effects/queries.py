@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainfare.frames import with_bigint_counts
 from rainfare.functions.trips import PICKUP
 from rainfare.operators import weather_effects
 from rainfare.plans.common import enriched_trips, observations, slots, valid_trips
@@ -13,7 +14,8 @@ def _observed_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slot_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far a join of trips to single observations fans out in each hour of the week."""
-    return weather_effects.slot_pair_counts(valid_trips(spark, tables_dir), observations(spark, tables_dir))
+    counts = weather_effects.slot_pair_counts(valid_trips(spark, tables_dir), observations(spark, tables_dir))
+    return with_bigint_counts(counts, "nb_pairs", "nb_same_date_pairs")
 
 
 def weekday_shift_impact(spark: SparkSession, tables_dir: str) -> DataFrame:

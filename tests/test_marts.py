@@ -2,7 +2,10 @@
 
 import pyarrow.compute as pc
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from rainfare.frames import with_bigint_counts
 from rainfare.jobs import checked_loads, mart_builds, reports
 from rainfare.jobs.trip_loads import load_trips
 from rainfare.operators import marts, questions
@@ -129,6 +132,17 @@ def test_catching_up_recomputes_only_the_months_that_changed(spark, warehouse):
     assert incremental.totals.read(["2025-01"]).inputFiles() == january_totals
 
 
+def test_pairs_beyond_64_bits_are_counted_exactly_and_never_become_null(spark, folder, monkeypatch):
+    many = 10**18 - 1
+    totals = marts.slot_totals(cleaned_trips(spark, [trip()])).withColumn("nb_trips", F.lit(many))
+    monkeypatch.setattr(questions, "slot_totals", lambda _: totals)
+    saved = Table(folder / "weather_impact")
+    saved.replace(questions.weather_impact(totals, observations(spark, [snapshot()] * 11)))
+    assert values(saved.read(), "nb_trips") == values(reports.report_totals([saved]), "control_total") == [11 * many]
+    with pytest.raises(SparkRuntimeException, match="nb_trips is too large for bigint"):
+        with_bigint_counts(saved.read(), "nb_trips").collect()
+
+
 def test_saved_reports_total_like_the_single_questions(spark, data_dir):
     queries, tables_dir = all_queries(), data_dir / "sf0.001"
     totals = values(queries["analysis_report_run"](spark, str(tables_dir)))
