@@ -20,14 +20,14 @@ _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, as named by `spark.checkpoint.dir`.
 
-    A session on one machine gets a temporary folder if it has none. A cluster has to name a shared one.
+    A session on one machine that has none gets a temporary folder until it ends. A cluster has to name a shared one.
     """
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rainfare-"))
+    context.setCheckpointDir(TemporaryFolder(Location(spark, f"file://{tempfile.gettempdir()}"), "rainfare-").uri)
     return context.getCheckpointDir()
 
 

@@ -1,5 +1,8 @@
 """Sketches stay within their stated errors of exact counts."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -52,6 +55,26 @@ def test_a_new_month_needs_only_the_stored_sketches_of_earlier_ones(spark, wareh
     assert values(sketches.distinct_route_slots(stored.read())) == [("2025-01", 3, 2, 2), ("2025-02", 2, 2, 3)]
 
 
+def test_the_sample_takes_its_share_of_every_hour_from_the_real_trips(spark, tables_dir, trips):
+    drawn = queries.stratified_trip_sample(spark, tables_dir).toArrow().to_pandas()
+    sizes = trips.groupby("pickup_hour").size()
+    assert drawn.groupby("pickup_hour").size().to_dict() == np.ceil(sizes / 100).to_dict()
+    assert drawn.groupby("pickup_hour")["weight"].sum().to_dict() == pytest.approx(sizes.to_dict())
+    shown = [PICKUP, "trip_distance", "trip_duration_minutes"]
+    assert Counter(map(tuple, drawn[shown].to_numpy())) <= Counter(map(tuple, trips[shown].to_numpy()))
+    minutes, estimate = trips[shown[-1]], np.average(drawn[shown[-1]], weights=drawn["weight"])
+    assert estimate == pytest.approx(minutes.mean(), abs=5 * minutes.std() / math.sqrt(len(drawn)))
+
+
+def test_the_heavy_routes_of_the_real_trips_are_reported_and_no_light_ones(spark, tables_dir, trips):
+    exact = trips.groupby(ROUTE).size()
+    found = queries.approx_heavy_routes(spark, tables_dir).toArrow().to_pandas().set_index(ROUTE)
+    assert (found["all_trips"] == exact.sum()).all()
+    heavy, allowed = (set(exact[exact >= share * exact.sum()].index) for share in (0.002, 0.001))
+    assert set() < heavy <= set(found.index) <= allowed
+    assert np.allclose(found["est_trips"], exact[found.index], rtol=0, atol=0.001 * exact.sum())
+
+
 def test_heavy_routes_are_found_among_more_routes_than_counters(spark):
     heavy = {(-7, -(2**31)): 100_000, (5, 6): 700, (6, 5): 250}
     routes = spark.range(200_000, numPartitions=6).selectExpr("CAST(id AS INT) + 10", "1").toDF(*ROUTE)

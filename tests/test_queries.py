@@ -2,6 +2,8 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from rainfare.plans.catalog import all_queries, sql_definition
@@ -9,6 +11,7 @@ from tests.awkward_tables import awkward_tables, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 QUERIES = all_queries()
+MAY_FIND_NOTHING = {"stream_demand_surge_alerts"}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -32,10 +35,15 @@ def results(request, spark, tables_dir):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(name, results, tables_dir):
+def test_query(name, results, tables_dir, data_dir):
     result = results[name].result()
     if statement := sql_definition(QUERIES[name]):
         assert_same_rows(result, run_sql(statement, tables_dir))
+        return
+    # Queries with an open result have accuracy tests of their own. Here they must at least give sound numbers.
+    numbers = [column for column in result.columns if pa.types.is_floating(column.type)]
+    assert all(pc.all(pc.is_finite(column), min_count=0).as_py() for column in numbers)
+    assert result.num_rows or name in MAY_FIND_NOTHING or data_dir not in tables_dir.parents
 
 
 def test_every_query_says_what_it_does():
