@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rainfare.functions.times import MICROS_PER_SECOND, utc_clock
+
 # Weather categories and the service's conditions that belong to each.
 CATEGORY_CONDITIONS = {
     "Clear": ("Clear",),
@@ -27,6 +29,18 @@ def weather_category(condition: Column, exact_case: bool = False, fallback: str
     return F.coalesce(*matches, F.lit(fallback))
 
 
+def cycle_path(city: Column | str, collected_at: Column | str) -> Column:
+    """The path under which a city's collector would file a cycle, and by which loads recognise that cycle.
+
+    File names stop at the second, so a cycle that starts within one gets a folder named for its microseconds.
+    """
+    clock, micros = utc_clock(collected_at).cast("string"), F.pmod(F.unix_micros(collected_at), MICROS_PER_SECOND)
+    day = F.translate(F.left(clock, F.lit(len("YYYY-MM-DD"))), "-", "/")
+    stamp = F.translate(F.left(clock, F.lit(len("YYYY-MM-DD HH:MM:SS"))), " -:", "_")
+    fraction = F.when(micros > 0, F.format_string("%06d", micros))
+    return F.concat_ws("/", F.url_encode(city), day, fraction, F.concat(F.lit("weather_"), stamp, F.lit(".json")))
+
+
 def poll_hour(object_path: Column | str) -> Column:
     """The `YYYYMMDD_HH` of a path that ends in `weather_YYYYMMDD_HHMMSS.json`."""
     return F.substring(object_path, -len("YYYYMMDD_HHMMSS.json"), len("YYYYMMDD_HH"))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from rainfare.concurrency import run_all
 from rainfare.functions.times import load_time_column
 from rainfare.jobs.trip_loads import replace_months
-from rainfare.jobs.weather_loads import append_observations, not_yet_loaded, source_month
+from rainfare.jobs.weather_loads import append_observations, not_yet_loaded, with_poll_columns
 from rainfare.operators.conform import conform, exceeds_limits, length_report
-from rainfare.schemas import OBSERVATION_ORIGIN, OBSERVATIONS, TRIP_TEXT_LIMITS, WEATHER_TEXT_LIMITS, record
+from rainfare.schemas import INSTANT, OBSERVATION_ORIGIN, OBSERVATIONS, TRIP_TEXT_LIMITS, WEATHER_TEXT_LIMITS, record
 from rainfare.sources.table import Table
 from rainfare.sources.warehouse import Warehouse
 
@@ -33,9 +33,10 @@ def load_within_limits(
 
     Rows that omit `ingested_at` get the load time. Loading the same months and files again adds nothing.
     """
-    defaults = {"ingested_at": load_time_column(load_time), **dict.fromkeys(OBSERVATION_ORIGIN.names)}
+    origin = record(OBSERVATION_ORIGIN, arrived_at=INSTANT)
+    defaults = {"ingested_at": load_time_column(load_time), **dict.fromkeys(origin.names)}
     trips = conform(trips, warehouse.trips.schema, defaults)
-    observations = conform(observations, record(OBSERVATIONS, OBSERVATION_ORIGIN), defaults)
+    observations = conform(observations, record(OBSERVATIONS, origin), defaults)
     long_trip, long_weather = exceeds_limits(TRIP_TEXT_LIMITS), exceeds_limits(WEATHER_TEXT_LIMITS)
     fitting_weather = not_yet_loaded(observations.where(~long_weather), warehouse.weather)
     run_all(
@@ -48,7 +49,7 @@ def load_within_limits(
 
 
 def _set_aside(observations: DataFrame, table: Table) -> None:
-    table.append(not_yet_loaded(observations, table).withColumn("source_month", source_month()))
+    table.append(with_poll_columns(not_yet_loaded(observations, table)))
 
 
 def limits_report(warehouse: Warehouse) -> DataFrame:

@@ -27,13 +27,9 @@ def land_responses(responses: DataFrame, landing: SnapshotBundles) -> None:
 def scheduled_run(
     responses: DataFrame, landing: SnapshotBundles, table: Table, rules: WeatherRules = STANDARD_RULES
 ) -> None:
-    """Land a collector's log and then load its days into the observation table. Safe to retry.
-
-    Only metric answers take part, because a payload doesn't say which units it is in.
-    """
-    metric = responses.where("units = 'metric'")
-    land_responses(metric, landing)
-    days = distinct_periods(metric, collection_date())
+    """Land a collector's log and then load its days into the observation table, in metric units. Safe to retry."""
+    land_responses(responses, landing)
+    days = distinct_periods(responses, collection_date())
     load_snapshots(landing.read_days(days, required=False), table, rules)
 
 

@@ -1,15 +1,16 @@
 """Loading and maintaining the observation table.
 
-Each row remembers the file that it came from, so a load can always tell which files are new.
+Each row remembers the file that it came from, so a load can always tell which files are new. Every load numbers its
+rows without gaps in order of arrival, above all earlier ids.
 """
 
 from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rainfare.frames import source_months, time_span
+from rainfare.frames import distinct_periods, source_months, time_span
 from rainfare.functions.times import utc_month
 from rainfare.functions.weather import poll_hour
 from rainfare.operators import weather_audits
@@ -22,7 +23,7 @@ from rainfare.operators.observations import (
     polled_between,
     to_observations,
 )
-from rainfare.operators.ranking import with_serial_ids, with_unique_ids
+from rainfare.operators.ranking import with_serial_ids
 from rainfare.schemas import DIM_WEATHER, OBSERVATION_ORIGIN, OBSERVATIONS, record
 from rainfare.sources.scratch import broadcast_if_small, materialize
 from rainfare.sources.table import Marks, Table
@@ -30,6 +31,7 @@ from rainfare.sources.table import Marks, Table
 LAST_ID = "last_weather_id"
 
 _CONTENT = OBSERVATIONS.names + OBSERVATION_ORIGIN.names
+_ARRIVAL = ["arrived_at", "object_path"]
 
 
 def last_id(table: Table) -> int:
@@ -37,11 +39,12 @@ def last_id(table: Table) -> int:
     return table.version().marks.get(LAST_ID, 0)
 
 
-def source_month() -> Column:
-    """The month of a row's file or, for an imported row, of its time."""
+def with_poll_columns(rows: DataFrame) -> DataFrame:
+    """Add the `poll_hour` of each row's file, and its `source_month`: that of the file, or else of the row's time."""
     polled = poll_hour("object_path")
     of_file = F.concat(F.substring(polled, 1, 4), F.lit("-"), F.substring(polled, 5, 2))
-    return F.coalesce(of_file, utc_month("recorded_at"), F.lit("undated"))
+    month = F.coalesce(of_file, utc_month("recorded_at"), F.lit("undated"))
+    return rows.withColumns({"poll_hour": polled, "source_month": month})
 
 
 def _store(
@@ -52,9 +55,10 @@ def _store(
     drop_all: bool = False,
     marks: Marks | None = None,
 ) -> None:
-    """Commit rows that have their ids, together with the last id used, so that no load scans for it."""
-    draft = table.draft(rows.withColumn("source_month", source_month()))
-    greatest = table.read_draft(draft).agg(F.max("weather_id")).first()[0] if draft.folders else None
+    """Commit rows that have their ids, together with the last id used, so that no load scans the table for it."""
+    written = Observation()
+    draft = table.draft(with_poll_columns(rows).observe(written, F.max("weather_id").alias("greatest")))
+    greatest = written.get["greatest"] if draft.folders else None
     last = max((known for known in (greatest, ids_used_up_to) if known is not None), default=0)
     table.commit(draft, drop_partitions, drop_all, {**(marks or {}), LAST_ID: last})
 
@@ -66,49 +70,54 @@ def restore_observations(stored: DataFrame, table: Table) -> None:
 
 
 def append_observations(
-    observations: DataFrame, table: Table, consecutive_ids: bool = False, marks: Marks | None = None
+    observations: DataFrame, table: Table, marks: Marks | None = None, corrections: DataFrame | None = None
 ) -> None:
-    """Append observations under ids above all earlier ones.
-
-    `consecutive_ids` numbers them without gaps in order of arrival, at the price of a sort.
-    """
+    """Append observations. In the same commit, stored rows take the values of the `corrections` with their path."""
     used = last_id(table)
-    if consecutive_ids:
-        numbered = with_serial_ids(observations, "weather_id", used + 1, ["arrived_at", "object_path"])
-    else:
-        numbered = with_unique_ids(observations, "weather_id", used + 1)
-    _store(numbered, table, used, marks=marks)
+    rows, touched = with_serial_ids(observations.select(*_CONTENT, "arrived_at"), "weather_id", used + 1, _ARRIVAL), []
+    if corrections is not None:
+        touched = source_months(polled_alike(corrections, table).join(corrections, "object_path", "left_semi"))
+    if touched:
+        winners = corrections.select("object_path", F.struct(*_CONTENT).alias("winner"))
+        rows = _corrected(table.read(touched), winners, "object_path").unionByName(rows.drop("arrived_at"))
+    _store(rows, table, used, touched, marks=marks)
+
+
+def _corrected(stored: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+    """Stored rows under their own ids, with the values of the `winner` that shares their key, if there is one."""
+    values = F.coalesce("winner", F.struct(*_CONTENT)).alias("winner")
+    return stored.join(winners, key, "left").select("weather_id", values).select("weather_id", "winner.*")
 
 
 def replace_observations(observations: DataFrame, table: Table) -> None:
     """Swap the whole table for new observations in one commit, starting the ids afresh."""
-    _store(with_unique_ids(observations, "weather_id", 1), table, None, drop_all=True)
+    _store(with_serial_ids(observations, "weather_id", 1, _ARRIVAL), table, None, drop_all=True)
+
+
+def polled_alike(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's rows from files that were polled in the same hours as those of some rows.
+
+    Only these hours' months are opened, and the filter reaches Parquet, so one late file costs one more hour.
+    """
+    polled, stored_months = poll_hour("object_path"), table.partitions()
+    month_of = {hour: f"{hour[:4]}-{hour[4:6]}" for hour in distinct_periods(rows.where(polled.isNotNull()), polled)}
+    hours = [hour for hour, month in month_of.items() if month in stored_months]
+    return table.read(set(month_of.values())).where(F.col("poll_hour").isin(hours))
 
 
 def not_yet_loaded(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows whose `object_path` the table doesn't hold. Only the hours that they span are compared."""
-    stored_months = table.partitions()
-    if not stored_months:
-        return rows
-    polled = poll_hour("object_path")
-    first, last = rows.agg(F.min(polled), F.max(polled)).first()
-    if first is None:
+    """The rows whose `object_path` the table doesn't hold."""
+    if not table.partitions():
         return rows
-    months = [month for month in stored_months if first[:6] <= month.replace("-", "") <= last[:6]]
-    loaded = table.read(months).where(polled.between(first, last)).select("object_path").distinct()
+    loaded = polled_alike(rows, table).select("object_path").distinct()
     return rows.join(broadcast_if_small(loaded), "object_path", "left_anti").select(rows.columns)
 
 
 def load_snapshots(
-    snapshots: DataFrame,
-    table: Table,
-    rules: WeatherRules = STANDARD_RULES,
-    load_time: datetime | None = None,
-    consecutive_ids: bool = False,
+    snapshots: DataFrame, table: Table, rules: WeatherRules = STANDARD_RULES, load_time: datetime | None = None
 ) -> None:
     """Append the observations of the files that are new. A rerun adds only what arrived in between."""
-    observations = to_observations(not_yet_loaded(snapshots, table), rules, load_time)
-    append_observations(observations, table, consecutive_ids)
+    append_observations(to_observations(not_yet_loaded(snapshots, table), rules, load_time), table)
 
 
 def load_days(snapshots: DataFrame, table: Table, first: date | None = None, last: date | None = None) -> None:
@@ -143,11 +152,9 @@ def upsert_observations(observations: DataFrame, table: Table) -> None:
     matched = materialize(stored_times.join(winners, "recorded_at", "left_semi"))
     touched = source_months(matched)
 
-    corrected = table.read(touched).join(winners, "recorded_at", "left")
-    corrected = corrected.select("weather_id", F.coalesce("winner", F.struct(*_CONTENT)).alias("winner"))
-    used = last_id(table)
-    inserted = with_unique_ids(winners.join(matched, "recorded_at", "left_anti"), "weather_id", used + 1)
-    merged = corrected.unionByName(inserted.drop("recorded_at")).select("weather_id", "winner.*")
+    used, unmatched = last_id(table), winners.join(matched, "recorded_at", "left_anti").select("winner.*")
+    inserted = with_serial_ids(unmatched, "weather_id", used + 1, ["recorded_at"])
+    merged = _corrected(table.read(touched), winners, "recorded_at").unionByName(inserted)
     _store(merged, table, used, drop_partitions=touched)
 
 

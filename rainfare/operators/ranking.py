@@ -20,11 +20,6 @@ def ranked(report: DataFrame, *order: Column | str) -> DataFrame:
     return report.withColumn("row_rank", F.row_number().over(Window.orderBy(*order))).orderBy("row_rank")
 
 
-def with_unique_ids(rows: DataFrame, name: str, first_id: int) -> DataFrame:
-    """Add unique ids from `first_id` upward, with gaps and in no set order. Needs no shuffle."""
-    return rows.withColumn(name, F.monotonically_increasing_id() + first_id)
-
-
 def with_serial_ids(rows: DataFrame, name: str, first_id: int, order: list[str]) -> DataFrame:
     """Add consecutive ids from `first_id` in the given order.
 

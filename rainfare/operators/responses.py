@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from rainfare.functions import payloads
 from rainfare.functions.times import format_stamp, utc_clock
-from rainfare.functions.weather import celsius, metres_per_second, primary_condition, weather_category
+from rainfare.functions.weather import celsius, cycle_path, metres_per_second, primary_condition, weather_category
 from rainfare.operators.observations import slot_columns
 from rainfare.schemas import BIGINT, TEXT, record
 from rainfare.sources.scratch import materialize
@@ -83,16 +83,37 @@ def answers_to_observations(answers: DataFrame) -> DataFrame:
             "recorded_at": F.col("collected_at"),
             "ingested_at": F.col("collected_at"),
             "weather_category": weather_category(F.col("weather_main")),
+            "utc_offset_seconds": F.col("payload.timezone"),
             **slot_columns(F.unix_seconds("collected_at")),
         }
     )
 
 
+def cycle_observations(collected: DataFrame) -> DataFrame:
+    """Each cycle's first of some `answers_to_observations`, in metric units and with its number of `good_answers`."""
+    readings = [name for name in collected.columns if name not in CYCLE]
+    firsts = collected.groupBy(CYCLE).agg(
+        F.min_by(F.struct(*readings), "attempt").alias("first"), F.count("*").alias("good_answers")
+    )
+    return firsts.select(*CYCLE, "first.*", "good_answers").withColumns(
+        {
+            "temperature": celsius(F.col("temperature"), F.col("units")),
+            "feels_like": celsius(F.col("feels_like"), F.col("units")),
+            "wind_speed": metres_per_second(F.col("wind_speed"), F.col("units")),
+            "object_path": cycle_path("city", "collected_at"),
+            "arrived_at": F.col("collected_at"),
+        }
+    )
+
+
 def stamped_snapshots(responses: DataFrame) -> DataFrame:
-    """Each cycle's first good body as one line of `json`, stamped with `_ingested_at` and `_city`."""
-    chosen = good_answers(responses).groupBy(CYCLE).agg(F.min_by("body", "attempt").alias("body"))
-    stamps = {"_ingested_at": format_stamp("collected_at"), "_city": F.col("city")}
-    return chosen.select(*CYCLE, payloads.with_members(F.col("body"), stamps).alias("json"))
+    """Each cycle's first good body as one line of `json`, stamped with `_ingested_at`, `_city` and `_units`.
+
+    The measures stay in the units that were asked for, which a body itself doesn't name.
+    """
+    firsts = good_answers(responses).groupBy(CYCLE).agg(F.min_by(F.struct("body", "units"), "attempt").alias("first"))
+    stamps = {"_ingested_at": format_stamp("collected_at"), "_city": F.col("city"), "_units": F.col("first.units")}
+    return firsts.select(*CYCLE, payloads.with_members(F.col("first.body"), stamps).alias("json"))
 
 
 def collection_health(responses: DataFrame) -> DataFrame:

@@ -1,12 +1,4 @@
-WITH metric AS (
-    SELECT lower(trim(city, ' ')) AS city, utc_time::DATE AS weather_date,
-           CASE units WHEN 'metric' THEN temperature WHEN 'imperial' THEN (temperature - 32) / 1.8
-                      WHEN 'standard' THEN temperature - 273.15 END AS temp_c,
-           CASE units WHEN 'metric' THEN wind_speed WHEN 'imperial' THEN wind_speed * 0.44704
-                      WHEN 'standard' THEN wind_speed END AS wind_ms
-    FROM good_answers
-)
-SELECT city, weather_date, count(*) AS nb_readings, min(temp_c) AS min_temp_c, max(temp_c) AS max_temp_c,
-       avg(temp_c) AS avg_temp_c, max(wind_ms) AS max_wind_ms
-FROM metric
-GROUP BY ALL
+SELECT lower(trim(city, ' ')) AS city, utc_time::DATE AS weather_date, count(*) AS nb_readings,
+       min(temp_c) AS min_temp_c, max(temp_c) AS max_temp_c, avg(temp_c) AS avg_temp_c, max(wind_ms) AS max_wind_ms
+FROM good_answers
+GROUP BY 1, 2

@@ -1,10 +1,12 @@
 """Queries that audit the trip files, the observation table and the weather collector."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.functions.trips import DROPOFF, PICKUP
 from rainfare.jobs import trip_loads, weather_loads
-from rainfare.operators import responses, trip_audits, weather_audits
+from rainfare.operators import gap_fill, responses, trip_audits, weather_audits
 from rainfare.plans.common import new_warehouse, observations, raw_trips, snapshots
 from rainfare.sources.inputs import read_input
 
@@ -65,6 +67,17 @@ def weather_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_audits.coverage_gaps(observations(spark, tables_dir))
 
 
+def weather_gap_fill(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: date = date(2025, 1, 1),
+    last_day: date = date(2026, 1, 31),
+    max_gap_hours: int = gap_fill.MAX_GAP_HOURS,
+) -> DataFrame:
+    """Every city's temperature in every hour of a period: observed, interpolated, or typical of the season."""
+    return gap_fill.filled_temperatures(snapshots(spark, tables_dir), first_day, last_day, max_gap_hours)
+
+
 def weather_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: the snapshot files that arrived too late for their hour's or their day's scheduled load."""
     return weather_audits.late_arrivals(snapshots(spark, tables_dir))

@@ -121,7 +121,17 @@ good_answers AS NOT MATERIALIZED (
            TRY_CAST(payload ->> '$.main.temp' AS DOUBLE) AS temperature,
            TRY_CAST(trunc(TRY_CAST(payload ->> '$.main.humidity' AS DOUBLE)) AS INT) AS humidity,
            TRY_CAST(payload ->> '$.wind.speed' AS DOUBLE) AS wind_speed,
-           payload ->> '$.weather[0].main' AS weather_main
+           payload ->> '$.weather[0].main' AS weather_main,
+           CASE WHEN lower(weather_main) = 'clear' THEN 'Clear'
+                WHEN lower(weather_main) IN ('rain', 'drizzle') THEN 'Rainy'
+                WHEN lower(weather_main) IN ('thunderstorm', 'snow') THEN 'Stormy'
+                ELSE 'Other' END AS weather_category,
+           CASE units WHEN 'metric' THEN temperature WHEN 'imperial' THEN (temperature - 32) / 1.8
+                      WHEN 'standard' THEN temperature - 273.15 END AS temp_c,
+           CASE units WHEN 'metric' THEN wind_speed WHEN 'imperial' THEN wind_speed * 0.44704
+                      WHEN 'standard' THEN wind_speed END AS wind_ms,
+           hour(utc_time)::INT AS pickup_hour,
+           dayofweek(utc_time)::INT + 1 AS day_of_week
     FROM attempts
     WHERE good
 )

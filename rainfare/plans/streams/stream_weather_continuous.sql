@@ -1,7 +1,3 @@
-SELECT city, collected_at AS recorded_at, attempt, temperature, humidity, wind_speed,
-       CASE WHEN lower(weather_main) = 'clear' THEN 'Clear'
-            WHEN lower(weather_main) IN ('rain', 'drizzle') THEN 'Rainy'
-            WHEN lower(weather_main) IN ('thunderstorm', 'snow') THEN 'Stormy'
-            ELSE 'Other' END AS weather_category,
-       hour(utc_time)::INT AS pickup_hour, dayofweek(utc_time)::INT + 1 AS day_of_week
+SELECT city, collected_at AS recorded_at, attempt, temperature, humidity, wind_speed, weather_category,
+       pickup_hour, day_of_week
 FROM good_answers

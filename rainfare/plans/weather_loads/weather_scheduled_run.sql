@@ -1,5 +1,4 @@
-SELECT city, collected_at AS recorded_at, temperature, humidity, wind_speed, weather_main,
-       hour(utc_time)::INT AS pickup_hour, dayofweek(utc_time)::INT + 1 AS day_of_week
+SELECT city, collected_at AS recorded_at, temp_c AS temperature, humidity, wind_ms AS wind_speed, weather_main,
+       pickup_hour, day_of_week
 FROM good_answers
-WHERE units = 'metric'
 QUALIFY attempt = min(attempt) OVER (PARTITION BY city, collected_at)

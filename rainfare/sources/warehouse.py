@@ -1,6 +1,9 @@
 """The warehouse: base tables in the `raw` namespace and derived tables in `mart`."""
 
 import re
+from collections import Counter
+from contextlib import ExitStack
+from threading import RLock
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +18,7 @@ NAMESPACES = ("raw", "mart")
 _DECLARED_COLUMNS = {
     "raw.fact_taxi_trips": record(schemas.FACT_TRIPS, source_month=TEXT),
     "raw.trip_quarantine": record(schemas.RAW_TRIPS, reason=TEXT),
-    "raw.dim_weather": record(schemas.DIM_WEATHER, schemas.OBSERVATION_ORIGIN, source_month=TEXT),
+    "raw.dim_weather": record(schemas.DIM_WEATHER, schemas.OBSERVATION_ORIGIN, poll_hour=TEXT, source_month=TEXT),
 }
 
 # `source_month` is the month of the file that a row came from, and `month` that of the row's own time.
@@ -38,6 +41,10 @@ _PARTITION_COLUMNS = {
 }
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+)?")
+# The comment by which the library knows its own views from those of others.
+_OWN_VIEW = "A table of the rainfare warehouse that was registered last"
+# All warehouses share Spark's catalog, so only one at a time may bind names in it.
+_CATALOG = RLock()
 
 
 class Warehouse:
@@ -66,19 +73,33 @@ class Warehouse:
         names = (f"{space}.{name}" for space in NAMESPACES for name in (self.location / space).names())
         return [name for name in names if _TABLE_NAME.fullmatch(name) and self.table(name).version().number]
 
-    def register(self) -> None:
-        """Create the namespaces in Spark's catalog, with a view of each table as it is now."""
-        for namespace in NAMESPACES:
-            folder = (self.location / namespace).sql_literal()
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {folder}")
-        for name in self.table_names():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self.table(name).select_statement()}")
+    def register(self) -> list[str]:
+        """Give each table a view in Spark's catalog as it is now, in place of any earlier warehouse's; name them."""
+        names = self.table_names()
+        with _CATALOG:
+            for namespace in NAMESPACES:
+                folder = (self.location / namespace).sql_literal()
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {folder}")
+                for view in self.spark.catalog.listTables(namespace):
+                    if view.description == _OWN_VIEW and f"{namespace}.{view.name}" not in names:
+                        self.spark.sql(f"DROP VIEW {namespace}.{view.name}")
+            for name in names:
+                definition = self.table(name).select_statement()
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_OWN_VIEW}' AS {definition}")
+        return names
 
     def query(self, name_or_statement: str) -> DataFrame:
-        """A table by its qualified name, or the result of a Spark SQL statement over the tables.
+        """A table by its name, or the result of a Spark SQL statement over the tables.
 
-        An unknown table raises Spark's `AnalysisException`.
+        The namespace may be left out, unless both have that name or the session uses it for something else.
+        A table that this warehouse lacks raises Spark's `AnalysisException`.
         """
-        self.register()
-        text = name_or_statement.strip()
-        return self.spark.table(text) if _TABLE_NAME.fullmatch(text) else self.spark.sql(text)
+        text, catalog = name_or_statement.strip(), self.spark.catalog
+        with _CATALOG, ExitStack() as bound:
+            bare_names = {name: name.partition(".")[2] for name in self.register()}
+            uses = Counter(bare_names.values())
+            for name, bare in bare_names.items():
+                if uses[bare] == 1 and not catalog.tableExists(bare):
+                    self.spark.sql(f"CREATE TEMPORARY VIEW {bare} AS SELECT * FROM {name}")
+                    bound.callback(catalog.dropTempView, bare)
+            return self.spark.table(text) if _TABLE_NAME.fullmatch(text) else self.spark.sql(text)

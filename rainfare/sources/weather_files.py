@@ -16,7 +16,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from rainfare.frames import small_frame
 from rainfare.functions.payloads import decimal_number
-from rainfare.functions.times import parse_stamp, utc_clock
+from rainfare.functions.times import parse_stamp
+from rainfare.functions.weather import celsius, cycle_path, metres_per_second
 from rainfare.schemas import INSTANT, SNAPSHOT_FILE, SNAPSHOTS, TEXT, record
 from rainfare.sources.inputs import stream_options
 from rainfare.sources.storage import Location, TemporaryFolder
@@ -27,6 +28,7 @@ _OBJECT_PATH = r"(?!\.\.?/)[^/]+/\d{4}/\d{2}/\d{2}/[^/]+\.json"
 
 # The service sometimes quotes these measures, or gives a whole one a fraction.
 _LOOSE_MEASURES = {"main": ("temp", "feels_like", "humidity"), "wind": ("speed", "deg")}
+_TEMPERATURES = ("temp", "feels_like", "temp_min", "temp_max")
 
 
 def _lenient(schema: StructType) -> StructType:
@@ -50,7 +52,7 @@ def _typed(rows: DataFrame) -> DataFrame:
 
 
 _FILE_AS_READ = _lenient(SNAPSHOT_FILE)
-_LINE_AS_READ = _lenient(SNAPSHOTS)
+_LINE_AS_READ = record(_lenient(SNAPSHOTS), _units=TEXT)
 
 
 def _any_of(days: Sequence[date]) -> str:
@@ -123,7 +125,10 @@ class SnapshotFiles:
 
 
 class SnapshotBundles:
-    """One snapshot per line, in files below `YYYY/MM/DD/<bundle>/`."""
+    """One snapshot per line, in files below `YYYY/MM/DD/<bundle>/`.
+
+    A line may name its `_units`. Snapshots are read in metric units, with null measures for an unknown system.
+    """
 
     def __init__(self, location: Location):
         self.spark = location.spark
@@ -180,13 +185,15 @@ class SnapshotBundles:
     def _with_origin(lines: DataFrame) -> DataFrame:
         """Lines that don't carry a path get the one that their city's collector would have used."""
         origin = {
-            "object_path": F.coalesce("object_path", _collector_path()),
+            "object_path": F.coalesce("object_path", cycle_path("_city", parse_stamp(F.col("_ingested_at")))),
             "arrived_at": F.coalesce("arrived_at", "landed_at"),
         }
-        return _typed(lines).withColumns(origin).select(SNAPSHOTS.names)
+        return _in_metric_units(_typed(lines)).withColumns(origin).select(SNAPSHOTS.names)
 
 
-def _collector_path() -> Column:
-    polled = utc_clock(parse_stamp(F.col("_ingested_at"))).cast("string")
-    stamp = F.translate(F.left(polled, F.lit(len("YYYY-MM-DD HH:MM:SS"))), " -:", "_")
-    return F.format_string("%s/%s/weather_%s.json", F.url_encode("_city"), "day_folder", stamp)
+def _in_metric_units(lines: DataFrame) -> DataFrame:
+    units, main = F.coalesce("_units", F.lit("metric")), F.col("main")
+    for name in _TEMPERATURES:
+        main = main.withField(name, celsius(F.col("main")[name], units))
+    wind = F.col("wind").withField("speed", metres_per_second(F.col("wind.speed"), units))
+    return lines.withColumns({"main": main, "wind": wind})

@@ -62,6 +62,7 @@ def snapshot(
         "wind": {"speed": wind, "deg": 140},
         "dt": int(polled.timestamp()) - 400,
         "timezone": -18_000,
+        "id": city and sum(city.strip().lower().encode()) or None,
         "_ingested_at": polled.isoformat(),
         "_city": city,
         **changes,

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from rainfare.jobs.weather_loads import append_observations, polled_alike
 from rainfare.plans import common
 from rainfare.plans.catalog import all_queries
 from rainfare.session import temporary_settings
 from rainfare.sources.scratch import broadcast_if_small
+from tests.building import observations, snapshot
 
 QUERIES = all_queries()
 
@@ -73,3 +75,11 @@ def test_no_loop_joins_and_no_python(plan_of, name):
 @pytest.mark.parametrize(("max_bytes", "join"), [(1_000_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_within_its_size_limit(plan_of, max_bytes, join):
     assert join in plan_of(lambda spark, _: spark.range(9).join(broadcast_if_small(spark.range(999), max_bytes), "id"))
+
+
+def test_a_late_file_is_compared_with_its_own_hour_only(spark, warehouse, plan_of):
+    polls = [snapshot(f"2025-{month:02d}-06 08:00") for month in (1, 2, 3)]
+    append_observations(observations(spark, polls), warehouse.weather)
+    compared = polled_alike(observations(spark, polls[::2]), warehouse.weather)
+    assert "PushedFilters: [In(poll_hour, [20250106_08,20250306_08])]" in plan_of(lambda *_: compared)
+    assert not any("2025-02" in file for file in compared.inputFiles())

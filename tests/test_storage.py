@@ -12,7 +12,9 @@ from rainfare.jobs.trip_loads import load_trips
 from rainfare.schemas import BIGINT, TEXT, record
 from rainfare.session import ObjectStore
 from rainfare.sources import scratch
+from rainfare.sources.storage import s3_arguments
 from rainfare.sources.table import Table
+from rainfare.sources.warehouse import Warehouse
 from tests.building import raw_trips, trip, values
 from tests.failing import lost_on_first_attempt
 
@@ -97,6 +99,16 @@ def test_tables_answer_by_name_and_in_sql(spark, warehouse):
         warehouse.query("raw.no_such_table")
 
 
+def test_a_warehouse_never_answers_with_another_ones_tables(spark, warehouse, folder):
+    load_trips(raw_trips(spark, [trip()]), warehouse)
+    spark.range(5).createOrReplaceTempView("callers_own")
+    by_bare_name = warehouse.query("fact_taxi_trips")
+    for name in ("raw.fact_taxi_trips", "SELECT * FROM fact_taxi_trips"):
+        with pytest.raises(AnalysisException):
+            Warehouse(folder / "empty").query(name)
+    assert (by_bare_name.count(), spark.table("callers_own").count()) == (1, 5)
+
+
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert all(configured in file for file in scratch.materialize(spark.range(3)).inputFiles())
@@ -119,12 +131,19 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
 def test_object_store_settings():
     # The address and keys are made up for the test.
     store = ObjectStore("http://store.invalid:9000", "test-key", "test-secret")
-    assert {name.removeprefix("spark.hadoop.fs.s3a."): value for name, value in store.settings().items()} == {
+    settings = {name.removeprefix("spark.hadoop.fs.s3a."): value for name, value in store.settings().items()}
+    assert settings == {
         "endpoint": "http://store.invalid:9000",
         "access.key": "test-key",
         "secret.key": "test-secret",
         "path.style.access": "true",
         "connection.ssl.enabled": "false",
     }
+    assert s3_arguments(settings) == {
+        "scheme": "http",
+        "endpoint_override": "http://store.invalid:9000",
+        "access_key": "test-key",
+        "secret_key": "test-secret",
+    }
     assert "test-secret" not in repr(store)
     assert "spark.hadoop.fs.s3a.access.key" not in ObjectStore("https://store.invalid").settings()

@@ -47,6 +47,7 @@ def test_landing_stamps_the_first_good_answer_and_keeps_unknown_fields(spark, fo
     [file] = Path(folder.uri).glob("2025/01/06/*/part-*")
     assert json.loads(file.read_text()) == json.loads(answer) | {
         "_city": "Alder",
+        "_units": "metric",
         "_ingested_at": "2025-01-06T08:00:00+00:00",
     }
 
@@ -60,14 +61,31 @@ def test_a_stopped_landing_is_completed_without_doubles(spark, folder):
         assert sorted(values(landed_readings(landing), "day_folder")) == ["2025/01/06", "2025/01/07"]
 
 
-def test_a_retried_scheduled_run_loads_each_metric_cycle_once(spark, folder, warehouse):
-    landing = SnapshotBundles(folder / "landing")
-    log = responses(spark, [response(), response(), response(city="Birch", units="imperial")])
+def test_a_retried_scheduled_run_loads_each_cycle_once_in_metric_units(spark, folder, warehouse):
+    landing, temperatures = SnapshotBundles(folder / "landing"), {"metric": 20, "imperial": 68, "standard": 293.15}
+    cycles = [response(text=body(temp), city=units, units=units) for units, temp in temperatures.items()]
+    log = responses(spark, [*cycles, *cycles, response(city="unknown", units="nautical")])
     with stopped_at(Table, "commit"), pytest.raises(InterruptedError):
         scheduled_run(log, landing, warehouse.weather)
     for _ in range(2):
         scheduled_run(log, landing, warehouse.weather)
-        assert values(warehouse.weather.read(), "object_path") == ["Alder/2025/01/06/weather_20250106_080000.json"]
+        assert sorted(values(warehouse.weather.read(), "city", "round(temperature, 9)", "round(wind_speed, 9)")) == [
+            ("imperial", 20, 1.34112),
+            ("metric", 20, 3),
+            ("standard", 20, 3),
+            ("unknown", None, None),
+        ]
+    assert dict(values(landed_readings(landing), "city", "temperature")).items() > temperatures.items()
+
+
+def test_two_cycles_in_one_second_both_load(spark, folder, warehouse):
+    landing, times = SnapshotBundles(folder / "landing"), ["2025-01-06 08:00:00", "2025-01-06 08:00:00.25"]
+    for at in times:
+        scheduled_run(responses(spark, [response(at)]), landing, warehouse.weather)
+    assert values(warehouse.weather.read().orderBy("weather_id"), "recorded_at", "object_path") == [
+        (instant(times[0]), "Alder/2025/01/06/weather_20250106_080000.json"),
+        (instant(times[1]), "Alder/2025/01/06/250000/weather_20250106_080000.json"),
+    ]
 
 
 def test_landed_answers_feed_the_daily_load(spark, folder, warehouse):
@@ -125,14 +143,23 @@ def test_serial_ids_follow_arrival_across_partitions_and_retries(spark, table):
     stored_files = set(table.read().inputFiles())
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         with stopped_at(Table, "commit"), pytest.raises(InterruptedError):
-            weather_loads.load_snapshots(shuffled, table, consecutive_ids=True)
+            weather_loads.load_snapshots(shuffled, table)
         for _ in range(2):
-            weather_loads.load_snapshots(shuffled, table, consecutive_ids=True)
+            weather_loads.load_snapshots(shuffled, table)
     new_rows = values(table.read().where("weather_id > 9").orderBy("weather_id"), "weather_id", "object_path")
     assert new_rows == list(enumerate((row["object_path"] for row in deliveries), start=10))
     assert stored_files < set(table.read().inputFiles())
 
 
+def test_a_replacement_and_an_upsert_use_one_id_per_row(spark, table):
+    polls = [snapshot(clock("2025-02-01") + timedelta(hours=hour)) for hour in range(60)]
+    weather_loads.replace_observations(observations(spark, polls[:40]).repartition(4), table)
+    weather_loads.upsert_observations(observations(spark, polls[30:]).repartition(4), table)
+    in_id_order = values(table.read().orderBy("weather_id"), "weather_id", "object_path")
+    assert in_id_order == list(enumerate((row["object_path"] for row in polls), start=1))
+    assert weather_loads.last_id(table) == 60
+
+
 def test_a_stopped_replacement_leaves_the_old_rows(spark, table):
     with stopped_at(Table, "commit"), pytest.raises(InterruptedError):
         weather_loads.replace_observations(observations(spark, [snapshot()]), table)
@@ -155,7 +182,7 @@ def test_an_upsert_updates_all_columns_and_rewrites_only_the_months_it_must(spar
 def test_compacting_in_place_never_frees_an_id_for_reuse(spark, table):
     assert sorted(values(weather_loads.compact_observations(table.read(), table), "copies")) == [1, 2]
     assert values(weather_loads.compact_observations(table.read(), table), "copies") == [1, 1]
-    weather_loads.append_observations(observations(spark, [snapshot("2025-03-01")]), table, consecutive_ids=True)
+    weather_loads.append_observations(observations(spark, [snapshot("2025-03-01")]), table)
     assert sorted(values(table.read(), "weather_id")) == [5, 7, 10]
 
 
