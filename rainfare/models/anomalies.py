@@ -5,7 +5,7 @@ A trip is compared with ordinary trips on four signals:
 - `pace`: its duration for its distance;
 - `fare`: its fare against the tariff that its rate code shows in the data;
 - `tip`: a tip that is negative, or very large for the fare;
-- `total`: the amount by which the total exceeds the itemized charges.
+- `total`: the amount by which the total exceeds the itemized charges, of which a missing one counts as 0.
 
 Deviations are counted in standard deviations estimated from deciles, which the faults themselves don't widen.
 """
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.models.tariff import fit_tariffs
+from rainfare.operators.cleaning import clean_trips
 from rainfare.operators.stats import exact_quantiles
 from rainfare.operators.trip_audits import CHARGES
-from rainfare.schemas import FACT_TRIPS
 from rainfare.sources.scratch import broadcast_if_small
 
 SIGNALS = ("pace", "fare", "tip", "total")
@@ -32,24 +32,26 @@ _FARE_TOLERANCE = 0.05
 
 # Half octaves of distance. The last is open, so that absurd distances never become a norm of their own.
 _DISTANCE_BAND = "CAST(least(floor(2 * log2(trip_distance + 0.5)), 8) AS INT)"
-_ITEMIZED = " + ".join(name for name in CHARGES if name in FACT_TRIPS.names)
+_ITEMIZED = " + ".join(f"coalesce({name}, 0)" for name in CHARGES)
 
 # What is learned per distance band, each with the least spread that it may be given.
 _MEASURES = {
     "pace": ("log1p(trip_duration_minutes) - ln(trip_distance + 0.5)", 0.1),
     "price": ("ln(fare_amount) - log1p(trip_distance)", 0.1),
     "tip": ("log1p(abs(tip_amount) / fare_amount)", 0.1),
-    "total": (f"total_amount - ({_ITEMIZED})", 0.5),
+    "total": (f"rint(100 * (total_amount - ({_ITEMIZED}))) / 100", 0.5),
 }
 
 
-def score_trips(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Every cleaned trip with its `expected_fare` and a signed `<signal>_score` for each of `SIGNALS`.
+def score_trips(raw: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Every valid raw trip, cleaned, with its `expected_fare` and a signed `<signal>_score` for each of `SIGNALS`.
 
     `anomaly_score` is the largest of these in size, and `is_anomaly` says whether it reaches the threshold.
     `main_signal` names the largest, or `pace` whenever that is anomalous, since a broken clock or odometer
     throws the fare off too. A signal that a trip has no values for scores 0.
     """
+    # The fact table has no airport fee, although totals include it.
+    trips = clean_trips(raw, keep=["airport_fee"])
     deviations = _with_deviations(trips).withColumn("tariff", F.expr("coalesce(rate_code_id, -1)"))
     ordinary = deviations.where(f"abs(pace_z) < {threshold} AND abs(price_z) < {threshold}")
     tariffs = fit_tariffs(ordinary, "tariff").where(F.col("nb_trips") >= _MIN_TRIPS_PER_TARIFF)

@@ -6,29 +6,36 @@ Trips are reduced to `hourly_pickups` first, so everything else is bounded by zo
 from __future__ import annotations
 
 from calendar import monthrange
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from rainfare.functions.times import day_range, hour_start, wall_clock_literal
+from rainfare.frames import small_frame
+from rainfare.functions.times import day_range, hour_start, month_label, wall_clock_literal
 from rainfare.functions.trips import PICKUP
 from rainfare.operators.stats import fill_counts
 from rainfare.operators.weather_effects import hourly_categories
+from rainfare.schemas import INT, TEXT, record
 from rainfare.sources.scratch import broadcast_if_small, materialize
 
 HOURS_PER_WEEK = 168
+# In learning, an hour counts for at most so many standard deviations above the same hour of the other weeks.
+ONE_OFF_DEVIATIONS = 10.0
 
 # How many trips' worth of evidence a zone needs before its own rhythm outweighs the region's.
 _PRIOR_TRIPS_PER_HOUR_OF_DAY = 5.0
 _PRIOR_TRIPS_PER_HOUR_OF_WEEK = 50.0
-# In learning, an hour counts for at most this, given the mean of the same hour in the other weeks.
-_ONE_OFF_CEILING = "10 + 5 * other_weeks"
 # The rate assumed for a zone or hour without any history.
 _MIN_EXPECTED_TRIPS = 0.05
 
+# Several profiles are learned in one job: one for each named `period`, from that period's own training days.
+TrainingDays = Mapping[str, list[date]]
+
 
 def hourly_pickups(trips: DataFrame) -> DataFrame:
     """`nb_trips` per known zone and `hour_start`, with the `hour_of_week` counted from Monday."""
@@ -37,55 +44,71 @@ def hourly_pickups(trips: DataFrame) -> DataFrame:
     return materialize(_with_hour_of_week(counts))
 
 
-def ordinary_history(pickups: DataFrame, days: list[date]) -> DataFrame:
-    """The `hourly_pickups` of consecutive days, with one-off rushes toned down so that none is expected again."""
-    same_slot = Window.partitionBy("pu_location_id", "hour_of_week")
-    other_weeks = F.try_divide(F.sum("nb_trips").over(same_slot) - F.col("nb_trips"), _occurrences(days) - 1)
-    history = pickups.where(_on(days)).withColumn("other_weeks", other_weeks)
-    return materialize(history.withColumn("nb_trips", F.expr(f"least(nb_trips, {_ONE_OFF_CEILING})")))
+def ordinary_history(pickups: DataFrame, training: TrainingDays, one_off_deviations: float) -> DataFrame:
+    """The `hourly_pickups` of each `period`'s days, with one-off rushes toned down so that none is expected again.
+
+    The standard deviation is that of the other weeks, but at least what chance gives a count of their size.
+    """
+    same_slot = Window.partitionBy("period", "pu_location_id", "hour_of_week")
+    trips = F.col("nb_trips").cast("double")
+
+    def in_other_weeks(value: Column) -> Column:
+        return F.try_divide(F.sum(value).over(same_slot) - value, F.col("occurrences") - 1)
 
+    history = _with_occurrences(_in_periods(pickups, training), training)
+    history = history.withColumns({"mean": in_other_weeks(trips), "square": in_other_weeks(trips * trips)})
+    ceiling = F.col("mean") + one_off_deviations * F.expr("sqrt(greatest(square - mean * mean, mean + 1))")
+    kept = ["period", "pu_location_id", "hour_start", "hour_of_week"]
+    return materialize(history.select(*kept, F.least(trips, ceiling).alias("nb_trips")))
 
-def weekly_profile(history: DataFrame, days: list[date]) -> DataFrame:
-    """Each zone's `rate` of pickups in each of the 168 hours of the week, from the history of some days.
+
+def weekly_profile(history: DataFrame, training: TrainingDays) -> DataFrame:
+    """Each zone's `rate` of pickups in each of the 168 hours of the week, per `period` of a history.
 
     A zone starts from its share of the region's weekly rhythm. It is then corrected by its own trips, first
     per hour of the day and then per hour of the week, each time only as far as their number supports.
     """
-    counts = history.groupBy("pu_location_id", "hour_of_week").agg(F.sum("nb_trips").alias("seen"))
-    rhythm = history.groupBy("hour_of_week").agg(F.expr("sum(nb_trips) / sum(sum(nb_trips)) OVER () AS share"))
-    zone = Window.partitionBy("pu_location_id")
-    hour_of_day = Window.partitionBy("pu_location_id", F.col("hour_of_week") % 24)
+    zones, slots = ["period", "pu_location_id"], ["period", "hour_of_week"]
+    counts = history.groupBy(*zones, "hour_of_week").agg(F.sum("nb_trips").alias("seen"))
+    share = F.expr("sum(nb_trips) / sum(sum(nb_trips)) OVER (PARTITION BY period) AS share")
+    zone, hour_of_day = Window.partitionBy(*zones), Window.partitionBy(*zones, F.col("hour_of_week") % 24)
     seen, fitted = F.col("seen"), F.col("fitted")
 
     def corrected(actual: Column, predicted: Column, prior: float) -> Column:
         return fitted * (actual + prior) / (predicted + prior)
 
     daily_totals = (F.sum(seen).over(hour_of_day), F.sum(fitted).over(hour_of_day))
-    rate = F.coalesce(F.try_divide(fitted, _occurrences(days)), F.lit(0.0))
+    rate = F.coalesce(F.try_divide(fitted, F.col("occurrences")), F.lit(0.0))
     return (
-        fill_counts(counts, ["pu_location_id"], "hour_of_week", range(HOURS_PER_WEEK))
-        .join(F.broadcast(rhythm), "hour_of_week", "left")
+        _with_occurrences(fill_counts(counts, zones, "hour_of_week", range(HOURS_PER_WEEK)), training)
+        .join(F.broadcast(history.groupBy(slots).agg(share)), slots, "left")
         .withColumn("fitted", F.sum(seen).over(zone) * F.coalesce("share", F.lit(0.0)))
         .withColumn("fitted", corrected(*daily_totals, _PRIOR_TRIPS_PER_HOUR_OF_DAY))
         .withColumn("fitted", corrected(seen, fitted, _PRIOR_TRIPS_PER_HOUR_OF_WEEK))
-        .select("pu_location_id", "hour_of_week", rate.alias("rate"))
+        .select(*zones, "hour_of_week", rate.alias("rate"))
     )
 
 
-def forecast_week(trips: DataFrame, first_day: date, last_day: date, recent_weeks: int = 3) -> DataFrame:
+def forecast_week(
+    trips: DataFrame,
+    first_day: date,
+    last_day: date,
+    recent_weeks: int = 3,
+    one_off_deviations: float = ONE_OFF_DEVIATIONS,
+) -> DataFrame:
     """Forecast and actual pickups per zone for each hour of the week that follows `last_day`.
 
     The forecast is the `weekly_profile` of the given days, scaled to the region's level in the most recent
     weeks. Later trips only fill `actual_trips`.
     """
     days, week = day_range(first_day, last_day), day_range(last_day, last_day + timedelta(weeks=1))[1:]
-    pickups = hourly_pickups(trips)
-    history = ordinary_history(pickups, days)
+    pickups, training = hourly_pickups(trips), {"next week": days}
+    history = ordinary_history(pickups, training, one_off_deviations)
     level = _level(history, days, days[-7 * recent_weeks :])
     hours_ahead = F.pmod(F.col("hour_of_week") - week[0].weekday() * 24, HOURS_PER_WEEK)
     hour = wall_clock_literal(datetime.combine(week[0], time())) + F.expr("INTERVAL '1' HOUR") * hours_ahead
     return (
-        weekly_profile(history, days)
+        weekly_profile(history, training)
         .join(pickups.where(_on(week)), ["pu_location_id", "hour_of_week"], "left")
         .select(
             "pu_location_id",
@@ -98,37 +121,47 @@ def forecast_week(trips: DataFrame, first_day: date, last_day: date, recent_week
 
 @dataclass(frozen=True)
 class DemandBaseline:
-    """What to expect in a zone and hour: its `weekly_profile` rate times a factor for that hour's weather."""
+    """What to expect in a zone and hour: its `weekly_profile` rate times a factor for that hour's weather.
+
+    Every month has a profile and factors of its own, so that none is judged by what it taught.
+    """
 
     profile: DataFrame
     weather: DataFrame
 
     @classmethod
-    def learn(cls, trips: DataFrame, observations: DataFrame, months: Collection[str]) -> DemandBaseline:
-        """Learn from the days that the trips' source `months` span. The observations may reach beyond them.
+    def learn(
+        cls,
+        zone_hours: DataFrame,
+        observations: DataFrame,
+        teachers: Mapping[str, Collection[str]],
+        one_off_deviations: float = ONE_OFF_DEVIATIONS,
+    ) -> DemandBaseline:
+        """Learn for each month in `teachers` from the `nb_trips` per zone and hour of the months listed for it.
 
         A category's factor is the region's demand in its hours over the usual demand of those hours.
         """
-        days = _days_covered(months or ["1970-01"])
-        history = ordinary_history(hourly_pickups(trips), days)
-        region = history.groupBy("hour_start").agg(F.sum("nb_trips").alias("nb_trips"))
-        observed = hourly_categories(observations).withColumnRenamed("local_hour", "hour_start")
-        demand = F.when(_on(days), F.coalesce("nb_trips", F.lit(0)))
-        usual = F.when(_on(days), F.avg(demand).over(Window.partitionBy("hour_of_week")))
-        category = Window.partitionBy("weather_category")
-        weather = (
-            _with_hour_of_week(observed.join(region, "hour_start", "left"))
-            .withColumn("usual", usual)
-            .withColumn("factor", F.try_divide(F.sum(demand).over(category), F.sum("usual").over(category)))
-            .select("hour_start", "weather_category", "factor")
+        training = {month: [day for taught in months for day in _days_of(taught)] for month, months in teachers.items()}
+        history = ordinary_history(_with_hour_of_week(zone_hours), training, one_off_deviations)
+        region = history.groupBy("period", "hour_start").agg(F.sum("nb_trips").alias("nb_trips"))
+        observed = materialize(hourly_categories(observations).withColumnRenamed("local_hour", "hour_start"))
+        factors = (
+            _with_hour_of_week(_in_periods(observed, training))
+            .join(region, ["period", "hour_start"], "left")
+            .fillna({"nb_trips": 0})
+            .withColumn("usual", F.avg("nb_trips").over(Window.partitionBy("period", "hour_of_week")))
+            .groupBy("period", "weather_category")
+            .agg(F.try_divide(F.sum("nb_trips"), F.sum("usual")).alias("factor"))
         )
-        return cls(broadcast_if_small(weekly_profile(history, days)), broadcast_if_small(weather))
+        weather = _in_own_month(observed).join(factors, ["period", "weather_category"], "left")
+        weather = weather.select("hour_start", "weather_category", "factor")
+        return cls(broadcast_if_small(weekly_profile(history, training)), broadcast_if_small(weather))
 
     def with_expected_trips(self, zone_hours: DataFrame) -> DataFrame:
         """Add `weather_category` and `expected_trips` to rows with `pu_location_id` and `hour_start`."""
         return (
-            _with_hour_of_week(zone_hours)
-            .join(self.profile, ["pu_location_id", "hour_of_week"], "left")
+            _in_own_month(_with_hour_of_week(zone_hours))
+            .join(self.profile, ["period", "pu_location_id", "hour_of_week"], "left")
             .join(self.weather, "hour_start", "left")
             .withColumn("expected_trips", F.expr(f"greatest(rate * coalesce(factor, 1), {_MIN_EXPECTED_TRIPS})"))
         )
@@ -138,14 +171,30 @@ def _with_hour_of_week(hours: DataFrame) -> DataFrame:
     return hours.withColumn("hour_of_week", F.expr("weekday(hour_start) * 24 + hour(hour_start)"))
 
 
+def _in_own_month(hours: DataFrame) -> DataFrame:
+    return hours.withColumn("period", month_label(F.col("hour_start")))
+
+
 def _on(days: list[date]) -> Column:
     return F.col("hour_start").cast("date").between(days[0], days[-1])
 
 
-def _occurrences(days: list[date]) -> Column:
-    """How often a row's hour of the week occurs in the days."""
-    per_weekday = [sum(day.weekday() == weekday for day in days) for weekday in range(7)]
-    return F.get(F.lit(per_weekday), F.expr("CAST(hour_of_week DIV 24 AS INT)"))
+def _calendar(spark: SparkSession, rows: list[tuple], **columns) -> DataFrame:
+    return F.broadcast(small_frame(spark, rows, record(period=TEXT, **columns)))
+
+
+def _in_periods(hours: DataFrame, training: TrainingDays) -> DataFrame:
+    """Each row once for every `period` that trains on its day."""
+    days = [(period, day) for period in training for day in training[period]]
+    dated = hours.withColumn("day", F.col("hour_start").cast("date"))
+    return dated.join(_calendar(hours.sparkSession, days, day=DateType()), "day")
+
+
+def _with_occurrences(hours: DataFrame, training: TrainingDays) -> DataFrame:
+    """Add how many `occurrences` a row's hour of the week has in its period's days."""
+    counts = Counter((period, day.weekday()) for period in training for day in training[period])
+    weekdays = _calendar(hours.sparkSession, [(*key, n) for key, n in counts.items()], weekday=INT, occurrences=INT)
+    return hours.withColumn("weekday", F.expr("hour_of_week DIV 24")).join(weekdays, ["period", "weekday"], "left")
 
 
 def _level(history: DataFrame, days: list[date], recent_days: list[date]) -> float:
@@ -155,6 +204,6 @@ def _level(history: DataFrame, days: list[date], recent_days: list[date]) -> flo
     return ((recent or 0) + _PRIOR_TRIPS_PER_HOUR_OF_WEEK) / (usual + _PRIOR_TRIPS_PER_HOUR_OF_WEEK)
 
 
-def _days_covered(months: Collection[str]) -> list[date]:
-    first, last = (date.fromisoformat(f"{month}-01") for month in (min(months), max(months)))
-    return day_range(first, last.replace(day=monthrange(last.year, last.month)[1]))
+def _days_of(month: str) -> list[date]:
+    first = date.fromisoformat(f"{month}-01")
+    return day_range(first, first.replace(day=monthrange(first.year, first.month)[1]))

@@ -1,5 +1,6 @@
 """From raw meter records to rows of the fact table: one filter and one projection, no shuffle."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cache, reduce
 from operator import and_
@@ -71,10 +72,13 @@ def _fact_columns() -> tuple[Column, ...]:
     return tuple(derived[name].alias(name) if name in derived else F.col(name) for name in names)
 
 
-def clean_trips(raw: DataFrame, load_time: datetime | None = None) -> DataFrame:
-    """The valid trips with the fact table's columns and their `source_month`. Repeated rows stay."""
+def clean_trips(raw: DataFrame, load_time: datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The valid trips with the fact table's columns, their `source_month`, and any raw columns to `keep`.
+
+    Repeated rows stay.
+    """
     valid = conform_raw_trips(raw).where(is_valid_trip())
-    return valid.select(*_fact_columns(), load_time_column(load_time).alias("ingested_at"), "source_month")
+    return valid.select(*_fact_columns(), load_time_column(load_time).alias("ingested_at"), "source_month", *keep)
 
 
 def rejected_trips(raw: DataFrame) -> DataFrame:

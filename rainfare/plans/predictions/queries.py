@@ -9,7 +9,7 @@ from rainfare.functions.times import wall_clock_literal
 from rainfare.functions.trips import DROPOFF, PICKUP
 from rainfare.models import anomalies, demand, tariff, zone_clusters
 from rainfare.models.trip_models import DURATION_MODEL, GENEROUS_TIP_MODEL, TripModel, with_hourly_weather
-from rainfare.plans.common import RAW_ZONE_NAMES, observations, valid_trips
+from rainfare.plans.common import RAW_ZONE_NAMES, observations, raw_trips, valid_trips
 from rainfare.sources.scratch import scratch_folder
 
 TRAINING_ENDS = datetime(2025, 11, 1)
@@ -63,8 +63,8 @@ def zone_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid trip with a score for meter faults or overcharging, and the signal behind that score."""
-    trips = valid_trips(spark, tables_dir)
-    scored = anomalies.score_trips(trips)
+    scored = anomalies.score_trips(raw_trips(spark, tables_dir))
     ride = ["source_month", "vendor_id", PICKUP, DROPOFF, "pu_location_id", "do_location_id", "rate_code_id"]
     measures = ["trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount", "total_amount"]
-    return scored.select(*ride, *measures, *(name for name in scored.columns if name not in trips.columns))
+    scores = [f"{signal}_score" for signal in (*anomalies.SIGNALS, "anomaly")]
+    return scored.select(*ride, *measures, "expected_fare", *scores, "main_signal", "is_anomaly")

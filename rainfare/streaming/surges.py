@@ -1,31 +1,43 @@
-"""Alerts for zones whose demand runs far above what the hour, the weekday and the weather predict."""
+"""Alerts for zones whose demand runs far above what the hour, the weekday and the weather predict.
 
+Every trip is counted, but a month is judged only by the stored counts of the months before it. Later pickups
+therefore never change an alert, and the first month raises none.
+"""
+
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rainfare.frames import source_months
 from rainfare.functions.times import month_label
 from rainfare.functions.trips import PICKUP
-from rainfare.models.demand import DemandBaseline
+from rainfare.models.demand import ONE_OFF_DEVIATIONS, DemandBaseline
 from rainfare.operators.cleaning import clean_trips
 from rainfare.operators.demand import sum_zone_windows, zone_windows
 from rainfare.sources.table import Marks, Table
+from rainfare.sources.trip_files import month_range
 from rainfare.streaming.sinks import StreamRun, merge_into, write_once
 
+# Starts the marks by which the counts remember that a month's own file has come.
+_FILE_OF = "file_of:"
+
 
 @dataclass(frozen=True)
 class SurgeRule:
     """What an hour's pickups in a zone must reach to be a surge.
 
     The score keeps quiet zones from alerting by chance. The ratio keeps busy zones from alerting on a rise
-    that is certain but small.
+    that is certain but small. The expectation comes from the `learning_months` before the hour's own.
     """
 
     min_trips: int = 4
     min_ratio: float = 2.0
     min_score: float = 3.5
+    learning_months: int = 6
+    one_off_deviations: float = ONE_OFF_DEVIATIONS
 
 
 DEFAULT_RULE = SurgeRule()
@@ -46,9 +58,35 @@ def surges(zone_hours: DataFrame, baseline: DemandBaseline, rule: SurgeRule = DE
     )
 
 
+def refresh_alerts(
+    counts: Table,
+    months_with_files: Collection[str],
+    observations: DataFrame,
+    alerts: Table,
+    rule: SurgeRule = DEFAULT_RULE,
+    marks: Marks | None = None,
+) -> None:
+    """Judge again the months whose hourly `counts` changed, and those that learn from them.
+
+    Only `months_with_files` teach, because a month that has just a few stray pickups would look deserted.
+    """
+    changed, sources = alerts.changes_in(counts)
+    teachers = {
+        month: [known for known in months_with_files if 1 < len(month_range(known, month)) <= rule.learning_months + 1]
+        for month in counts.partitions()
+    }
+    due = {month: known for month, known in teachers.items() if known and not changed.isdisjoint([month, *known])}
+    zone_hours = counts.read(set(due).union(*due.values())).withColumnRenamed("window_start", "hour_start")
+    zone_hours = zone_hours.where("pu_location_id IS NOT NULL")
+    baseline = DemandBaseline.learn(zone_hours, observations, due, rule.one_off_deviations)
+    found = surges(zone_hours.where(F.col("month").isin(list(due))), baseline, rule)
+    found = found.withColumn("month", month_label(F.col("hour_start")))
+    alerts.replace_partitions(found, changed | due.keys(), marks, sources)
+
+
 def watch_for_surges(
     raw: DataFrame,
-    baseline: DemandBaseline,
+    observations: DataFrame,
     counts: Table,
     alerts: Table,
     run: StreamRun,
@@ -56,16 +94,16 @@ def watch_for_surges(
 ) -> StreamingQuery:
     """Keep hourly `counts` per zone and their `alerts` current. Both tables are partitioned by `month`.
 
-    An alert appears with the batch that takes its hour over the line, and later trips update it.
+    An alert appears with the batch that takes its hour over the line, and late trips update it.
     """
 
     def write_counts(batch: DataFrame, marks: Marks) -> None:
-        merge_into(counts, zone_windows(batch, 60, 60), sum_zone_windows, marks)
+        files = {_FILE_OF + month: 1 for month in source_months(batch)}
+        merge_into(counts, zone_windows(batch, 60, 60), sum_zone_windows, {**marks, **files})
 
     def write_alerts(_: DataFrame, marks: Marks) -> None:
-        months, sources = alerts.changes_in(counts)
-        found = surges(counts.read(months).withColumnRenamed("window_start", "hour_start"), baseline, rule)
-        alerts.replace_partitions(found.withColumn("month", month_label(F.col("hour_start"))), months, marks, sources)
+        files = [mark.removeprefix(_FILE_OF) for mark in counts.version().marks if mark.startswith(_FILE_OF)]
+        refresh_alerts(counts, files, observations, alerts, rule, marks)
 
-    pickups = clean_trips(raw).where("pu_location_id IS NOT NULL").select(PICKUP, "pu_location_id", "fare_amount")
+    pickups = clean_trips(raw).select(PICKUP, "pu_location_id", "fare_amount", "source_month")
     return write_once(pickups, run, {counts: write_counts, alerts: write_alerts})

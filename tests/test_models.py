@@ -9,16 +9,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rainfare import schemas
+from rainfare.frames import small_frame
+from rainfare.functions.times import day_range
 from rainfare.functions.trips import PICKUP
-from rainfare.models import anomalies, demand, tariff, zone_clusters
+from rainfare.models import demand, tariff, zone_clusters
 from rainfare.plans import common
 from rainfare.plans.predictions import queries
+from rainfare.plans.streams.queries import stream_demand_surge_alerts
+from rainfare.schemas import BIGINT, INT, WALL_CLOCK, record
 from rainfare.sources.inputs import stream_input
 from rainfare.sources.table import Table
 from rainfare.streaming.sinks import StreamRun
 from rainfare.streaming.surges import watch_for_surges
 from tests.awkward_tables import write_tables
 from tests.building import add_file, cleaned_trips, clock, observations, snapshot, trip, values
+from tests.comparing import assert_same_rows
 from tests.failing import named, stopped_at
 
 
@@ -139,7 +144,7 @@ def test_there_are_as_many_clusters_as_distinct_rhythms(spark, rhythms):
     assert set(values(clusters, "cluster_id", "centre_distance")) == {(number, 0) for number in range(rhythms)}
 
 
-def test_planted_faults_are_flagged_for_the_right_reason(spark):
+def test_planted_faults_are_flagged_for_the_right_reason(spark, tmp_path):
     ordinary = metered_trips(1_500)
     flat_fares = [row | {"ratecodeid": 2.0, "fare_amount": 60.0, "total_amount": 60.0} for row in ordinary]
     ordinary += [row for row in flat_fares if row["trip_distance"] > 12][:100]
@@ -152,33 +157,56 @@ def test_planted_faults_are_flagged_for_the_right_reason(spark):
         ("tip", {"tip_amount": 100.0, "total_amount": 119.0}),
         ("tip", {"tip_amount": -2.0, "total_amount": 17.0}),
         ("total", {"total_amount": 27.0}),
+        ("total", {"total_amount": 27.0, "congestion_surcharge": None}),
     ]
     planted = [trip(**sound | fault, vendorid=100 + number) for number, (_, fault) in enumerate(faults)]
     incomplete = trip(**sound | {"tip_amount": None, "total_amount": None}, ratecodeid=None, route=(None, None))
-    scored = anomalies.score_trips(cleaned_trips(spark, [*ordinary, *planted, incomplete]))
-    assert scored.where("anomaly_score >= 0").count() == len(ordinary) + len(planted) + 1
+    from_airport = trip(**sound | {"total_amount": 25.75}, airport_fee=6.75, vendorid=7)
+    tables = write_tables(tmp_path, {"taxi_trips": [*ordinary, *planted, incomplete, from_airport]})
+    scored = queries.trip_anomaly_scores(spark, str(tables))
+    assert scored.where("anomaly_score >= 0").count() == len(ordinary) + len(planted) + 2
+    assert values(scored.where("vendor_id = 7"), "total_score") == [0]
     assert sorted(values(scored.where("is_anomaly"), "vendor_id - 100", "main_signal")) == [
         (number, signal) for number, (signal, _) in enumerate(faults)
     ]
 
 
-def test_a_surge_alerts_once_its_trips_are_in_unless_the_weather_explains_it(spark, tmp_path, warehouse):
-    """Mornings bring 10 trips, or 40 in rain. Later, 40 come on one rainy and one dry morning."""
+def test_a_rush_is_toned_down_alike_at_any_volume(spark):
+    """Mondays vary by a tenth around their level, and one brings three times as many trips."""
+    days, shares = day_range(date(2025, 1, 6), date(2025, 3, 9)), [0.9, 1.1] * 4 + [3.0]
+    rows = [
+        (level, clock("2025-01-06 08:00") + timedelta(weeks=week), 8, round(level * share))
+        for level in (1_000, 1_000_000)
+        for week, share in enumerate(shares)
+    ]
+    columns = record(pu_location_id=INT, hour_start=WALL_CLOCK, hour_of_week=INT, nb_trips=BIGINT)
+    history = demand.ordinary_history(small_frame(spark, rows, columns), {"spring": days}, one_off_deviations=5)
+    learned = values(history.orderBy("pu_location_id", "hour_start"), "nb_trips / pu_location_id")
+    assert learned == pytest.approx([*shares[:-1], 1.5] * 2)
+
+
+def test_a_surge_is_judged_by_earlier_months_and_the_weather(spark, tmp_path, warehouse):
+    """Mornings bring 10 trips, or 40 in rain. In March, 40 come on one rainy and one dry morning."""
     mornings = [clock("2025-01-01 08:00") + timedelta(days=day) for day in range(61)]
     weather = [snapshot(at, "Rain" if day % 5 == 0 else "Clear", timezone=0) for day, at in enumerate(mornings)]
     history = [trip(at) for day, at in enumerate(mornings[:59]) for _ in range(40 if day % 5 == 0 else 10)]
-    months = ["2025-01", "2025-02"]
-    baseline = demand.DemandBaseline.learn(cleaned_trips(spark, history), observations(spark, weather), months)
+    tables = str(write_tables(tmp_path, {"taxi_trips": history, "weather_snapshots": weather}))
     counts, alerts = warehouse.table("mart.zone_hourly_demand"), warehouse.table("mart.surge_alerts")
     dry, rainy = mornings[59:]
 
-    def deliver(count):
-        add_file(tmp_path / "taxi_trips.parquet", [trip(dry), trip(rainy)] * count, schemas.RAW_TRIPS)
-        stream = stream_input(spark, str(tmp_path), "taxi_trips")
-        watch_for_surges(stream, baseline, counts, alerts, StreamRun(tmp_path / "progress")).awaitTermination()
-        return values(alerts.read(), "hour_start", "weather_category", "nb_trips", "expected_trips")
+    def deliver(rows):
+        add_file(tmp_path / "taxi_trips.parquet", rows, schemas.RAW_TRIPS)
+        inputs = stream_input(spark, tables, "taxi_trips"), observations(spark, weather)
+        watch_for_surges(*inputs, counts, alerts, StreamRun(tmp_path / "progress")).awaitTermination()
+        return alerts.read().drop("month")
 
-    assert deliver(15) == []
+    assert deliver([trip(dry), trip(rainy)] * 15).isEmpty()
     with stopped_at(Table, "commit", named("surge_alerts")), pytest.raises(StreamingQueryException):
-        deliver(20)
-    assert deliver(5) == [(dry, "Clear", 40, pytest.approx(10, rel=0.25))]
+        deliver([trip(dry), trip(rainy)] * 20)
+    raised = deliver([trip(dry), trip(rainy)] * 5)
+    shown = values(raised, "hour_start", "weather_category", "nb_trips", "expected_trips")
+    assert shown == [(dry, "Clear", 40, pytest.approx(10, rel=0.25))]
+
+    crowds_from_then_on = [trip(dry + timedelta(weeks=week)) for week in range(1, 9)] * 40
+    add_file(tmp_path / "taxi_trips.parquet", crowds_from_then_on, schemas.RAW_TRIPS)
+    assert_same_rows(stream_demand_surge_alerts(spark, tables).where("hour_start < '2025-03-03'"), raised)
