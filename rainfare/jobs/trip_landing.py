@@ -10,7 +10,7 @@ from rainfare.frames import small_frame
 from rainfare.functions.numbers import cents
 from rainfare.schemas import BIGINT, DOUBLE, TEXT, record
 from rainfare.sources.storage import TemporaryFolder
-from rainfare.sources.trip_files import Publisher, TripLanding, month_range, object_path
+from rainfare.sources.trip_files import Publisher, TripLanding, month_range
 
 STATUSES = ("success", "skipped", "failed")
 
@@ -55,7 +55,7 @@ def land_months(
     `object_path` in `inventory`, a listing such as object stores produce.
     """
     months = month_range(first_month, last_month)
-    listed = [] if inventory is None else listed_months(inventory, months)
+    listed = [] if inventory is None else listed_months(landing, inventory, months)
     pending = [month for month in months if force or not (month in listed or landing.is_landed(month))]
     staging = TemporaryFolder(landing.location, "_incoming-")
     landed = landing.accept_all(publisher.download(pending, staging)) if pending else set()
@@ -64,11 +64,11 @@ def land_months(
     return LandingReport({month: outcome.get(month, "skipped") for month in months})
 
 
-def listed_months(inventory: DataFrame, months: list[str]) -> list[str]:
+def listed_months(landing: TripLanding, inventory: DataFrame, months: list[str]) -> list[str]:
     """Those of `months` whose exact path is in a listing of the landing area."""
-    paths = inventory.where(F.col("object_path").isin([object_path(month) for month in months]))
+    paths = inventory.where(F.col("object_path").isin([landing.pattern.path(month) for month in months]))
     found = {row.object_path for row in paths.select("object_path").collect()}
-    return [month for month in months if object_path(month) in found]
+    return [month for month in months if landing.pattern.path(month) in found]
 
 
 def landed_totals(landing: TripLanding, months: list[str]) -> DataFrame:
@@ -77,11 +77,11 @@ def landed_totals(landing: TripLanding, months: list[str]) -> DataFrame:
     files = amounts.groupBy("file").agg(
         F.count("*").alias("rows"), F.sum(cents(F.col("total_amount"))).alias("cents")
     )
-    totals = files.groupBy(landing.month_of(F.col("file"))).agg(F.sum("rows"), F.sum("cents"))
+    totals = files.groupBy(landing.pattern.month_of("file")).agg(F.sum("rows"), F.sum("cents"))
     return small_frame(landing.spark, totals.collect(), _TOTALS_ROW)
 
 
 def status_rows(landing: TripLanding, report: LandingReport) -> DataFrame:
     """A report as one row per month, with its path and the number of months that share its status."""
-    rows = [(m, object_path(m), status, report.counts[status]) for m, status in report.statuses.items()]
+    rows = [(m, landing.pattern.path(m), status, report.counts[status]) for m, status in report.statuses.items()]
     return small_frame(landing.spark, rows, _STATUS_ROW)

@@ -52,25 +52,26 @@ def zone_week_grid(trips: DataFrame) -> DataFrame:
     return fill_counts(counts, ["pu_location_id"], "pickup_hour", range(24))
 
 
-def zone_windows(trips: DataFrame, length_minutes: int, slide_minutes: int) -> DataFrame:
-    """Pickups and fares per zone in sliding wall-clock windows, with the `month` in which each starts.
+def zone_windows(trips: DataFrame, length_minutes: int, slide_minutes: int, *more_keys: str) -> DataFrame:
+    """Pickups and fares per zone and further keys in sliding wall-clock windows, with the `month` of each start.
 
     Trips are counted once per slide. Only those counts are copied into the windows that overlap.
     """
     if length_minutes % slide_minutes:
         raise ValueError("a window must last a whole number of slides")
     slide, length = slide_minutes * 60, length_minutes * 60
-    slides = trips.groupBy(floor_to(epoch_seconds(F.col(PICKUP)), slide).alias("slide"), "pu_location_id").agg(
+    slide_start = floor_to(epoch_seconds(F.col(PICKUP)), slide).alias("slide")
+    slides = trips.groupBy(slide_start, "pu_location_id", *more_keys).agg(
         F.count("*").alias("nb_trips"), F.sum("fare_amount").alias("fare_sum")
     )
     starts = slides.selectExpr("*", f"explode(sequence(slide - {length - slide}, slide, {slide})) AS start")
-    return sum_zone_windows(starts.withColumn("window_start", wall_clock_at(F.col("start"))))
+    return sum_zone_windows(starts.withColumn("window_start", wall_clock_at(F.col("start"))), *more_keys)
 
 
-def sum_zone_windows(partials: DataFrame) -> DataFrame:
-    """Add up rows of `zone_windows` that describe the same window and zone."""
+def sum_zone_windows(partials: DataFrame, *more_keys: str) -> DataFrame:
+    """Add up rows of `zone_windows` that describe the same window, zone and further keys."""
     return (
-        partials.groupBy("window_start", "pu_location_id")
+        partials.groupBy("window_start", "pu_location_id", *more_keys)
         .agg(F.sum("nb_trips").alias("nb_trips"), F.sum("fare_sum").alias("fare_sum"))
         .withColumn("month", month_label(F.col("window_start")))
     )

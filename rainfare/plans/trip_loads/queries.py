@@ -67,7 +67,7 @@ def trip_monthly_run(spark: SparkSession, tables_dir: str, year: int = 2025, mon
     inventory = read_input(spark, tables_dir, "landed_files")
     period = f"{year:04d}-{month:02d}"
     # The landing area is new, so it is first given the file if its listing has it.
-    if listed_months(inventory, [period]):
+    if listed_months(landing, inventory, [period]):
         land_months(publisher, landing, period, period)
     if publisher.serves(period):
         for _ in range(2):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -89,6 +90,30 @@ class Location:
         """The sorted names of the children that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def matching(self, pattern: str) -> list[Location]:
+        """The locations below this one that match a glob pattern of any depth, in order."""
+        return [self._on_same_file_system(status.getPath().toString()) for status in self._matches(pattern)]
+
+    def data_files(self) -> list[Location]:
+        """The files at any depth of a folder, leaving out whatever has a name that starts with `_` or `.`."""
+        files = []
+        for status in self._file_system.listStatus(self._path):
+            child = self._on_same_file_system(status.getPath().toString())
+            if not child.name.startswith(("_", ".")):
+                files += child.data_files() if status.isDirectory() else [child]
+        return files
+
+    def as_glob(self) -> str:
+        """A pattern that matches only this location, for Spark's readers, which take every path as a pattern."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.uri)
+
+    def parquet_columns(self) -> str:
+        """A Parquet file's columns and types as text, from its footer."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._file_system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getFileMetaData().getSchema().toString()
+
     def last_name(self, pattern: str = "*") -> str | None:
         """The last of `names`, without fetching the others; None if nothing matches."""
         matches = self._matches(pattern)

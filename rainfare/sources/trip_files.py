@@ -1,7 +1,11 @@
 """Monthly trip files: where they are published, and the landing area that keeps them unchanged."""
 
 import logging
+import re
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
@@ -13,16 +17,19 @@ from pyspark.sql.types import StructType
 
 from rainfare.concurrency import attempt_all
 from rainfare.frames import small_frame
-from rainfare.schemas import RAW_TRIPS, TEXT, record
+from rainfare.schemas import TEXT, record
 from rainfare.sources.inputs import stream_options
 from rainfare.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
 PUBLISHED_NAME = "tripdata_{month}.parquet"
+LANDED_PATH = "trips/{year}/{month}/tripdata_{year}-{month}.parquet"
+MONTH_FOLDER = "trips/{year}/{month}"
 
 _COMPLETE = "_LANDED"
 _EARLIER_ISSUE = "_replaced-"
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def month_range(first: str, last: str) -> list[str]:
@@ -32,9 +39,40 @@ def month_range(first: str, last: str) -> list[str]:
     return [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in numbers]
 
 
-def object_path(month: str) -> str:
-    """Where a month belongs, relative to the landing area."""
-    return f"trips/{month.replace('-', '/')}/tripdata_{month}.parquet"
+@dataclass(frozen=True)
+class MonthPattern:
+    """A relative path in which `{year}` stands for YYYY and `{month}` for MM."""
+
+    text: str
+
+    def __post_init__(self):
+        if "{year}" not in self.text or "{month}" not in self.text:
+            raise ValueError(f"the pattern {self.text!r} must hold both {{year}} and {{month}}")
+
+    def path(self, month: str) -> str:
+        return self.text.format(year=month[:4], month=month[5:])
+
+    @property
+    def glob(self) -> str:
+        return self.text.format(year="[0-9]" * 4, month="[0-9]" * 2)
+
+    def month_of(self, path: Column | str) -> Column:
+        """The `YYYY-MM` of a file's URI at or below such a path."""
+        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        return F.concat_ws("-", *(F.regexp_extract(decoded, self._finder(part), 1) for part in ("year", "month")))
+
+    def parse(self, location: Location) -> str:
+        """The `YYYY-MM` of a location that the `glob` matched."""
+        return "-".join(re.match(self._finder(part), location.uri)[1] for part in ("year", "month"))
+
+    def _finder(self, part: str) -> str:
+        """A regular expression whose first group is the year or the month."""
+        digits = {"year": r"\d{4}", "month": r"\d{2}"}
+        literal = re.escape(self.text.strip("/")).replace(r"\{", "{").replace(r"\}", "}")
+        return f".*/{literal.format(**digits | {part: f'({digits[part]})'})}(?:/|$)"
+
+
+_RECEIPTS = MonthPattern("receipts/{year}/{month}")
 
 
 class Publisher(Protocol):
@@ -93,18 +131,25 @@ def _copy_each(months: Sequence[str], read: Callable[[str], DataFrame], staging:
 
 
 class TripLanding:
-    """The landing area. A month is one file, as other tools land it, or a folder with a completion marker.
+    """The landing area. A month is one file, as other tools land it, or a folder that this library lands.
 
-    A replaced month stays beside the new one under a hidden name, and is read while the new one is incomplete.
+    Such a folder is complete once the receipt that its marker names exists. Receipts lie in a folder of their own,
+    where a stream sees them. A replaced month stays beside the new one under a hidden name, and is read while the
+    new one is incomplete.
     """
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, path_pattern: str = LANDED_PATH):
         self.spark = location.spark
         self.location = location
+        self.pattern = MonthPattern(path_pattern)
 
     def is_landed(self, month: str) -> bool:
         """Whether a complete issue of the month is at its path."""
-        return _is_complete(self.location / object_path(month))
+        return self._is_complete(self.location / self.pattern.path(month))
+
+    def is_readable(self, month: str) -> bool:
+        """Whether any issue of the month is complete, be it one that is being replaced."""
+        return self._current_issue(month) is not None
 
     def accept_all(self, downloaded: Mapping[str, Location]) -> set[str]:
         """Move downloaded folders to their months' paths, and name the months for which that worked."""
@@ -114,24 +159,30 @@ class TripLanding:
         return downloaded.keys() - errors.keys()
 
     def _accept(self, month: str, downloaded: Location) -> None:
-        path = self.location / object_path(month)
+        path = self.location / self.pattern.path(month)
         if path.exists():
-            path.move_to(path.parent.unique_child(_EARLIER_ISSUE) / "trips.parquet")
+            path.move_to(path.parent.unique_child(_EARLIER_ISSUE) / path.name)
         downloaded.move_to(path)
-        (path / _COMPLETE).create_text("")
+        receipt = (self.location / _RECEIPTS.path(month)).unique_child("issue-")
+        (path / _COMPLETE).create_text(f"{_RECEIPTS.path(month)}/{receipt.name}")
+        receipt.create_text(self.pattern.path(month))
 
     def read_month(self, month: str) -> DataFrame:
         """A month's rows under its own schema, with the month as `source_month`."""
         issue = self._current_issue(month)
         if issue is None:
-            raise FileNotFoundError(f"{month} has not been landed at {self.location / object_path(month)}")
+            raise FileNotFoundError(f"{month} has not been landed at {self.location / self.pattern.path(month)}")
         return self.spark.read.parquet(issue.uri).withColumn("source_month", F.lit(month))
 
-    def stream(self, max_files_per_batch: int = 10_000) -> DataFrame:
-        """The files of today's generation as a stream. To a stream, a reissued month's files are new rows."""
-        reader = self.spark.readStream.schema(RAW_TRIPS).options(**stream_options(max_files_per_batch))
-        files = reader.parquet((self.location / object_path("????-??")).uri)
-        return files.withColumn("source_month", self.month_of(F.col("_metadata.file_path")))
+    def stream_arrivals(self, max_files_per_batch: int = 100_000) -> DataFrame:
+        """A stream of the `source_month` of every file and receipt that appears. It reads no file's content."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        reader = reader.options(recursiveFileLookup=True, **stream_options(max_files_per_batch))
+        files, receipts = (
+            reader.load((self.location / pattern.glob).uri).select(pattern.month_of(F.col("_metadata.file_path")))
+            for pattern in (self.pattern, _RECEIPTS)
+        )
+        return files.union(receipts).toDF("source_month")
 
     def read_columns(self, months: Sequence[str], columns: StructType) -> DataFrame:
         """Some columns of all landed `months` in one scan, with each row's `file`."""
@@ -140,18 +191,48 @@ class TripLanding:
             return small_frame(self.spark, [], record(columns, file=TEXT))
         return self.spark.read.schema(columns).parquet(*issues).withColumn("file", F.col("_metadata.file_path"))
 
-    @staticmethod
-    def month_of(file: Column) -> Column:
-        """The month in whose folder a file lies."""
-        return F.regexp_replace(file, r".*/trips/(\d{4})/(\d{2})/.*", "$1-$2")
-
     def _current_issue(self, month: str) -> Location | None:
-        path = self.location / object_path(month)
-        if _is_complete(path):
+        path = self.location / self.pattern.path(month)
+        if self._is_complete(path):
             return path
-        earlier = (path.parent / name / "trips.parquet" for name in path.parent.names(f"{_EARLIER_ISSUE}*")[::-1])
-        return next(filter(_is_complete, earlier), None)
+        return next(filter(self._is_complete, path.parent.matching(f"{_EARLIER_ISSUE}*/{path.name}")[::-1]), None)
+
+    def _is_complete(self, issue: Location) -> bool:
+        marker = issue / _COMPLETE
+        return issue.is_file() or marker.exists() and (self.location / marker.read_text()).exists()
+
 
+class MonthFolders:
+    """A landing area that another tool keeps: Parquet files of any names and schemas in a folder per month.
 
-def _is_complete(issue: Location) -> bool:
-    return issue.is_file() or (issue / _COMPLETE).exists()
+    It is only ever read.
+    """
+
+    def __init__(self, location: Location, folder_pattern: str = MONTH_FOLDER):
+        self.spark = location.spark
+        self.location = location
+        self.pattern = MonthPattern(folder_pattern)
+
+    def list_files(self, months: Sequence[str] | None = None) -> dict[str, list[Location]]:
+        """The data files of each month that has any. A month that is asked for must have some."""
+        folders = {self.pattern.parse(folder): folder for folder in self.location.matching(self.pattern.glob)}
+        wanted = folders if months is None else folders.keys() & months
+        listing = {month: files for month in sorted(wanted) if (files := folders[month].data_files())}
+        if missing := [month for month in months or () if month not in listing]:
+            raise FileNotFoundError(f"no files for {', '.join(missing)} in {self.location / self.pattern.text}")
+        return listing
+
+    def read_files(self, listing: Mapping[str, Sequence[Location]]) -> list[DataFrame]:
+        """Listed files under their own schemas and with their `source_month`, in a scan per month and schema."""
+        files = [(month, file) for month in listing for file in listing[month]]
+        with ThreadPoolExecutor() as pool:
+            footers = pool.map(Location.parquet_columns, (file for _, file in files))
+        alike, schemas = defaultdict(list), {}
+        for (month, file), footer in zip(files, footers, strict=True):
+            alike[month, footer].append(file.as_glob())
+            if footer not in schemas:
+                schemas[footer] = self.spark.read.parquet(file.as_glob()).schema
+        return [
+            self.spark.read.schema(schemas[footer]).parquet(*paths).withColumn("source_month", F.lit(month))
+            for (month, footer), paths in alike.items()
+        ]

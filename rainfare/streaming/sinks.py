@@ -10,20 +10,18 @@ State that grows with the data lives in the table itself, where a batch touches
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainfare.frames import distinct_periods
-from rainfare.session import temporary_settings
 from rainfare.sources.scratch import materialize, scratch_scope
 from rainfare.sources.storage import Location
 from rainfare.sources.table import Marks, Table
 
 _SMALL_STATE_STORES = 4
-_STARTING = Lock()
 
 # Applies one batch to a table, and commits the given marks with it.
 BatchWriter = Callable[[DataFrame, Marks], None]
@@ -40,39 +38,66 @@ class StreamRun:
     interval_seconds: int | None = None
 
 
+def for_each_batch(
+    stream: DataFrame, run: StreamRun, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> StreamingQuery:
+    """Start a stream that hands over each batch and its number at least once, and then frees its scratch space."""
+
+    def handle_in_scope(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, number)
+
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", str(run.checkpoint))
+    if run.interval_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{run.interval_seconds} seconds")
+    return writer.foreachBatch(handle_in_scope).start()
+
+
 def write_once(
     stream: DataFrame,
     run: StreamRun,
     writers: Mapping[Table, BatchWriter],
     output_mode: str = "append",
     small_state: bool = False,
+    store_batch: bool = False,
 ) -> StreamingQuery:
     """Start a stream that gives each batch to every table's writer once, in the order of `writers`.
 
     Spark keeps one state store per shuffle partition and commits each in every batch. With `small_state`,
     the stream uses only a few, however many partitions the session has for its large shuffles.
+    With `store_batch`, a batch that is costly to compute is stored first, for writers that read it many times.
     """
 
     def write_batch(batch: DataFrame, number: int) -> None:
         # The id belongs to the checkpoint, so a stream that starts afresh is not mistaken for a replay.
         mark = "stream:" + batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         pending = [write for table, write in writers.items() if table.version().marks.get(mark, -1) < number]
-        for write in pending:
-            with scratch_scope():
-                write(batch, {mark: number})
         if not pending:
             # The state store moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", str(run.checkpoint))
-    if run.interval_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{run.interval_seconds} seconds")
-    own_settings = {"spark.sql.shuffle.partitions": str(_SMALL_STATE_STORES)} if small_state else {}
-    # A stream copies the session's settings when it starts, so streams start one at a time.
-    with _STARTING, temporary_settings(stream.sparkSession, own_settings):
-        return writer.foreachBatch(write_batch).start()
+        elif store_batch:
+            batch = materialize(batch)
+        for write in pending:
+            write(batch, {mark: number})
+
+    if small_state:
+        stream = _in_own_session(stream, {"spark.sql.shuffle.partitions": str(_SMALL_STATE_STORES)})
+    return for_each_batch(stream, run, write_batch, output_mode)
+
+
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same stream in a copy of its session, so that other settings reach no other job."""
+    shared, view = stream.sparkSession, f"stream_{uuid4().hex}"
+    own = shared.newSession()
+    for name, value in {**shared.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
 
 
 def upsert_into(table: Table, keys: Sequence[str]) -> BatchWriter:

@@ -1,4 +1,4 @@
-"""Streams over raw trips."""
+"""Streams over raw trips that are only ever added. `landed_months` has those for months that may be reissued."""
 
 from datetime import datetime
 

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainfare.jobs.trip_landing import LandingFailed, land_months
-from rainfare.jobs.trip_loads import load_landed_months, load_trips, monthly_run, store_distinct_trips
+from rainfare.jobs.trip_loads import load_in_place, load_landed_months, load_trips, monthly_run, store_distinct_trips
 from rainfare.schemas import RAW_TRIPS
 from rainfare.sources.storage import Location
 from rainfare.sources.table import Table
-from rainfare.sources.trip_files import ArchivePublisher, FilePublisher, TripLanding, month_range, object_path
+from rainfare.sources.trip_files import ArchivePublisher, FilePublisher, MonthFolders, TripLanding, month_range
 from tests.awkward_tables import LEGACY_TRIPS
 from tests.building import add_file, arrow_table, raw_trips, trip, values
 from tests.comparing import assert_same_rows
@@ -70,7 +70,7 @@ def test_months_are_landed_unchanged_under_their_path(spark, landing):
 
 
 def test_a_single_file_from_another_tool_counts_as_landed(publisher, landing):
-    file = Path(landing.location.uri, object_path("2025-01"))
+    file = Path(landing.location.uri, landing.pattern.path("2025-01"))
     file.parent.mkdir(parents=True)
     pq.write_table(arrow_table([trip()], RAW_TRIPS), file)
     assert land_months(publisher, landing, "2025-01", "2025-01").statuses == {"2025-01": "skipped"}
@@ -136,3 +136,22 @@ def test_distinct_trips_are_kept_under_their_first_of_many_months(spark, warehou
         ("2015-01", "2025-12", 264, 132),
         ("2025-01", "2025-01", 1, 1),
     ]
+
+
+def test_another_tools_landing_area_is_loaded_in_place_file_by_file(tmp_path, folder, warehouse):
+    month = tmp_path / "lake" / "y=2025" / "m01"
+    month.mkdir(parents=True)
+    for name, rows, schema in [
+        ("old [1].pq", [trip()], LEGACY_TRIPS),
+        ("new {a,b} 100%", [trip(cbd_congestion_fee=None), trip(seconds=0)], RAW_TRIPS),
+        ("_unfinished.parquet", [trip()], RAW_TRIPS),
+    ]:
+        pq.write_table(arrow_table(rows, schema).drop_columns("source_month"), month / name)
+    folders, before = MonthFolders(folder / "lake", "y={year}/m{month}"), sorted((tmp_path / "lake").rglob("*"))
+    for _ in range(2):
+        assert load_in_place(folders, warehouse) == {"2025-01": 2}
+    loaded = warehouse.trips.read().orderBy("cbd_congestion_fee")
+    assert values(loaded, "source_month", "cbd_congestion_fee") == [("2025-01", None), ("2025-01", 0.0)]
+    assert warehouse.trip_quarantine.read().count() == 1 and sorted((tmp_path / "lake").rglob("*")) == before
+    with pytest.raises(FileNotFoundError, match="2025-02"):
+        load_in_place(folders, warehouse, ["2025-01", "2025-02"])
