@@ -3,21 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.frames import source_months
-from rainfare.jobs.trip_loads import load_totals
-from rainfare.models.demand import DemandBaseline
-from rainfare.plans.common import (
-    LOAD_TIME,
-    SUMMARY_HEADLINES,
-    new_warehouse,
-    observations,
-    raw_trips,
-    slots,
-    snapshots,
-    valid_trips,
-)
+from rainfare.concurrency import run_all
+from rainfare.jobs.trip_loads import load_totals, load_trips
+from rainfare.jobs.weather_loads import restore_observations
+from rainfare.plans.common import LOAD_TIME, SUMMARY_HEADLINES, new_warehouse, observations, raw_trips, slots, snapshots
 from rainfare.schemas import OBSERVATIONS
-from rainfare.sources.inputs import stream_input
+from rainfare.sources.inputs import read_input, stream_input
 from rainfare.sources.scratch import scratch_folder
 from rainfare.sources.weather_files import SnapshotBundles
 from rainfare.streaming import collection, surges, trips, weather
@@ -57,6 +48,19 @@ def stream_weather_continuous(spark: SparkSession, tables_dir: str) -> DataFrame
     return collection.collected_weather(warehouse).read().select("city", "recorded_at", "attempt", *readings)
 
 
+def stream_collection_to_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the collector's answers in any units to the stored weather, bring the marts up to date, give the summary."""
+    warehouse = new_warehouse(spark)
+    run_all(
+        spark,
+        lambda: load_trips(raw_trips(spark, tables_dir), warehouse, LOAD_TIME),
+        lambda: restore_observations(read_input(spark, tables_dir, "stored_weather"), warehouse.weather),
+    )
+    answers = stream_input(spark, tables_dir, "weather_responses")
+    collection.collect_continuously(answers, warehouse, scratch_folder(spark, "progress"), cycles=1, with_marts=True)
+    return warehouse.summary.read()
+
+
 def stream_weather_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load each snapshot file once, although some are delivered again."""
     table = new_warehouse(spark).weather
@@ -118,12 +122,8 @@ def stream_trip_weather_hours(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_demand_surge_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Learn what each zone's hour, weekday and weather predict, then stream the trips and list the surges."""
-    months = source_months(raw_trips(spark, tables_dir))
-    baseline = DemandBaseline.learn(valid_trips(spark, tables_dir), observations(spark, tables_dir), months)
-    warehouse = new_warehouse(spark)
-    counts = warehouse.table("mart.zone_hourly_demand")
-    alerts = warehouse.table("mart.surge_alerts")
-    stream = _trip_stream(spark, tables_dir)
-    surges.watch_for_surges(stream, baseline, counts, alerts, _new_run(spark)).awaitTermination()
+    """Stream the trips, and list the zone hours far above what earlier months predict for that hour and weather."""
+    warehouse, stream = new_warehouse(spark), _trip_stream(spark, tables_dir)
+    counts, alerts = warehouse.table("mart.zone_hourly_demand"), warehouse.table("mart.surge_alerts")
+    surges.watch_for_surges(stream, observations(spark, tables_dir), counts, alerts, _new_run(spark)).awaitTermination()
     return alerts.read().drop("month")

@@ -1,18 +1,29 @@
-"""From the collector's log straight to a table of observations, cycle after cycle."""
+"""From the collector's log straight to the observation table and the marts, cycle after cycle."""
 
 import itertools
 import logging
 import time
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rainfare.frames import time_span
+from rainfare.frames import distinct_periods
 from rainfare.functions.times import utc_month
-from rainfare.operators.responses import ATTEMPT, answers_to_observations, with_outcome
+from rainfare.jobs.mart_builds import build_marts, marts_are_current
+from rainfare.jobs.weather_loads import append_observations, not_yet_loaded
+from rainfare.operators.responses import (
+    ATTEMPT,
+    CYCLE,
+    answers_to_observations,
+    collection_date,
+    cycle_observations,
+    with_outcome,
+)
 from rainfare.schemas import OBSERVATIONS
+from rainfare.sources.scratch import materialize
 from rainfare.sources.storage import Location
 from rainfare.sources.table import Marks, Table
 from rainfare.sources.warehouse import Warehouse
@@ -24,7 +35,7 @@ DEFAULT_INTERVAL_SECONDS = 3_600
 
 
 def collected_weather(warehouse: Warehouse) -> Table:
-    """Observations by city, in the units that were asked for."""
+    """The readings of every good answer, in the units that were asked for."""
     return warehouse.table("raw.collected_weather")
 
 
@@ -34,18 +45,29 @@ def failed_answers(warehouse: Warehouse) -> Table:
 
 
 def load_answer_stream(responses: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
-    """Append each logged attempt once: to `collected_weather` if it is good, else to `failed_answers`."""
-    observations, failures = collected_weather(warehouse), failed_answers(warehouse)
+    """Append each logged attempt once: to `collected_weather` if it is good, else to `failed_answers`.
 
-    def write_observations(batch: DataFrame, marks: Marks) -> None:
+    Each cycle's first good answer also goes to the observation table, in metric units. If an earlier attempt
+    turns up later, it corrects that row.
+    """
+    collected, failures, weather = collected_weather(warehouse), failed_answers(warehouse), warehouse.weather
+
+    def write_readings(batch: DataFrame, marks: Marks) -> None:
         good = answers_to_observations(batch.where("outcome = 'good'"))
-        _append_new_attempts(good.select(*ATTEMPT, "units", *OBSERVATIONS.names, "month"), observations, marks)
+        readings = good.select(*ATTEMPT, "units", *OBSERVATIONS.names, "utc_offset_seconds", "day", "month")
+        _append_new_attempts(readings, collected, marks)
 
     def write_failures(batch: DataFrame, marks: Marks) -> None:
         _append_new_attempts(batch.where("outcome != 'good'"), failures, marks)
 
-    judged = with_outcome(responses).withColumn("month", utc_month("collected_at"))
-    return write_once(judged, run, {observations: write_observations, failures: write_failures})
+    def write_observations(batch: DataFrame, marks: Marks) -> None:
+        good = batch.where("outcome = 'good'")
+        cycles = materialize(cycle_observations(_of_same_days(good, collected).join(good, CYCLE, "left_semi")))
+        append_observations(not_yet_loaded(cycles, weather), weather, marks, cycles.where("good_answers > 1"))
+
+    judged = with_outcome(responses).withColumns({"day": collection_date(), "month": utc_month("collected_at")})
+    writers = {collected: write_readings, failures: write_failures, weather: write_observations}
+    return write_once(judged, run, writers, store_batch=True)
 
 
 def collect_continuously(
@@ -54,27 +76,34 @@ def collect_continuously(
     checkpoint: Location | str,
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
     cycles: int | None = None,
+    with_marts: bool = False,
 ) -> None:
     """Load what has arrived, wait, and repeat: for `cycles` cycles, or else for ever.
 
     A cycle that fails is logged, and the next one resumes from the saved progress. Only a failure of the
-    last cycle is raised, since no later one makes up for it.
+    last cycle is raised, since no later one makes up for it. `with_marts`, a cycle ends by building the marts
+    again if they are behind the base tables.
     """
     for cycle in itertools.islice(itertools.count(1), cycles):
         if cycle > 1:
             time.sleep(interval_seconds)
         try:
             load_answer_stream(responses, warehouse, StreamRun(checkpoint)).awaitTermination()
-        except StreamingQueryException:
+            if with_marts and not marts_are_current(warehouse):
+                build_marts(warehouse)
+        except (PySparkException, Py4JJavaError):
             if cycle == cycles:
                 raise
             log.exception("cycle %d failed; the next one will retry its rows", cycle)
 
 
+def _of_same_days(rows: DataFrame, table: Table) -> DataFrame:
+    days = distinct_periods(rows, "day")
+    return table.read({f"{day:%Y-%m}" for day in days}).where(F.col("day").isin(days))
+
+
 def _append_new_attempts(rows: DataFrame, table: Table, marks: Marks) -> None:
     attempts = rows.dropDuplicates(ATTEMPT)
     if table.partitions():
-        span = time_span(rows, "collected_at")
-        in_span = F.col("month").between(*map(utc_month, span)) & F.col("collected_at").between(*span)
-        attempts = attempts.join(table.read().where(in_span), ATTEMPT, "left_anti").select(rows.columns)
+        attempts = attempts.join(_of_same_days(rows, table), ATTEMPT, "left_anti").select(rows.columns)
     table.append(attempts, marks)

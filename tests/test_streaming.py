@@ -2,23 +2,22 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rainfare import schemas
-from rainfare.jobs.trip_landing import land_months
 from rainfare.jobs.trip_loads import load_totals
 from rainfare.plans import common
 from rainfare.plans.catalog import all_queries, sql_definition
 from rainfare.sources.inputs import stream_input
 from rainfare.sources.table import Table
-from rainfare.sources.trip_files import ArchivePublisher, TripLanding
 from rainfare.sources.weather_files import SnapshotFiles
 from rainfare.streaming import collection, trips, weather
 from rainfare.streaming.sinks import StreamRun
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.building import add_file, clock, instant, raw_trips, response, snapshot, snapshots, trip, values
+from tests.building import add_file, body, clock, instant, response, snapshot, snapshots, values
 from tests.comparing import assert_same_rows, run_sql
 from tests.failing import named, stopped_at
 
@@ -90,6 +89,7 @@ def test_each_logged_attempt_is_stored_once(spark, tables_dir, warehouse, run):
     run_with_a_replay(lambda: collection.load_answer_stream(stream, warehouse, run))
     good, failed = collection.collected_weather(warehouse).read(), collection.failed_answers(warehouse).read()
     assert_as_defined(good, "stream_weather_continuous", tables_dir)
+    assert_as_defined(warehouse.weather.read(), "weather_scheduled_run", tables_dir)
     assert good.count() + failed.count() == run_sql("SELECT DISTINCT * FROM weather_responses", tables_dir).num_rows
 
 
@@ -128,15 +128,29 @@ def test_the_next_run_loads_a_late_file_in_an_old_folder(spark, folder, warehous
     assert values(warehouse.weather.read().orderBy("weather_id"), "pickup_hour") == [8, 6]
 
 
-def test_a_running_stream_loads_months_as_they_land(spark, folder, warehouse):
-    landing = TripLanding(folder / "landing")
-    archive = ArchivePublisher(raw_trips(spark, [trip(), trip(source_month="2025-02")]))
-    land_months(archive, landing, "2025-01", "2025-01")
-    stream = trips.load_trip_stream(landing.stream(), warehouse, StreamRun(folder / "progress", interval_seconds=1))
-    try:
-        stream.processAllAvailable()
-        land_months(archive, landing, "2025-01", "2025-02")
-        stream.processAllAvailable()
-    finally:
-        stream.stop()
-    assert sorted(values(warehouse.trips.read(), "source_month")) == ["2025-01", "2025-02"]
+def test_an_earlier_attempt_that_comes_later_corrects_its_cycles_observation(spark, tmp_path, warehouse, run):
+    def deliver(*log):
+        add_file(tmp_path / "weather_responses.parquet", list(log), schemas.WEATHER_RESPONSES)
+        collection.load_answer_stream(*file_by_file(spark, tmp_path, ANSWERS), warehouse, run).awaitTermination()
+        return sorted(values(warehouse.weather.read(), "weather_id", "city", "temperature"))
+
+    def attempt(number, fahrenheit):
+        return response(text=body(fahrenheit), attempt=number, units="imperial")
+
+    assert deliver(attempt(2, 50)) == [(1, "Alder", 10)]
+    assert deliver(attempt(1, 68), attempt(3, 32), response(city="Birch")) == [(1, "Alder", 20), (2, "Birch", 10.5)]
+
+
+def test_a_stream_with_small_state_leaves_the_shared_sessions_settings_alone(spark, tables_dir, warehouse, run):
+    changed_sessions, real_set = [], type(spark.conf).set
+
+    def recording_set(conf, name, value):
+        changed_sessions.append(conf._jconf)
+        real_set(conf, name, value)
+
+    table = warehouse.table("mart.live_weather_slots")
+    with patch.object(type(spark.conf), "set", recording_set):
+        stream = weather.maintain_weather_slots(*file_by_file(spark, tables_dir, SNAPSHOTS), table, run)
+    stream.awaitTermination()
+    assert spark.conf._jconf not in changed_sessions
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 4
