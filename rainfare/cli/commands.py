@@ -8,25 +8,47 @@ from pyspark.sql import DataFrame
 
 from rainfare import schemas
 from rainfare.functions.times import day_range
-from rainfare.jobs import checked_loads, mart_builds, reports, trip_landing, trip_loads, weather_landing, weather_loads
-from rainfare.models.demand import DemandBaseline
+from rainfare.jobs import (
+    checked_loads,
+    database_transfers,
+    mart_builds,
+    reports,
+    trip_landing,
+    trip_loads,
+    weather_landing,
+    weather_loads,
+)
+from rainfare.jobs.database_transfers import TRIPS_TABLE, WEATHER_TABLE
 from rainfare.operators import weather_audits
 from rainfare.operators.cleaning import clean_trips
-from rainfare.operators.marts import DEFAULT_THRESHOLDS, HighValueThresholds, weather_slots
+from rainfare.operators.marts import DEFAULT_THRESHOLDS, HighValueThresholds
 from rainfare.operators.observations import RULE_SETS, polled_between, to_observations
 from rainfare.plans.catalog import all_queries
-from rainfare.sources.database import Database
+from rainfare.sources.database import MAX_CONNECTIONS, Database
 from rainfare.sources.inputs import read_input, read_input_as_written, stream_options
 from rainfare.sources.storage import Location
-from rainfare.sources.trip_files import PUBLISHED_NAME, FilePublisher, TripLanding, month_range
+from rainfare.sources.trip_files import (
+    LANDED_PATH,
+    MONTH_FOLDER,
+    PUBLISHED_NAME,
+    FilePublisher,
+    MonthFolders,
+    TripLanding,
+    month_range,
+)
 from rainfare.sources.warehouse import Warehouse
 from rainfare.sources.weather_files import SnapshotBundles, SnapshotFiles
-from rainfare.streaming import collection, surges, trips, weather
+from rainfare.streaming import collection, landed_months, weather
 from rainfare.streaming.sinks import StreamRun
 
 PASSWORD_VARIABLE = "RAINFARE_DATABASE_PASSWORD"
 SNAPSHOT_LAYOUTS = {"files": SnapshotFiles, "bundles": SnapshotBundles}
-TRIP_STREAMS = ("facts", "summary", "windows", "surges")
+TRIP_STREAMS = {
+    "facts": landed_months.maintain_facts,
+    "summary": landed_months.maintain_summary,
+    "windows": landed_months.maintain_zone_windows,
+    "surges": landed_months.watch_for_surges,
+}
 WEATHER_STREAMS = {
     "observations": (weather.load_snapshot_stream, "raw.dim_weather"),
     "distinct-observations": (weather.load_distinct_snapshots, "raw.dim_weather"),
@@ -35,15 +57,21 @@ WEATHER_STREAMS = {
     "spells": (weather.maintain_wet_spells, "mart.wet_spells"),
 }
 
-# The base tables reach a database without the columns that only say where a row came from.
-_EXPORTED_COLUMNS = {"raw.fact_taxi_trips": schemas.FACT_TRIPS.names, "raw.dim_weather": schemas.DIM_WEATHER.names}
+_ROWS_SHOWN, _CHARACTERS_SHOWN = 100, 40
 
 
 def _deliver(result: DataFrame, output: Location | None = None) -> None:
     if output:
         result.write.parquet(output.uri)
-    else:
-        result.show(100, truncate=40)
+        return
+    result.show(_ROWS_SHOWN, truncate=_CHARACTERS_SHOWN)
+    if (count := result.count()) > _ROWS_SHOWN:
+        print(f"These are {_ROWS_SHOWN} of {count} rows. Use --output to save them all, with their whole values.")
+
+
+def _database(warehouse: Location, url: str, user: str | None, driver: str | None, connections: int) -> Database:
+    login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE), "driver": driver}
+    return Database(warehouse.spark, url, {name: value for name, value in login.items() if value}, connections)
 
 
 def _collector_log(responses: Location) -> DataFrame:
@@ -72,20 +100,40 @@ def land_trips(
     last_month: str,
     force: bool = False,
     name_pattern: str = PUBLISHED_NAME,
+    path_pattern: str = LANDED_PATH,
 ) -> None:
     """Land a range of monthly trip files. Fails at the end if any month failed."""
-    publisher = FilePublisher(published, name_pattern)
-    outcome = trip_landing.land_months(publisher, TripLanding(landing), first_month, last_month, force)
+    publisher, area = FilePublisher(published, name_pattern), TripLanding(landing, path_pattern)
+    outcome = trip_landing.land_months(publisher, area, first_month, last_month, force)
     print(", ".join(f"{status}: {count}" for status, count in outcome.counts.items()))
     outcome.raise_for_failures()
 
 
 def load_trips(
-    *, landing: Location, warehouse: Location, first_month: str, last_month: str, load_time: datetime | None = None
+    *,
+    landing: Location,
+    warehouse: Location,
+    first_month: str,
+    last_month: str,
+    path_pattern: str = LANDED_PATH,
+    load_time: datetime | None = None,
 ) -> None:
     """Load landed months into the fact table and the quarantine, replacing earlier loads of them."""
     months = month_range(first_month, last_month)
-    trip_loads.load_landed_months(TripLanding(landing), Warehouse(warehouse), months, load_time)
+    trip_loads.load_landed_months(TripLanding(landing, path_pattern), Warehouse(warehouse), months, load_time)
+
+
+def load_in_place(
+    *,
+    landing: Location,
+    warehouse: Location,
+    folder_pattern: str = MONTH_FOLDER,
+    months: list[str] | None = None,
+    load_time: datetime | None = None,
+) -> None:
+    """Load the month folders of a landing area that another tool keeps, whatever their files are called."""
+    files = trip_loads.load_in_place(MonthFolders(landing, folder_pattern), Warehouse(warehouse), months, load_time)
+    print(f"months: {len(files)}, files: {sum(files.values())}")
 
 
 def monthly_run(
@@ -96,10 +144,11 @@ def monthly_run(
     year: int,
     month: int,
     name_pattern: str = PUBLISHED_NAME,
+    path_pattern: str = LANDED_PATH,
 ) -> None:
     """Land one month and then load it. Safe to retry."""
     publisher = FilePublisher(published, name_pattern)
-    trip_loads.monthly_run(publisher, TripLanding(landing), Warehouse(warehouse), year, month)
+    trip_loads.monthly_run(publisher, TripLanding(landing, path_pattern), Warehouse(warehouse), year, month)
 
 
 def land_weather(*, responses: Location, landing: Location) -> None:
@@ -108,7 +157,7 @@ def land_weather(*, responses: Location, landing: Location) -> None:
 
 
 def weather_run(*, responses: Location, landing: Location, warehouse: Location, rules: str = "standard") -> None:
-    """Land the collector's metric answers and then load their days. Safe to retry."""
+    """Land the collector's answers and then load their days in metric units. Safe to retry."""
     table = Warehouse(warehouse).weather
     weather_landing.scheduled_run(_collector_log(responses), SnapshotBundles(landing), table, RULE_SETS[rules])
 
@@ -130,7 +179,6 @@ def load_weather(
     layout: str = "files",
     rules: str = "standard",
     mode: str = "append",
-    consecutive_ids: bool = False,
     load_time: datetime | None = None,
 ) -> None:
     """Load the snapshots of a day, an hour or a range into the observation table."""
@@ -141,7 +189,7 @@ def load_weather(
     if snapshots.isEmpty():
         raise FileNotFoundError(f"no snapshots from {first:%Y-%m-%d %H}h through {last:%Y-%m-%d %H}h")
     if mode == "append":
-        weather_loads.load_snapshots(snapshots, table, RULE_SETS[rules], load_time, consecutive_ids)
+        weather_loads.load_snapshots(snapshots, table, RULE_SETS[rules], load_time)
     else:
         store = weather_loads.upsert_observations if mode == "upsert" else weather_loads.replace_observations
         store(to_observations(snapshots, RULE_SETS[rules], load_time), table)
@@ -219,37 +267,62 @@ def export(
     *,
     warehouse: Location,
     url: str,
-    table: str = "raw.fact_taxi_trips",
+    table: str = TRIPS_TABLE,
     target: str | None = None,
-    user: str | None = None,
     replace: bool = False,
+    user: str | None = None,
+    driver: str | None = None,
+    connections: int = MAX_CONNECTIONS,
 ) -> None:
-    """Copy a warehouse table to a relational database: all rows exactly once, or none."""
-    login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(warehouse.spark, url, {name: value for name, value in login.items() if value})
-    rows = Warehouse(warehouse).table(table).read()
-    store = database.replace if replace else database.append
-    store(rows.select(_EXPORTED_COLUMNS.get(table, rows.columns)), target or table)
+    """Copy to a relational database the rows of a warehouse table that it lacks. Safe to retry."""
+    database = _database(warehouse, url, user, driver, connections)
+    database_transfers.export_table(Warehouse(warehouse).table(table), database, target or table, replace)
+
+
+def replace_database_weather(
+    *,
+    warehouse: Location,
+    url: str,
+    target: str = WEATHER_TABLE,
+    user: str | None = None,
+    driver: str | None = None,
+    connections: int = MAX_CONNECTIONS,
+) -> None:
+    """Swap the rows of a database's observation table, which gives out its own ids and limits its texts."""
+    tables, database = Warehouse(warehouse), _database(warehouse, url, user, driver, connections)
+    stored = database_transfers.DatabaseWeather(database, target, tables.table("raw.unexported_weather"))
+    stored.replace(tables.weather.read())
+    _deliver(stored.control_totals())
+
+
+def import_database(
+    *,
+    warehouse: Location,
+    url: str,
+    trips_source: str = TRIPS_TABLE,
+    weather_source: str = WEATHER_TABLE,
+    user: str | None = None,
+    driver: str | None = None,
+    connections: int = MAX_CONNECTIONS,
+) -> None:
+    """Replace both base tables by a relational database's, build the marts, and show control totals."""
+    tables, database = Warehouse(warehouse), _database(warehouse, url, user, driver, connections)
+    database_transfers.import_warehouse(database, tables, trips_source, weather_source)
+    _deliver(mart_builds.control_totals(tables))
 
 
 def stream_trips(
-    *, trip_table: str, landing: Location, warehouse: Location, checkpoint: Location, interval: int | None = None
+    *,
+    trip_table: str,
+    landing: Location,
+    warehouse: Location,
+    checkpoint: Location,
+    path_pattern: str = LANDED_PATH,
+    interval: int | None = None,
 ) -> None:
     """Keep a table current from landing trip files. Without an interval, take what has arrived and stop."""
-    raw, tables, progress = TripLanding(landing).stream(), Warehouse(warehouse), StreamRun(checkpoint, interval)
-    if trip_table == "facts":
-        stream = trips.load_trip_stream(raw, tables, progress)
-    elif trip_table == "windows":
-        stream = trips.maintain_zone_windows(raw, tables.table("mart.zone_demand_windows"), progress)
-    elif trip_table == "summary":
-        slots = tables.table("mart.weather_slots")
-        slots.replace(weather_slots(tables.weather.read()))
-        stream = trips.maintain_summary(raw, slots, tables.summary, progress)
-    else:
-        baseline = DemandBaseline.learn(tables.trips.read(), tables.weather.read(), tables.trips.partitions())
-        counts, alerts = tables.table("mart.zone_hourly_demand"), tables.table("mart.surge_alerts")
-        stream = surges.watch_for_surges(raw, baseline, counts, alerts, progress)
-    stream.awaitTermination()
+    start = TRIP_STREAMS[trip_table]
+    start(TripLanding(landing, path_pattern), Warehouse(warehouse), StreamRun(checkpoint, interval)).awaitTermination()
 
 
 def stream_weather(
@@ -274,12 +347,13 @@ def stream_hours(
     warehouse: Location,
     checkpoint: Location,
     layout: str = "files",
+    path_pattern: str = LANDED_PATH,
     interval: int | None = None,
 ) -> None:
     """Keep trips and weather side by side per local hour, from both landing areas."""
-    streams = TripLanding(landing).stream(), SNAPSHOT_LAYOUTS[layout](weather_landing).stream()
+    inputs = TripLanding(landing, path_pattern), SNAPSHOT_LAYOUTS[layout](weather_landing).stream()
     table = Warehouse(warehouse).table("mart.trip_weather_hours")
-    trips.maintain_trip_weather_hours(*streams, table, StreamRun(checkpoint, interval)).awaitTermination()
+    landed_months.maintain_trip_weather_hours(*inputs, table, StreamRun(checkpoint, interval)).awaitTermination()
 
 
 def collect(
@@ -289,10 +363,12 @@ def collect(
     checkpoint: Location,
     interval: int = collection.DEFAULT_INTERVAL_SECONDS,
     cycles: int | None = None,
+    with_marts: bool = False,
 ) -> None:
-    """Turn the collector's log into observations cycle after cycle, carrying on after failed cycles."""
-    answers = responses.spark.readStream.schema(schemas.WEATHER_RESPONSES).options(**stream_options(10_000))
-    collection.collect_continuously(answers.parquet(responses.uri), Warehouse(warehouse), checkpoint, interval, cycles)
+    """Feed the observation table from the collector's log cycle after cycle, carrying on after failed cycles."""
+    reader = responses.spark.readStream.schema(schemas.WEATHER_RESPONSES).options(**stream_options(10_000))
+    answers = reader.parquet(responses.uri)
+    collection.collect_continuously(answers, Warehouse(warehouse), checkpoint, interval, cycles, with_marts)
 
 
 def merge_files(*, warehouse: Location, table: str) -> None:
@@ -311,6 +387,7 @@ def unused_folders(*, warehouse: Location, idle_days: float = 7) -> None:
 COMMANDS = (
     land_trips,
     load_trips,
+    load_in_place,
     monthly_run,
     land_weather,
     weather_run,
@@ -327,6 +404,8 @@ COMMANDS = (
     report,
     sql,
     export,
+    replace_database_weather,
+    import_database,
     stream_trips,
     stream_weather,
     stream_hours,

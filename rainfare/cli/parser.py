@@ -48,11 +48,13 @@ OPTIONS = {
     "last_hour": {"type": int, "choices": range(24), "metavar": "0..23", "help": "to cover a range of hours"},
     "load_time": {"type": datetime.fromisoformat, "help": "audit stamp for the rows; by default, now"},
     "name_pattern": {"help": "name of a published file, with {month} for YYYY-MM"},
+    "path_pattern": {"help": "a month's path in the landing area, with {year} for YYYY and {month} for MM"},
+    "folder_pattern": {"help": "a month's folder in the landing area, with {year} for YYYY and {month} for MM"},
+    "months": {"type": month, "nargs": "+", "metavar": "YYYY-MM", "help": "by default, all that have files"},
     "force": {"action": "store_true", "help": "land months again although they are landed"},
     "layout": {"choices": SNAPSHOT_LAYOUTS, "help": "one snapshot per file, or per line"},
     "rules": {"choices": RULE_SETS, "help": "how snapshots become observations"},
     "mode": {"choices": ("append", "upsert", "replace")},
-    "consecutive_ids": {"action": "store_true", "help": "number appended rows without gaps, by arrival"},
     "min_trips": {"type": int, "help": "trips that a high-value zone must exceed"},
     "min_spent": {"type": float, "help": "spending that a high-value zone must exceed"},
     "min_tip_percentage": {"type": float, "help": "mean tip that a high-value zone must exceed"},
@@ -61,11 +63,16 @@ OPTIONS = {
     "url": {"help": "JDBC address"},
     "target": {"help": "table in the database; by default, the same name"},
     "user": {"help": f"database user, whose password is read from ${PASSWORD_VARIABLE}"},
+    "driver": {"help": "class of the JDBC driver, if the address alone doesn't find it"},
+    "connections": {"type": int, "help": "how many tasks may use the database at a time"},
+    "trips_source": {"help": "the database's fact table"},
+    "weather_source": {"help": "the database's observation table"},
     "replace": {"action": "store_true", "help": "swap the database table's rows instead of appending"},
     "trip_table": {"choices": TRIP_STREAMS, "help": "what to keep current"},
     "weather_table": {"choices": WEATHER_STREAMS, "help": "what to keep current"},
     "interval": {"type": int, "help": "seconds between looks for new files"},
     "idle_days": {"type": float, "help": "how long a folder must have been unused; by default, 7"},
+    "with_marts": {"action": "store_true", "help": "build the marts after each cycle that changed their inputs"},
     "cycles": {"type": int, "help": "stop after this many cycles"},
 }
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.concurrency import run_all
-from rainfare.functions.trips import DROPOFF, PICKUP
-from rainfare.jobs import checked_loads, mart_builds
+from rainfare.functions.trips import PICKUP
+from rainfare.jobs import checked_loads, database_transfers, mart_builds
 from rainfare.jobs.trip_loads import load_trips
 from rainfare.operators import marts
 from rainfare.operators.marts import DEFAULT_THRESHOLDS, HighValueThresholds
@@ -22,7 +22,6 @@ from rainfare.plans.common import (
     snapshots,
     valid_trips,
 )
-from rainfare.schemas import FACT_TRIPS
 from rainfare.sources.database import Database, embedded_database
 from rainfare.sources.inputs import read_input
 
@@ -32,7 +31,7 @@ PAYMENT_MIX = """
            count(*) AS nb_trips,
            count(*) / sum(count(*)) OVER (PARTITION BY pickup_day_of_week) AS weekday_share,
            avg(total_amount) AS avg_total
-    FROM raw.fact_taxi_trips
+    FROM fact_taxi_trips
     GROUP BY pickup_day_of_week, payment_label
 """
 
@@ -64,14 +63,14 @@ def warehouse_sql_query(spark: SparkSession, tables_dir: str, statement: str = P
 def warehouse_database_export(
     spark: SparkSession, tables_dir: str, database: Database | None = None, table: str = "fact_taxi_trips"
 ) -> DataFrame:
-    """Append the cleaned trips to a database table, and total what the database then holds by hour.
+    """Clean the trips, append them to a database table month by month, and total what it then holds by hour.
 
     Without a `database`, a session in one process uses a new embedded one.
     """
-    database = database or embedded_database(spark)
-    database.append(valid_trips(spark, tables_dir).to(FACT_TRIPS), table)
-    stored = database.read_table(table, split_by=("pickup_hour", 0, 24), wall_clock_columns=[PICKUP, DROPOFF])
-    return stored.groupBy("pickup_hour").agg(
+    database, warehouse = database or embedded_database(spark), new_warehouse(spark)
+    load_trips(raw_trips(spark, tables_dir), warehouse, LOAD_TIME)
+    database_transfers.export_table(warehouse.trips, database, table)
+    return database_transfers.read_trips(database, table).groupBy("pickup_hour").agg(
         F.count("*").alias("nb_trips"),
         F.count_if(F.isnull("store_and_fwd_flag")).alias("null_flags"),
         F.min(PICKUP).alias("first_pickup"),

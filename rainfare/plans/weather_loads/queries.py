@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from rainfare.functions.weather import primary_condition
 from rainfare.jobs import weather_loads
+from rainfare.jobs.database_transfers import DatabaseWeather
 from rainfare.jobs.weather_landing import land_responses, landed_readings, scheduled_run
 from rainfare.operators import weather_audits
 from rainfare.operators.observations import polled_between
 from rainfare.plans.common import LOAD_TIME, new_warehouse, observations, snapshots
 from rainfare.schemas import OBSERVATIONS
+from rainfare.sources.database import Database, embedded_database
 from rainfare.sources.inputs import read_input
 from rainfare.sources.scratch import scratch_folder
 from rainfare.sources.table import Table
@@ -34,7 +36,7 @@ def weather_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_scheduled_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scheduled weather run from end to end: land the metric answers, load their days, return the table."""
+    """The scheduled weather run from end to end: land every good cycle, and load it in metric units."""
     landing, table = SnapshotBundles(scratch_folder(spark, "landing")), new_warehouse(spark).weather
     scheduled_run(read_input(spark, tables_dir, "weather_responses"), landing, table)
     readings = ["temperature", "humidity", "wind_speed", "weather_main", "pickup_hour", "day_of_week"]
@@ -84,10 +86,24 @@ def weather_table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read().to(OBSERVATIONS)
 
 
+def weather_database_replace(
+    spark: SparkSession, tables_dir: str, database: Database | None = None, table: str = "dim_weather"
+) -> DataFrame:
+    """Swap a database's stored observations for the snapshots in one transaction, and let it total the result.
+
+    Without a `database`, a session in one process uses a new embedded one.
+    """
+    quarantine = new_warehouse(spark).table("raw.unexported_weather")
+    weather = DatabaseWeather(database or embedded_database(spark), table, quarantine)
+    weather.append(read_input(spark, tables_dir, "stored_weather"))
+    weather.replace(observations(spark, tables_dir))
+    return weather.control_totals()
+
+
 def weather_append_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the snapshots to the stored observations, under consecutive ids in order of arrival."""
     table = _table_of_stored_weather(spark, tables_dir)
-    weather_loads.load_snapshots(snapshots(spark, tables_dir), table, consecutive_ids=True)
+    weather_loads.load_snapshots(snapshots(spark, tables_dir), table)
     return table.read().select("weather_id", "object_path", "recorded_at", "temperature", "weather_category")
 
 

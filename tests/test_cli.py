@@ -6,6 +6,7 @@ import pytest
 from rainfare import schemas
 from rainfare.cli import main
 from rainfare.sources.database import embedded_database
+from rainfare.sources.table import Table
 from tests.awkward_tables import write_tables
 from tests.building import add_file, arrow_table, response, stored_observation, trip, values
 
@@ -48,9 +49,30 @@ def test_batch_jobs_from_landing_to_export(spark, rainfare, landed):
     assert "Rainy2" in rainfare("sql --warehouse @warehouse --statement", statement)[1]
 
     database = embedded_database(spark)
-    assert rainfare("export --warehouse @warehouse --url", database.url)[0] == 0
+    login = "--connections", "2", "--driver", "org.apache.derby.jdbc.EmbeddedDriver", "--url", database.url
+    for _ in range(2):
+        assert rainfare("export --warehouse @warehouse", *login)[0] == 0
     exported = database.read_table("raw.fact_taxi_trips")
     assert (exported.columns, exported.count()) == (schemas.FACT_TRIPS.names, 2)
+    assert "Rainy" in rainfare("replace-database-weather --warehouse @warehouse", *login)[1]
+    assert rainfare("import-database --warehouse @copy", *login)[0] == 0
+    assert "Rainy2" in rainfare("sql --warehouse @copy --statement", statement)[1]
+
+
+def test_collected_weather_reaches_the_report_also_after_a_refresh(rainfare, landed, folder):
+    for line in [
+        "load-in-place --landing @ --folder-pattern trips/trips/{year}/{month} --months 2025-01",
+        "collect --responses @log --checkpoint @progress --cycles 1",
+        "build-marts",
+        "refresh-summary",
+        "report --output @reports",
+    ]:
+        assert rainfare(f"{line} --warehouse @warehouse")[0] == 0
+    assert values(Table(folder / "reports/tips_by_weather").read(), "weather_category", "nb_trips") == [("Rainy", 2)]
+
+
+def test_a_long_result_says_how_many_rows_it_has(rainfare):
+    assert "100 of 250 rows" in rainfare("sql --warehouse @warehouse --statement", "SELECT * FROM range(250)")[1]
 
 
 def test_streams_from_the_landing_areas(rainfare, landed, warehouse):
