@@ -123,8 +123,11 @@ class Location:
         return self._file_system.globStatus((self / pattern)._path) or []
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         with closing(self._file_system.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
     def create_text(self, text: str) -> None:
         self.create_bytes(text.encode())
