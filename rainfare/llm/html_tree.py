@@ -8,6 +8,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -50,6 +51,7 @@ class Element:
     """An element. `number` is its place in page order, and `block` the nearest block that it is or lies in."""
 
     number: int
+    paragraph: int
     tag: str
     attributes: dict[str, str]
     parent: Element | None
@@ -57,15 +59,20 @@ class Element:
 
 
 class Page:
-    """`elements` starts with the body. `texts` has each run of text, its element, and the number of its block."""
+    """`elements` starts with the body. `texts` has the paragraph number, the element and the text of each run.
+
+    A new paragraph begins where a block starts or ends, and after two line breaks in a row. `own_chars` counts, by
+    element number, the characters that stand directly in each.
+    """
 
     def __init__(self, markup: str):
-        self._current = body = Element(0, "body", {}, None)
+        self._current = body = Element(0, 0, "body", {}, None)
         body.block = body
         self.elements: list[Element] = [body]
         self.texts: list[tuple[int, Element, str]] = []
+        self.own_chars = [0]
         self._open: defaultdict[str, list[Element]] = defaultdict(list)
-        self._block_number = 0
+        self._paragraph, self._after_break = 0, False
 
         at = 0
         while found := _MARKUP.search(markup, at):
@@ -79,25 +86,43 @@ class Page:
                 self._start(tag, found["attributes"])
         self._add_text(markup[at:])
 
+    def within(self, test: Callable[[Element], bool]) -> list[bool]:
+        """By element number, whether the element or one around it passes a test. The body never does."""
+        inside = [False]
+        for element in self.elements[1:]:
+            inside.append(inside[element.parent.number] or test(element))
+        return inside
+
+    def totals(self, amounts: Iterable[int]) -> list[int]:
+        """By element number, the sum of the amounts of the element and of all inside it."""
+        sums = list(amounts)
+        for element in reversed(self.elements[1:]):
+            sums[element.parent.number] += sums[element.number]
+        return sums
+
     def _add_text(self, text: str) -> None:
         if "&" in text:
-            text = html.unescape(_HUGE_REFERENCE.sub("�", text))
+            text = html.unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         if text:
-            self.texts.append((self._block_number, self._current, text))
+            self.texts.append((self._paragraph, self._current, text))
+            self.own_chars[self._current.number] += len(text.strip())
+            self._after_break &= text.isspace()
 
     def _start(self, tag: str, written: str) -> None:
         if tag in BLOCKS:
             while (block := self._current.block).tag == "p" or block.tag in _ENDS.get(tag, ()):
                 self._close(block)
-            self._block_number += 1
+            self._paragraph += 1
         elif tag == "a":
             self._end(tag)
         elif tag == "br":
             self._add_text(" ")
+            self._paragraph, self._after_break = self._paragraph + self._after_break, True
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
-        element = Element(len(self.elements), tag, attributes, self._current)
+        element = Element(len(self.elements), self._paragraph, tag, attributes, self._current)
         element.block = element if tag in BLOCKS else self._current.block
         self.elements.append(element)
+        self.own_chars.append(0)
         if tag not in _VOID and (tag in BLOCKS or tag == "a" or not written.endswith("/")):
             self._open[tag].append(element)
             self._current = element
@@ -111,6 +136,6 @@ class Page:
 
     def _close(self, element: Element) -> None:
         while self._current is not element.parent:
-            self._block_number += self._current.tag in BLOCKS
+            self._paragraph += self._current.tag in BLOCKS
             self._open[self._current.tag].pop()
             self._current = self._current.parent

@@ -12,7 +12,7 @@ nothing is shuffled.
 """
 
 import math
-import re
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -21,23 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from rainfare.llm.batches import map_column, text_or_empty
+from rainfare.llm.furniture import find_furniture, is_article, is_headline, is_link
 from rainfare.llm.html_tree import BLOCKS, HEADINGS, Element, Page
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr
-    masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
-)
-# These mark the page's header, but inside an article its headline.
-_HEADER_WORDS = frozenset({"head", "header"})
-# Names like `has-sidebar` or `category-social` describe an element's setting or subject, not the element.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|tag)[-_]\S*|(?<![a-z])(?:has|no|with)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Elements that are a piece of running text, and so never a whole article.
 _PROSE = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre table tbody tr ul".split())
 # How much a density sum counts for more where the page says that its article is.
@@ -65,11 +51,12 @@ class Counts:
     link_chars: int = 0
     link_tags: int = 0
 
-    def add(self, other: "Counts") -> None:
-        self.chars += other.chars
-        self.tags += other.tags
-        self.link_chars += other.link_chars
-        self.link_tags += other.link_tags
+    def add(self, *others: "Counts") -> None:
+        for other in others:
+            self.chars += other.chars
+            self.tags += other.tags
+            self.link_chars += other.link_chars
+            self.link_tags += other.link_tags
 
     def density(self, page_link_share: float) -> float:
         """The composite text density. A count of zero divides as one."""
@@ -86,66 +73,41 @@ class DensityMap:
 
     def __init__(self, page: Page):
         self._page, size = page, len(page.elements)
-        self._in_link, self._in_article, self._has_headline = [False] * size, [False] * size, [False] * size
-        self._own_chars = [0] * size
-        for _, element, text in page.texts:
-            self._own_chars[element.number] += len(text.strip())
-        for element in page.elements[1:]:
-            at, above = element.number, element.parent.number
-            self._in_link[at] = self._in_link[above] or _is_link(element)
-            self._in_article[at] = self._in_article[above] or _is_article(element)
-        self._furniture = self._find_furniture()
-        self._counts, self._content = [Counts() for _ in range(size)], [Counts() for _ in range(size)]
+        self._furniture, self._in_article = find_furniture(page), page.within(is_article)
+        self._headlines = page.totals(map(is_headline, page.elements))
+        # What lies below each element, with furniture left out instead of counted as links.
+        self._content = [Counts() for _ in range(size)]
         self.density, self.density_sum = [0.0] * size, [0.0] * size
         self._measure()
 
-    def _find_furniture(self) -> list[bool]:
-        """The marked elements and all below them. A mark on a wrapper of the whole article doesn't count."""
-        elements, chars, has_main = self._page.elements, self._own_chars.copy(), set()
-        for element in reversed(elements[1:]):
-            at, above = element.number, element.parent.number
-            chars[above] += chars[at]
-            self._has_headline[at] |= element.tag == "h1"
-            self._has_headline[above] |= self._has_headline[at]
-            if element.tag == "main" or at in has_main:
-                has_main.update((at, above))
-        furniture = [False] * len(elements)
-        for element in elements[1:]:
-            at, names = element.number, _names(element)
-            is_header = not self._in_article[at] and (element.tag == "header" or not _HEADER_WORDS.isdisjoint(names))
-            is_marked = element.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names) or _is_hidden(element)
-            is_wrapper = at in has_main or self._has_headline[at] and 2 * chars[at] > chars[0] and not is_header
-            furniture[at] = furniture[element.parent.number] or (is_header or is_marked) and not is_wrapper
-        return furniture
-
     def _measure(self) -> None:
-        """Sum the counts upwards. The text and inline elements directly in a block are one child of it."""
-        noisy = [link or furniture for link, furniture in zip(self._in_link, self._furniture)]
-        link_share = (sum(chars for chars, noise in zip(self._own_chars, noisy) if noise) or 1) / (
-            sum(self._own_chars) or 1
-        )
-        inline = [Counts() for _ in noisy]
-        for element in reversed(self._page.elements):
-            at, chars = element.number, self._own_chars[element.number]
-            text = Counts(chars, 0, chars * noisy[at], 0)
-            self._counts[at].add(text)
-            self.density[at] = self._counts[at].density(link_share)
+        """Sum the counts upwards. A paragraph of text and inline elements is one child of the block that holds it."""
+        page = self._page
+        counts, paragraphs = [Counts() for _ in page.elements], defaultdict(Counts)
+        is_noise = page.within(lambda element: self._furniture[element.number] or is_link(element))
+        for paragraph, element, text in page.texts:
+            at, chars = element.number, len(text.strip())
+            run = Counts(chars, 0, chars * is_noise[at], 0)
+            counts[at].add(run)
+            if not self._furniture[at]:
+                self._content[at].add(run)
+                paragraphs[element.block, paragraph].add(run)
+        link_share = (sum(own.link_chars for own in counts) or 1) / (sum(page.own_chars) or 1)
+
+        for element in reversed(page.elements[1:]):
+            at, parent = element.number, element.parent
+            self.density[at] = counts[at].density(link_share)
+            tag = Counts(0, 1, 0, self._furniture[at] or is_link(element))
+            counts[parent.number].add(tag, counts[at])
             if not self._furniture[at]:
-                self._content[at].add(text)
-                inline[element.block.number].add(text)
-                self.density_sum[at] += inline[at].density(link_share)
-            if parent := element.parent:
-                tag = Counts(0, 1, 0, self._furniture[at] or _is_link(element))
-                self._counts[parent.number].add(tag)
-                self._counts[parent.number].add(self._counts[at])
-                if self._furniture[at]:
-                    continue
-                self._content[parent.number].add(tag)
-                self._content[parent.number].add(self._content[at])
+                self._content[parent.number].add(tag, self._content[at])
                 if element.tag in BLOCKS:
                     self.density_sum[parent.block.number] += self.density[at]
                 else:
-                    inline[element.block.number].add(tag)
+                    paragraphs[element.block, element.paragraph].add(tag)
+        self.density[0] = counts[0].density(link_share)
+        for (block, _), inline in paragraphs.items():
+            self.density_sum[block.number] += inline.density(link_share)
 
     def main_text(self) -> str:
         kept = self._selection()
@@ -156,7 +118,7 @@ class DensityMap:
     def _core(self) -> Element | None:
         """The element of greatest density sum, or the container around it if it is a mere piece of prose."""
         with_paragraphs = {element.parent for element in self._page.elements if element.tag == "p"}
-        headed = {element.parent for element in self._page.elements if element.tag == "h1"} & with_paragraphs
+        headed = {element.parent for element in self._page.elements if is_headline(element)} & with_paragraphs
 
         def merit(element: Element) -> float:
             is_declared = self._in_article[element.number] or element in headed
@@ -196,30 +158,9 @@ class DensityMap:
     def _continues(self, element: Element, beside: Element, threshold: float) -> bool:
         """Whether a sibling of an element on the path is the article's headline, or another dense part of it."""
         at = element.number
-        if self._has_headline[at] and not self._has_headline[beside.number] and at < beside.number:
-            return not self._content[at].link_chars and (element.tag == "h1" or element.parent.tag != "body")
+        if self._headlines[at] and not self._headlines[beside.number] and at < beside.number:
+            return not self._content[at].link_chars and (is_headline(element) or element.parent.tag != "body")
         kind = element.attributes.get("class")
         is_alike = element.tag == beside.tag and kind == beside.attributes.get("class")
-        is_part = is_alike and (element.tag == "section" or bool(kind)) and not self._has_headline[beside.number]
+        is_part = is_alike and (element.tag == "section" or bool(kind)) and not self._headlines[beside.number]
         return is_part and self.density[at] >= threshold
-
-
-def _names(element: Element) -> list[str]:
-    """The words of an element's class, role and id. Those of headings and inline code name the content instead."""
-    if not element.attributes or element.tag in HEADINGS or element.block.tag == "pre":
-        return []
-    written = " ".join(element.attributes.get(name, "") for name in ("class", "role", "id"))
-    return [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", written))]
-
-
-def _is_link(element: Element) -> bool:
-    return element.tag == "a" and "href" in element.attributes
-
-
-def _is_article(element: Element) -> bool:
-    return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
-
-
-def _is_hidden(element: Element) -> bool:
-    attributes = element.attributes
-    return "hidden" in attributes or "style" in attributes and bool(_HIDDEN_STYLE.search(attributes["style"]))

@@ -32,6 +32,11 @@ LAYOUTS = {
     "nameless long thread": f"<div>{LINKS}</div><div>{ARTICLE}</div><div><h3>Thoughts</h3>{COMMENTS * 10}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{BLURB}<tr><td>Imprint</table>",
     "bare": ARTICLE,
+    "line breaks": f"""<div>{LINKS}</div><div><b>{TITLE}</b><br><br>{FIRST}<br> <br>Short.<br><br><br>{SECOND}<br/><br/>
+        {THIRD}</div><div>{prose(4, 25)}</div>""",
+    "captioned thread": f"<div>{LINKS}</div><div>{ARTICLE}<div><h3>3 Comments</h3>{COMMENTS}</div></div>",
+    "marked wrapper": f"""<div class="content-sidebar-wrap"><article class="comments-open">{ARTICLE}</article></div>
+        <div class="comments">{LONG_THREAD}</div>""",
     "wrapped in a form": f"<form><div>{LINKS}</div><div>{ARTICLE}</div><button>Send</button></form>",
     "furniture inside": f"""<nav>{LINKS}</nav><article><header><h1>{TITLE}</h1></header><div><p>{FIRST}<p>Short.
         <div class="ad-slot">{BLURB}</div><div><h4>More</h4>{LINKS}</div><p hidden>Secret<p>{SECOND}</div>
@@ -81,7 +86,7 @@ def test_odd_and_huge_pages_have_a_result(spark):
         "no markup": "no markup",
         "<div>" * 50_000 + "deep": "deep",
         "<p>kept" + "<a " * 100_000: "kept",
-        "<p>&#" + "9" * 5000 + ";": "�",
+        "<p>&#" + "9" * 5000 + ";": "\ufffd",
         "<article>" + BLURB * 20_000: "\n\n".join([prose(4, 25)] * 20_000),
     }
     rows = with_clashing_columns(pages(spark, [(None, None, markup) for markup in cases] * 2))
