@@ -27,8 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.llm.batches import as_lists, map_column, offsets_of, text_or_empty
+from rainfare.llm.saving import load_fields, save_fields
 from rainfare.operators.lookup import look_up
 from rainfare.sources.scratch import materialize
+from rainfare.sources.storage import Location
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 8000
@@ -82,6 +84,14 @@ class LanguageModel:
         model = cls(tuple(languages), alphabet, *learned)
         return model._calibrated(subwords[set_aside], sample["length"].to_numpy()[set_aside], labels[set_aside])
 
+    @classmethod
+    def load(cls, file: Location) -> LanguageModel:
+        saved = load_fields(file)
+        return cls(**saved | {"languages": tuple(saved["languages"].tolist())})
+
+    def save(self, file: Location) -> None:
+        save_fields(self, file)
+
     def predict(self, text: Column | str, min_confidence: float = MIN_CONFIDENCE) -> Column:
         """A struct of the likeliest `lang`, its `score` from 0 to 1, and whether that is high enough: `accepted`."""
         shared = SparkSession.active().sparkContext.broadcast(self)

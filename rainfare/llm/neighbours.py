@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.llm.batches import as_lists, map_column
+from rainfare.llm.saving import load_fields, save_fields
 from rainfare.llm.vectors import as_matrix, block_rows, directions, usable_vectors
 from rainfare.session import shuffle_partitions
 from rainfare.sources.scratch import materialize
+from rainfare.sources.storage import Location
 
 # Codes are padded to at least so many bits, because the error falls with the root of their number.
 MIN_CODE_BITS = 256
@@ -111,6 +113,16 @@ class OneBitIndex:
         coded = map_column(F.col("vector"), quantizer.encode, "code array<long>, radius double, alignment double")
         return cls(materialize(vectors.withColumn("coded", coded).select("vec_id", "vector", "coded.*")), quantizer)
 
+    @classmethod
+    def load(cls, folder: Location) -> OneBitIndex:
+        quantizer = OneBitQuantizer(**load_fields(folder / "quantizer.npz"))
+        return cls(folder.spark.read.parquet((folder / "rows").uri), quantizer)
+
+    def save(self, folder: Location) -> None:
+        """Store the index in a new folder. It can be loaded once its quantizer, which comes last, is there."""
+        self.rows.write.parquet((folder / "rows").uri)
+        save_fields(self.quantizer, folder / "quantizer.npz")
+
     def search(
         self, queries: DataFrame, k: int = 10, confidence: float = CONFIDENCE, rows_per_block: int | None = None
     ) -> DataFrame:

@@ -20,8 +20,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "a",
     "It's THE one; we'll see.  Two  spaces,\ttabs\r\nand lines \n",
-    "Ünïcödé İstanbul ΟΔΟΣ K é ́ ß",
-    "没有空格的中文 🙂🙂   \x85\x1c \x00 end",
+    "Ünïcödé İstanbul ΟΔΟΣ \u212a e\u0301 \u0301 ß",
+    "没有空格的中文 🙂🙂 \u00a0\u2028\x85\x1c \x00 end",
     "before<|endoftext|> after <|startoftext|>x <|ENDOFTEXT|>",
     "12345 3.14 ½ !!! ???",
     "x" * 5000,
@@ -30,7 +30,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own columns, and some that are hard to quote.
 CLASHING_NAMES = """_salt _place _range band block bucket coded component_id count digest document draw epoch key node
-    original payload position predicted rank rate repeat root row score split stratum text_hash token vector a.b""".split()
+    original payload position predicted rank rate repeat root row score split stratum token vector a.b""".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -18,6 +18,7 @@ from tests.building import values
 from tests.llm.building import ODD_TEXTS, documents, prose, with_clashing_columns
 
 PIECES = ["a", "e", "th", "ing", " ", "  ", "\n", "'s", "'", "=", "0", "é", "日", "🙂", "<|endoftext|>", "<|"]
+RUNS = st.tuples(st.sampled_from(PIECES), st.sampled_from([1, 1, 2, 3, 60]))
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +41,7 @@ def library_ids(library, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.tuples(st.sampled_from(PIECES), st.sampled_from([1, 1, 2, 3, 60])), max_size=9), min_size=1))
+@given(st.lists(st.lists(RUNS, max_size=9), min_size=1))
 def test_runs_and_ties_merge_as_in_the_library(vocabulary, library, recipes):
     texts = ["".join(piece * times for piece, times in recipe) for recipe in recipes]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)

@@ -49,7 +49,7 @@ def test_scores_of_single_words_are_calibrated(sample, model):
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
-    assert set(predictions(spark, model, [None, "", " \n", "12 + ½ = 🙂 ́"])) == {(UNDETERMINED, 0, False)}
+    assert set(predictions(spark, model, [None, "", " \n", "12 + ½ = 🙂 \u0301"])) == {(UNDETERMINED, 0, False)}
     foreign = predictions(spark, model, ["这是一个中文句子。" * 50, "Это предложение написано по-русски."])
     assert all(lang in model.languages and not accepted for lang, _, accepted in foreign)
 
@@ -62,6 +62,12 @@ def test_a_whole_very_long_text_decides_whatever_stands_beside_it(spark, sample,
     assert found[1] == pytest.approx(found[4])
 
 
+def test_a_saved_model_predicts_the_same(spark, model, folder):
+    model.save(folder / "languages.npz")
+    texts = ["und", "the", "de la"]
+    assert predictions(spark, LanguageModel.load(folder / "languages.npz"), texts) == predictions(spark, model, texts)
+
+
 def test_odd_rows_teach_nothing_and_keep_their_columns(spark):
     rows = [*[(1, "aaa aa aaaa", "a")] * 50, (2, "bb bbb", "b"), (3, None, "c"), (4, "123", "d"), (None, "ab", None)]
     given = with_clashing_columns(documents(spark, rows))

@@ -28,7 +28,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 def plain_groups(fingerprints: dict[int, int], distance: int = 4) -> dict[int, int]:
     pairs = combinations(fingerprints.items(), 2)
-    return least_reachable(fingerprints, ((a, b) for (a, x), (b, y) in pairs if ((x ^ y) % 2**64).bit_count() <= distance))
+    near = ((a, b) for (a, x), (b, y) in pairs if ((x ^ y) % 2**64).bit_count() <= distance)
+    return least_reachable(fingerprints, near)
 
 
 def flipped(chance: random.Random, bits: int) -> int:

@@ -96,10 +96,11 @@ def test_a_search_over_many_blocks_finds_neighbours_in_a_crowd(spark, as_if_larg
     assert_good_search(found, np.arange(900), points, list(range(0, 900, 5)))
 
 
-def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
+def test_in_a_saved_index_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, folder):
     sound = [(30, [1.0, 1.0]), (22, [4.0, 5.0]), (22, [4.0, 5.0]), (21, [-2.0, -3.0]), (None, [1.0, 1.0])]
     rows = with_clashing_columns(embeddings(spark, [*enumerate(UNUSABLE), *sound]))
-    found = OneBitIndex.build(rows).search(rows.where("vec_id NOT IN (21, 22)"))
+    OneBitIndex.build(rows).save(folder)
+    found = OneBitIndex.load(folder).search(rows.where("vec_id NOT IN (21, 22)"))
     assert sorted(values(found)) == [(30, 1, 21, 5.0), (30, 2, 22, 5.0)]
 
 

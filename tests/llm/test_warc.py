@@ -70,7 +70,7 @@ def test_odd_pages_survive_a_round_trip_and_copies_become_revisits(spark, folder
         return page_id, kind, refers_to, len(payload), sha256(payload).hexdigest(), None if refers_to else payload
 
     assert Counter(values(archive.read_urls(rows).drop("url"))) == Counter(described(*r) for r in responses + revisits)
-    records = {fields["WARC-Record-ID"]: fields for fields, _ in records_in(folder) if fields["WARC-Type"] != "warcinfo"}
+    records = {head["WARC-Record-ID"]: head for head, _ in records_in(folder) if head["WARC-Type"] != "warcinfo"}
     assert len(records) == len(responses + revisits)
     for revisit in (fields for fields in records.values() if fields["WARC-Type"] == "revisit"):
         original = records[revisit["WARC-Refers-To"]]
