@@ -4,9 +4,14 @@ Every stage takes a session, the documents that the stage before it kept, and th
 last return the columns that they were given. Each result is stored as Parquet in the session's shared checkpoint
 folder before the next stage reads it, so a lost executor never repeats an earlier stage.
 
-Nulls, repeats, very long texts, empty tables and extra columns are treated as each stage's operator describes.
+Every stage reads whole texts of any length, and turns an empty table into an empty one. Extra columns may have any
+names; they play no part, and are passed on up to the last stage.
+
+To run it: `spark-submit corpus_pipeline.py TABLES OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,27 +20,42 @@ from rainfare.llm.language_id import LanguageModel
 from rainfare.llm.mixing import plan_mixture
 from rainfare.llm.queries import BYTE_VOCABULARY, is_held_out, tokenizer_file
 from rainfare.llm.simhash import drop_near_duplicates
+from rainfare.session import build_session
 from rainfare.sources.inputs import read_input_as_written
 from rainfare.sources.scratch import materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and drop texts that have no letter or no clear language."""
+    """Learn the languages from the documents' labels, and drop texts that have no letter or no clear language.
+
+    Null and empty texts go. A null `lang` or `doc_id` teaches nothing, but its text is judged like any other.
+    Repeated rows stay or go together.
+    """
     return LanguageModel.fit(docs.where(~is_held_out(F.col("doc_id")))).keep_accepted(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents whose fingerprints of four-word shingles link at four bits or fewer, keep the first."""
+    """Of the documents whose fingerprints of four-word shingles link at four bits or fewer, keep the first.
+
+    That is the least `doc_id`, with null last. Texts without words are one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources at the same total size: large ones lose documents, and small ones repeat some."""
+    """Even out the sources at the same total size: large ones lose documents, and small ones repeat some.
+
+    A document that is drawn twice comes twice. A null `source` is a source, and a null text counts as empty.
+    Repeated rows are drawn together.
+    """
     return plan_mixture(docs).documents()
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`, with their number and whether decoding gives the text back."""
+    """Replace each text by its `token_ids`, with their number and whether decoding gives the text back.
+
+    Every row gives one row, repeats included. A null text counts as empty, and other nulls stay.
+    """
     codec = BytePairCodec(tokenizer_file(spark, BYTE_VOCABULARY))
     return docs.select("doc_id", "lang", "source", "text", codec.round_trip("text").alias("coded")).select(
         "doc_id",
@@ -61,3 +81,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("rainfare corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
