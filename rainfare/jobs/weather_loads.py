@@ -7,7 +7,7 @@ rows without gaps in order of arrival, above all earlier ids.
 from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.frames import distinct_periods, source_months, time_span
@@ -23,7 +23,7 @@ from rainfare.operators.observations import (
     polled_between,
     to_observations,
 )
-from rainfare.operators.ranking import with_serial_ids
+from rainfare.operators.ranking import number_and_count
 from rainfare.schemas import DIM_WEATHER, OBSERVATION_ORIGIN, OBSERVATIONS, record
 from rainfare.sources.scratch import broadcast_if_small, materialize
 from rainfare.sources.table import Marks, Table
@@ -50,37 +50,37 @@ def with_poll_columns(rows: DataFrame) -> DataFrame:
 def _store(
     rows: DataFrame,
     table: Table,
-    ids_used_up_to: int | None,
+    ids_used_up_to: int,
     drop_partitions: Collection[str] = (),
     drop_all: bool = False,
     marks: Marks | None = None,
 ) -> None:
-    """Commit rows that have their ids, together with the last id used, so that no load scans the table for it."""
-    written = Observation()
-    draft = table.draft(with_poll_columns(rows).observe(written, F.max("weather_id").alias("greatest")))
-    greatest = written.get["greatest"] if draft.folders else None
-    last = max((known for known in (greatest, ids_used_up_to) if known is not None), default=0)
-    table.commit(draft, drop_partitions, drop_all, {**(marks or {}), LAST_ID: last})
+    """Commit rows that have their ids, together with the last id used, so that no load scans for it."""
+    draft = table.draft(with_poll_columns(rows))
+    table.commit(draft, drop_partitions, drop_all, {**(marks or {}), LAST_ID: ids_used_up_to})
 
 
 def restore_observations(stored: DataFrame, table: Table) -> None:
     """Swap the whole table for rows that keep the ids they have, such as another warehouse's."""
     rows = conform(stored, record(DIM_WEATHER, OBSERVATION_ORIGIN), dict.fromkeys(OBSERVATION_ORIGIN.names))
-    _store(rows, table, table.version().marks.get(LAST_ID), drop_all=True)
+    draft = table.draft(with_poll_columns(rows))
+    greatest = table.read_draft(draft).agg(F.max("weather_id")).first()[0]
+    known = [used for used in (greatest, draft.base.marks.get(LAST_ID)) if used is not None]
+    table.commit(draft, drop_all=True, marks={LAST_ID: max(known, default=0)})
 
 
 def append_observations(
     observations: DataFrame, table: Table, marks: Marks | None = None, corrections: DataFrame | None = None
 ) -> None:
     """Append observations. In the same commit, stored rows take the values of the `corrections` with their path."""
-    used = last_id(table)
-    rows, touched = with_serial_ids(observations.select(*_CONTENT, "arrived_at"), "weather_id", used + 1, _ARRIVAL), []
+    used, touched = last_id(table), []
+    rows, count = number_and_count(observations.select(*_CONTENT, "arrived_at"), "weather_id", used + 1, _ARRIVAL)
     if corrections is not None:
         touched = source_months(polled_alike(corrections, table).join(corrections, "object_path", "left_semi"))
     if touched:
         winners = corrections.select("object_path", F.struct(*_CONTENT).alias("winner"))
         rows = _corrected(table.read(touched), winners, "object_path").unionByName(rows.drop("arrived_at"))
-    _store(rows, table, used, touched, marks=marks)
+    _store(rows, table, used + count, touched, marks=marks)
 
 
 def _corrected(stored: DataFrame, winners: DataFrame, key: str) -> DataFrame:
@@ -91,7 +91,8 @@ def _corrected(stored: DataFrame, winners: DataFrame, key: str) -> DataFrame:
 
 def replace_observations(observations: DataFrame, table: Table) -> None:
     """Swap the whole table for new observations in one commit, starting the ids afresh."""
-    _store(with_serial_ids(observations, "weather_id", 1, _ARRIVAL), table, None, drop_all=True)
+    rows, count = number_and_count(observations, "weather_id", 1, _ARRIVAL)
+    _store(rows, table, count, drop_all=True)
 
 
 def polled_alike(rows: DataFrame, table: Table) -> DataFrame:
@@ -153,9 +154,9 @@ def upsert_observations(observations: DataFrame, table: Table) -> None:
     touched = source_months(matched)
 
     used, unmatched = last_id(table), winners.join(matched, "recorded_at", "left_anti").select("winner.*")
-    inserted = with_serial_ids(unmatched, "weather_id", used + 1, ["recorded_at"])
+    inserted, count = number_and_count(unmatched, "weather_id", used + 1, ["recorded_at"])
     merged = _corrected(table.read(touched), winners, "recorded_at").unionByName(inserted)
-    _store(merged, table, used, drop_partitions=touched)
+    _store(merged, table, used + count, drop_partitions=touched)
 
 
 def compact_observations(stored: DataFrame, table: Table) -> DataFrame:

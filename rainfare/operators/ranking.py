@@ -1,6 +1,7 @@
 """Numbering rows: ranks for short reports, and serial ids and running totals for tables of any size."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,12 @@ def ranked(report: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def with_serial_ids(rows: DataFrame, name: str, first_id: int, order: list[str]) -> DataFrame:
-    """Add consecutive ids from `first_id` in the given order.
+    """Add consecutive ids from `first_id` in the given order."""
+    return number_and_count(rows, name, first_id, order)[0]
+
+
+def number_and_count(rows: DataFrame, name: str, first_id: int, order: list[str]) -> tuple[DataFrame, int]:
+    """The rows `with_serial_ids`, and how many ids that took.
 
     The rows are sorted into ranges and stored, which fixes their positions even if executors are
     lost. Each range then starts at the number of rows before it. Sorting by a salt last
@@ -29,15 +35,13 @@ def with_serial_ids(rows: DataFrame, name: str, first_id: int, order: list[str])
     """
     ordered = with_salt(rows, "_salt").orderBy(*order, "_salt")
     placed = materialize(ordered.select(*rows.columns, F.monotonically_increasing_id().alias("_place")))
-    placed = placed.withColumn("_range", F.shiftright("_place", _POSITION_BITS))
+    placed = placed.withColumn("_range", F.shiftright("_place", _POSITION_BITS).cast("int"))
     # One row per shuffle partition.
-    starts = (
-        placed.groupBy("_range")
-        .count()
-        .select("_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_start"))
-    )
-    serial = F.col("_start") + F.col("_place") % (1 << _POSITION_BITS) + first_id
-    return placed.join(F.broadcast(starts), "_range").select(*rows.columns, serial.alias(name))
+    sizes = dict(placed.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first_id)
+    start = f"array({', '.join(f'{start}L' for start in starts)})[_range]"
+    serial = F.expr(f"{start} + _place % {1 << _POSITION_BITS}")
+    return placed.select(*rows.columns, serial.alias(name)), sum(sizes.values())
 
 
 def with_total_before(

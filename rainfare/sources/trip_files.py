@@ -175,7 +175,10 @@ class TripLanding:
         return self.spark.read.parquet(issue.uri).withColumn("source_month", F.lit(month))
 
     def stream_arrivals(self, max_files_per_batch: int = 100_000) -> DataFrame:
-        """A stream of the `source_month` of every file and receipt that appears. It reads no file's content."""
+        """A stream of the `source_month` of every file and receipt that appears. It reads no file's content.
+
+        A file that another tool overwrites under the same name is no news to it.
+        """
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
         reader = reader.options(recursiveFileLookup=True, **stream_options(max_files_per_batch))
         files, receipts = (
