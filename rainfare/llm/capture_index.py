@@ -3,7 +3,7 @@
 Captures are sorted by a key that starts with the reversed host, so that a site and its subdomains are one key range.
 Each task writes its sorted range as a file of separately compressed blocks of lines, and beside it a sparse
 directory with one entry per block. A search finds the files and then the blocks by binary search, and fetches only
-those blocks, by range reads. The driver holds one entry per file; directories and blocks stay in the tasks.
+those blocks, by range reads. Only the list of files is collected; directories and blocks stay in the tasks.
 
 Odd rows: a null URL has the empty key, and text that is no URL is a key as it stands. All captures of a key are
 found, even if they fill many blocks and files.

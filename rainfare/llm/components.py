@@ -1,8 +1,8 @@
 """Connected components of a graph that fits on no single machine.
 
-Each round joins the links that meet in a task into stars, and then moves every node from its root to that
+Each pass joins the links that meet in a task into stars, and then moves every node from its root to that
 root's own root. These are the small-star and large-star steps of Kiveris et al. (2014), so a chain of
-any length settles in a logarithmic number of rounds, and the links never become more.
+any length settles in a logarithmic number of passes, and the links never become more.
 """
 
 from collections.abc import Iterable

@@ -1,7 +1,7 @@
 """Language identification by averaged embeddings of hashed subwords and a linear softmax (Joulin et al., 2016).
 
 Subwords are the runs of one to four characters within a lower-cased word and its two boundaries. Spark draws a
-bounded sample of labelled documents and turns them into subwords; stochastic gradient descent on the driver fits the
+bounded sample of labelled documents and turns them into subwords; stochastic gradient descent in NumPy fits the
 model. A part of the sample is set aside to calibrate the scores, with a temperature that depends on the length of
 the text. A score is the calibrated chance of being right among the learned languages, times the share of the text
 that is in their alphabet, and a text with a low score is rejected. Prediction reads every character of every text,
@@ -72,7 +72,7 @@ class LanguageModel:
     def fit(cls, documents: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0) -> LanguageModel:
         """Learn from the `text` and `lang` of at most `max_examples` documents, shared evenly among the languages.
 
-        An example takes 4 KB on the driver, however long its text.
+        The examples are collected, at 4 KB each however long their texts.
         """
         sample = _sample(documents, max_examples, seed)
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -212,7 +212,7 @@ def _sample(documents: DataFrame, max_examples: int, seed: int) -> pa.Table:
 
 
 def _examples(texts: pa.Array) -> pa.StructArray:
-    """The subwords of spans from all over each text. A text too short to fill them is read round and round."""
+    """The subwords of spans from all over each text. A text too short to fill them is read repeatedly."""
     windows, offsets = _windows(texts.to_pylist())
     lengths = np.diff(offsets)
     span, step = np.divmod(np.arange(_EXAMPLE), _SPAN)

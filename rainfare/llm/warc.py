@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
-from operator import itemgetter
 from string import punctuation
 from urllib.parse import quote
 
@@ -55,7 +54,7 @@ RECORDS = pa.schema(
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP_LEVEL = 3
 _END_OF_HEADERS = b"\r\n\r\n"
-# Captures within so many bytes of an archive are fetched by the same task.
+# Captures within so many bytes of an archive are fetched by the same task, and held in memory together.
 _READ_SPAN = 4 << 20
 
 
@@ -159,14 +158,14 @@ class _Writer:
         }
         if not page["is_revisit"]:
             return self._record("response", page["digest"] if original else place, fields, head + page["payload"])
-        reference = {
+        refers_to = {
             "WARC-Profile": _REVISIT_PROFILE,
             "WARC-Refers-To": self._record_id(page["digest"]),
             "WARC-Refers-To-Target-URI": _as_header(original["url"]),
             "WARC-Refers-To-Date": self.date,
             "WARC-Refers-To-Page-ID": original["page_id"],
         }
-        return self._record("revisit", place, fields | reference, head)
+        return self._record("revisit", place, fields | refers_to, head)
 
     def _record_id(self, name: str) -> str:
         return f"<{uuid.uuid5(self.collection, name).urn}>"
@@ -184,7 +183,7 @@ def _as_header(url: str | None) -> str | None:
 
 
 def _read_records(folder: TaskFolder, batches: Batches) -> Batches:
-    for name, captures in groupby(rows_of(batches), itemgetter("file")):
+    for (name, _), captures in groupby(rows_of(batches), lambda row: (row["file"], row["offset"] // _READ_SPAN)):
         with folder.open(name) as file:
             members = (file.read_at(capture["length"], capture["offset"]) for capture in captures)
             yield from as_batches((_parse(gzip.decompress(member)) for member in members), RECORDS)
