@@ -75,6 +75,7 @@ class DensityMap:
         self._page, size = page, len(page.elements)
         self._furniture, self._in_article = find_furniture(page), page.within(is_article)
         self._headlines = page.totals(map(is_headline, page.elements))
+        self._headed = {element.parent for element in page.elements if is_headline(element)}
         # What lies below each element, with furniture left out instead of counted as links.
         self._content = [Counts() for _ in range(size)]
         self.density, self.density_sum = [0.0] * size, [0.0] * size
@@ -117,8 +118,7 @@ class DensityMap:
 
     def _core(self) -> Element | None:
         """The element of greatest density sum, or the container around it if it is a mere piece of prose."""
-        with_paragraphs = {element.parent for element in self._page.elements if element.tag == "p"}
-        headed = {element.parent for element in self._page.elements if is_headline(element)} & with_paragraphs
+        headed = self._headed & {element.parent for element in self._page.elements if element.tag == "p"}
 
         def merit(element: Element) -> float:
             is_declared = self._in_article[element.number] or element in headed
@@ -157,10 +157,12 @@ class DensityMap:
 
     def _continues(self, element: Element, beside: Element, threshold: float) -> bool:
         """Whether a sibling of an element on the path is the article's headline, or another dense part of it."""
-        at = element.number
+        at, parent = element.number, element.parent
         if self._headlines[at] and not self._headlines[beside.number] and at < beside.number:
-            return not self._content[at].link_chars and (is_headline(element) or element.parent.tag != "body")
+            return not self._content[at].link_chars and (is_headline(element) or parent.tag != "body")
+        if element.tag in _PROSE and parent in self._headed:
+            return at < beside.number or self.density[at] >= threshold
         kind = element.attributes.get("class")
         is_alike = element.tag == beside.tag and kind == beside.attributes.get("class")
         is_part = is_alike and (element.tag == "section" or bool(kind)) and not self._headlines[beside.number]
-        return is_part and self.density[at] >= threshold
+        return (is_part or parent.tag == "main") and self.density[at] >= threshold

@@ -43,6 +43,10 @@ LAYOUTS = {
         <form><label>Mail</label><input></form><div><p>{THIRD}</div><footer>Filed under things</footer></article>""",
     "sections": f"""<div>{LINKS}</div><div><h1>{TITLE}</h1><section><p>{FIRST}</p><p>Short.</p></section>
         <section><p>{SECOND}</p><p>{THIRD}</p></section></div><div>{LINKS}</div>""",
+    "lead apart": f"""<div>{LINKS}</div><div><h1>{TITLE}</h1><blockquote>{FIRST}</blockquote><h2>Short.</h2>
+        <div><p>{SECOND}<p>{THIRD}</div></div>""",
+    "split around an advert": f"""<div>{LINKS}</div><main><div class=x1><h1>{TITLE}</h1><p>{FIRST}<p>Short.</div>
+        <div><a href=/buy>Buy this now</a></div><div class=x2><p>{SECOND}<p>{THIRD}</div></main>""",
     "headline apart": f"""<div>{LINKS}</div><div><div><h1>{TITLE}</h1></div>
         <div>{FIRST}<p>Short.</p>{SECOND}<hr>{THIRD}</div><div>{COMMENTS}</div></div>""",
 }
