@@ -22,7 +22,8 @@ from rainfare.llm.queries import BYTE_VOCABULARY, is_held_out, tokenizer_file
 from rainfare.llm.simhash import drop_near_duplicates
 from rainfare.session import build_session
 from rainfare.sources.inputs import read_input_as_written
-from rainfare.sources.scratch import materialize
+from rainfare.sources.scratch import scratch_folder, scratch_scope
+from rainfare.sources.storage import Location
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,11 +76,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table of a folder."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` table of a folder.
+
+    With a `work_dir`, the stages' results are kept there, and another run resumes after the last finished one.
+    """
+    results = Location(spark, work_dir) if work_dir else scratch_folder(spark, "pipeline")
     docs = read_input_as_written(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not (results / name).matching("*/_SUCCESS"):
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet((results / name).unique_child("attempt-").uri)
+        docs = spark.read.parquet((results / name).matching("*/_SUCCESS")[0].parent.uri)
     return docs
 
 
@@ -87,8 +95,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the encoded documents")
+    parser.add_argument("--work-dir", help="shared folder that keeps the stages' results, to resume from")
     options = parser.parse_args()
-    run(build_session("rainfare corpus pipeline"), options.tables).write.parquet(options.output)
+    run(build_session("rainfare corpus pipeline"), options.tables, options.work_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":
