@@ -1,9 +1,12 @@
 """The corpus pipeline, stage by stage, and the queries whose results SQL states."""
 
+import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -46,6 +49,25 @@ def test_the_pipeline_runs_on_empty_and_odd_tables(spark, tmp_path, rows):
     assert all(decoded) and bool(decoded) == bool(rows)
 
 
+def test_a_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "text")]).write.parquet(str(tmp_path / "documents.parquet"))
+    conditions = iter(["true", "raise_error('stopped') IS NULL", "true"])
+
+    def stage(_, docs, __):
+        return docs.where(next(conditions)).withColumn("doc_id", F.col("doc_id") * 10)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+    assert values(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work")), "doc_id") == [100]
+
+
+def test_the_rest_of_the_library_does_not_depend_on_these_operators():
+    own = Path(queries.__file__).parent
+    others = (source for source in own.parent.rglob("*.py") if own not in source.parents)
+    assert [source.name for source in others if re.search(r"\bllm\b", source.read_text())] == []
+
+
 @pytest.mark.parametrize("query", [queries.embedding_duplicates, queries.web_archive_round_trip])
 def test_a_query_equals_its_sql_on_a_table_with_copies(spark, tmp_path, query):
     vectors = np.random.default_rng(1).normal(size=(150, 4)).tolist()
