@@ -1,11 +1,14 @@
 """What a page itself says about its parts: which are its article, and which only surround that."""
 
 import re
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 from rainfare.llm.html_tree import HEADINGS, Element, Page
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
+_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav select svg template video".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
     commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr
@@ -42,33 +45,32 @@ def is_headline(element: Element) -> bool:
 def find_furniture(page: Page) -> list[bool]:
     """For each element, whether it is or lies in a menu, notice, advert, form, comment or the like.
 
-    A mark on a wrapper of the whole article doesn't count.
+    An article within an article is a comment on it. A mark on a wrapper of the whole article doesn't count.
     """
     chars, in_article = page.totals(page.own_chars), page.within(is_article)
     articles, headlines = (page.totals(map(test, page.elements)) for test in (is_article, is_headline))
-    mains, captioned = page.totals(element.tag == "main" for element in page.elements), _captioned(page, chars)
+    mains = page.totals(element.tag == "main" for element in page.elements)
+    captions = (heading for heading, text in _headings(page) if _FURNITURE_CAPTION.fullmatch(text))
+    captioned = {heading.parent for heading in captions if heading.number == heading.parent.number + 1}
 
     def is_furniture(element: Element) -> bool:
         at, names = element.number, _names(element)
+        if mains[at] or headlines[at] and articles[at] == 1:
+            return False
         if not in_article[at] and (element.tag == "header" or not _HEADER_WORDS.isdisjoint(names)):
-            return not mains[at]
+            return True
         is_named = element.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
-        is_wrapper = mains[at] or headlines[at] and (articles[at] == 1 or 2 * chars[at] > chars[0])
-        return (is_named or element in captioned or _is_hidden(element)) and not is_wrapper
+        is_nested = element.tag == "article" and in_article[element.parent.number]
+        is_marked = is_named or is_nested or element in captioned or _is_hidden(element)
+        return is_marked and not (headlines[at] and 2 * chars[at] > chars[0])
 
     return page.within(is_furniture)
 
 
-def _captioned(page: Page, chars: list[int]) -> set[Element]:
-    """The containers that open with a heading that is nothing but a caption of furniture."""
-    headings = (
-        element.block
-        for _, element, text in page.texts
-        if element.block.tag in HEADINGS
-        and chars[element.block.number] == len(text.strip())
-        and _FURNITURE_CAPTION.fullmatch(text)
-    )
-    return {heading.parent for heading in headings if heading.number - 1 == heading.parent.number > 0}
+def _headings(page: Page) -> Iterator[tuple[Element, str]]:
+    runs = ((element.block, text) for _, element, text in page.texts if element.block.tag in HEADINGS)
+    for heading, own in groupby(runs, itemgetter(0)):
+        yield heading, " ".join("".join(text for _, text in own).split())
 
 
 def _names(element: Element) -> list[str]:

@@ -3,8 +3,10 @@
 Every element gets a density: its characters per tag, raised where they are plain text and lowered where they are
 links. The element whose children's densities have the greatest sum is the core of the article. The least density
 on the path from there to the body is the page's threshold. It decides which of the core's neighbours continue the
-article, and which lists of links inside it go. Elements that the page itself marks as menus, notices, adverts,
-forms or comments weigh like links and are never part of the result.
+article, and which lists of links inside it go.
+
+Density alone cannot tell an article from a long thread of comments. So nested children count for less in a sum than
+paragraphs do, and what the page itself marks as `furniture` weighs like links and is never part of the result.
 
 Odd rows: null or broken markup, and a page without an article, give the empty text or whatever text can be read.
 Of two equally good cores, the earlier wins. Rows are independent, so repeats and other columns don't matter, and
@@ -26,14 +28,16 @@ from rainfare.llm.html_tree import BLOCKS, HEADINGS, Element, Page
 
 # Elements that are a piece of running text, and so never a whole article.
 _PROSE = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre table tbody tr ul".split())
-# How much a density sum counts for more where the page says that its article is.
-_DECLARED_ARTICLE_WEIGHT = 8
+# A child made of further blocks, like a comment with its author, counts this much of a paragraph in a density sum.
+_NESTED_CHILD_WEIGHT = 1 / 8
+# How much a density sum counts for in an article element, and directly under a headline.
+_ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 8, 2
 
 
 def main_text(html: Column | str) -> Column:
     """The article of a whole page, as blocks in page order with an empty line between them.
 
-    Character references are decoded, and white space within a block, line breaks included, becomes one space.
+    Character references are decoded, and white space within a block, or a single line break, becomes one space.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -76,6 +80,7 @@ class DensityMap:
         self._furniture, self._in_article = find_furniture(page), page.within(is_article)
         self._headlines = page.totals(map(is_headline, page.elements))
         self._headed = {element.parent for element in page.elements if is_headline(element)}
+        self._with_paragraphs = {element.parent for element in page.elements if element.tag == "p"}
         # What lies below each element, with furniture left out instead of counted as links.
         self._content = [Counts() for _ in range(size)]
         self.density, self.density_sum = [0.0] * size, [0.0] * size
@@ -94,6 +99,7 @@ class DensityMap:
                 self._content[at].add(run)
                 paragraphs[element.block, paragraph].add(run)
         link_share = (sum(own.link_chars for own in counts) or 1) / (sum(page.own_chars) or 1)
+        nested = {element.parent.block for element in page.elements if element.tag in BLOCKS}
 
         for element in reversed(page.elements[1:]):
             at, parent = element.number, element.parent
@@ -103,7 +109,8 @@ class DensityMap:
             if not self._furniture[at]:
                 self._content[parent.number].add(tag, self._content[at])
                 if element.tag in BLOCKS:
-                    self.density_sum[parent.block.number] += self.density[at]
+                    weight = _NESTED_CHILD_WEIGHT if element in nested and self._content[at].tags > 1 else 1
+                    self.density_sum[parent.block.number] += weight * self.density[at]
                 else:
                     paragraphs[element.block, element.paragraph].add(tag)
         self.density[0] = counts[0].density(link_share)
@@ -117,12 +124,16 @@ class DensityMap:
         return "\n\n".join(filter(None, blocks))
 
     def _core(self) -> Element | None:
-        """The element of greatest density sum, or the container around it if it is a mere piece of prose."""
-        headed = self._headed & {element.parent for element in self._page.elements if element.tag == "p"}
+        """The element of greatest density sum, or the container around it if it is a mere piece of prose.
+
+        If an article element has a headline, only what is inside competes.
+        """
+        is_certain = self._page.within(lambda element: is_article(element) and self._has_headline(element))
 
-        def merit(element: Element) -> float:
-            is_declared = self._in_article[element.number] or element in headed
-            return self.density_sum[element.number] * (_DECLARED_ARTICLE_WEIGHT if is_declared else 1)
+        def merit(element: Element) -> tuple[bool, float]:
+            at = element.number
+            weight = _ARTICLE_WEIGHT if self._in_article[at] else _HEADLINE_WEIGHT if element in self._headed else 1
+            return is_certain[at], weight * self.density_sum[at]
 
         readable = (element for element, own in zip(self._page.elements, self._content) if own.chars > own.link_chars)
         core = max(readable, key=merit, default=None)
@@ -149,6 +160,9 @@ class DensityMap:
                 kept[at] = kept[element.parent.number] or bool(beside) and self._continues(element, beside, threshold)
         return kept
 
+    def _has_headline(self, element: Element) -> bool:
+        return self._headlines[element.number] > 0
+
     def _is_link_list(self, element: Element, threshold: float) -> bool:
         content = self._content[element.number]
         is_container = element.tag in BLOCKS and element.tag not in HEADINGS and element.tag not in ("p", "li")
@@ -158,11 +172,12 @@ class DensityMap:
     def _continues(self, element: Element, beside: Element, threshold: float) -> bool:
         """Whether a sibling of an element on the path is the article's headline, or another dense part of it."""
         at, parent = element.number, element.parent
-        if self._headlines[at] and not self._headlines[beside.number] and at < beside.number:
+        if self._has_headline(element) and not self._has_headline(beside) and at < beside.number:
             return not self._content[at].link_chars and (is_headline(element) or parent.tag != "body")
         if element.tag in _PROSE and parent in self._headed:
             return at < beside.number or self.density[at] >= threshold
         kind = element.attributes.get("class")
         is_alike = element.tag == beside.tag and kind == beside.attributes.get("class")
-        is_part = is_alike and (element.tag == "section" or bool(kind)) and not self._headlines[beside.number]
-        return (is_part or parent.tag == "main") and self.density[at] >= threshold
+        is_section = element.tag == "section" or kind or parent in self._headed and element in self._with_paragraphs
+        is_part = is_alike and is_section and not self._has_headline(beside)
+        return bool(is_part or parent.tag == "main") and self.density[at] >= threshold

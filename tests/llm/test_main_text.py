@@ -47,6 +47,12 @@ LAYOUTS = {
         <div><p>{SECOND}<p>{THIRD}</div></div>""",
     "split around an advert": f"""<div>{LINKS}</div><main><div class=x1><h1>{TITLE}</h1><p>{FIRST}<p>Short.</div>
         <div><a href=/buy>Buy this now</a></div><div class=x2><p>{SECOND}<p>{THIRD}</div></main>""",
+    "title block": f"""<div>{LINKS}</div><div><div><h1>{TITLE}</h1></div><div><div><p>{FIRST}</div><div><p>Short.</div>
+        <div><p>{SECOND}</div><div><p>{THIRD}</div></div><div>{COMMENTS * 5}</div></div>""",
+    "nameless sections": f"""<div>{LINKS}</div><div><h1>{TITLE}</h1><div><p>{FIRST}<p>Short.</div>
+        <div><p>{SECOND}<p>{THIRD}</div><div>{COMMENTS}</div></div>""",
+    "divisions as paragraphs": f"""<div>{LINKS}{BLURB}</div><div>{ARTICLE.replace("p>", "div>")}</div>
+        <div>{COMMENTS * 5}</div>""",
     "headline apart": f"""<div>{LINKS}</div><div><div><h1>{TITLE}</h1></div>
         <div>{FIRST}<p>Short.</p>{SECOND}<hr>{THIRD}</div><div>{COMMENTS}</div></div>""",
 }
@@ -62,6 +68,18 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract(f"{head}<body class='nav-open'>{LAYOUTS[layout]}</body></html>") == ARTICLE_TEXT
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        f"<article><h1>Brief</h1><p>One line.</p><div>{LONG_THREAD}</div></article>",
+        "<header><div class=ad>Never closed <article><h1>Brief</h1>One line.</article>",
+    ],
+    ids=["nested comments", "unclosed furniture"],
+)
+def test_a_short_article_that_the_page_points_to_beats_longer_text(article):
+    assert extract(f"<div>{LINKS}</div>{article}<div>{BLURB * 9}</div>") == "Brief\n\nOne line."
+
+
 def test_references_white_space_and_inline_markup():
     markup = """<article><p title="a > b"> A&amp;B &lt;i&gt; caf&eacute;&#33;&#x21;&nbsp;x <!-- <p>no --> 1 < 2
         <B>bo</B>ld<br>line <a href=/x>link</a>.<ul><li>one<li>two</ul><pre>a\n\n  b</pre><p> </p></article>"""
