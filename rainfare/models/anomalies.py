@@ -13,11 +13,12 @@ Deviations are counted in standard deviations estimated from deciles, which the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainfare.functions.trips import PICKUP
 from rainfare.models.tariff import fit_tariffs
 from rainfare.operators.cleaning import clean_trips
+from rainfare.operators.lookup import look_up
 from rainfare.operators.stats import exact_quantiles
 from rainfare.operators.trip_audits import CHARGES
-from rainfare.sources.scratch import broadcast_if_small
 
 SIGNALS = ("pace", "fare", "tip", "total")
 ANOMALY_THRESHOLD = 6.0
@@ -55,7 +56,7 @@ def score_trips(raw: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFra
     deviations = _with_deviations(trips).withColumn("tariff", F.expr("coalesce(rate_code_id, -1)"))
     ordinary = deviations.where(f"abs(pace_z) < {threshold} AND abs(price_z) < {threshold}")
     tariffs = fit_tariffs(ordinary, "tariff").where(F.col("nb_trips") >= _MIN_TRIPS_PER_TARIFF)
-    priced = deviations.join(broadcast_if_small(tariffs), "tariff", "left").withColumn(
+    priced = look_up(deviations, tariffs, "tariff", spread_by=PICKUP).withColumn(
         "expected_fare", F.expr("base_fare + per_distance * trip_distance + per_minute * trip_duration_minutes")
     )
     fare_spread = f"hypot(try_divide(rmse, expected_fare), {_FARE_TOLERANCE})"
@@ -88,7 +89,7 @@ def _with_deviations(trips: DataFrame) -> DataFrame:
         f"({name} - {name}_median) / greatest({name}_spread, {least_spread}) AS {name}_z"
         for name, (_, least_spread) in _MEASURES.items()
     )
-    return measured.join(broadcast_if_small(_norms(measured)), "band", "left").selectExpr(*trips.columns, *deviations)
+    return look_up(measured, _norms(measured), "band", spread_by=PICKUP).selectExpr(*trips.columns, *deviations)
 
 
 def _norms(measured: DataFrame) -> DataFrame:

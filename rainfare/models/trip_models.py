@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from rainfare.functions.times import hour_start
 from rainfare.functions.trips import PICKUP
+from rainfare.operators.lookup import look_up
 from rainfare.operators.questions import USUAL_DISTANCE, USUAL_DURATION, USUAL_TIP
 from rainfare.operators.weather_effects import hourly_categories
 from rainfare.schemas import DOUBLE, record
-from rainfare.sources.scratch import broadcast_if_small, materialize, read_join_side
+from rainfare.sources.scratch import JoinSide, broadcast_if_small, materialize
 from rainfare.sources.storage import Location
 
 
@@ -43,7 +44,7 @@ class TripModel:
     def fit(self, trips: DataFrame, saved: Location) -> None:
         """Learn from the trips to which the model applies, and save the effects in a new folder."""
         levels = self._with_levels(trips)
-        examples = materialize(levels.selectExpr(*self.factors, "score", f"{self.label} AS label"))
+        examples = materialize(levels.selectExpr(PICKUP, *self.factors, "score", f"{self.label} AS label"))
         for factor in self.factors:
             examples.groupBy(factor).agg(F.expr(self.effect).alias("effect")).write.parquet((saved / factor).uri)
             examples = _add_effect(examples, factor, saved)
@@ -62,8 +63,8 @@ class TripModel:
 
 def _add_effect(rows: DataFrame, factor: str, saved: Location) -> DataFrame:
     """A level that training never saw has no effect."""
-    effects = read_join_side(saved / factor, record(**{factor: rows.schema[factor].dataType}, effect=DOUBLE))
-    joined = rows.join(effects, factor, "left")
+    effects = JoinSide(saved / factor, record(**{factor: rows.schema[factor].dataType}, effect=DOUBLE))
+    joined = look_up(rows, effects, factor, spread_by=PICKUP)
     return joined.withColumn("score", F.expr("score + coalesce(effect, 0)")).drop("effect")
 
 

@@ -1,21 +1,24 @@
-"""A left join that holds up when one key has a large share of the rows."""
+"""Joining a table of one row per key to rows of which one key may have a large share."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.session import shuffle_partitions
-from rainfare.sources import scratch
+from rainfare.sources.scratch import JoinSide
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Add the columns of a table with one row per key. Rows whose key it lacks get nulls.
+def look_up(
+    rows: DataFrame, table: DataFrame | JoinSide, keys: str | list[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join the table to the rows, by default keeping those whose key it lacks.
 
     The table is stored and measured. A small one is broadcast. Otherwise, a hash of the column `spread_by`
     splits every key's rows over the tasks, and the table's row is copied only to the splits that occur.
     """
-    stored, size = scratch.materialize_and_measure(table)
-    if size <= scratch.MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(stored), key, "left")
+    side = table if isinstance(table, JoinSide) else JoinSide.store(table)
+    keys = [keys] if isinstance(keys, str) else keys
+    if side.is_small:
+        return rows.join(F.broadcast(side.rows), keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    copies = salted.select(key, "_salt").distinct().join(stored, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(side.rows, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from rainfare.functions.numbers import round_half_away, without_float_noise
 from rainfare.functions.trips import DROPOFF, PICKUP
+from rainfare.operators.lookup import look_up
 from rainfare.operators.ranking import ranked
 from rainfare.operators.totals import TRIP_MEASURES, mean_of, trip_totals, weighted_mean
-from rainfare.sources.scratch import broadcast_if_small
 
 SLOT = ["pickup_hour", "day_of_week"]
 
@@ -137,4 +137,4 @@ def trips_in_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "pu_location_id", "total_trips AS zone_trips", "avg_tip_percentage AS zone_avg_tip_percentage"
     )
     shown = trips.select("pu_location_id", PICKUP, "pickup_hour", "total_amount", "tip_percentage")
-    return shown.join(broadcast_if_small(figures), "pu_location_id")
+    return look_up(shown, figures, "pu_location_id", spread_by=PICKUP, how="inner")

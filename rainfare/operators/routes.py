@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rainfare.functions.trips import PICKUP, duration_seconds
 from rainfare.operators import stats
+from rainfare.operators.lookup import look_up
 from rainfare.operators.totals import mean_of, sums_and_counts
-from rainfare.sources.scratch import broadcast_if_small
+from rainfare.sources.scratch import JoinSide
 
 ROUTE = ["pu_location_id", "do_location_id"]
 
@@ -36,10 +37,9 @@ def top_routes(trips: DataFrame, per_zone: int = 3) -> DataFrame:
         "row_rank": F.row_number().over(zone.orderBy(F.desc("nb_trips"), "do_location_id")),
         "zone_share": F.col("nb_trips") / F.sum("nb_trips").over(zone),
     }
-    winners = broadcast_if_small(route_counts(trips).withColumns(ranking).where(F.col("row_rank") <= per_zone))
+    winners = JoinSide.store(route_counts(trips).withColumns(ranking).where(F.col("row_rank") <= per_zone))
     counts = (
-        on_known_routes(trips)
-        .join(winners, ROUTE, "left_semi")
+        look_up(on_known_routes(trips), winners, ROUTE, spread_by=PICKUP, how="left_semi")
         .groupBy(*ROUTE, "duration_seconds")
         .agg(F.count("*").alias("count"), *sums_and_counts(["total_amount"]))
     )
@@ -51,7 +51,7 @@ def top_routes(trips: DataFrame, per_zone: int = 3) -> DataFrame:
             mean_of("total_amount").alias("avg_ticket"),
         )
     )
-    return typical.join(winners, ROUTE).select(
+    return typical.join(winners.rows, ROUTE).select(
         "pu_location_id", "row_rank", "do_location_id", "nb_trips", "zone_share", "median_minutes", "avg_ticket"
     )
 
@@ -60,11 +60,12 @@ def route_duration_outliers(trips: DataFrame, min_trips: int = 10, fence: float
     """The trips more than `fence` interquartile ranges outside their own route's quartiles."""
     timed = on_known_routes(trips).select(*ROUTE, PICKUP, "duration_seconds")
     quartiles = stats.exact_quantiles(timed, ROUTE, "duration_seconds", {"q1_seconds": 0.25, "q3_seconds": 0.75})
-    judged = broadcast_if_small(quartiles.where(F.col("count") >= min_trips).drop("count"))
+    judged = quartiles.where(F.col("count") >= min_trips).drop("count")
     seconds, lower, upper = F.col("duration_seconds"), F.col("q1_seconds"), F.col("q3_seconds")
     margin = (upper - lower) * fence
     side = F.when(seconds > upper + margin, "slow").when(seconds < lower - margin, "fast")
-    return timed.join(judged, ROUTE).withColumn("side", side).where("side IS NOT NULL")
+    compared = look_up(timed, judged, ROUTE, spread_by=PICKUP, how="inner")
+    return compared.withColumn("side", side).where("side IS NOT NULL")
 
 
 def route_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:

@@ -52,31 +52,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(_store(rows).uri)
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Materialize a join side, so that its real size can decide whether it is broadcast.
+class JoinSide:
+    """The `rows` of a Parquet folder, whose real size says whether it `is_small` enough to broadcast.
 
     Spark cannot tell beforehand that an aggregate of a huge table is small, and would shuffle both sides.
     """
-    stored, size = materialize_and_measure(rows)
-    return F.broadcast(stored) if size <= max_bytes else stored
 
+    def __init__(self, folder: Location, schema: StructType):
+        self.rows = folder.spark.read.schema(schema).parquet(folder.uri)
+        self.is_small = folder.size_bytes() <= MAX_BROADCAST_BYTES
 
-def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows as a stored table, and its bytes.
-
-    The rows are rebalanced so that thousands of nearly empty files don't inflate the measure.
-    """
-    folder = _store(rows.hint("rebalance"))
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri), folder.size_bytes()
+    @classmethod
+    def store(cls, rows: DataFrame) -> "JoinSide":
+        """The rows are rebalanced so that thousands of nearly empty files don't inflate the measure."""
+        return cls(_store(rows.hint("rebalance")), rows.schema)
 
 
-def read_join_side(folder: Location, schema: StructType, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """A Parquet folder, marked for broadcast if it has at most `max_bytes`.
-
-    A larger one stays unmarked: the join then shuffles, and adaptive execution splits its hot keys.
-    """
-    rows = folder.spark.read.schema(schema).parquet(folder.uri)
-    return F.broadcast(rows) if folder.size_bytes() <= max_bytes else rows
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows as a stored `JoinSide`, marked for broadcast if it is small. For uneven keys, use `look_up`."""
+    side = JoinSide.store(rows)
+    return F.broadcast(side.rows) if side.is_small else side.rows
 
 
 def _store(rows: DataFrame) -> Location:

@@ -73,8 +73,9 @@ def test_no_loop_joins_and_no_python(plan_of, name):
 
 
 @pytest.mark.parametrize(("max_bytes", "join"), [(1_000_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_a_side_is_broadcast_only_within_its_size_limit(plan_of, max_bytes, join):
-    assert join in plan_of(lambda spark, _: spark.range(9).join(broadcast_if_small(spark.range(999), max_bytes), "id"))
+def test_a_side_is_broadcast_only_within_its_size_limit(plan_of, max_bytes, join, monkeypatch):
+    monkeypatch.setattr("rainfare.sources.scratch.MAX_BROADCAST_BYTES", max_bytes)
+    assert join in plan_of(lambda spark, _: spark.range(9).join(broadcast_if_small(spark.range(999)), "id"))
 
 
 def test_a_late_file_is_compared_with_its_own_hour_only(spark, warehouse, plan_of):
