@@ -54,13 +54,10 @@ def poll_second(object_path: Column | str) -> Column:
 
 def celsius(temperature: Column, units: Column) -> Column:
     """A temperature in one of the service's unit systems as °C; null for an unknown system."""
-    return (
-        F.when(units == "metric", temperature)
-        .when(units == "imperial", (temperature - 32) / 1.8)
-        .when(units == "standard", temperature - 273.15)
-    )
+    freezing = F.when(units == "metric", 0.0).when(units == "imperial", 32.0).when(units == "standard", 273.15)
+    return (temperature - freezing) / F.when(units == "imperial", 1.8).otherwise(1.0)
 
 
 def metres_per_second(speed: Column, units: Column) -> Column:
     """A wind speed in one of the service's unit systems as m/s; null for an unknown system."""
-    return F.when(units.isin("metric", "standard"), speed).when(units == "imperial", speed * 0.44704)
+    return speed * F.when(units.isin("metric", "standard"), 1.0).when(units == "imperial", 0.44704)

@@ -28,7 +28,7 @@ _OBJECT_PATH = r"(?!\.\.?/)[^/]+/\d{4}/\d{2}/\d{2}/[^/]+\.json"
 
 # The service sometimes quotes these measures, or gives a whole one a fraction.
 _LOOSE_MEASURES = {"main": ("temp", "feels_like", "humidity"), "wind": ("speed", "deg")}
-_TEMPERATURES = ("temp", "feels_like", "temp_min", "temp_max")
+_TO_METRIC = dict.fromkeys(("temp", "feels_like", "temp_min", "temp_max"), celsius) | {"speed": metres_per_second}
 
 
 def _lenient(schema: StructType) -> StructType:
@@ -39,15 +39,21 @@ def _lenient(schema: StructType) -> StructType:
     return record(**columns)
 
 
-def _typed(rows: DataFrame) -> DataFrame:
-    """Rows that were read under a `_lenient` schema, with their declared types."""
+def _typed(rows: DataFrame, primary_only: bool, units: Column | None = None) -> DataFrame:
+    """Rows that were read under a `_lenient` schema, with their declared types, and from `units` in metric ones."""
     condition = SNAPSHOT_FILE["weather"].dataType.elementType
-    columns = {"weather": F.transform("weather", lambda text: F.from_json(text, condition))}
-    for parent, names in _LOOSE_MEASURES.items():
+    listed = F.slice("weather", 1, 1) if primary_only else F.col("weather")
+    columns = {"weather": F.transform(listed, lambda text: F.from_json(text, condition))}
+    for parent, loose in _LOOSE_MEASURES.items():
         columns[parent] = F.col(parent)
-        for name in names:
-            number = decimal_number(F.col(parent)[name]).try_cast(SNAPSHOT_FILE[parent].dataType[name].dataType)
-            columns[parent] = columns[parent].withField(name, number)
+        for field in SNAPSHOT_FILE[parent].dataType:
+            value = as_read = F.col(parent)[field.name]
+            if field.name in loose:
+                value = decimal_number(value).try_cast(field.dataType)
+            if field.name in _TO_METRIC and units is not None:
+                value = _TO_METRIC[field.name](value, units)
+            if value is not as_read:
+                columns[parent] = columns[parent].withField(field.name, value)
     return rows.withColumns(columns)
 
 
@@ -77,11 +83,14 @@ class SnapshotFiles:
         return self._read([day], f"weather_{day:%Y%m%d}_{hour:02d}*.json", required)
 
     def stream(self, max_files_per_batch: int = 100_000) -> DataFrame:
-        """All files as a stream, including those that turn up late in old folders or with old file times."""
+        """All files as a stream, including those that turn up late in old folders or with old file times.
+
+        Streams use only a snapshot's primary condition, so no other is parsed.
+        """
         reader = self.spark.readStream.schema(_FILE_AS_READ).options(
             multiLine=True, pathGlobFilter="weather_*.json", **stream_options(max_files_per_batch)
         )
-        return self._with_origin(reader.json((self.location / "*" / _DAY_FOLDERS).uri))
+        return self._with_origin(reader.json((self.location / "*" / _DAY_FOLDERS).uri), primary_only=True)
 
     def write(self, snapshots: DataFrame) -> None:
         """Lay out archived snapshots as files again, one per distinct `object_path`.
@@ -115,9 +124,9 @@ class SnapshotFiles:
         return snapshots
 
     @staticmethod
-    def _with_origin(files: DataFrame) -> DataFrame:
+    def _with_origin(files: DataFrame, primary_only: bool = False) -> DataFrame:
         encoded = F.substring_index("_metadata.file_path", "/", -5)
-        return _typed(files).select(
+        return _typed(files, primary_only).select(
             F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("object_path"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
             *SNAPSHOT_FILE.names,
@@ -168,11 +177,11 @@ class SnapshotBundles:
         return snapshots
 
     def stream(self, max_files_per_batch: int = 10_000) -> DataFrame:
-        """All snapshots as a stream, including those that turn up late in old day folders."""
+        """All snapshots as a stream with only their primary condition, including late ones in old day folders."""
         reader = self.spark.readStream.schema(_LINE_AS_READ).options(
             recursiveFileLookup=True, **stream_options(max_files_per_batch)
         )
-        return self._with_origin(self._with_folder(reader.json(self.location.uri)))
+        return self._with_origin(self._with_folder(reader.json(self.location.uri)), primary_only=True)
 
     @staticmethod
     def _with_folder(lines: DataFrame) -> DataFrame:
@@ -182,18 +191,11 @@ class SnapshotBundles:
         )
 
     @staticmethod
-    def _with_origin(lines: DataFrame) -> DataFrame:
+    def _with_origin(lines: DataFrame, primary_only: bool = False) -> DataFrame:
         """Lines that don't carry a path get the one that their city's collector would have used."""
         origin = {
             "object_path": F.coalesce("object_path", cycle_path("_city", parse_stamp(F.col("_ingested_at")))),
             "arrived_at": F.coalesce("arrived_at", "landed_at"),
         }
-        return _in_metric_units(_typed(lines)).withColumns(origin).select(SNAPSHOTS.names)
-
-
-def _in_metric_units(lines: DataFrame) -> DataFrame:
-    units, main = F.coalesce("_units", F.lit("metric")), F.col("main")
-    for name in _TEMPERATURES:
-        main = main.withField(name, celsius(F.col("main")[name], units))
-    wind = F.col("wind").withField("speed", metres_per_second(F.col("wind.speed"), units))
-    return lines.withColumns({"main": main, "wind": wind})
+        typed = _typed(lines, primary_only, units=F.coalesce("_units", F.lit("metric")))
+        return typed.withColumns(origin).select(SNAPSHOTS.names)

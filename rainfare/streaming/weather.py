@@ -18,7 +18,7 @@ def load_snapshot_stream(snapshots: DataFrame, table: Table, run: StreamRun) ->
     def write(batch: DataFrame, marks: Marks) -> None:
         append_observations(batch, table, marks=marks)
 
-    return write_once(to_observations(snapshots), run, {table: write})
+    return write_once(to_observations(snapshots), run, {table: write}, store_batch=True)
 
 
 def load_distinct_snapshots(snapshots: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
@@ -30,7 +30,7 @@ def load_distinct_snapshots(snapshots: DataFrame, table: Table, run: StreamRun)
     def write(batch: DataFrame, marks: Marks) -> None:
         append_observations(not_yet_loaded(batch, table).dropDuplicates(["object_path"]), table, marks=marks)
 
-    return write_once(to_observations(snapshots), run, {table: write})
+    return write_once(to_observations(snapshots), run, {table: write}, store_batch=True)
 
 
 def maintain_weather_slots(snapshots: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
