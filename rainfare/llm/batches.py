@@ -61,11 +61,19 @@ def spell_out(words: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -
     return as_lists(offsets_of(list_lengths(tokens))[offsets_of(list_lengths(words))], tokens.flatten())
 
 
+def joined_bytes(texts: pa.Array) -> pa.Buffer:
+    return pc.binary_join(as_lists([0, len(texts)], texts), "")[0].as_buffer()
+
+
+def cut_up(content: pa.Buffer, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The texts or byte strings between some offsets of a buffer, without a copy."""
+    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.array(offsets, pa.int32()).buffers()[1], content])
+
+
 def as_uint32_bytes(token_ids: pa.ListArray) -> pa.BinaryArray:
     """Each row's ids as little-endian unsigned 32-bit integers."""
-    offsets = pa.array(offsets_of(list_lengths(token_ids)) * 4, pa.int32())
     content = pa.py_buffer(token_ids.flatten().to_numpy().astype("<u4"))
-    return pa.Array.from_buffers(pa.binary(), len(token_ids), [None, offsets.buffers()[1], content])
+    return cut_up(content, offsets_of(list_lengths(token_ids)) * 4, pa.binary())
 
 
 def rows_of(batches: Batches) -> Iterator[dict]:

@@ -7,7 +7,7 @@ the same merges through a heap.
 
 Odd rows: a null text is empty, a null list of ids decodes to the empty text, and null or unknown ids are
 skipped. Bytes that are not UTF-8 decode to U+FFFD. Rows are independent, so repeats and other columns don't
-matter, and nothing is shuffled.
+matter, and nothing is shuffled. What counts as a letter follows the Unicode version of the `regex` package.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import Column
 from rainfare.llm.batches import (
     as_lists,
     as_uint32_bytes,
+    joined_bytes,
     list_lengths,
     map_column,
     offsets_of,
@@ -137,8 +138,7 @@ class Vocabulary:
         """Every byte has a place in `parts`, which holds the id of the part that starts there, or else -1."""
         lengths = pc.binary_length(words).to_numpy()
         offsets = offsets_of(lengths)
-        content = pc.binary_join(as_lists([0, len(words)], words), "")[0].as_buffer()
-        parts = self._byte_ids[np.frombuffer(content, np.uint8)]
+        parts = self._byte_ids[np.frombuffer(joined_bytes(words), np.uint8)]
         special = pc.is_in(words, pa.array(self._special_ids, pa.string())).to_numpy(zero_copy_only=False)
         short = (lengths <= _SHORT_WORD_BYTES) & ~special
         self._merge_short_words(parts, offsets[:-1][short], lengths[short])

@@ -8,12 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rainfare.llm.batches import chunks, spell_out
+from rainfare.llm.batches import as_lists, chunks, cut_up, joined_bytes, offsets_of, spell_out
 from rainfare.sources.storage import Location
 
 _TOKEN_LISTS = pa.list_(pa.int32())
 # The library's results take about a hundred times the bytes of their text.
 _BYTES_PER_CALL = 1 << 15
+# Starting on a text costs the library as much as a word does, and it slows down again on long ones.
+_WORDS_PER_TEXT = 40
+_CLOSING_MARKS = ".,;:!?"
 
 
 class TextEncoder:
@@ -44,28 +47,55 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """A `TextEncoder` for vocabularies that drop white space and have no token that spans it.
+    """A `TextEncoder` for vocabularies with word ends, which drop white space and part letters from punctuation.
 
     A text's ids are then its words' ids end to end, so the library sees a word only when it is new to this
-    worker. That is several times faster. Beyond `max_words`, the later half of the known words is forgotten.
+    worker. That is several times faster. Beyond `cache_bytes`, the later half of the known words is forgotten.
     """
 
-    def __init__(self, tokenizer_file: Location, max_words: int = 1 << 21):
+    def __init__(self, tokenizer_file: Location, cache_bytes: int = 64 << 20):
         super().__init__(tokenizer_file)
-        self._max_words = max_words
+        self._cache_bytes = cache_bytes
         self._words, self._tokens = pa.array([], pa.string()), pa.array([], _TOKEN_LISTS)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        return spell_out(pc.ascii_split_whitespace(texts), self._recall)
+        return spell_out(pc.ascii_split_whitespace(texts), lambda words: spell_out(_parted(words), self._recall))
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > self._max_words:
-            self._words, self._tokens = self._words[: self._max_words // 2], self._tokens[: self._max_words // 2]
+        while len(self._words) and self._words.nbytes + self._tokens.nbytes > self._cache_bytes:
+            half = len(self._words) // 2
+            self._words, self._tokens = self._words[:half], self._tokens[:half]
         asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        self._tokens = pa.concat_arrays([self._tokens, super().__call__(new_words)])
-        self._words = pa.concat_arrays([self._words, new_words])
+        new = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.utf8_is_alpha(words.take(new)))
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.concatenate([new[is_plain], new[~is_plain]])] = len(self._words) + np.arange(len(new))
+        self._tokens = pa.concat_arrays([self._tokens, self._encode_plain(plain), super().__call__(others)])
+        self._words = pa.concat_arrays([self._words, plain, others])
         return self._tokens.take(places)
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Encode words of letters as running text, and cut that at its word ends if there is one to each."""
+        texts = pc.binary_join(as_lists([*range(0, len(words), _WORDS_PER_TEXT), len(words)], words), " ")
+        tokens = super().__call__(texts).flatten()
+        ends = np.flatnonzero(np.isin(tokens, self._word_end_ids, kind="table")) + 1
+        return as_lists(np.append(0, ends), tokens) if len(ends) == len(words) else super().__call__(words)
+
+    @cached_property
+    def _word_end_ids(self) -> np.ndarray:
+        if not (suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None)):
+            raise ValueError("this vocabulary marks no word ends; use a TextEncoder")
+        return np.array([token_id for token, token_id in self._tokenizer.get_vocab().items() if token.endswith(suffix)])
+
+
+def _parted(words: pa.Array) -> pa.ListArray:
+    """Each word as two pieces: up to an ASCII letter and the punctuation after that, or else itself and nothing.
+
+    Other letters may normalise to a letter and a mark, and the mark would join the punctuation.
+    """
+    stems, lengths = pc.ascii_rtrim(words, _CLOSING_MARKS), pc.binary_length(words).to_numpy()
+    first_lengths = np.where(pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)), pc.binary_length(stems), lengths)
+    cuts = offsets_of(np.column_stack([first_lengths, lengths - first_lengths]).ravel())
+    return as_lists(2 * np.arange(len(words) + 1), cut_up(joined_bytes(words), cuts, pa.string()))

@@ -63,12 +63,18 @@ def test_outliers_go_to_the_exception_list_instead_of_widening_a_block():
 
 
 def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary, library_ids):
-    forgetful, whole = WordEncoder(vocabulary, max_words=20), TextEncoder(vocabulary)
+    forgetful, whole = WordEncoder(vocabulary, cache_bytes=600), TextEncoder(vocabulary)
     for texts in (ODD_TEXTS[1:], [prose(1, 99), *ODD_TEXTS[1:6]], [""], [prose(1, 200)]):
         expected = list(map(library_ids, texts))
         assert forgetful(pa.array(texts)).to_pylist() == whole(pa.array(texts)).to_pylist() == expected
 
 
+def test_letters_of_any_script_meet_punctuation_as_in_the_library(vocabulary, library_ids):
+    letters = [letter for letter in map(chr, range(0x2200)) if letter.isalpha()]
+    text = " ".join(f"a{letter}. {letter}a?! {letter}" for letter in letters)
+    assert WordEncoder(vocabulary)(pa.array([text])).to_pylist() == [library_ids(text)]
+
+
 def test_the_query_equals_the_library_on_the_sample(spark, sample_dir, library_ids):
     rows = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
     ids = [np.array([*library_ids(row["text"]), END], "<u4") for row in rows]
