@@ -6,8 +6,9 @@ that can no longer reach the threshold leave the tile, and an empty tile stops.
 the original vectors in double precision.
 
 Equal vectors are compared once, as one node with a weight. Nodes are sorted along the first axis into bands of
-bounded size, and a task compares two bands, unless they lie too far apart on that axis. It returns link counts and
-a spanning forest, never pairs. The arithmetic still grows with the square of the vectors within that reach.
+bounded size, and a task compares two bands, unless they lie too far apart on that axis. It cuts them into tiles
+along the second axis, skips the tiles that are too far apart, and returns link counts and a spanning forest, never
+pairs. The arithmetic still grows with the square of the vectors that are within reach on those two axes.
 
 Odd rows: a vector that `usable_vectors` rejects links with nothing. Every input row gives one output row. Rows that
 repeat count as other vectors, so they link with each other. A null id never names a component and is never kept.
@@ -17,7 +18,7 @@ Columns other than `vec_id` and `embedding` play no part, whatever they are call
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from rainfare.llm.batches import map_column
 from rainfare.llm.components import DisjointSets, with_component_ids
 from rainfare.llm.vectors import as_matrix, block_rows, directions, rescaled, usable_vectors
 from rainfare.operators.lookup import look_up
-from rainfare.operators.ranking import with_serial_ids
+from rainfare.operators.ranking import number_and_count
 from rainfare.session import shuffle_partitions
 from rainfare.sources.scratch import broadcast_if_small, materialize
 from rainfare.tasks import Batches, map_batches
@@ -52,8 +53,7 @@ def near_duplicate_vectors(
     content = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(0), "vector").alias("low"))
     distinct = materialize(vectors.dropna(subset="vector").groupBy("vector").agg(F.count("*").alias("copies")))
     comparison = _Comparison(principal_axes(distinct, dimensions), min_cosine)
-    wanted_bands = math.ceil(math.sqrt(2 * shuffle_partitions(embeddings.sparkSession)))
-    nodes = _banded(distinct, comparison.axes, band_rows or block_rows(distinct.count(), dimensions, wanted_bands))
+    nodes = _banded(distinct, comparison.axes, band_rows)
 
     cells = _cells(nodes, comparison.reach).groupBy("low_band", "high_band")
     found = materialize(cells.applyInArrow(lambda cell: comparison.link(cell), "node long, root long, partners long"))
@@ -89,7 +89,7 @@ def principal_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:
     return np.linalg.eigh(moments.reshape(dimensions, dimensions)).eigenvectors[:, ::-1].copy()
 
 
-def _banded(distinct: DataFrame, axes: np.ndarray, band_rows: int) -> DataFrame:
+def _banded(distinct: DataFrame, axes: np.ndarray, band_rows: int | None) -> DataFrame:
     """Number the vectors along the first axis as `node`, and put every `band_rows` of them in a `band`."""
     first_axis = axes[:, 0].copy()
 
@@ -97,11 +97,14 @@ def _banded(distinct: DataFrame, axes: np.ndarray, band_rows: int) -> DataFrame:
         return pa.array(directions(as_matrix(vectors, len(first_axis))) @ first_axis)
 
     placed = distinct.withColumn("lead", map_column(F.col("vector"), leads, "double"))
-    return with_serial_ids(placed, "node", 0, ["lead"]).withColumn("band", F.expr(f"node DIV {band_rows}"))
+    nodes, count = number_and_count(placed, "node", 0, ["lead"])
+    # By default, there are about as many pairs of bands as tasks.
+    wanted_bands = math.ceil(math.sqrt(2 * shuffle_partitions(distinct.sparkSession)))
+    return nodes.withColumn("band", F.expr(f"node DIV {band_rows or block_rows(count, len(axes), wanted_bands)}"))
 
 
 def _cells(nodes: DataFrame, reach: float) -> DataFrame:
-    """Copy each node to the pairs of its band with every band within `reach`. The driver sees a row per band."""
+    """Copy each node to the pairs of its band with every band within `reach`. One row per band is collected."""
     spans = nodes.groupBy("band").agg(F.min("lead").alias("low"), F.max("lead").alias("high")).toArrow().sort_by("band")
     last = np.searchsorted(spans["low"].to_numpy(), spans["high"].to_numpy() + reach, side="right") - 1
     first = np.searchsorted(last, np.arange(len(last)))
@@ -131,8 +134,7 @@ class _Comparison:
         cell = cell.sort_by("node")
         nodes, copies, bands = (cell[name].to_numpy() for name in ("node", "copies", "band"))
         partners, sets = np.zeros(len(nodes), np.int64), DisjointSets(len(nodes))
-        tiles = _Tiles(as_matrix(cell["vector"], len(self.axes)), self)
-        for rows, columns, links in tiles.links(second_band=int(np.searchsorted(bands, bands[-1]))):
+        for rows, columns, links in _Cell(as_matrix(cell["vector"], len(self.axes)), self).links(bands):
             partners[rows] += links @ copies[columns]
             partners[columns] += copies[rows] @ links
             left, right = np.nonzero(links & (sets.roots(rows)[:, None] != sets.roots(columns)))
@@ -140,49 +142,63 @@ class _Comparison:
         return pa.table({"node": nodes, "root": nodes[sets.roots()], "partners": partners}).filter(partners > 0)
 
 
-class _Tiles:
-    """A cell's vectors in the order of the first axis, cut into stages of dimensions."""
+@dataclass(frozen=True)
+class _Tile:
+    """Some `rows` of a cell, and the corners of their box on the first two axes."""
+
+    rows: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def distance(self, other: "_Tile") -> float:
+        return np.linalg.norm(np.maximum(self.low - other.high, other.low - self.high).clip(min=0))
+
+
+class _Cell:
+    """The vectors of one band or two, rotated and cut into stages of dimensions."""
 
     def __init__(self, matrix: np.ndarray, comparison: _Comparison):
         self._comparison = comparison
         self._vectors = rescaled(matrix)
         self._squares = np.einsum("ij,ij->i", self._vectors, self._vectors)
         rotated = (directions(matrix) @ comparison.axes).astype(np.float32)
-        self._leads = rotated[:, 0]
+        self._plane = rotated[:, :2].copy()
         cuts = sorted({0, *(math.ceil(share * matrix.shape[1]) for share in _CHECKPOINTS)})
         self._stages = [
             (rotated[:, start:stop].copy(), np.linalg.norm(rotated[:, stop:], axis=1)) for start, stop in pairwise(cuts)
         ]
 
-    def links(self, second_band: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Rows, columns and their matrix of links, for every tile with any. With one band, `second_band` is 0."""
-        end = len(self._leads)
-        for top in range(0, second_band or end, _TILE_ROWS):
-            rows = np.arange(top, min(top + _TILE_ROWS, second_band or end))
-            for left in range(second_band or top, end, _TILE_ROWS):
-                if self._leads[left] - self._leads[rows[-1]] > self._comparison.reach:
-                    break
-                near_rows, near_columns = self._survivors(rows, np.arange(left, min(left + _TILE_ROWS, end)))
-                if len(near_rows):
-                    yield near_rows, near_columns, self._exact_links(near_rows, near_columns)
-
-    def _survivors(self, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and columns with a pair whose bound on the cosine reaches the threshold at every stage."""
-        partial = np.float32(0)
+    def links(self, bands: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows, columns and their matrix of links: between the two bands, or within the only one, each link once."""
+        sides = [self._tiles(np.flatnonzero(bands == band)) for band in np.unique(bands)]
+        for left, right in product(*sides) if len(sides) == 2 else combinations_with_replacement(sides[0], 2):
+            if left.distance(right) <= self._comparison.reach:
+                rows, columns, possible = self._survivors(left, right)
+                if len(rows):
+                    yield rows, columns, possible & (self._cosines(rows, columns) >= self._comparison.min_cosine)
+
+    def _tiles(self, members: np.ndarray) -> list[_Tile]:
+        along_second_axis = members[np.argsort(self._plane[members, -1])]
+        parts = np.array_split(along_second_axis, math.ceil(len(members) / _TILE_ROWS))
+        return [_Tile(rows, self._plane[rows].min(axis=0), self._plane[rows].max(axis=0)) for rows in parts]
+
+    def _survivors(self, left: _Tile, right: _Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows and columns with a pair whose bound on the cosine reaches the threshold, and those pairs."""
+        rows, columns, partial = left.rows, right.rows, np.float32(0)
         for leading, suffix_norms in self._stages:
             partial = leading[rows] @ leading[columns].T + partial
             bound = np.outer(suffix_norms[rows], suffix_norms[columns])
             bound += partial
             possible = bound >= self._comparison.min_cosine - self._comparison.slack
-            if rows[-1] >= columns[0]:
+            if left is right:
                 possible &= rows[:, None] < columns
             open_rows, open_columns = possible.any(axis=1), possible.any(axis=0)
-            rows, columns, partial = rows[open_rows], columns[open_columns], partial[open_rows][:, open_columns]
+            rows, columns = rows[open_rows], columns[open_columns]
+            partial, possible = partial[open_rows][:, open_columns], possible[open_rows][:, open_columns]
             if not len(rows):
                 break
-        return rows, columns
+        return rows, columns, possible
 
-    def _exact_links(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    def _cosines(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         lengths = np.sqrt(np.outer(self._squares[rows], self._squares[columns]))
-        cosines = self._vectors[rows] @ self._vectors[columns].T / lengths
-        return (cosines >= self._comparison.min_cosine) & (rows[:, None] < columns)
+        return self._vectors[rows] @ self._vectors[columns].T / lengths
