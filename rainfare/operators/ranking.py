@@ -6,7 +6,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.frames import with_salt
 from rainfare.sources.scratch import materialize
 
 # `monotonically_increasing_id` holds the partition above these bits and the row's position below.
@@ -21,19 +20,14 @@ def ranked(report: DataFrame, *order: Column | str) -> DataFrame:
     return report.withColumn("row_rank", F.row_number().over(Window.orderBy(*order))).orderBy("row_rank")
 
 
-def with_serial_ids(rows: DataFrame, name: str, first_id: int, order: list[str]) -> DataFrame:
-    """Add consecutive ids from `first_id` in the given order."""
-    return number_and_count(rows, name, first_id, order)[0]
-
-
 def number_and_count(rows: DataFrame, name: str, first_id: int, order: list[str]) -> tuple[DataFrame, int]:
-    """The rows `with_serial_ids`, and how many ids that took.
+    """The rows with consecutive ids from `first_id` in the given order, and how many ids that took.
 
     The rows are sorted into ranges and stored, which fixes their positions even if executors are
-    lost. Each range then starts at the number of rows before it. Sorting by a salt last
+    lost. Each range then starts at the number of rows before it. Sorting by the input split last
     spreads a huge run of equal keys over many ranges.
     """
-    ordered = with_salt(rows, "_salt").orderBy(*order, "_salt")
+    ordered = rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split")
     placed = materialize(ordered.select(*rows.columns, F.monotonically_increasing_id().alias("_place")))
     placed = placed.withColumn("_range", F.shiftright("_place", _POSITION_BITS).cast("int"))
     # One row per shuffle partition.
