@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default encoding of instants carries no statistics, so time filters could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Snapshot files are tiny. At the default cost of opening one, a task would take only 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column operator triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
