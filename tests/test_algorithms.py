@@ -16,8 +16,8 @@ from rainfare.operators.asof import asof_join
 from rainfare.operators.lookup import look_up
 from rainfare.operators.ranking import with_total_before
 from rainfare.schemas import BIGINT, INT, TEXT, WALL_CLOCK, record
-from rainfare.session import temporary_settings
 from tests.building import clock, values
+from tests.settings import temporary_settings
 
 
 def test_asof_join_takes_the_latest_reading_within_the_tolerance(spark):

@@ -7,9 +7,9 @@ import pytest
 from rainfare.jobs.weather_loads import append_observations, polled_alike
 from rainfare.plans import common
 from rainfare.plans.catalog import all_queries
-from rainfare.session import temporary_settings
 from rainfare.sources.scratch import broadcast_if_small
 from tests.building import observations, snapshot
+from tests.settings import temporary_settings
 
 QUERIES = all_queries()
 

@@ -9,7 +9,6 @@ import pytest
 from rainfare.jobs import weather_loads
 from rainfare.jobs.weather_landing import land_responses, landed_readings, scheduled_run
 from rainfare.schemas import DIM_WEATHER
-from rainfare.session import temporary_settings
 from rainfare.sources.storage import Location
 from rainfare.sources.table import Table
 from rainfare.sources.weather_files import SnapshotBundles, SnapshotFiles
@@ -28,6 +27,7 @@ from tests.building import (
 )
 from tests.comparing import assert_same_rows
 from tests.failing import lost_on_first_attempt, stopped_at
+from tests.settings import temporary_settings
 
 MONDAY = date(2025, 1, 6)
 
