@@ -176,17 +176,18 @@ def _near_pairs(ring: Pigeonring, rows: pa.RecordBatch) -> Iterator[tuple[np.nda
         gap += 1
 
 
-def _grouped(fingerprinted: DataFrame, max_distance: int) -> DataFrame:
+def _grouped(fingerprinted: DataFrame, id_column: str, max_distance: int) -> DataFrame:
     rows = materialize(fingerprinted)
     nodes = materialize(rows.select("node").distinct())
-    return with_component_ids(rows, fingerprint_links(nodes, max_distance), "doc_id")
+    return with_component_ids(rows, fingerprint_links(nodes, max_distance), id_column)
 
 
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Per document: `doc_id`, its `fingerprint`, and as `component_id` the least id that links lead to."""
-    grouped = _grouped(documents.select("doc_id", simhash("text", shingle_words).alias("node")), max_distance)
+    fingerprinted = documents.select("doc_id", simhash("text", shingle_words).alias("node"))
+    grouped = _grouped(fingerprinted, "doc_id", max_distance)
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
@@ -198,9 +199,11 @@ def drop_near_duplicates(
     Among rows that share this id, a hash of the text decides. The texts are shuffled at most once.
     """
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    fingerprinted = documents.select(identity.alias("doc_id"), simhash("text", shingle_words).alias("node"))
-    firsts = _grouped(fingerprinted, max_distance).where("doc_id = component_id").select("doc_id").distinct()
-    rows = documents.select(identity.alias("doc_id"), F.struct("*").alias("document"))
-    repeat_number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.lit(0)))
+    fingerprinted = documents.select(identity.alias("identity"), simhash("text", shingle_words).alias("node"))
+    firsts = _grouped(fingerprinted, "identity", max_distance).where("identity = component_id")
+    # The window and the join share one shuffle only if their keys have the very same type, and the join is inner.
+    as_stored = identity.cast(firsts.schema["identity"].dataType)
+    rows = documents.select(as_stored.alias("identity"), F.struct("*").alias("document"))
+    repeat_number = F.row_number().over(Window.partitionBy("identity").orderBy(F.lit(0)))
     unrepeated = rows.withColumn("repeat", repeat_number).where("repeat = 1")
-    return unrepeated.join(firsts, "doc_id", "left_semi").select("document.*")
+    return unrepeated.join(firsts.select("identity").distinct(), "identity").select("document.*")
