@@ -18,7 +18,7 @@ import sys
 import unicodedata
 from dataclasses import dataclass, replace
 from functools import cache, cached_property
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,7 @@ _POSITIONS_AT_ONCE = 1 << 14
 # An example holds so many evenly spaced spans of its text, of so many characters.
 _SPANS, _SPAN = 8, 32
 _EXAMPLE = _SPANS * _SPAN
+_SPAN_WITH_TAIL = _SPAN + _LONGEST_SUBWORD - 1
 # Training and calibration see stretches of all these lengths, so that short texts are learned too.
 _STRETCHES = (4, 8, 16, 32, 64)
 _CALIBRATION_SHARE = 8
@@ -72,17 +73,19 @@ class LanguageModel:
     def fit(cls, documents: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0) -> LanguageModel:
         """Learn from the `text` and `lang` of at most `max_examples` documents, shared evenly among the languages.
 
-        The examples are collected, at 4 KB each however long their texts.
+        The examples are collected, at about 1 KB each however long their texts.
         """
         sample = _sample(documents, max_examples, seed)
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-        subwords = sample["subwords"].combine_chunks().flatten().to_numpy().reshape(-1, _EXAMPLE, _LONGEST_SUBWORD)
+        spans = sample["spans"].combine_chunks().flatten().to_numpy().view(np.uint32)
+        windows = sliding_window_view(spans.reshape(-1, _SPANS, _SPAN_WITH_TAIL), _LONGEST_SUBWORD, axis=2)
+        alphabet = np.zeros(1 << _BUCKET_BITS, bool)
+        alphabet[_subword_buckets(np.unique(spans)[:, None])[0]] = True
         # The sample is sorted by language, so this leaves the first examples of even the rarest for training.
         set_aside = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % _CALIBRATION_SHARE == 0
-        alphabet = np.bincount(subwords[:, :, 0].ravel(), minlength=1 << _BUCKET_BITS) > 0
-        learned = _descend(subwords[~set_aside], labels[~set_aside], len(languages), seed)
+        learned = _descend(windows, labels, np.flatnonzero(~set_aside), len(languages), seed)
         model = cls(tuple(languages), alphabet, *learned)
-        return model._calibrated(subwords[set_aside], sample["length"].to_numpy()[set_aside], labels[set_aside])
+        return model._calibrated(windows[set_aside], sample["length"].to_numpy()[set_aside], labels[set_aside])
 
     @classmethod
     def load(cls, file: Location) -> LanguageModel:
@@ -142,13 +145,15 @@ class LanguageModel:
         """Longer texts than those of the calibration are not trusted any further."""
         return _softmax(logits * (self.sharpness * np.clip(lengths, 1, _EXAMPLE) ** self.growth)[:, None])
 
-    def _calibrated(self, subwords: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> LanguageModel:
+    def _calibrated(self, windows: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> LanguageModel:
         """This model with the temperature of least log loss on unseen examples, cut to various lengths."""
         if not len(labels):
             return self
         stretches = (*_STRETCHES, _EXAMPLE)
-        vectors = sum(self.embeddings[subwords[:, :, size]] for size in range(_LONGEST_SUBWORD)) / _LONGEST_SUBWORD
-        logits = np.vstack([vectors[:, :stretch].mean(axis=1) @ self.weights for stretch in stretches])
+        by_position = windows.reshape(len(labels), _EXAMPLE, -1).swapaxes(0, 1)
+        running = accumulate(self.embeddings[_subword_buckets(column)].mean(axis=0) for column in by_position)
+        means = [total / count for count, total in enumerate(running, 1) if count in stretches]
+        logits = np.vstack(means) @ self.weights
         lengths = np.concatenate([np.minimum(lengths, stretch) for stretch in stretches])
         truth = np.arange(len(logits)), np.tile(labels, len(stretches))
         # Beyond the square root, the chance collisions of unseen subwords would grow into confidence.
@@ -184,7 +189,7 @@ def _windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _subword_buckets(windows: np.ndarray) -> list[np.ndarray]:
     """For each length, the bucket of the subword at every position. Past its word's end, a subword is blank."""
     buckets, state, in_word = [], np.uint32(1), True
-    for size in range(_LONGEST_SUBWORD):
+    for size in range(windows.shape[-1]):
         codes = windows[..., size] * in_word
         # Multiplicative hashing by the golden ratio, with the high bits folded back in between.
         state = (state ^ (state >> 15) ^ codes) * np.uint32(0x9E3779B1)
@@ -201,7 +206,7 @@ def _sample(documents: DataFrame, max_examples: int, seed: int) -> pa.Table:
     rates = counts.select("lang", (max_examples / max(counts.count(), 1) / F.col("count")).alias("rate"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53 / F.col("rate")
     drawn = look_up(labelled, rates, "lang", spread_by="doc_id").withColumn("draw", draw).where("draw < 1")
-    example = map_column(text_or_empty("text"), _examples, "length long, subwords array<int>")
+    example = map_column(text_or_empty("text"), _examples, "length long, spans array<int>")
     text_hash = F.xxhash64("text").alias("text_hash")
     examples = materialize(drawn.select("lang", "draw", text_hash, example.alias("example")))
     distinct = examples.where("example.length > 0").groupBy("lang", "text_hash").agg(
@@ -212,18 +217,19 @@ def _sample(documents: DataFrame, max_examples: int, seed: int) -> pa.Table:
 
 
 def _examples(texts: pa.Array) -> pa.StructArray:
-    """The subwords of spans from all over each text. A text too short to fill them is read repeatedly."""
+    """The code points of spans from all over each text. A text too short to fill them is read repeatedly."""
     windows, offsets = _windows(texts.to_pylist())
     lengths = np.diff(offsets)
-    span, step = np.divmod(np.arange(_EXAMPLE), _SPAN)
+    span, step = np.divmod(np.arange(_SPANS * _SPAN_WITH_TAIL), _SPAN_WITH_TAIL)
     gaps = np.maximum(lengths // _SPANS, _SPAN)[:, None]
     positions = offsets[:-1, None] + (span * gaps + step) % np.maximum(lengths, 1)[:, None]
-    buckets = np.stack(_subword_buckets(windows[positions]), axis=-1).astype(np.int32)
-    subwords = as_lists(np.arange(len(texts) + 1) * _EXAMPLE * _LONGEST_SUBWORD, buckets.ravel())
-    return pa.StructArray.from_arrays([lengths, subwords], ["length", "subwords"])
+    spans = as_lists(np.arange(len(texts) + 1) * len(step), windows[positions.ravel(), 0].astype(np.int32))
+    return pa.StructArray.from_arrays([lengths, spans], ["length", "spans"])
 
 
-def _descend(subwords: np.ndarray, labels: np.ndarray, n_languages: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _descend(
+    windows: np.ndarray, labels: np.ndarray, training: np.ndarray, n_languages: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Embeddings and weights by mini-batch gradient descent on the cross entropy, with a falling rate.
 
     Embeddings start at zero, so subwords that were never seen speak for no language.
@@ -231,11 +237,11 @@ def _descend(subwords: np.ndarray, labels: np.ndarray, n_languages: int, seed: i
     random = np.random.default_rng(seed)
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
     weights = random.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, n_languages)).astype(np.float32)
-    steps = max(_MIN_STEPS, _EPOCHS * len(labels) // _BATCH) if n_languages > 1 else 0
+    steps = max(_MIN_STEPS, _EPOCHS * len(training) // _BATCH) if n_languages > 1 else 0
     for step in range(steps):
-        batch, stretch = random.integers(len(labels), size=_BATCH), _STRETCHES[step % len(_STRETCHES)]
+        batch, stretch = random.choice(training, _BATCH), _STRETCHES[step % len(_STRETCHES)]
         start = random.integers(_EXAMPLE - stretch + 1)
-        buckets = subwords[batch, start : start + stretch].reshape(_BATCH, -1)
+        buckets = np.hstack(_subword_buckets(windows[batch].reshape(_BATCH, _EXAMPLE, -1)[:, start : start + stretch]))
         sharpness, rate = stretch**0.5, 1 - step / steps
         hidden = embeddings.take(buckets, axis=0).mean(axis=1)
         errors = _softmax(sharpness * hidden @ weights)
