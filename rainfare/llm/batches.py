@@ -14,17 +14,25 @@ from rainfare.tasks import Batches, ship_library
 CHUNK_BYTES = 1 << 20
 
 _ROWS_AT_ONCE = 512
+# A worker holds a batch several times over, as input and as results, and keeps that memory afterwards.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def map_column(
     column: Column, function: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """A column computed in Python from one of texts or lists, a chunk of about `chunk_bytes` at a time."""
+    """A column computed in Python from one of texts or lists, a chunk of about `chunk_bytes` at a time.
+
+    A session that sets no size for Arrow batches is given one that suits long texts.
+    """
 
     def apply(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(values[rows]) for rows in chunks(values, chunk_bytes)])
 
-    ship_library(SparkSession.active())
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return F.arrow_udf(apply, result_type)(column)
 
 
