@@ -6,15 +6,18 @@ that can no longer reach the threshold leave the tile, and an empty tile stops.
 the original vectors in double precision.
 
 Equal vectors are compared once, as one node with a weight. Nodes are sorted along the first axis into bands of
-bounded size, and a task compares two bands, unless they lie too far apart on that axis. It cuts them into tiles
-along the second axis, skips the tiles that are too far apart, and returns link counts and a spanning forest, never
-pairs. The arithmetic still grows with the square of the vectors that are within reach on those two axes.
+bounded size, which are stored once. Tasks are dealt the pairs of bands that are close enough on that axis and read
+those two, so no shuffle holds copies of a vector. A task cuts its bands into tiles along the second axis, skips the
+tiles that are too far apart, and returns link counts and a spanning forest, never pairs. The arithmetic still grows
+with the square of the vectors that are within reach on those two axes.
 
 Odd rows: a vector that `usable_vectors` rejects links with nothing. Every input row gives one output row. Rows that
 repeat count as other vectors, so they link with each other. A null id never names a component and is never kept.
 Columns other than `vec_id` and `embedding` play no part, whatever they are called.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,16 +25,17 @@ from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.llm.batches import map_column
+from rainfare.llm.batches import map_column, rows_of
 from rainfare.llm.components import DisjointSets, with_component_ids
 from rainfare.llm.vectors import as_matrix, block_rows, directions, rescaled, usable_vectors
 from rainfare.operators.lookup import look_up
 from rainfare.operators.ranking import number_and_count
 from rainfare.session import shuffle_partitions
-from rainfare.sources.scratch import broadcast_if_small, materialize
+from rainfare.sources.scratch import materialize, scratch_folder
 from rainfare.tasks import Batches, map_batches
 
 MIN_COSINE = 0.95
@@ -55,8 +59,7 @@ def near_duplicate_vectors(
     comparison = _Comparison(principal_axes(distinct, dimensions), min_cosine)
     nodes = _banded(distinct, comparison.axes, band_rows)
 
-    cells = _cells(nodes, comparison.reach).groupBy("low_band", "high_band")
-    found = materialize(cells.applyInArrow(lambda cell: comparison.link(cell), "node long, root long, partners long"))
+    found = materialize(_compare_bands(nodes, comparison))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
     counted = nodes.join(partners, "node", "left").select(content.alias("content"), "node", n_links.alias("n_links"))
@@ -103,15 +106,29 @@ def _banded(distinct: DataFrame, axes: np.ndarray, band_rows: int | None) -> Dat
     return nodes.withColumn("band", F.expr(f"node DIV {band_rows or block_rows(count, len(axes), wanted_bands)}"))
 
 
-def _cells(nodes: DataFrame, reach: float) -> DataFrame:
-    """Copy each node to the pairs of its band with every band within `reach`. One row per band is collected."""
+def _compare_bands(nodes: DataFrame, comparison: _Comparison) -> DataFrame:
+    """What `_Comparison.link` finds in each band, and between every two bands within reach."""
+    stored = scratch_folder(nodes.sparkSession, "bands") / "nodes"
+    nodes.drop("lead").withColumn("part", F.col("band")).write.parquet(stored.uri, partitionBy="part")
+    folder = stored.for_tasks()
+
+    def read(band: int) -> pa.Table:
+        return pq.read_table(f"{folder.root}/part={band}", filesystem=folder.file_system, use_threads=False)
+
+    def compare(batches: Batches) -> Batches:
+        for pair in rows_of(batches):
+            yield from comparison.link(pa.concat_tables(map(read, {pair["band"], pair["other"]}))).to_batches()
+
+    return map_batches(_band_pairs(nodes, comparison.reach), compare, "node long, root long, partners long")
+
+
+def _band_pairs(nodes: DataFrame, reach: float) -> DataFrame:
+    """Each `band` with itself and with every later `other` band within reach. One row per band is collected."""
     spans = nodes.groupBy("band").agg(F.min("lead").alias("low"), F.max("lead").alias("high")).toArrow().sort_by("band")
     last = np.searchsorted(spans["low"].to_numpy(), spans["high"].to_numpy() + reach, side="right") - 1
-    first = np.searchsorted(last, np.arange(len(last)))
-    reached = nodes.sparkSession.createDataFrame(pa.table({"band": spans["band"], "first": first, "last": last}))
-    paired = nodes.join(broadcast_if_small(reached), "band").withColumn("other", F.explode(F.sequence("first", "last")))
-    bands = [F.least("band", "other").alias("low_band"), F.greatest("band", "other").alias("high_band")]
-    return paired.select(*bands, "band", "node", "copies", "vector")
+    spark, tasks = nodes.sparkSession, shuffle_partitions(nodes.sparkSession)
+    bands = spark.createDataFrame(pa.table({"band": spans["band"], "last": last}))
+    return bands.select("band", F.explode(F.sequence("band", "last")).alias("other")).repartition(tasks)
 
 
 @dataclass(frozen=True)
@@ -150,7 +167,7 @@ class _Tile:
     low: np.ndarray
     high: np.ndarray
 
-    def distance(self, other: "_Tile") -> float:
+    def distance(self, other: _Tile) -> float:
         return np.linalg.norm(np.maximum(self.low - other.high, other.low - self.high).clip(min=0))
 
 
