@@ -5,8 +5,8 @@ Two scalars correct the code: the vector's `radius`, and the `alignment` of its
 against a four-bit query then estimate the distance, with an error bound that holds with high probability. Only
 vectors whose lower bound can still beat the k-th exact distance are reranked on their original components.
 
-Queries and index are both cut into blocks of bounded size, and a task searches one of each, so nothing that grows
-with the data is broadcast. Every code is scanned for every query.
+Queries are cut into blocks of bounded size. A task keeps one block's nearest rows so far while it reads through its
+stripe of the stored index, so the index is neither broadcast nor shuffled. Every code is scanned for every query.
 
 Odd rows: rows with a null id, or a vector that `usable_vectors` rejects, take no part. Rows that share an id count
 once, with the least of their vectors. Equal distances go to the smaller id. A query is never its own neighbour, and
@@ -16,10 +16,12 @@ an empty table gives no rows. Columns other than `vec_id` and `embedding` play n
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ from rainfare.llm.batches import as_lists, map_column
 from rainfare.llm.saving import load_fields, save_fields
 from rainfare.llm.vectors import as_matrix, block_rows, directions, usable_vectors
 from rainfare.session import shuffle_partitions
-from rainfare.sources.scratch import materialize
-from rainfare.sources.storage import Location
+from rainfare.sources.scratch import materialize, scratch_folder
+from rainfare.sources.storage import Location, TaskFolder
+from rainfare.tasks import ship_library
 
 # Codes are padded to at least so many bits, because the error falls with the root of their number.
 MIN_CODE_BITS = 256
@@ -36,7 +39,7 @@ MIN_CODE_BITS = 256
 CONFIDENCE = 3.0
 
 _QUERY_BITS = 4
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_CODES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -71,9 +74,9 @@ class OneBitQuantizer:
 class CodeBlock:
     """The codes of one block of the index, ready for estimating distances."""
 
-    def __init__(self, rows: pa.Table, bits: int):
+    def __init__(self, rows: pa.RecordBatch, bits: int):
         self._bits = bits
-        words = rows["code"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        words = rows["code"].flatten().to_numpy().view(np.uint64)
         self._words = np.ascontiguousarray(words.reshape(rows.num_rows, -1).T)
         self._ones = np.bitwise_count(self._words).sum(axis=0)
         self._radii, self._alignments = rows["radius"].to_numpy(), rows["alignment"].to_numpy()
@@ -93,16 +96,19 @@ class CodeBlock:
         return self._radii**2 + radius**2 - scale * products, scale * np.sqrt(self._code_variances + step**2 / 12)
 
 
-@dataclass(frozen=True)
 class OneBitIndex:
-    """Stored `rows` of `vec_id`, `vector`, `code`, `radius` and `alignment`, and the quantizer that made them."""
+    """A stored index: rows of `vec_id`, `vector`, `code`, `radius` and `alignment`, and their quantizer."""
 
-    rows: DataFrame
-    quantizer: OneBitQuantizer
+    def __init__(self, location: Location):
+        self.location = location
+        self.quantizer = OneBitQuantizer(**load_fields(location / "quantizer.npz"))
 
     @classmethod
-    def build(cls, embeddings: DataFrame, min_bits: int = MIN_CODE_BITS, seed: int = 0) -> OneBitIndex:
-        """Index every usable row. The centre is the mean of them all."""
+    def build(
+        cls, embeddings: DataFrame, location: Location | None = None, min_bits: int = MIN_CODE_BITS, seed: int = 0
+    ) -> OneBitIndex:
+        """Index every usable row, in a new folder or else in scratch space. The centre is the mean of all rows."""
+        location = location or scratch_folder(embeddings.sparkSession, "index")
         usable, dimensions = usable_vectors(embeddings)
         vectors = _one_per_id(usable)
         components = vectors.select(F.posexplode("vector").alias("axis", "value"))
@@ -111,41 +117,33 @@ class OneBitIndex:
             centre[axis] = mean
         quantizer = OneBitQuantizer.around(centre, min_bits, seed)
         coded = map_column(F.col("vector"), quantizer.encode, "code array<long>, radius double, alignment double")
-        return cls(materialize(vectors.withColumn("coded", coded).select("vec_id", "vector", "coded.*")), quantizer)
-
-    @classmethod
-    def load(cls, folder: Location) -> OneBitIndex:
-        quantizer = OneBitQuantizer(**load_fields(folder / "quantizer.npz"))
-        return cls(folder.spark.read.parquet((folder / "rows").uri), quantizer)
-
-    def save(self, folder: Location) -> None:
-        """Store the index in a new folder. It can be loaded once its quantizer, which comes last, is there."""
-        self.rows.write.parquet((folder / "rows").uri)
-        save_fields(self.quantizer, folder / "quantizer.npz")
+        vectors.withColumn("coded", coded).select("vec_id", "vector", "coded.*").write.parquet((location / "rows").uri)
+        save_fields(quantizer, location / "quantizer.npz")
+        return cls(location)
 
     def search(
-        self, queries: DataFrame, k: int = 10, confidence: float = CONFIDENCE, rows_per_block: int | None = None
+        self, queries: DataFrame, k: int = 10, confidence: float = CONFIDENCE, queries_per_block: int | None = None
     ) -> DataFrame:
         """The `k` nearest rows found for each row of `queries`, which has the same columns as the indexed table.
 
         The result has `query_id`, `rank` from 1, `vec_id`, and as `score` the exact Euclidean distance.
         """
-        quantizer, dimensions = self.quantizer, len(self.quantizer.centre)
-        asked = _one_per_id(usable_vectors(queries, dimensions)[0])
-        n_rows, n_queries, tasks = self.rows.count(), asked.count(), shuffle_partitions(queries.sparkSession)
-        row_blocks = _count_blocks(n_rows, rows_per_block or block_rows(n_rows, dimensions, tasks))
-        query_blocks = _count_blocks(n_queries, rows_per_block or block_rows(n_queries, dimensions, 1))
-        cell = ["row_block", "query_block"]
-        rows = _spread(self.rows, own=("row_block", row_blocks), every=("query_block", query_blocks))
-        asked = _spread(asked, own=("query_block", query_blocks), every=("row_block", row_blocks))
-        found = (
-            rows.groupBy(cell)
-            .cogroup(asked.groupBy(cell))
-            .applyInArrow(
-                lambda block, questions: _search_block(quantizer, k, confidence, block, questions),
-                "query_id long, vec_id long, score double",
-            )
+        ship_library(queries.sparkSession)
+        dimensions, tasks = len(self.quantizer.centre), shuffle_partitions(queries.sparkSession)
+        asked, rows = _one_per_id(usable_vectors(queries, dimensions)[0]), self.location / "rows"
+        count, files = asked.count(), [file.name for file in rows.data_files()]
+        blocks = max(1, math.ceil(count / (queries_per_block or block_rows(count, dimensions, tasks))))
+        # The index is divided only as far as the blocks of queries alone would leave tasks idle.
+        stripes = min(math.ceil(tasks / blocks), len(files))
+        search = _Search(self.quantizer, rows.for_tasks(), [files[at::stripes] for at in range(stripes)], k, confidence)
+
+        dealt = asked.select(
+            "*",
+            F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
+            F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))).alias("stripe"),
         )
+        groups = dealt.repartition(tasks, "block", "stripe").groupBy("block", "stripe")
+        found = groups.applyInArrow(lambda group: search.run(group), "query_id long, vec_id long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -154,38 +152,55 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return materialize(vectors.dropna().groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
-def _count_blocks(rows: int, rows_per_block: int) -> int:
-    return max(1, math.ceil(rows / rows_per_block))
-
-
-def _spread(rows: DataFrame, own: tuple[str, int], every: tuple[str, int]) -> DataFrame:
-    """Hash the rows into their own side's blocks, and copy them for every block of the other side."""
-    placed = rows.withColumn(own[0], F.pmod(F.xxhash64("vec_id"), F.lit(own[1])).cast("int"))
-    return placed.withColumn(every[0], F.explode(F.sequence(F.lit(0), F.lit(every[1] - 1))))
-
-
-def _search_block(quantizer: OneBitQuantizer, k: int, confidence: float, rows: pa.Table, queries: pa.Table) -> pa.Table:
-    """Each query's `k` nearest rows of one block."""
-    if not rows.num_rows or not queries.num_rows:
-        return _FOUND.empty_table()
-    rows = rows.sort_by("vec_id")
-    ids, codes = rows["vec_id"].to_numpy(), CodeBlock(rows, quantizer.bits)
-    vectors, asked = (as_matrix(side["vector"], len(quantizer.centre)) for side in (rows, queries))
-    found = []
-    for query_id, query, radius, direction in zip(queries["vec_id"].to_numpy(), asked, *quantizer.polar(asked)):
-        estimates, errors = codes.estimate(radius, direction)
-        candidates = np.flatnonzero(ids != query_id)
-        if len(candidates) > k:
-            likeliest = candidates[np.argpartition(estimates[candidates], k - 1)[:k]]
-            lower_bounds = estimates - confidence * errors
-            lower_bounds[likeliest] = 0
-            to_beat = _squared_distances(vectors[likeliest], query).max()
-            candidates = candidates[lower_bounds[candidates] <= to_beat * (1 + 1e-9)]
-        distances = np.sqrt(_squared_distances(vectors[candidates], query))
-        nearest = np.argsort(distances, kind="stable")[:k]
-        found.append((np.full(len(nearest), query_id), ids[candidates[nearest]], distances[nearest]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
-
-
-def _squared_distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return np.square(vectors - query).sum(axis=1)
+class _Nearest:
+    """The `k` nearest rows that one query has met, and the squared distance that another must not exceed."""
+
+    def __init__(self, query: np.ndarray, k: int):
+        self._query, self._k = query, k
+        self.ids, self.distances, self.limit = np.empty(0, np.int64), np.empty(0), math.inf
+
+    def rerank(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        ids = np.concatenate([self.ids, ids])
+        distances = np.concatenate([self.distances, np.sqrt(np.square(vectors - self._query).sum(axis=1))])
+        nearest = np.lexsort((ids, distances))[: self._k]
+        self.ids, self.distances = ids[nearest], distances[nearest]
+        if len(nearest) == self._k:
+            self.limit = self.distances[-1] ** 2 * (1 + 1e-9)
+
+
+@dataclass(frozen=True)
+class _Search:
+    quantizer: OneBitQuantizer
+    folder: TaskFolder
+    stripes: list[list[str]]
+    k: int
+    confidence: float
+
+    def run(self, queries: pa.Table) -> pa.Table:
+        """The nearest rows of one stripe for each of a block of queries."""
+        dimensions, query_ids = len(self.quantizer.centre), queries["vec_id"].to_numpy()
+        asked = as_matrix(queries["vector"], dimensions)
+        results, (radii, rotated) = [_Nearest(query, self.k) for query in asked], self.quantizer.polar(asked)
+        for rows in self._read(queries["stripe"][0].as_py()):
+            codes, ids = CodeBlock(rows, self.quantizer.bits), rows["vec_id"].to_numpy()
+            vectors = as_matrix(rows["vector"], dimensions)
+            for nearest, query_id, radius, direction in zip(results, query_ids, radii, rotated):
+                estimates, errors = codes.estimate(radius, direction)
+                lower_bounds = estimates - self.confidence * errors
+                waiting = np.flatnonzero((lower_bounds <= nearest.limit) & (ids != query_id))
+                # The likeliest go first, because their exact distances rule out most of the others.
+                for chosen in np.split(waiting[np.argsort(estimates[waiting])], [self.k]):
+                    chosen = chosen[lower_bounds[chosen] <= nearest.limit]
+                    nearest.rerank(ids[chosen], vectors[chosen])
+        return pa.table(
+            {
+                "query_id": query_ids.repeat([len(nearest.ids) for nearest in results]),
+                "vec_id": np.concatenate([nearest.ids for nearest in results]),
+                "score": np.concatenate([nearest.distances for nearest in results]),
+            }
+        )
+
+    def _read(self, stripe: int) -> Iterator[pa.RecordBatch]:
+        for name in self.stripes[stripe]:
+            with self.folder.open(name) as file:
+                yield from pq.ParquetFile(file).iter_batches(_CODES_AT_ONCE, use_threads=False)

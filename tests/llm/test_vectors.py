@@ -74,7 +74,8 @@ def test_the_leading_axes_hold_most_energy(spark):
 def test_estimated_distances_are_unbiased_and_within_their_bounds():
     points = np.random.default_rng(2).normal(3, 1, (4000, 48))
     quantizer = OneBitQuantizer.around(points.mean(axis=0), min_bits=256, seed=0)
-    codes = CodeBlock(pa.Table.from_struct_array(quantizer.encode(pa.array(points[1:].tolist()))), quantizer.bits)
+    coded = pa.RecordBatch.from_struct_array(quantizer.encode(pa.array(points[1:].tolist())))
+    codes = CodeBlock(coded, quantizer.bits)
     [radius], [direction] = quantizer.polar(points[:1])
     estimates, errors = codes.estimate(radius, direction)
     deviations = (estimates - np.square(points[1:] - points[0]).sum(axis=1)) / errors
@@ -92,15 +93,15 @@ def test_the_query_finds_the_true_neighbours_on_the_sample(spark, data_dir):
 def test_a_search_over_many_blocks_finds_neighbours_in_a_crowd(spark, as_if_large):
     points = clustered(900, 70, noise=0.05)
     rows = embeddings(spark, enumerate(points.tolist()))
-    found = values(OneBitIndex.build(rows).search(rows.where("vec_id % 5 = 0"), rows_per_block=100))
+    found = values(OneBitIndex.build(rows).search(rows.where("vec_id % 5 = 0"), queries_per_block=100))
     assert_good_search(found, np.arange(900), points, list(range(0, 900, 5)))
 
 
 def test_in_a_saved_index_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, folder):
     sound = [(30, [1.0, 1.0]), (22, [4.0, 5.0]), (22, [4.0, 5.0]), (21, [-2.0, -3.0]), (None, [1.0, 1.0])]
     rows = with_clashing_columns(embeddings(spark, [*enumerate(UNUSABLE), *sound]))
-    OneBitIndex.build(rows).save(folder)
-    found = OneBitIndex.load(folder).search(rows.where("vec_id NOT IN (21, 22)"))
+    OneBitIndex.build(rows, folder)
+    found = OneBitIndex(folder).search(rows.where("vec_id NOT IN (21, 22)"))
     assert sorted(values(found)) == [(30, 1, 21, 5.0), (30, 2, 22, 5.0)]
 
 
