@@ -1,12 +1,15 @@
 """Approximate nearest neighbours from randomly rotated one-bit codes (Gao and Long, 2024).
 
-A vector's direction from the centre of all vectors is rotated at random and kept as one sign bit per dimension.
-Two scalars correct the code: the vector's `radius`, and the `alignment` of its direction with the code. Bit counts
-against a four-bit query then estimate the distance, with an error bound that holds with high probability. Only
-vectors whose lower bound can still beat the k-th exact distance are reranked on their original components.
+Every vector belongs to the list of its nearest centre. Its direction from that centre is rotated at random and kept
+as one sign bit per dimension. Two scalars correct the code: the vector's `radius`, and the `alignment` of its
+direction with the code. Bit counts against a four-bit query then estimate the distance, with an error bound that
+holds with high probability. Only vectors whose lower bound can still beat the k-th exact distance are reranked on
+their original components. The error shrinks with the radius, so the codes tell near copies apart too. Exact copies
+share one code.
 
-Queries are cut into blocks of bounded size. A task keeps one block's nearest rows so far while it reads through its
-stripe of the stored index, so the index is neither broadcast nor shuffled. Every code is scanned for every query.
+Queries are sorted by list and cut into blocks of bounded size. A task keeps one block's nearest rows so far while it
+reads its stripe of the stored index, so the index is neither broadcast nor shuffled. A query scans its own list first,
+and then every list that could hold a nearer vector. On vectors without clusters, that is all of them.
 
 Odd rows: rows with a null id, or a vector that `usable_vectors` rejects, take no part. Rows that share an id count
 once, with the least of their vectors. Equal distances go to the smaller id. A query is never its own neighbour, and
@@ -16,7 +19,7 @@ an empty table gives no rows. Columns other than `vec_id` and `embedding` play n
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,12 +29,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.llm.batches import as_lists, map_column
+from rainfare.llm.inverted_lists import LIST_ROWS, MAX_SAMPLE, distances_to_list, fit_centres, home_lists
 from rainfare.llm.saving import load_fields, save_fields
 from rainfare.llm.vectors import as_matrix, block_rows, directions, usable_vectors
+from rainfare.operators.lookup import look_up
+from rainfare.operators.ranking import number_and_count
 from rainfare.session import shuffle_partitions
 from rainfare.sources.scratch import materialize, scratch_folder
 from rainfare.sources.storage import Location, TaskFolder
-from rainfare.tasks import ship_library
 
 # Codes are padded to at least so many bits, because the error falls with the root of their number.
 MIN_CODE_BITS = 256
@@ -40,35 +45,45 @@ CONFIDENCE = 3.0
 
 _QUERY_BITS = 4
 _CODES_AT_ONCE = 1 << 14
+_CODED = "list long, code array<long>, radius double, alignment double"
 
 
 @dataclass(frozen=True)
 class OneBitQuantizer:
-    """A centre, and a random rotation with one orthonormal row per dimension and one column per bit."""
+    """The lists' centres, and a random rotation with one orthonormal row per dimension and one column per bit."""
 
-    centre: np.ndarray
+    centres: np.ndarray
     rotation: np.ndarray
 
     @classmethod
-    def around(cls, centre: np.ndarray, min_bits: int, seed: int) -> OneBitQuantizer:
-        bits = 64 * math.ceil(max(len(centre), min_bits) / 64)
-        return cls(centre, np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, len(centre)))).Q.T)
+    def around(cls, centres: np.ndarray, min_bits: int, seed: int) -> OneBitQuantizer:
+        dimensions = centres.shape[1]
+        bits = 64 * math.ceil(max(dimensions, min_bits) / 64)
+        return cls(centres, np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimensions))).Q.T)
+
+    @property
+    def dimensions(self) -> int:
+        return self.rotation.shape[0]
 
     @property
     def bits(self) -> int:
         return self.rotation.shape[1]
 
-    def polar(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows' distances from the centre, and their rotated directions."""
-        offsets = matrix - self.centre
+    def polar(self, matrix: np.ndarray, lists: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows' distances from the centres of some lists, and their rotated directions."""
+        offsets = matrix - self.centres[lists]
         return np.linalg.norm(offsets, axis=1), directions(offsets) @ self.rotation
 
+    def homes(self, vectors: pa.Array) -> pa.Array:
+        return pa.array(home_lists(as_matrix(vectors, self.dimensions), self.centres))
+
     def encode(self, vectors: pa.Array) -> pa.StructArray:
-        radii, rotated = self.polar(as_matrix(vectors, len(self.centre)))
+        lists = self.homes(vectors).to_numpy()
+        radii, rotated = self.polar(as_matrix(vectors, self.dimensions), lists)
         words = np.packbits(rotated > 0, axis=1).view(np.int64)
         codes = as_lists(np.arange(len(words) + 1) * words.shape[1], words.ravel())
         alignments = np.where(radii > 0, np.abs(rotated).sum(axis=1) / math.sqrt(self.bits), 1.0)
-        return pa.StructArray.from_arrays([codes, radii, alignments], ["code", "radius", "alignment"])
+        return pa.StructArray.from_arrays([lists, codes, radii, alignments], ["list", "code", "radius", "alignment"])
 
 
 class CodeBlock:
@@ -97,7 +112,11 @@ class CodeBlock:
 
 
 class OneBitIndex:
-    """A stored index: rows of `vec_id`, `vector`, `code`, `radius` and `alignment`, and their quantizer."""
+    """A stored index, and its quantizer.
+
+    `rows` has every distinct `vector` under its least `vec_id`, with its `code`, `radius` and `alignment`, in a folder
+    per `list`. `copies` has every `vec_id` that shares its vector, with that least one as `first_id`.
+    """
 
     def __init__(self, location: Location):
         self.location = location
@@ -105,19 +124,32 @@ class OneBitIndex:
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, location: Location | None = None, min_bits: int = MIN_CODE_BITS, seed: int = 0
+        cls,
+        embeddings: DataFrame,
+        location: Location | None = None,
+        min_bits: int = MIN_CODE_BITS,
+        list_rows: int = LIST_ROWS,
+        max_sample: int = MAX_SAMPLE,
+        seed: int = 0,
     ) -> OneBitIndex:
-        """Index every usable row, in a new folder or else in scratch space. The centre is the mean of all rows."""
+        """Index every usable row, in a new folder or else in scratch space.
+
+        At most `max_sample` vectors are collected to place the centres, for lists of about `list_rows`.
+        """
         location = location or scratch_folder(embeddings.sparkSession, "index")
         usable, dimensions = usable_vectors(embeddings)
-        vectors = _one_per_id(usable)
-        components = vectors.select(F.posexplode("vector").alias("axis", "value"))
-        centre = np.zeros(dimensions)
-        for axis, mean in components.groupBy("axis").avg("value").collect():
-            centre[axis] = mean
-        quantizer = OneBitQuantizer.around(centre, min_bits, seed)
-        coded = map_column(F.col("vector"), quantizer.encode, "code array<long>, radius double, alignment double")
-        vectors.withColumn("coded", coded).select("vec_id", "vector", "coded.*").write.parquet((location / "rows").uri)
+        vectors = materialize(_one_per_id(usable))
+        distinct = materialize(vectors.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n")))
+        shared = distinct.where("n > 1").select("vector", F.col("vec_id").alias("first_id"))
+        copies = look_up(vectors, shared, "vector", spread_by="vec_id", how="inner")
+        copies.select("first_id", "vec_id").write.parquet((location / "copies").uri)
+
+        centres = fit_centres(distinct, dimensions, list_rows, max_sample, seed)
+        quantizer = OneBitQuantizer.around(centres, min_bits, seed)
+        coded = distinct.withColumn("coded", map_column(F.col("vector"), quantizer.encode, _CODED))
+        # Sorting by the id too spreads a long list over many tasks.
+        rows = coded.select("vec_id", "vector", "coded.*").repartitionByRange("list", "vec_id")
+        rows.write.parquet((location / "rows").uri, partitionBy="list")
         save_fields(quantizer, location / "quantizer.npz")
         return cls(location)
 
@@ -128,28 +160,48 @@ class OneBitIndex:
 
         The result has `query_id`, `rank` from 1, `vec_id`, and as `score` the exact Euclidean distance.
         """
-        ship_library(queries.sparkSession)
-        dimensions, tasks = len(self.quantizer.centre), shuffle_partitions(queries.sparkSession)
-        asked, rows = _one_per_id(usable_vectors(queries, dimensions)[0]), self.location / "rows"
-        count, files = asked.count(), [file.name for file in rows.data_files()]
-        blocks = max(1, math.ceil(count / (queries_per_block or block_rows(count, dimensions, tasks))))
+        # One more than is wanted, because one of them may be the query's own row.
+        found = materialize(self._nearest_vectors(queries, k + 1, confidence, queries_per_block))
+        ids = F.explode(F.coalesce("ids", F.array("first_id"))).alias("vec_id")
+        rows = look_up(found, self._least_ids(k + 1), "first_id", spread_by="query_id").select("query_id", ids, "score")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        ranked = rows.where("vec_id != query_id").select("query_id", rank.alias("rank"), "vec_id", "score")
+        return ranked.where(F.col("rank") <= k)
+
+    def _nearest_vectors(self, queries: DataFrame, k: int, confidence: float, block_size: int | None) -> DataFrame:
+        """Each query's `k` nearest distinct vectors in every stripe, by their `first_id`."""
+        dimensions, tasks = self.quantizer.dimensions, shuffle_partitions(queries.sparkSession)
+        asked = _one_per_id(usable_vectors(queries, dimensions)[0])
+        placed = asked.withColumn("list", map_column(F.col("vector"), self.quantizer.homes, "long"))
+        numbered, count = number_and_count(placed, "number", 0, ["list", "vec_id"])
+        block_size = block_size or block_rows(count, dimensions, tasks)
+
+        rows = self.location / "rows"
+        files = sorted((int(file.parent.name.removeprefix("list=")), file.name) for file in rows.data_files())
         # The index is divided only as far as the blocks of queries alone would leave tasks idle.
-        stripes = min(math.ceil(tasks / blocks), len(files))
+        stripes = max(1, min(math.ceil(tasks / max(1, math.ceil(count / block_size))), len(files)))
         search = _Search(self.quantizer, rows.for_tasks(), [files[at::stripes] for at in range(stripes)], k, confidence)
-
-        dealt = asked.select(
+        dealt = numbered.select(
             "*",
-            F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
+            F.expr(f"number DIV {block_size}").alias("block"),
             F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))).alias("stripe"),
         )
         groups = dealt.repartition(tasks, "block", "stripe").groupBy("block", "stripe")
-        found = groups.applyInArrow(lambda group: search.run(group), "query_id long, vec_id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return groups.applyInArrow(lambda group: search.run(group), "query_id long, first_id long, score double")
+
+    def _least_ids(self, k: int) -> DataFrame:
+        """Per `first_id`, the `k` least `ids` of its copies. No others can win a tie.
+
+        Spark applies the window's limit before the shuffle too, so no task receives a whole crowd.
+        """
+        copies = self.location.spark.read.schema("first_id long, vec_id long").parquet((self.location / "copies").uri)
+        place = F.row_number().over(Window.partitionBy("first_id").orderBy("vec_id"))
+        least = copies.withColumn("place", place).where(F.col("place") <= k)
+        return least.groupBy("first_id").agg(F.collect_list("vec_id").alias("ids"))
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
-    return materialize(vectors.dropna().groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    return vectors.dropna().groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 class _Nearest:
@@ -159,7 +211,16 @@ class _Nearest:
         self._query, self._k = query, k
         self.ids, self.distances, self.limit = np.empty(0, np.int64), np.empty(0), math.inf
 
-    def rerank(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+    def meet(self, ids: np.ndarray, vectors: np.ndarray, estimates: np.ndarray, lower_bounds: np.ndarray) -> None:
+        """Rerank the rows that their bounds don't rule out. The likeliest go first, to rule out most of the others."""
+        waiting = np.flatnonzero(~(lower_bounds > self.limit))
+        if len(waiting) > self._k:
+            waiting = waiting[np.argpartition(estimates[waiting], self._k)]
+        for chosen in (waiting[: self._k], waiting[self._k :]):
+            if len(chosen := chosen[~(lower_bounds[chosen] > self.limit)]):
+                self._rerank(ids[chosen], vectors[chosen])
+
+    def _rerank(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         ids = np.concatenate([self.ids, ids])
         distances = np.concatenate([self.distances, np.sqrt(np.square(vectors - self._query).sum(axis=1))])
         nearest = np.lexsort((ids, distances))[: self._k]
@@ -170,37 +231,42 @@ class _Nearest:
 
 @dataclass(frozen=True)
 class _Search:
+    """What a task needs to search the index. A stripe names its files by their list and their name."""
+
     quantizer: OneBitQuantizer
     folder: TaskFolder
-    stripes: list[list[str]]
+    stripes: list[list[tuple[int, str]]]
     k: int
     confidence: float
 
     def run(self, queries: pa.Table) -> pa.Table:
         """The nearest rows of one stripe for each of a block of queries."""
-        dimensions, query_ids = len(self.quantizer.centre), queries["vec_id"].to_numpy()
-        asked = as_matrix(queries["vector"], dimensions)
-        results, (radii, rotated) = [_Nearest(query, self.k) for query in asked], self.quantizer.polar(asked)
-        for rows in self._read(queries["stripe"][0].as_py()):
-            codes, ids = CodeBlock(rows, self.quantizer.bits), rows["vec_id"].to_numpy()
-            vectors = as_matrix(rows["vector"], dimensions)
-            for nearest, query_id, radius, direction in zip(results, query_ids, radii, rotated):
-                estimates, errors = codes.estimate(radius, direction)
-                lower_bounds = estimates - self.confidence * errors
-                waiting = np.flatnonzero((lower_bounds <= nearest.limit) & (ids != query_id))
-                # The likeliest go first, because their exact distances rule out most of the others.
-                for chosen in np.split(waiting[np.argsort(estimates[waiting])], [self.k]):
-                    chosen = chosen[lower_bounds[chosen] <= nearest.limit]
-                    nearest.rerank(ids[chosen], vectors[chosen])
+        asked, homes = as_matrix(queries["vector"], self.quantizer.dimensions), queries["list"].to_numpy()
+        results = np.array([_Nearest(query, self.k) for query in asked])
+        centres, files = self.quantizer.centres, self.stripes[queries["stripe"][0].as_py()]
+        for number, name in files:
+            self._scan(number, name, asked[homes == number], results[homes == number])
+        for number, name in files:
+            limits = np.array([nearest.limit for nearest in results])
+            done = (homes == number) | (distances_to_list(asked, centres[homes], centres[number]) ** 2 > limits)
+            self._scan(number, name, asked[~done], results[~done])
         return pa.table(
             {
-                "query_id": query_ids.repeat([len(nearest.ids) for nearest in results]),
-                "vec_id": np.concatenate([nearest.ids for nearest in results]),
+                "query_id": queries["vec_id"].to_numpy().repeat([len(nearest.ids) for nearest in results]),
+                "first_id": np.concatenate([nearest.ids for nearest in results]),
                 "score": np.concatenate([nearest.distances for nearest in results]),
             }
         )
 
-    def _read(self, stripe: int) -> Iterator[pa.RecordBatch]:
-        for name in self.stripes[stripe]:
-            with self.folder.open(name) as file:
-                yield from pq.ParquetFile(file).iter_batches(_CODES_AT_ONCE, use_threads=False)
+    def _scan(self, number: int, name: str, asked: np.ndarray, results: Sequence[_Nearest]) -> None:
+        """Let some queries meet one file of a list. Without a query, the file is not opened."""
+        if not len(asked):
+            return
+        radii, rotated = self.quantizer.polar(asked, number)
+        with self.folder.open(f"list={number}/{name}") as file:
+            for rows in pq.ParquetFile(file).iter_batches(_CODES_AT_ONCE, use_threads=False):
+                codes, ids = CodeBlock(rows, self.quantizer.bits), rows["vec_id"].to_numpy()
+                vectors = as_matrix(rows["vector"], self.quantizer.dimensions)
+                for nearest, radius, direction in zip(results, radii, rotated):
+                    estimates, errors = codes.estimate(radius, direction)
+                    nearest.meet(ids, vectors, estimates, estimates - self.confidence * errors)

@@ -10,6 +10,7 @@ import pytest
 
 from rainfare.llm import queries
 from rainfare.llm.embedding_dedup import near_duplicate_vectors, principal_axes
+from rainfare.llm.inverted_lists import distances_to_list, fit_centres, home_lists
 from rainfare.llm.neighbours import CONFIDENCE, CodeBlock, OneBitIndex, OneBitQuantizer
 from rainfare.llm.vectors import usable_vectors
 from tests.building import values
@@ -73,10 +74,10 @@ def test_the_leading_axes_hold_most_energy(spark):
 
 def test_estimated_distances_are_unbiased_and_within_their_bounds():
     points = np.random.default_rng(2).normal(3, 1, (4000, 48))
-    quantizer = OneBitQuantizer.around(points.mean(axis=0), min_bits=256, seed=0)
+    quantizer = OneBitQuantizer.around(points.mean(axis=0, keepdims=True), min_bits=256, seed=0)
     coded = pa.RecordBatch.from_struct_array(quantizer.encode(pa.array(points[1:].tolist())))
     codes = CodeBlock(coded, quantizer.bits)
-    [radius], [direction] = quantizer.polar(points[:1])
+    [radius], [direction] = quantizer.polar(points[:1], lists=0)
     estimates, errors = codes.estimate(radius, direction)
     deviations = (estimates - np.square(points[1:] - points[0]).sum(axis=1)) / errors
     assert abs(deviations.mean()) < 0.1 and 0.8 < deviations.std() < 1.1
@@ -90,13 +91,36 @@ def test_the_query_finds_the_true_neighbours_on_the_sample(spark, data_dir):
     assert_good_search(found, ids, points, ids[ids % 100 == 0].tolist())
 
 
-def test_a_search_over_many_blocks_finds_neighbours_in_a_crowd(spark, as_if_large):
+@pytest.mark.parametrize("list_rows", [40, 1000])
+def test_a_search_over_many_blocks_finds_neighbours_in_a_crowd(spark, as_if_large, list_rows):
     points = clustered(900, 70, noise=0.05)
     rows = embeddings(spark, enumerate(points.tolist()))
-    found = values(OneBitIndex.build(rows).search(rows.where("vec_id % 5 = 0"), queries_per_block=100))
+    index = OneBitIndex.build(rows, list_rows=list_rows)
+    found = values(index.search(rows.where("vec_id % 5 = 0"), queries_per_block=100))
     assert_good_search(found, np.arange(900), points, list(range(0, 900, 5)))
 
 
+def test_most_lists_are_out_of_reach_and_none_is_nearer_than_its_bound(spark):
+    points = clustered(1500, 16, noise=0.1)
+    vectors, dimensions = usable_vectors(embeddings(spark, enumerate(points.tolist())))
+    centres = fit_centres(vectors, dimensions, list_rows=30, max_sample=1280, seed=0)
+    homes, distances = home_lists(points, centres), np.linalg.norm(points[:300, None] - points, axis=2)
+    bounds = np.column_stack([distances_to_list(points[:300], centres[homes[:300]], centre) for centre in centres])
+    assert len(centres) == 40 and (bounds[:, homes] <= distances + 1e-9).all()
+    assert (bounds > np.sort(distances)[:, [10]]).mean() > 0.8
+
+
+def test_copies_share_a_code_and_the_least_ids_win(spark, folder):
+    points = np.random.default_rng(3).integers(1, 4, (600, 3)).astype(float)
+    points[::3] = points[0]
+    rows, ids, asked = embeddings(spark, enumerate(points.tolist())), np.arange(600), range(0, 600, 7)
+    found = OneBitIndex.build(rows, folder, list_rows=5).search(rows.where("vec_id % 7 = 0"), k=40)
+    nearest = {query: list(true_neighbours(ids, points, query))[:40] for query in asked}
+    expected = [(query, rank, vec_id) for query in asked for rank, vec_id in enumerate(nearest[query], 1)]
+    assert sorted(values(found, "query_id", "rank", "vec_id")) == expected
+    assert spark.read.parquet((folder / "rows").uri).count() == len(np.unique(points, axis=0))
+
+
 def test_in_a_saved_index_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, folder):
     sound = [(30, [1.0, 1.0]), (22, [4.0, 5.0]), (22, [4.0, 5.0]), (21, [-2.0, -3.0]), (None, [1.0, 1.0])]
     rows = with_clashing_columns(embeddings(spark, [*enumerate(UNUSABLE), *sound]))
@@ -108,3 +132,7 @@ def test_in_a_saved_index_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id
 def test_empty_tables_give_no_rows(spark):
     rows = embeddings(spark, [])
     assert values(near_duplicate_vectors(rows)) == values(OneBitIndex.build(rows).search(rows)) == []
+
+
+def test_an_empty_index_answers_no_query(spark):
+    assert values(OneBitIndex.build(embeddings(spark, [])).search(embeddings(spark, [(1, [1.0])]))) == []
