@@ -1,76 +1,95 @@
 """What a page itself says about its parts: which are its article, and which only surround that."""
 
 import re
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
-from rainfare.llm.html_tree import HEADINGS, Element, Page
+from rainfare.llm.html_tree import BLOCKS, HEADINGS, Element, Page, is_headline
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav select svg template video".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr
-    masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus
+    foot footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo
+    promotion recommended related replies reply respond share sharing side sidebar signup social sponsor sponsored
+    subscribe toolbar topbar trending widget""".split()
 )
 # These mark the page's header, but inside an article its headline.
 _HEADER_WORDS = frozenset({"head", "header"})
+# Words for an article, and the class names that mean its body.
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+_BODY_NAME = re.compile(r"(?<!\S)(?:article|entry|post|story)[-_]*(?:body|content|text)(?!\S)", re.IGNORECASE)
 # Captions that open a thread of comments or an advert, in English, German, French and Spanish.
 _FURNITURE_CAPTION = re.compile(
     r"\W*(?:\d+ )?(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|kommentare?|commentaires?|comentarios?"
     r"|advertisement|sponsored|anzeige|publicité|publicidad)[\W\d]*",
     re.IGNORECASE,
 )
+_CONTAINERS = frozenset({"div", "section"})
 # Names like `has-sidebar` or `category-social` describe an element's setting or subject, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|tag)[-_]\S*|(?<![a-z])(?:has|no|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def is_link(element: Element) -> bool:
-    return element.tag == "a" and "href" in element.attributes
+def is_article(element: Element) -> bool:
+    attributes = element.attributes
+    return "article" in (element.tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody"
 
 
-def is_article(element: Element) -> bool:
-    return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
+def is_main(element: Element) -> bool:
+    return "main" in (element.tag, element.attributes.get("role"))
 
 
-def is_headline(element: Element) -> bool:
-    return element.tag == "h1"
+def is_named_body(element: Element) -> bool:
+    return any(_BODY_NAME.search(element.attributes.get(name, "")) for name in ("class", "id"))
 
 
-def find_furniture(page: Page) -> list[bool]:
+def find_furniture(page: Page, in_thread: list[bool]) -> list[bool]:
     """For each element, whether it is or lies in a menu, notice, advert, form, comment or the like.
 
     An article within an article is a comment on it. A mark on a wrapper of the whole article doesn't count.
     """
-    chars, in_article = page.totals(page.own_chars), page.within(is_article)
-    articles, headlines = (page.totals(map(test, page.elements)) for test in (is_article, is_headline))
-    mains = page.totals(element.tag == "main" for element in page.elements)
-    captions = (heading for heading, text in _headings(page) if _FURNITURE_CAPTION.fullmatch(text))
-    captioned = {heading.parent for heading in captions if heading.number == heading.parent.number + 1}
+    chars, in_article, in_main = page.totals(page.own_chars), page.within(is_article), page.within(is_main)
+    articles, headlines, mains = (page.totals(map(test, page.elements)) for test in (is_article, is_headline, is_main))
+    column_heads = page.totals(element.tag == "th" for element in page.elements)
+    captioned = _captioned(page, in_thread)
+
+    def is_page_header(element: Element, names: list[str]) -> bool:
+        at = element.number
+        if in_article[at] or column_heads[at] or element.tag != "header" and _HEADER_WORDS.isdisjoint(names):
+            return False
+        return not headlines[at] or not in_main[at] and _ARTICLE_WORDS.isdisjoint(names + _names(element.parent))
 
     def is_furniture(element: Element) -> bool:
         at, names = element.number, _names(element)
         if mains[at] or headlines[at] and articles[at] == 1:
             return False
-        if not in_article[at] and (element.tag == "header" or not _HEADER_WORDS.isdisjoint(names)):
-            return True
         is_named = element.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
         is_nested = element.tag == "article" and in_article[element.parent.number]
         is_marked = is_named or is_nested or element in captioned or _is_hidden(element)
-        return is_marked and not (headlines[at] and 2 * chars[at] > chars[0])
+        return is_page_header(element, names) or is_marked and not (headlines[at] and 2 * chars[at] > chars[0])
 
     return page.within(is_furniture)
 
 
-def _headings(page: Page) -> Iterator[tuple[Element, str]]:
-    runs = ((element.block, text) for _, element, text in page.texts if element.block.tag in HEADINGS)
-    for heading, own in groupby(runs, itemgetter(0)):
-        yield heading, " ".join("".join(text for _, text in own).split())
+def _captioned(page: Page, in_thread: list[bool]) -> set[Element]:
+    """The blocks that are labelled or open with a caption of furniture, and a thread with such a heading before it."""
+    found, captions = set(), {}
+    for element in page.elements[1:]:
+        if element.tag not in BLOCKS or element not in page.openings:
+            continue
+        _, holder, text = page.openings[element]
+        stands_alone = holder is holder.block or not page.own_chars[holder.block.number]
+        has_caption = stands_alone and _FURNITURE_CAPTION.fullmatch(text.strip())
+        container = holder.block.parent if holder.block.tag in HEADINGS else holder.block
+        opens_container = has_caption and element is container and element.tag in _CONTAINERS
+        if opens_container or _FURNITURE_CAPTION.fullmatch(element.attributes.get("aria-label", "")):
+            found.add(element)
+        if in_thread[element.number] and captions.get(element.parent):
+            found |= {element, captions[element.parent]}
+        else:
+            captions[element.parent] = element if has_caption else None
+    return found
 
 
 def _names(element: Element) -> list[str]:
@@ -83,4 +102,5 @@ def _names(element: Element) -> list[str]:
 
 def _is_hidden(element: Element) -> bool:
     attributes = element.attributes
-    return "hidden" in attributes or "style" in attributes and bool(_HIDDEN_STYLE.search(attributes["style"]))
+    by_style = "style" in attributes and bool(_HIDDEN_STYLE.search(attributes["style"]))
+    return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true" and element.tag in BLOCKS

@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose start and end begin a new block of text.
@@ -58,6 +59,14 @@ class Element:
     block: Element | None = None
 
 
+def is_link(element: Element) -> bool:
+    return element.tag == "a" and "href" in element.attributes
+
+
+def is_headline(element: Element) -> bool:
+    return element.tag == "h1"
+
+
 class Page:
     """`elements` starts with the body. `texts` has the paragraph number, the element and the text of each run.
 
@@ -86,6 +95,16 @@ class Page:
                 self._start(tag, found["attributes"])
         self._add_text(markup[at:])
 
+    @cached_property
+    def openings(self) -> dict[Element, tuple[int, Element, str]]:
+        """The first of the `texts` that is not blank in each element that has one."""
+        first = {}
+        for run in self.texts:
+            _, element, text = run
+            while element and element not in first and not text.isspace():
+                first[element], element = run, element.parent
+        return first
+
     def within(self, test: Callable[[Element], bool]) -> list[bool]:
         """By element number, whether the element or one around it passes a test. The body never does."""
         inside = [False]

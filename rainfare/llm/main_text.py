@@ -6,7 +6,8 @@ on the path from there to the body is the page's threshold. It decides which of
 article, and which lists of links inside it go.
 
 Density alone cannot tell an article from a long thread of comments. So nested children count for less in a sum than
-paragraphs do, and what the page itself marks as `furniture` weighs like links and is never part of the result.
+paragraphs do, and what the page itself marks as `furniture` weighs like links and is never part of the result. What
+only has the shape of one of the `threads` stays if it lies inside the core, but never is or continues the core.
 
 Odd rows: null or broken markup, and a page without an article, give the empty text or whatever text can be read.
 Of two equally good cores, the earlier wins. Rows are independent, so repeats and other columns don't matter, and
@@ -23,14 +24,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from rainfare.llm.batches import map_column, text_or_empty
-from rainfare.llm.furniture import find_furniture, is_article, is_headline, is_link
-from rainfare.llm.html_tree import BLOCKS, HEADINGS, Element, Page
+from rainfare.llm.furniture import find_furniture, is_article, is_main, is_named_body
+from rainfare.llm.html_tree import BLOCKS, HEADINGS, Element, Page, is_headline, is_link
+from rainfare.llm.threads import find_threads
 
 # Elements that are a piece of running text, and so never a whole article.
 _PROSE = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre table tbody tr ul".split())
 # A child made of further blocks, like a comment with its author, counts this much of a paragraph in a density sum.
 _NESTED_CHILD_WEIGHT = 1 / 8
-# How much a density sum counts for in an article element, and directly under a headline.
+# How much a density sum counts for in an article element or a named body, and directly under a headline.
 _ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 8, 2
 
 
@@ -77,8 +79,9 @@ class DensityMap:
 
     def __init__(self, page: Page):
         self._page, size = page, len(page.elements)
-        self._furniture, self._in_article = find_furniture(page), page.within(is_article)
-        self._headlines = page.totals(map(is_headline, page.elements))
+        self._in_thread, self._in_article = find_threads(page), page.within(is_article)
+        self._furniture = find_furniture(page, self._in_thread)
+        self._headlines = page.totals(is_headline(own) and not self._furniture[own.number] for own in page.elements)
         self._headed = {element.parent for element in page.elements if is_headline(element)}
         self._with_paragraphs = {element.parent for element in page.elements if element.tag == "p"}
         # What lies below each element, with furniture left out instead of counted as links.
@@ -126,14 +129,16 @@ class DensityMap:
     def _core(self) -> Element | None:
         """The element of greatest density sum, or the container around it if it is a mere piece of prose.
 
-        If an article element has a headline, only what is inside competes.
+        Where the page has them, only the insides of its main element and of the article with its headline compete.
         """
-        is_certain = self._page.within(lambda element: is_article(element) and self._has_headline(element))
+        is_untitled, in_main = not self._headlines[0], self._page.within(is_main)
+        in_own_article = self._page.within(lambda own: is_article(own) and (is_untitled or self._has_headline(own)))
 
-        def merit(element: Element) -> tuple[bool, float]:
+        def merit(element: Element) -> tuple[bool, bool, bool, float]:
             at = element.number
-            weight = _ARTICLE_WEIGHT if self._in_article[at] else _HEADLINE_WEIGHT if element in self._headed else 1
-            return is_certain[at], weight * self.density_sum[at]
+            weight = _ARTICLE_WEIGHT if self._in_article[at] or is_named_body(element) else 1
+            weight *= _HEADLINE_WEIGHT if element in self._headed else 1
+            return not self._in_thread[at], in_main[at], in_own_article[at], weight * self.density_sum[at]
 
         readable = (element for element, own in zip(self._page.elements, self._content) if own.chars > own.link_chars)
         core = max(readable, key=merit, default=None)
@@ -176,8 +181,12 @@ class DensityMap:
             return not self._content[at].link_chars and (is_headline(element) or parent.tag != "body")
         if element.tag in _PROSE and parent in self._headed:
             return at < beside.number or self.density[at] >= threshold
-        kind = element.attributes.get("class")
+        if element.tag in HEADINGS and at < beside.number and not self._has_headline(beside):
+            return not self._content[at].link_chars and parent.tag != "body"
+        kind, is_plain = element.attributes.get("class"), not self._in_thread[at]
         is_alike = element.tag == beside.tag and kind == beside.attributes.get("class")
-        is_section = element.tag == "section" or kind or parent in self._headed and element in self._with_paragraphs
+        is_nameless_section = is_plain and parent in self._headed and element in self._with_paragraphs
+        is_section = element.tag == "section" or kind or is_nameless_section
         is_part = is_alike and is_section and not self._has_headline(beside)
-        return bool(is_part or parent.tag == "main") and self.density[at] >= threshold
+        shares_main = is_plain and is_main(parent) and not (is_article(beside) and self._has_headline(beside))
+        return bool(is_part or shares_main) and self.density[at] >= threshold

@@ -21,6 +21,9 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{number}">{prose(number, 4)}</a></li>'
 BLURB = f"<p>{prose(4, 25)}</p>"
 COMMENTS = "".join(f'<div><a href="/u">Reader {n}</a><p>{prose(n, 40)}</p></div>' for n in range(3))
 LONG_THREAD = "".join(f"<article><p>{prose(n, 200)}</p></article>" for n in range(30))
+LONG_COMMENTS = "".join(f"<div><span>Reader {n}</span><p>{prose(n, 900)}</p></div>" for n in range(9))
+TEASERS = "".join(f"<article><h3><a href=/{n}>{prose(n, 5)}</a></h3><p>{prose(n, 80)}</p></article>" for n in range(3))
+HEADLINE, BODY = f"<h1>{TITLE}</h1>", ARTICLE.partition("</h1>")[2]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{BLURB}</header><nav>{LINKS}</nav><main><article>{ARTICLE}</article>
@@ -55,6 +58,20 @@ LAYOUTS = {
         <div>{COMMENTS * 5}</div>""",
     "headline apart": f"""<div>{LINKS}</div><div><div><h1>{TITLE}</h1></div>
         <div>{FIRST}<p>Short.</p>{SECOND}<hr>{THIRD}</div><div>{COMMENTS}</div></div>""",
+    "teasers as articles": f"<nav>{LINKS}</nav><div>{ARTICLE}</div><div>{TEASERS}</div>",
+    "second-level title": f"<div><h1><a href=/>Site</a></h1>{LINKS}</div><div><h2>{TITLE}</h2><div>{BODY}</div></div>",
+    "named headline block": f"<div class=post><div class=post-header>{HEADLINE}</div><div class=post-body>{BODY}</div>",
+    "header in main": f"<header><h1>Site</h1>{LINKS}</header><main><header>{HEADLINE}</header>{BODY}</main>",
+    "main by role": f"<div>{LINKS}</div><div role=main>{ARTICLE}</div><div>{BLURB * 200}</div>",
+    "named body": f"<div>{LINKS}</div><div class=entry-content>{ARTICLE}</div><div>{BLURB * 60}</div>",
+    "thread in main": f"<main><article>{ARTICLE}</article><section><h2>You said</h2>{COMMENTS}</section></main>",
+    "thread beside a division in main": f"<main><div>{ARTICLE}</div><div>{LONG_COMMENTS}</div></main>",
+    "comments longer than the article": f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{LONG_COMMENTS}</div>",
+    "thread as a list": f"<div>{ARTICLE}</div><ul>{f'<li><b>Reader</b> {FIRST}' * 9}</ul>",
+    "thread after a caption": f"<div>{LINKS}</div><div>{ARTICLE}<h3>Comments</h3>{COMMENTS}</div>",
+    "bylines as paragraphs": f"<div>{ARTICLE}</div><div>{f'<div><p><b>Reader</b><p>{prose(5, 900)}</div>' * 3}</div>",
+    "labelled adverts": f"""<article>{ARTICLE}<div><span>Advertisement</span>{BLURB}</div>
+        <div aria-label=Sponsored>{BLURB}</div><div aria-hidden=true>{BLURB}</div></article>""",
 }
 
 
@@ -80,6 +97,31 @@ def test_a_short_article_that_the_page_points_to_beats_longer_text(article):
     assert extract(f"<div>{LINKS}</div>{article}<div>{BLURB * 9}</div>") == "Brief\n\nOne line."
 
 
+def test_the_only_article_of_a_page_without_a_headline_beats_longer_text():
+    assert extract(f"<header><h1>Site</h1></header><article>One line.</article><div>{BLURB * 9}</div>") == "One line."
+
+
+@pytest.mark.parametrize("opening", ["<h2><a href=#part>Part</a></h2>", "<p><b>Part</b></p>"])
+def test_sections_that_open_alike_are_no_thread(opening):
+    markup = f"<main>{HEADLINE}{f'<section>{opening}<p>{FIRST}</section>' * 4}</main>"
+    assert extract(markup) == "\n\n".join([TITLE, *["Part", FIRST] * 4])
+
+
+@pytest.mark.parametrize(
+    ("part", "blocks"),
+    [
+        ("<table><tr class=header><th>a<th>b<tr><td>1<td>2</table>", ["a", "b", "1", "2"]),
+        (f"<ul>{f'<li><b>Term</b> {FIRST}' * 9}</ul>", [f"Term {FIRST}"] * 9),
+        (f"<div><b>Why?</b><p>{FIRST}</div>" * 2, ["Why?", FIRST] * 2),
+        (f"<h2>Comments</h2><p>{FIRST}", ["Comments", FIRST]),
+        (f"<div><b>Sponsored</b> {FIRST}</div>", [f"Sponsored {FIRST}"]),
+    ],
+    ids=["column heads", "glossary", "interview", "section on comments", "first word"],
+)
+def test_parts_of_the_article_that_resemble_furniture_stay(part, blocks):
+    assert extract(f"<div>{LINKS}</div><div>{ARTICLE}{part}</div>") == "\n\n".join([ARTICLE_TEXT, *blocks])
+
+
 def test_references_white_space_and_inline_markup():
     markup = """<article><p title="a > b"> A&amp;B &lt;i&gt; caf&eacute;&#33;&#x21;&nbsp;x <!-- <p>no --> 1 < 2
         <B>bo</B>ld<br>line <a href=/x>link</a>.<ul><li>one<li>two</ul><pre>a\n\n  b</pre><p> </p></article>"""
