@@ -17,7 +17,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from dataclasses import dataclass, replace
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 from itertools import accumulate, product
 
 import numpy as np
@@ -34,6 +34,7 @@ from rainfare.sources.storage import Location
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 8000
+SPANS_PER_EXAMPLE = 8
 MIN_CONFIDENCE = 0.6
 
 _LONGEST_SUBWORD = 4
@@ -41,9 +42,8 @@ _BUCKET_BITS = 18
 _DIMENSIONS = 16
 _POSITIONS_AT_ONCE = 1 << 14
 
-# An example holds so many evenly spaced spans of its text, of so many characters.
-_SPANS, _SPAN = 8, 32
-_EXAMPLE = _SPANS * _SPAN
+# An example consists of evenly spaced spans of its text, of so many characters.
+_SPAN = 32
 _SPAN_WITH_TAIL = _SPAN + _LONGEST_SUBWORD - 1
 # Training and calibration see stretches of all these lengths, so that short texts are learned too.
 _STRETCHES = (4, 8, 16, 32, 64)
@@ -59,7 +59,7 @@ class LanguageModel:
     """The `embeddings` of the subword buckets, the softmax's `weights`, and its calibration.
 
     `alphabet` marks the buckets of the characters that were seen. The logits of a text of n characters are
-    multiplied by `sharpness * n ** growth`.
+    multiplied by `sharpness * min(n, longest) ** growth`.
     """
 
     languages: tuple[str, ...]
@@ -68,23 +68,29 @@ class LanguageModel:
     weights: np.ndarray
     sharpness: float = 1.0
     growth: float = 0.5
+    longest: int = SPANS_PER_EXAMPLE * _SPAN
 
     @classmethod
-    def fit(cls, documents: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0) -> LanguageModel:
+    def fit(
+        cls, documents: DataFrame, max_examples: int = MAX_EXAMPLES, n_spans: int = SPANS_PER_EXAMPLE, seed: int = 0
+    ) -> LanguageModel:
         """Learn from the `text` and `lang` of at most `max_examples` documents, shared evenly among the languages.
 
-        The examples are collected, at about 1 KB each however long their texts.
+        Each gives `n_spans` spans of 32 characters from all over its text, so that long texts weigh no more than
+        short ones. These two bounds limit what is collected, at 140 bytes a span.
         """
-        sample = _sample(documents, max_examples, seed)
+        if n_spans * _SPAN < max(_STRETCHES):
+            raise ValueError(f"an example needs at least {max(_STRETCHES) // _SPAN} spans, not {n_spans}")
+        sample = _sample(documents, max_examples, n_spans, seed)
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
         spans = sample["spans"].combine_chunks().flatten().to_numpy().view(np.uint32)
-        windows = sliding_window_view(spans.reshape(-1, _SPANS, _SPAN_WITH_TAIL), _LONGEST_SUBWORD, axis=2)
+        windows = sliding_window_view(spans.reshape(-1, n_spans, _SPAN_WITH_TAIL), _LONGEST_SUBWORD, axis=2)
         alphabet = np.zeros(1 << _BUCKET_BITS, bool)
         alphabet[_subword_buckets(np.unique(spans)[:, None])[0]] = True
         # The sample is sorted by language, so this leaves the first examples of even the rarest for training.
         set_aside = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % _CALIBRATION_SHARE == 0
         learned = _descend(windows, labels, np.flatnonzero(~set_aside), len(languages), seed)
-        model = cls(tuple(languages), alphabet, *learned)
+        model = cls(tuple(languages), alphabet, *learned, longest=n_spans * _SPAN)
         return model._calibrated(windows[set_aside], sample["length"].to_numpy()[set_aside], labels[set_aside])
 
     @classmethod
@@ -143,14 +149,14 @@ class LanguageModel:
 
     def _chances(self, logits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Longer texts than those of the calibration are not trusted any further."""
-        return _softmax(logits * (self.sharpness * np.clip(lengths, 1, _EXAMPLE) ** self.growth)[:, None])
+        return _softmax(logits * (self.sharpness * np.clip(lengths, 1, self.longest) ** self.growth)[:, None])
 
     def _calibrated(self, windows: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> LanguageModel:
         """This model with the temperature of least log loss on unseen examples, cut to various lengths."""
         if not len(labels):
             return self
-        stretches = (*_STRETCHES, _EXAMPLE)
-        by_position = windows.reshape(len(labels), _EXAMPLE, -1).swapaxes(0, 1)
+        stretches = sorted({*_STRETCHES, self.longest})
+        by_position = windows.reshape(len(labels), self.longest, -1).swapaxes(0, 1)
         running = accumulate(self.embeddings[_subword_buckets(column)].mean(axis=0) for column in by_position)
         means = [total / count for count, total in enumerate(running, 1) if count in stretches]
         logits = np.vstack(means) @ self.weights
@@ -199,14 +205,14 @@ def _subword_buckets(windows: np.ndarray) -> list[np.ndarray]:
     return buckets
 
 
-def _sample(documents: DataFrame, max_examples: int, seed: int) -> pa.Table:
+def _sample(documents: DataFrame, max_examples: int, n_spans: int, seed: int) -> pa.Table:
     """Examples of distinct texts, sorted by `lang`. Hashes decide which are drawn, so the file layout doesn't."""
     labelled = documents.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
     counts = materialize(labelled.groupBy("lang").count())
     rates = counts.select("lang", (max_examples / max(counts.count(), 1) / F.col("count")).alias("rate"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53 / F.col("rate")
     drawn = look_up(labelled, rates, "lang", spread_by="doc_id").withColumn("draw", draw).where("draw < 1")
-    example = map_column(text_or_empty("text"), _examples, "length long, spans array<int>")
+    example = map_column(text_or_empty("text"), partial(_examples, n_spans), "length long, spans array<int>")
     text_hash = F.xxhash64("text").alias("text_hash")
     examples = materialize(drawn.select("lang", "draw", text_hash, example.alias("example")))
     distinct = examples.where("example.length > 0").groupBy("lang", "text_hash").agg(
@@ -216,12 +222,12 @@ def _sample(documents: DataFrame, max_examples: int, seed: int) -> pa.Table:
     return bounded.toArrow().sort_by([("lang", "ascending"), ("text_hash", "ascending")])
 
 
-def _examples(texts: pa.Array) -> pa.StructArray:
+def _examples(n_spans: int, texts: pa.Array) -> pa.StructArray:
     """The code points of spans from all over each text. A text too short to fill them is read repeatedly."""
     windows, offsets = _windows(texts.to_pylist())
     lengths = np.diff(offsets)
-    span, step = np.divmod(np.arange(_SPANS * _SPAN_WITH_TAIL), _SPAN_WITH_TAIL)
-    gaps = np.maximum(lengths // _SPANS, _SPAN)[:, None]
+    span, step = np.divmod(np.arange(n_spans * _SPAN_WITH_TAIL), _SPAN_WITH_TAIL)
+    gaps = np.maximum(lengths // n_spans, _SPAN)[:, None]
     positions = offsets[:-1, None] + (span * gaps + step) % np.maximum(lengths, 1)[:, None]
     spans = as_lists(np.arange(len(texts) + 1) * len(step), windows[positions.ravel(), 0].astype(np.int32))
     return pa.StructArray.from_arrays([lengths, spans], ["length", "spans"])
@@ -240,8 +246,9 @@ def _descend(
     steps = max(_MIN_STEPS, _EPOCHS * len(training) // _BATCH) if n_languages > 1 else 0
     for step in range(steps):
         batch, stretch = random.choice(training, _BATCH), _STRETCHES[step % len(_STRETCHES)]
-        start = random.integers(_EXAMPLE - stretch + 1)
-        buckets = np.hstack(_subword_buckets(windows[batch].reshape(_BATCH, _EXAMPLE, -1)[:, start : start + stretch]))
+        examples = windows[batch].reshape(_BATCH, -1, _LONGEST_SUBWORD)
+        start = random.integers(examples.shape[1] - stretch + 1)
+        buckets = np.hstack(_subword_buckets(examples[:, start : start + stretch]))
         sharpness, rate = stretch**0.5, 1 - step / steps
         hidden = embeddings.take(buckets, axis=0).mean(axis=1)
         errors = _softmax(sharpness * hidden @ weights)

@@ -68,6 +68,12 @@ def test_a_saved_model_predicts_the_same(spark, model, folder):
     assert predictions(spark, LanguageModel.load(folder / "languages.npz"), texts) == predictions(spark, model, texts)
 
 
+@pytest.mark.parametrize("n_spans", [2, 40])
+def test_the_part_of_a_text_that_teaches_can_be_chosen(spark, sample, n_spans):
+    learned = LanguageModel.fit(sample, max_examples=200, n_spans=n_spans)
+    assert [lang for lang, _, _ in predictions(spark, learned, ["und die", "of the"])] == ["de", "en"]
+
+
 def test_odd_rows_teach_nothing_and_keep_their_columns(spark):
     rows = [*[(1, "aaa aa aaaa", "a")] * 50, (2, "bb bbb", "b"), (3, None, "c"), (4, "123", "d"), (None, "ab", None)]
     given = with_clashing_columns(documents(spark, rows))
