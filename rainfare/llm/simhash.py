@@ -17,12 +17,13 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rainfare.llm.batches import map_column, text_or_empty
 from rainfare.llm.components import LINKS, as_stars, with_component_ids
+from rainfare.llm.places import with_places, without_places
 from rainfare.operators.lookup import look_up
 from rainfare.sources.scratch import materialize
 from rainfare.tasks import Batches, map_batches
@@ -196,14 +197,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the least id.
 
-    Among rows that share this id, a hash of the text decides. The texts are shuffled at most once.
+    Among rows that share this id, a hash of the text decides, and then their place. The texts are scanned twice
+    and never shuffled.
     """
-    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    fingerprinted = documents.select(identity.alias("identity"), simhash("text", shingle_words).alias("node"))
-    firsts = _grouped(fingerprinted, "identity", max_distance).where("identity = component_id")
-    # The window and the join share one shuffle only if their keys have the very same type, and the join is inner.
-    as_stored = identity.cast(firsts.schema["identity"].dataType)
-    rows = documents.select(as_stored.alias("identity"), F.struct("*").alias("document"))
-    repeat_number = F.row_number().over(Window.partitionBy("identity").orderBy(F.lit(0)))
-    unrepeated = rows.withColumn("repeat", repeat_number).where("repeat = 1")
-    return unrepeated.join(firsts.select("identity").distinct(), "identity").select("document.*")
+    placed, doc_id, text = with_places(documents), F.col("row.doc_id"), F.col("row.text")
+    identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64(text).alias("text_hash"), "place")
+    fingerprinted = placed.select(identity.alias("identity"), simhash(text, shingle_words).alias("node"))
+    others = _grouped(fingerprinted, "identity", max_distance).where("identity.place != component_id.place")
+    return without_places(placed, others.select("identity.place"))

@@ -103,9 +103,9 @@ def test_exactly_one_row_of_each_group_stays_although_tasks_are_lost(spark):
     assert kept.columns == given.columns[:-1] and Counter(values(kept, "doc_id", "text")) == Counter(expected)
 
 
-def test_the_texts_are_shuffled_once(spark, as_if_large, capsys):
+def test_the_texts_are_never_shuffled(spark, as_if_large, capsys):
     simhash.drop_near_duplicates(documents(spark, enumerate(ODD_TEXTS))).explain("formatted")
-    assert len(re.findall(r"Exchange\nInput .*(?:document|text)#", capsys.readouterr().out)) == 1
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_an_empty_table_stays_empty(spark):
