@@ -138,11 +138,12 @@ class OneBitIndex:
         """
         location = location or scratch_folder(embeddings.sparkSession, "index")
         usable, dimensions = usable_vectors(embeddings)
-        vectors = materialize(_one_per_id(usable))
-        distinct = materialize(vectors.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n")))
-        shared = distinct.where("n > 1").select("vector", F.col("vec_id").alias("first_id"))
+        vectors = _with_least_vector(usable)
+        ends = F.min("vec_id").alias("vec_id"), F.max("vec_id").alias("last_id")
+        distinct = materialize(vectors.groupBy("vector").agg(*ends))
+        shared = distinct.where("vec_id < last_id").select("vector", F.col("vec_id").alias("first_id"))
         copies = look_up(vectors, shared, "vector", spread_by="vec_id", how="inner")
-        copies.select("first_id", "vec_id").write.parquet((location / "copies").uri)
+        copies.select("first_id", "vec_id").distinct().write.parquet((location / "copies").uri)
 
         centres = fit_centres(distinct, dimensions, list_rows, max_sample, seed)
         quantizer = OneBitQuantizer.around(centres, min_bits, seed)
@@ -204,6 +205,14 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.dropna().groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
+def _with_least_vector(vectors: DataFrame) -> DataFrame:
+    """The usable rows, each with the least vector of its id. Only the vectors of repeated ids are grouped."""
+    repeated = vectors.groupBy("vec_id").count().where("count > 1")
+    usable = vectors.dropna()
+    least = _one_per_id(look_up(usable, repeated, "vec_id", spread_by="vector", how="inner")).toDF("vec_id", "least")
+    return look_up(usable, least, "vec_id", spread_by="vector").selectExpr("vec_id", "nvl(least, vector) AS vector")
+
+
 class _Nearest:
     """The `k` nearest rows that one query has met, and the squared distance that another must not exceed."""
 

@@ -129,6 +129,11 @@ def test_in_a_saved_index_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id
     assert sorted(values(found)) == [(30, 1, 21, 5.0), (30, 2, 22, 5.0)]
 
 
+def test_an_id_with_several_vectors_is_indexed_by_the_least(spark, as_if_large):
+    rows = embeddings(spark, [(1, [1.0]), (2, [9.0]), (2, [3.0]), (2, None), (3, [3.0]), (3, [3.0])])
+    assert sorted(values(OneBitIndex.build(rows).search(rows.where("vec_id = 1")))) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0)]
+
+
 def test_empty_tables_give_no_rows(spark):
     rows = embeddings(spark, [])
     assert values(near_duplicate_vectors(rows)) == values(OneBitIndex.build(rows).search(rows)) == []
