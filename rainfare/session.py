@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -60,3 +61,18 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a large shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows or stream in a copy of their session, so that other settings reach no other job."""
+    shared, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    # Unlike `newSession`, a clone keeps the added jars, and the settings that only a builder may make.
+    own = SparkSession(shared.sparkContext, shared._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        own.conf.set(name, value)
+    # Dropping a view uncaches its plan. The filter keeps that plan apart from one that the caller has cached.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)

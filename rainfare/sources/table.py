@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from rainfare.frames import small_frame
 from rainfare.schemas import TEXT, record
+from rainfare.sources.partitioned import write_partitioned
 from rainfare.sources.storage import Location, name_stamp
 
 # Counters saved together with the rows, such as a stream's last batch or the last id given out.
@@ -113,7 +114,10 @@ class Table:
         base = self.version()
         rows = rows.to(self.schema) if self.schema else rows
         load = self.location.unique_child("load=")
-        rows.write.parquet(load.uri, partitionBy=self.partition_by)
+        if self.partition_by is None:
+            rows.write.parquet(load.uri)
+        else:
+            write_partitioned(rows, load, self.partition_by)
         return Draft(base, rows.schema, self._folders_of(load.name))
 
     def read_draft(self, draft: Draft) -> DataFrame:

@@ -10,13 +10,13 @@ State that grows with the data lives in the table itself, where a batch touches
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainfare.frames import distinct_periods
+from rainfare.session import in_own_session
 from rainfare.sources.scratch import materialize, scratch_scope
 from rainfare.sources.storage import Location
 from rainfare.sources.table import Marks, Table
@@ -83,23 +83,10 @@ def write_once(
             write(batch, {mark: number})
 
     if small_state:
-        stream = _in_own_session(stream, {"spark.sql.shuffle.partitions": str(_SMALL_STATE_STORES)})
+        stream = in_own_session(stream, {"spark.sql.shuffle.partitions": str(_SMALL_STATE_STORES)})
     return for_each_batch(stream, run, write_batch, output_mode)
 
 
-def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same stream in a copy of its session, so that other settings reach no other job."""
-    shared, view = stream.sparkSession, f"stream_{uuid4().hex}"
-    own = shared.newSession()
-    for name, value in {**shared.conf.getAll, **settings}.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
-    stream.createGlobalTempView(view)
-    try:
-        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        shared.catalog.dropGlobalTempView(view)
-
-
 def upsert_into(table: Table, keys: Sequence[str]) -> BatchWriter:
     """A writer that replaces a small table's rows by key, and adds the keys that are new."""
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.frames import small_frame
@@ -147,3 +148,27 @@ def test_object_store_settings():
     }
     assert "test-secret" not in repr(store)
     assert "spark.hadoop.fs.s3a.access.key" not in ObjectStore("https://store.invalid").settings()
+
+
+def test_a_task_writes_one_file_per_partition_even_beyond_its_open_files(spark, folder):
+    table = Table(folder / "many", COLUMNS, partition_by="month")
+    table.append(spark.range(0, 120, 1, 1).selectExpr("id AS number", "concat(1990 + id % 40, '-01') AS month"))
+    assert sorted(values(table.read(), "number", "month")) == [(n, f"{1990 + n % 40}-01") for n in range(120)]
+    assert len(table.read().inputFiles()) == 40
+
+
+def test_a_partitioned_write_leaves_the_callers_settings_and_cache_alone(spark, folder):
+    table = Table(folder / "undeclared", partition_by="month")
+    rows = spark.range(3).selectExpr("id AS number", "'2025-01' AS month").cache()
+    settings = spark.conf.getAll
+    table.append(rows)
+    assert spark.conf.getAll == settings
+    assert rows.storageLevel.useMemory and numbers(table.read()) == [0, 1, 2]
+    rows.unpersist()
+
+
+def test_a_session_that_a_builder_gave_an_application_setting_writes_partitions(spark, folder):
+    reused = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), {"spark.checkpoint.dir": folder.uri})
+    table = Table(folder / "reused", COLUMNS, partition_by="month")
+    table.append(small_frame(reused, [(1, "2025-01")], COLUMNS))
+    assert numbers(table.read()) == [1]

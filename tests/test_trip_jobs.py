@@ -16,6 +16,7 @@ from tests.awkward_tables import LEGACY_TRIPS
 from tests.building import add_file, arrow_table, raw_trips, trip, values
 from tests.comparing import assert_same_rows
 from tests.failing import stopped_at
+from tests.measuring import bytes_held_by_writers
 
 
 @pytest.fixture
@@ -155,3 +156,13 @@ def test_another_tools_landing_area_is_loaded_in_place_file_by_file(tmp_path, fo
     assert warehouse.trip_quarantine.read().count() == 1 and sorted((tmp_path / "lake").rglob("*")) == before
     with pytest.raises(FileNotFoundError, match="2025-02"):
         load_in_place(folders, warehouse, ["2025-01", "2025-02"])
+
+
+def test_loading_in_place_gathers_no_rows_in_memory(spark, tmp_path, folder, warehouse):
+    for month in ("01", "02"):
+        (path := tmp_path / "lake/trips/2025" / month).mkdir(parents=True)
+        pq.write_table(arrow_table([trip(), trip(seconds=0)] * 50, RAW_TRIPS).drop_columns("source_month"), path / "a")
+    folders = MonthFolders(folder / "lake")
+    assert bytes_held_by_writers(spark, tmp_path / "events", lambda: load_in_place(folders, warehouse)) == 0
+    for table in (warehouse.trips, warehouse.trip_quarantine):
+        assert sorted(values(table.read(), "source_month")) == ["2025-01"] * 50 + ["2025-02"] * 50
