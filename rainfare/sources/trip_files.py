@@ -19,6 +19,7 @@ from rainfare.concurrency import attempt_all
 from rainfare.frames import small_frame
 from rainfare.schemas import TEXT, record
 from rainfare.sources.inputs import stream_options
+from rainfare.sources.partitioned import write_partitioned
 from rainfare.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -113,7 +114,7 @@ class ArchivePublisher:
         target = staging / "months"
         wanted = self._rows_of(months).withColumn("period", F.col("source_month"))
         try:
-            wanted.write.parquet(target.uri, partitionBy="period")
+            write_partitioned(wanted, target, "period")
         except (PySparkException, Py4JJavaError) as error:
             log.warning("copying the months one by one, after: %s", error)
             return _copy_each(list(filter(self.serves, months)), lambda month: self._rows_of([month]), staging)

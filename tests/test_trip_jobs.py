@@ -166,3 +166,16 @@ def test_loading_in_place_gathers_no_rows_in_memory(spark, tmp_path, folder, war
     assert bytes_held_by_writers(spark, tmp_path / "events", lambda: load_in_place(folders, warehouse)) == 0
     for table in (warehouse.trips, warehouse.trip_quarantine):
         assert sorted(values(table.read(), "source_month")) == ["2025-01"] * 50 + ["2025-02"] * 50
+
+
+def test_landing_an_archive_by_force_gathers_no_rows_in_memory(spark, tmp_path, landing):
+    land_months(ArchivePublisher(raw_trips(spark, [trip()])), landing, "2025-01", "2025-02")
+    add_file(tmp_path / "archive", [trip(), trip("2025-02-01 10:00")] * 50, RAW_TRIPS)
+    reissue = ArchivePublisher(spark.read.parquet(str(tmp_path / "archive")))
+
+    def land():
+        land_months(reissue, landing, "2025-01", "2025-02", force=True)
+
+    assert bytes_held_by_writers(spark, tmp_path / "events", land) == 0
+    for month in ("2025-01", "2025-02"):
+        assert values(landing.read_month(month), "source_month") == [month] * 50
